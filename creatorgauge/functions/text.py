@@ -59,6 +59,12 @@ def mentioned_handles(caption: ColumnOrName) -> Column:
     return F.regexp_extract_all(caption, F.lit("@([A-Za-z0-9._]+)"), 1)
 
 
+def hashtags(caption: ColumnOrName) -> Column:
+    """Every hashtag of a caption, without its `#`."""
+    return F.regexp_extract_all(caption, F.lit(r"#([\p{L}\p{M}\p{N}_]+)"), 1)
+
+
 def caption_words(caption: ColumnOrName) -> Column:
     """The words, hashtags and emoji of a caption. Mentions name people, not topics, and are skipped."""
-    return F.regexp_extract_all(caption, F.lit(r"@[A-Za-z0-9._]+|(#?[\p{L}\p{M}\p{N}]+|\p{So})"), 1)
+    words = F.regexp_extract_all(caption, F.lit(r"@[A-Za-z0-9._]+|(#?[\p{L}\p{M}\p{N}]+|\p{So})"), 1)
+    return F.array_remove(words, "")

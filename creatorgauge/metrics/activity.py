@@ -30,26 +30,31 @@ def _distinct_posts(rows: DataFrame, account: Sequence[str], posted_at: Column)
     )
 
 
-def _activity(rows: DataFrame, account: Sequence[str], posted_at: Column) -> DataFrame:
-    """The mean gap between posts in completed days, and 100 divided by it.
+def _posting_days(posts: DataFrame, account: Sequence[str], *further: Column) -> DataFrame:
+    """Per calendar `day` with posts: their number, and the `gap` in whole days before the first.
 
-    Two posts of one calendar day are 0 whole days apart, so only the step from a day's last post
-    to the next day's first adds to the sum. The window therefore sees one row per day, however
-    large the account's archive is.
+    Two posts of one day are 0 whole days apart, so only the step from a day's last post to the
+    next day's first can be more. The window therefore sees one row per day, however large the
+    account's archive is.
     """
-    days = (
-        _distinct_posts(rows, account, posted_at)
-        .groupBy(*account, F.to_date("posted_at").alias("day"))
+    previous_post = F.lag("last_post").over(Window.partitionBy(*account).orderBy("day"))
+    return (
+        posts.groupBy(*account, F.to_date("posted_at").alias("day"))
         .agg(
             F.count("*").alias("post_cnt"),
             F.min("posted_at").alias("first_post"),
             F.max("posted_at").alias("last_post"),
+            *further,
         )
+        .withColumn("gap", whole_days_between(previous_post, "first_post"))
     )
-    previous_post = F.lag("last_post").over(Window.partitionBy(*account).orderBy("day"))
+
+
+def _activity(rows: DataFrame, account: Sequence[str], posted_at: Column) -> DataFrame:
+    """The mean gap between posts in completed days, and 100 divided by it."""
     interval = F.when(F.col("gap_sum") > 0, F.expr("gap_sum / (post_cnt - 1)"))
     return (
-        days.withColumn("gap", whole_days_between(previous_post, "first_post"))
+        _posting_days(_distinct_posts(rows, account, posted_at), account)
         .groupBy(*account)
         .agg(F.sum("post_cnt").alias("post_cnt"), F.sum("gap").alias("gap_sum"))
         .where("post_cnt >= 2")
@@ -59,6 +64,17 @@ def _activity(rows: DataFrame, account: Sequence[str], posted_at: Column) -> Dat
     )
 
 
+def with_gaps(posts: DataFrame) -> DataFrame:
+    """Add `gap_days`, the whole days since the account's previous post, null for its first.
+
+    `posts` is a stored table with one row per `acnt_id` and `media_id`, and their `posted_at`.
+    """
+    opening_post = F.expr("min(struct(posted_at, media_id)).media_id AS media_id")
+    openings = _posting_days(posts, ["acnt_id"], opening_post)
+    gap = F.when(F.col("day").isNull(), 0).otherwise(F.col("gap")).cast("bigint")
+    return posts.join(openings, ["acnt_id", "media_id"], "left").select(*posts.columns, gap.alias("gap_days"))
+
+
 def weekly_activity(posts: DataFrame) -> DataFrame:
     """Posting activity per week and account with at least two dated public posts."""
     return _activity(posts, ACCOUNT_WEEK, parse_post_time("reg_dt"))

@@ -136,11 +136,12 @@ def daily_changes(profile_snapshots: DataFrame) -> DataFrame:
 
 
 def reported_changes(follow_events: DataFrame) -> DataFrame:
-    """`reported_change`, follows minus unfollows, per linked account and day counted."""
+    """`new_follower`, `unfollowed` and their difference, `reported_change`, per account and day counted."""
     return (
         countable_follow_events(follow_events)
         .groupBy("acnt_id", "base_ymd")
-        .agg((standing_count(FOLLOW) - standing_count(UNFOLLOW)).alias("reported_change"))
+        .agg(standing_count(FOLLOW).alias("new_follower"), standing_count(UNFOLLOW).alias("unfollowed"))
+        .withColumn("reported_change", F.expr("new_follower - unfollowed"))
     )
 
 

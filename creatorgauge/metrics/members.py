@@ -38,6 +38,11 @@ def interests(
     )
 
 
+def with_clean_handles(members: DataFrame, host: str = text.PROFILE_HOST) -> DataFrame:
+    """`members` with the bare handle in `add1`, so that sales and score rows find link-typers too."""
+    return members.withColumn("add1", text.typed_handle("add1", host))
+
+
 def _first_interest(member_interests: DataFrame, key: str, name: str) -> DataFrame:
     return member_interests.groupBy(F.col(key).alias(name)).agg(
         F.min_by("main_interest_category", "uid").alias("main_interest_category")

@@ -57,6 +57,20 @@ def account_sales(
     )
 
 
+def store_totals(seller_stats: DataFrame) -> DataFrame:
+    """`shop_orders` and `shop_revenue` per member: the latest running totals of all their stores."""
+    return (
+        seller_stats.dropna(subset=["storeid", "regdate", "total_order", "match_total_price"])
+        .groupBy("member_uid", "storeid")
+        .agg(F.expr("max(struct(regdate, uid, total_order, match_total_price)) AS latest"))
+        .groupBy("member_uid")
+        .agg(
+            F.sum("latest.total_order").alias("shop_orders"),
+            F.sum("latest.match_total_price").alias("shop_revenue"),
+        )
+    )
+
+
 def with_ad_efficiency(rows: DataFrame, sales: DataFrame, keep_non_sellers: bool) -> DataFrame:
     """Add `ad_efficiency`, orders per unit of `avg_post_efficiency`, from `account_sales`.
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorgauge.functions.times import in_weeks
+from creatorgauge.metrics import standing
 from creatorgauge.metrics.cleaning import PUBLIC_COUNTERS
 from creatorgauge.models.training import data_split, fit_count_model
 from creatorgauge.operators.joins import lookup
 from creatorgauge.periods import DEFAULT_RUN_DATE, Week
-from creatorgauge.sources.schemas import WEEKLY_TABLES
+from creatorgauge.plans.runs import recent_inputs
 from creatorgauge.sources.scratch import materialize
 from creatorgauge.sources.tables import Source, Tables, open_tables
 
@@ -49,13 +50,8 @@ def _creators(accounts: DataFrame, week: Week) -> DataFrame:
 
 def _typical_response(tables: Tables) -> DataFrame:
     """Per account, the mean logarithm of each public counter, which a viral post hardly moves."""
-    per_post = tables["post_counters"].groupBy("media_id")
-    logarithms = per_post.agg(*[F.log1p(F.max(name)).alias(name) for name in PUBLIC_COUNTERS])
-    return (
-        lookup(tables["posts"], logarithms, ["media_id"])
-        .groupBy("acnt_id")
-        .agg(*[F.avg(name).alias(name) for name in PUBLIC_COUNTERS])
-    )
+    posts = standing.public_posts(tables["posts"], tables["post_counters"])
+    return posts.groupBy("acnt_id").agg(*[F.avg(F.log1p(name)).alias(name) for name in PUBLIC_COUNTERS])
 
 
 def campaign_orders_model(
@@ -66,16 +62,15 @@ def campaign_orders_model(
     `actual_orders` is the mean of the creator's past campaigns. The model learns from the "train"
     creators and can be judged on the "test" ones; the "unknown" ones have run no campaign yet.
     """
-    week = Week.of(run_date)
-    recent = in_weeks(week.earlier(back) for back in range(FEATURE_WEEKS))
-    tables = open_tables(spark, source).where(WEEKLY_TABLES, recent)
+    tables = recent_inputs(open_tables(spark, source), run_date, FEATURE_WEEKS)
     results = (
         tables["campaign_revenue"]
         .where("total_order_cnt >= 0")
         .groupBy("acnt_nm")
         .agg(F.avg("total_order_cnt").alias("actual_orders"))
     )
-    creators = _creators(tables["accounts"], week).join(_typical_response(tables), "acnt_id", "left")
+    tracked = _creators(tables["accounts"], Week.of(run_date))
+    creators = tracked.join(_typical_response(tables), "acnt_id", "left")
     examples = materialize(
         lookup(creators, results, ["acnt_nm"], "left").select(
             "acnt_id",

@@ -25,7 +25,7 @@ def _account_words(posts: DataFrame) -> DataFrame:
 
     Counting a word once keeps a signature hashtag, or a post listed every week, from dominating.
     """
-    bucket = F.when(F.col("word") != "", F.pmod(F.hash(F.lower("word")), F.lit(WORD_BUCKETS)))
+    bucket = F.when(F.col("word").isNotNull(), F.pmod(F.hash(F.lower("word")), F.lit(WORD_BUCKETS)))
     return (
         posts.where("acnt_id IS NOT NULL AND media_cn <> ''")
         .select("acnt_id", "media_cn")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorgauge.metrics.cleaning import INSIGHT_COUNTERS
+from creatorgauge.metrics import standing
 from creatorgauge.models.training import IS_TRAINING, data_split, fit_count_model
 from creatorgauge.operators.joins import salted_join
 from creatorgauge.sources.scratch import materialize
@@ -25,16 +25,6 @@ CLUES = {
 PRIOR_POSTS = 0.5
 
 
-def _final_counters(post_insights: DataFrame) -> DataFrame:
-    """Each post's greatest counters. A negative one is a delivery error and counts as hidden."""
-    return (
-        post_insights.dropna(subset=["acnt_id", "media_id"])
-        .groupBy("acnt_id", "media_id")
-        .agg(*[F.expr(f"IF(max({name}) >= 0, max({name}), NULL) AS {name}") for name in INSIGHT_COUNTERS])
-        .select("*", data_split("media_id", "like_cnt", "hidden"))
-    )
-
-
 def _with_estimates(posts: DataFrame) -> DataFrame:
     """Add one estimate of ln(1 + likes) per clue: the clue plus its usual offset in the account.
 
@@ -63,7 +53,8 @@ def hidden_likes_model(spark: SparkSession, source: Source) -> DataFrame:
     A regression weighs the estimates that the counters give one by one. It learns from the "train"
     posts only, so the error on the "test" posts tells what to expect for the "hidden" ones.
     """
-    posts = materialize(_final_counters(open_tables(spark, source)["post_insights"]))
+    posts = materialize(standing.insight_posts(open_tables(spark, source)["post_insights"]))
+    posts = posts.select("*", data_split("media_id", "like_cnt", "hidden"))
     post = ["acnt_id", "media_id", "data_split", "like_cnt"]
     estimated = materialize(_with_estimates(posts).select(*post, *CLUES))
     return estimated.select(*post, fit_count_model(estimated, list(CLUES), "like_cnt").alias("predicted_likes"))

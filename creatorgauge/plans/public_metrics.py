@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creatorgauge.functions.times import parse_post_time
 from creatorgauge.metrics import ACCOUNT_WEEK, activity, cleaning, followers, profiles, raw_scores, sales
 from creatorgauge.operators.ordering import top_rows
+from creatorgauge.sources.scratch import materialize
 from creatorgauge.sources.tables import Source, open_tables
 
 
@@ -40,14 +41,23 @@ def fully_visible_accounts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def latest_posts_per_account(
-    spark: SparkSession, source: Source, *, limit: int = activity.COLLECTED_POSTS
-) -> DataFrame:
-    """Each account's latest posts over all weeks, with their newest caption; `recency` 1 is newest.
+def median_likes_weekly(spark: SparkSession, source: Source) -> DataFrame:
+    """Each account's median likes beside its mean, to see whom filling with the mean would flatter."""
+    tables = open_tables(spark, source)
+    histogram = cleaning.like_histogram(tables["posts"], tables["post_counters"])
+    visible = "IF(like_cnt IS NULL, 0, pairs)"
+    means = histogram.groupBy(*ACCOUNT_WEEK).agg(
+        F.expr("sum(pairs) AS post_rows"),
+        F.expr(f"sum(pairs - {visible}) AS hidden_rows"),
+        F.expr(f"try_divide(sum(like_cnt * pairs), sum({visible})) AS avg_like_cnt"),
+    )
+    medians = cleaning.median_likes(histogram).withColumnRenamed("median", "median_like_cnt")
+    return means.join(medians, ACCOUNT_WEEK, "left")
 
-    The public metrics assume 25 posts per account, but some accounts come with a whole archive.
-    """
-    distinct_posts = (
+
+def _dated_posts(spark: SparkSession, source: Source) -> DataFrame:
+    """Each post of all weeks once, with its earliest valid time and its newest caption."""
+    return (
         open_tables(spark, source)["posts"]
         .withColumn("posted_at", parse_post_time("reg_dt"))
         .dropna(subset=["acnt_id", "media_id", "posted_at"])
@@ -57,12 +67,26 @@ def latest_posts_per_account(
             F.expr("max(struct(iso_year, iso_week, media_cn)).media_cn AS media_cn"),
         )
     )
+
+
+def latest_posts_per_account(
+    spark: SparkSession, source: Source, *, limit: int = activity.COLLECTED_POSTS
+) -> DataFrame:
+    """Each account's latest posts over all weeks, with their newest caption; `recency` 1 is newest.
+
+    The public metrics assume 25 posts per account, but some accounts come with a whole archive.
+    """
     newest_first = [F.desc("posted_at"), "media_id"]
-    return top_rows(distinct_posts, ["acnt_id"], newest_first, limit, "recency").select(
+    return top_rows(_dated_posts(spark, source), ["acnt_id"], newest_first, limit, "recency").select(
         "acnt_id", "recency", "media_id", "posted_at", "media_cn"
     )
 
 
+def post_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Every post with the whole days since the one before, to find the pauses behind a low score."""
+    return activity.with_gaps(materialize(_dated_posts(spark, source).drop("media_cn")))
+
+
 def activity_score_weekly(spark: SparkSession, source: Source) -> DataFrame:
     """How often each account posts: 100 over the mean gap in whole days, and two alternatives."""
     posts = open_tables(spark, source)["posts"]

@@ -46,6 +46,16 @@ FROM (SELECT acnt_id, media_id, min({POSTED_AT}) AS posted_at,
       GROUP BY ALL)
 QUALIFY recency <= 25"""
 
+MEDIAN_LIKES_WEEKLY = f"""
+SELECT {WEEK}, acnt_id, count(*) AS post_rows, count(*) - count(like_cnt) AS hidden_rows,
+       avg(like_cnt) AS avg_like_cnt, median(like_cnt) AS median_like_cnt
+FROM posts JOIN post_counters USING ({WEEK}, media_id) WHERE acnt_id IS NOT NULL GROUP BY ALL"""
+
+POST_GAPS = f"""
+SELECT *, (epoch_us(posted_at) - epoch_us(lag(posted_at) OVER in_order)) // 86400000000 AS gap_days
+FROM (SELECT acnt_id, media_id, min({POSTED_AT}) AS posted_at FROM posts GROUP BY ALL)
+WHERE COLUMNS(*) IS NOT NULL WINDOW in_order AS (PARTITION BY acnt_id ORDER BY posted_at, media_id)"""
+
 
 def posting_activity(period: str, distinct_posts: str) -> str:
     return f"""

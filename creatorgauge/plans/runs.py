@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from creatorgauge.functions.times import WEEK, in_weeks, load_day, loaded_on
 from creatorgauge.periods import ONE_DAY, Week
 from creatorgauge.session import concurrently
-from creatorgauge.sources.schemas import OWN_FEED
+from creatorgauge.sources.schemas import DAILY_TABLES, OWN_FEED, WEEKLY_TABLES
 from creatorgauge.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -139,3 +139,15 @@ class DailySnapshots(Snapshots[date]):
     @staticmethod
     def periods_in(rows: DataFrame) -> set[date]:
         return {row.load_day for row in rows.select(load_day()).distinct().collect()}
+
+
+def recent_inputs(tables: Tables, run_date: date, weeks: int) -> Tables:
+    """The snapshots of the last `weeks` ISO weeks, from a Monday through the run date."""
+    span = [Week.of(run_date).earlier(back) for back in range(weeks)]
+    days = [run_date - back * ONE_DAY for back in range((run_date - span[-1].monday).days + 1)]
+    weekly, daily = in_weeks(span), loaded_on(days)
+    return (
+        tables.where(set(WEEKLY_TABLES) - set(DAILY_TABLES), weekly)
+        .where(set(DAILY_TABLES) - set(WEEKLY_TABLES), daily)
+        .where(set(WEEKLY_TABLES) & set(DAILY_TABLES), weekly | daily)
+    )

@@ -7,7 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    # Left unset, this is the NUL character, which the reader then drops next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -18,14 +18,17 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a local session may fall back on the machine's own."""
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not named and not runs_in_one_process(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return named or tempfile.gettempdir()
+
+
 @lru_cache(maxsize=1)
 def _session_folder(spark: SparkSession) -> str:
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return files.make_temporary_folder(spark, shared, "creatorgauge")
+    return files.make_temporary_folder(spark, shared_folder(spark), "creatorgauge")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from creatorgauge.sources.schemas import COLUMNS
+from creatorgauge.sources.schemas import COLUMNS, schema_of
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -33,10 +37,10 @@ SPARK_TYPES = {
 }
 
 
-def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
+def add_file(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Add one Parquet file to a table's folder. Columns that a row leaves out are null."""
-    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in COLUMNS[table].items()})
-    parts = folder / f"{table}.parquet"
+    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in COLUMNS[name].items()})
+    parts = folder / f"{name}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
     number = len(list(parts.iterdir()))
     pq.write_table(pa.Table.from_pylist(list(rows), schema), parts / f"part-{number}.parquet")
@@ -44,8 +48,8 @@ def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write an input folder in which the tables not given are empty."""
-    for table in COLUMNS:
-        add_file(folder, table, tables.get(table, []))
+    for name in COLUMNS:
+        add_file(folder, name, tables.get(name, []))
     return str(folder)
 
 
@@ -56,14 +60,43 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """An input table as a DataFrame. Columns that a row leaves out are null."""
+    return frame(spark, schema_of(name), [[row.get(column) for column in COLUMNS[name]] for row in rows])
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def initial_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it was run, after adaptive execution."""
+    result.collect()
+    return initial_plan(result).partition("== Initial Plan ==")[0]
+
+
 def run_sql(folder: str | Path, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows that DuckDB gives for a statement."""
     with duckdb.connect() as connection:
-        for table in COLUMNS:
-            path = Path(folder) / f"{table}.parquet"
+        for name in COLUMNS:
+            path = Path(folder) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(statement)
         kinds = [SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, kinds)), result.fetchall()
