@@ -35,27 +35,24 @@ def _totals(counters: Sequence[str]) -> list[Column]:
     ]
 
 
-def visible_mean(counter: str) -> Column:
-    """From an account's totals: the mean of a counter where it is visible, null if it never is."""
-    return F.try_divide(f"{counter}_sum", f"{counter}_rows")
+def _with_fills(totals: DataFrame, counters: Sequence[str]) -> DataFrame:
+    """Add each counter's visible `_mean`, the `_fill` for hidden values, and its `_filled_sum`.
 
-
-def fill_value(counter: str) -> Column:
-    """From an account's totals: what stands in for a hidden counter."""
-    return F.ceil(visible_mean(counter))
-
-
-def filled_sum(counter: str) -> Column:
-    """From an account's totals: the sum of a counter after filling, null if it is always hidden."""
-    return F.col(f"{counter}_sum") + fill_value(counter) * F.expr(f"post_rows - {counter}_rows")
-
-
-def _fill_values(counters: Sequence[str]) -> list[Column]:
-    return [fill_value(name).alias(f"{name}_fill") for name in counters]
+    All three are null for a counter that the account always hides.
+    """
+    derived = []
+    for name in counters:
+        mean = f"try_divide({name}_sum, {name}_rows)"
+        derived += [
+            f"{mean} AS {name}_mean",
+            f"ceil({mean}) AS {name}_fill",
+            f"{name}_sum + ceil({mean}) * (post_rows - {name}_rows) AS {name}_filled_sum",
+        ]
+    return totals.selectExpr("*", *derived)
 
 
-def _filled(counters: Sequence[str]) -> list[Column]:
-    return [F.coalesce(name, f"{name}_fill").alias(name) for name in counters]
+def _filled(counters: Sequence[str]) -> list[str]:
+    return [f"coalesce({name}, {name}_fill) AS {name}" for name in counters]
 
 
 def _listed_posts(posts: DataFrame) -> DataFrame:
@@ -74,14 +71,12 @@ def public_totals(posts: DataFrame, post_counters: DataFrame) -> DataFrame:
     """
     per_post = post_counters.groupBy(*POST_WEEK).agg(*_totals(PUBLIC_COUNTERS))
     summed = [f"{name}_{part}" for name in PUBLIC_COUNTERS for part in ("sum", "rows")]
-    return (
+    totals = (
         lookup(_listed_posts(posts), per_post, POST_WEEK, "left")
         .groupBy(*ACCOUNT_WEEK)
-        .agg(
-            F.expr("sum(coalesce(post_rows, 1)) AS post_rows"),
-            *[F.sum(name).alias(name) for name in summed],
-        )
+        .agg(F.expr("sum(coalesce(post_rows, 1)) AS post_rows"), *[F.sum(name).alias(name) for name in summed])
     )
+    return _with_fills(totals, PUBLIC_COUNTERS)
 
 
 def usable_public_accounts(
@@ -108,38 +103,28 @@ def usable_linked_accounts(
         .withColumn("load_day", F.date_add("load_day", 1))
     )
     with_insights = profile_insights.select(load_day(), "acnt_id").distinct()
-    return (
-        post_insights.groupBy(load_day(), "acnt_id")
-        .agg(*_totals(INSIGHT_COUNTERS), *further_totals)
-        .where(IS_LIKED)
-        .join(with_insights, ACCOUNT_DAY)
-        .join(earlier_counts, ACCOUNT_DAY)
-    )
+    totals = post_insights.groupBy(load_day(), "acnt_id").agg(*_totals(INSIGHT_COUNTERS), *further_totals)
+    liked = _with_fills(totals.where(IS_LIKED), INSIGHT_COUNTERS)
+    return liked.join(with_insights, ACCOUNT_DAY).join(earlier_counts, ACCOUNT_DAY)
 
 
 def mean_filled_public_posts(
     account_profiles: DataFrame, posts: DataFrame, post_counters: DataFrame
 ) -> DataFrame:
     """Every pairing of post and counters of the `usable_public_accounts`, hidden counters filled."""
-    fills = usable_public_accounts(account_profiles, posts, post_counters).select(
-        *ACCOUNT_WEEK, "acnt_nm", "follower_cnt", *_fill_values(PUBLIC_COUNTERS)
-    )
-    kept = salted_join(_listed_posts(posts), fills, ACCOUNT_WEEK, spread_by="media_id")
+    usable = usable_public_accounts(account_profiles, posts, post_counters)
+    kept = salted_join(_listed_posts(posts), usable, ACCOUNT_WEEK, spread_by="media_id")
     paired = left_join_many(kept, _counter_readings(post_counters), POST_WEEK, spread_by="like_cnt")
-    return paired.select(
-        *ACCOUNT_WEEK, "acnt_nm", "follower_cnt", "media_id", *_filled(PUBLIC_COUNTERS)
-    )
+    return paired.selectExpr(*ACCOUNT_WEEK, "acnt_nm", "follower_cnt", "media_id", *_filled(PUBLIC_COUNTERS))
 
 
 def mean_filled_insights(
     post_insights: DataFrame, profile_insights: DataFrame, profile_snapshots: DataFrame
 ) -> DataFrame:
     """Every insight row of the `usable_linked_accounts`, hidden counters filled."""
-    fills = usable_linked_accounts(post_insights, profile_insights, profile_snapshots).select(
-        *ACCOUNT_DAY, "follower_cnt", *_fill_values(INSIGHT_COUNTERS)
-    )
+    usable = usable_linked_accounts(post_insights, profile_insights, profile_snapshots)
     rows = post_insights.select(load_day(), "acnt_id", "acnt_nm", "media_id", *INSIGHT_COUNTERS)
-    return salted_join(rows, fills, ACCOUNT_DAY, spread_by="media_id").select(
+    return salted_join(rows, usable, ACCOUNT_DAY, spread_by="media_id").selectExpr(
         *ACCOUNT_DAY, "acnt_nm", "follower_cnt", "media_id", *_filled(INSIGHT_COUNTERS)
     )
 

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorgauge.functions.arithmetic import percent, sum_of_present
 from creatorgauge.functions.times import next_week
-from creatorgauge.metrics import ACCOUNT_WEEK, cleaning, profiles
+from creatorgauge.metrics import ACCOUNT_DAY, ACCOUNT_WEEK, cleaning, profiles
 from creatorgauge.metrics.activity import COLLECTED_POSTS
-from creatorgauge.metrics.cleaning import PUBLIC_COUNTERS, REACTIONS, fill_value, filled_sum
+from creatorgauge.metrics.cleaning import PUBLIC_COUNTERS, REACTIONS
 
 # Popularity divides each post by its own views. Rows are summed in three kinds, each with the
 # weight given here; a row's weight is null for the kinds to which it does not belong.
@@ -24,13 +22,10 @@ _VIEW_WEIGHTS = {
 }
 
 
-def _add(terms: Iterable[Column]) -> Column:
-    return reduce(operator.add, terms)
-
-
 def _post_efficiency(counters: Sequence[str]) -> Column:
     """Mean reactions per post as a percentage of followers. Integers are summed, then divided once."""
-    return percent(_add(map(filled_sum, counters)) / F.col("post_rows"), "follower_cnt")
+    reactions = " + ".join(f"{name}_filled_sum" for name in counters)
+    return percent(F.expr(f"({reactions}) / post_rows"), "follower_cnt")
 
 
 def public_efficiency(
@@ -43,67 +38,63 @@ def public_efficiency(
 
 def _popularity_totals() -> list[Column]:
     """Aggregates per kind of row: their number, weighted visible reactions, and weight of hidden ones."""
-    visible_reactions = sum_of_present(REACTIONS)
+    visible = " + ".join(f"coalesce({name}, 0)" for name in REACTIONS)
     totals = []
     for kind, weight in _VIEW_WEIGHTS.items():
-        totals.append(F.expr(f"count({weight}) AS {kind}_rows"))
-        totals.append(F.sum(visible_reactions * F.expr(weight)).alias(f"{kind}_visible"))
-        totals.extend(
-            F.expr(f"sum({weight}) FILTER (WHERE {name} IS NULL) AS {kind}_without_{name}")
-            for name in REACTIONS
-        )
-    return totals
+        totals += [
+            f"count({weight}) AS {kind}_rows",
+            f"sum(({visible}) * {weight}) AS {kind}_visible",
+            *[f"sum({weight}) FILTER (WHERE {name} IS NULL) AS {kind}_without_{name}" for name in REACTIONS],
+        ]
+    return [F.expr(total) for total in totals]
 
 
-def _popularity() -> dict[str, Column]:
-    """The mean of reactions per view in percent: without zero-view posts, and with them at 1 view.
+def _with_popularity(totals: DataFrame) -> DataFrame:
+    """Add the mean of reactions per view in percent: without zero-view posts, and with them at 1 view.
 
     Fill values are constant within an account, so they are multiplied in after the aggregation
     and the posts are read only once.
     """
-    fills = {name: fill_value(name) for name in REACTIONS}
-    viewed, unviewed, views_hidden = (
-        F.zeroifnull(f"{kind}_visible")
-        + _add(fills[name] * F.zeroifnull(f"{kind}_without_{name}") for name in REACTIONS)
-        for kind in _VIEW_WEIGHTS
-    )
-    views_fill = fill_value("views_cnt")
-    with_filled_views = viewed + F.try_divide(views_hidden, views_fill)
-    mean = F.when(views_fill == 0, F.try_divide(viewed, "viewed_rows")).otherwise(
-        F.try_divide(with_filled_views, F.expr("viewed_rows + views_hidden_rows"))
-    )
-    floored_sum = unviewed + F.when(views_fill == 0, viewed + views_hidden).otherwise(
-        with_filled_views
-    )
-    return {
-        "avg_post_popularity": mean * 100,
-        "avg_post_popularity_floor": floored_sum / F.col("post_rows") * 100,
-    }
 
-
-def _engagement_rates() -> dict[str, Column]:
-    """All reactions per post and follower, by the profile's post count and by the posts seen."""
-    total = _add(F.zeroifnull(filled_sum(name)) for name in REACTIONS)
-    return {
-        "engagement_sum": total,
-        "rate_by_media_cnt": percent(total, F.expr("double(media_cnt) * follower_cnt")),
-        "rate_by_observed_posts": percent(total, F.expr("double(observed_posts) * follower_cnt")),
-    }
+    def weighted_reactions(kind: str) -> str:
+        filled = " + ".join(f"{name}_fill * coalesce({kind}_without_{name}, 0)" for name in REACTIONS)
+        return f"coalesce({kind}_visible, 0) + {filled} AS {kind}"
+
+    return totals.selectExpr("*", *map(weighted_reactions, _VIEW_WEIGHTS)).selectExpr(
+        "*",
+        """IF(views_cnt_fill = 0,
+              try_divide(viewed, viewed_rows),
+              try_divide(viewed + try_divide(views_hidden, views_cnt_fill), viewed_rows + views_hidden_rows)
+           ) * 100 AS avg_post_popularity""",
+        """(viewed + unviewed + views_hidden / IF(views_cnt_fill = 0, 1, views_cnt_fill))
+           / post_rows * 100 AS avg_post_popularity_floor""",
+    )
 
 
 def insight_engagement(
     post_insights: DataFrame, profile_insights: DataFrame, profile_snapshots: DataFrame
 ) -> DataFrame:
-    """Efficiency, popularity and engagement rates per load day and usable linked account.
+    """Totals, post efficiency and post popularity per load day and usable linked account.
 
     All come from one aggregation, from which Spark prunes whatever the caller does not select.
     """
-    totals = [*_popularity_totals(), F.count("media_id").alias("observed_posts")]
-    usable = cleaning.usable_linked_accounts(
-        post_insights, profile_insights, profile_snapshots, totals
-    )
-    return usable.withColumns(
-        {"avg_post_efficiency": _post_efficiency(REACTIONS), **_popularity(), **_engagement_rates()}
+    totals = _popularity_totals()
+    usable = cleaning.usable_linked_accounts(post_insights, profile_insights, profile_snapshots, totals)
+    return _with_popularity(usable).withColumn("avg_post_efficiency", _post_efficiency(REACTIONS))
+
+
+def engagement_rates(
+    post_insights: DataFrame, profile_insights: DataFrame, profile_snapshots: DataFrame
+) -> DataFrame:
+    """All reactions per post and follower, by the profile's post count and by the posts seen."""
+    observed = [F.count("media_id").alias("observed_posts")]
+    usable = cleaning.usable_linked_accounts(post_insights, profile_insights, profile_snapshots, observed)
+    total = sum_of_present([f"{name}_filled_sum" for name in REACTIONS])
+    return usable.select(
+        *ACCOUNT_DAY,
+        total.alias("engagement_sum"),
+        percent(total, F.expr("double(media_cnt) * follower_cnt")).alias("rate_by_media_cnt"),
+        percent(total, F.expr("double(observed_posts) * follower_cnt")).alias("rate_by_observed_posts"),
     )
 
 

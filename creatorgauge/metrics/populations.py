@@ -76,9 +76,11 @@ def prospects(tables: Tables) -> DataFrame:
 
 def all_tracked(tables: Tables, shop_sales: DataFrame, host: str) -> DataFrame:
     """Per week, every account, linked or not, from deduplicated public data and with ad efficiency."""
-    # Profiles need no pass of their own: they are reduced to one row per account anyway.
+    # Profiles need no pass of their own, as they are reduced to one row per account anyway.
+    # Captions only tell edits of a post apart, for which their hashes do.
+    posts = tables["posts"].withColumn("media_cn", F.xxhash64("media_cn"))
     clean = tables.replacing(
-        posts=dedupe(tables["posts"], [*WEEK, *WEEKLY_KEYS["posts"]]),
+        posts=dedupe(posts, [*WEEK, *WEEKLY_KEYS["posts"]]),
         post_counters=dedupe(tables["post_counters"], [*WEEK, *WEEKLY_KEYS["post_counters"]]),
     )
     rows = raw_scores.public_metrics(clean, raw_scores.tracked_efficiency(clean))

@@ -24,7 +24,6 @@ MAX_SHARDS = 4_096
 
 # Key sizes are estimated from a share of the rows that holds about this many of a just-hot key.
 _ROWS_PER_ESTIMATE = 100
-_KEEP_ALL_PARTITIONS = 2**30
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,16 +31,21 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
-def lookup(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: JoinType = "inner"
-) -> DataFrame:
+def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
     """Join `rows` to a table that was aggregated by `keys`, letting Spark split hot keys.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
-    and an aggregate that is already partitioned by the keys gets none. The `coalesce` merges
-    nothing; it makes Spark forget that partitioning. The join is lazy and reads `rows` once.
+    and an aggregate that is already partitioned by the keys gets none. Joining on a hash of the
+    keys as well brings that shuffle about. It also speeds up the sort, as long ids all begin alike.
+    The join is lazy and reads `rows` once.
     """
-    return rows.join(summary.coalesce(_KEEP_ALL_PARTITIONS), list(keys), how)
+    left_types, right_types = dict(rows.dtypes), dict(summary.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"cannot look up {key} of type {left_types[key]} among {right_types[key]}")
+    key_hash = F.hash(*keys)
+    left, right = rows.withColumn("_key_hash", key_hash), summary.withColumn("_key_hash", key_hash)
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 class _HotKeys(NamedTuple):

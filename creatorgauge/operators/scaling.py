@@ -31,13 +31,15 @@ class Scale:
     logged: tuple[str, ...] = ()
     reversed: tuple[str, ...] = ()
 
-    def score(self, metric: str, least: Column, greatest: Column) -> Column:
-        value, spread = F.col(metric), greatest - least
-        scaled = F.try_divide(value - least, spread) * (self.high - self.low) + self.low
+    def score(self, metric: str) -> Column:
+        """The score of a metric, in a row that has its cohort's `bounds`."""
+        value, least, greatest = f"`{metric}`", f"bounds.`{metric}`.least", f"bounds.`{metric}`.greatest"
+        scaled = f"try_divide({value} - {least}, {greatest} - {least}) * {self.high - self.low}D + {self.low}D"
         if metric in self.reversed:
-            scaled = self.high - scaled
-        return F.when(spread > F.abs(greatest) * _SUMMATION_NOISE, scaled).when(
-            value.isNotNull(), float(self.tie)
+            scaled = f"{self.high}D - ({scaled})"
+        return F.expr(
+            f"""CASE WHEN {greatest} - {least} > abs({greatest}) * {_SUMMATION_NOISE} THEN {scaled}
+                     WHEN {value} IS NOT NULL THEN {self.tie}D END"""
         )
 
 
@@ -51,12 +53,9 @@ def scalable(rows: DataFrame, cohort: Sequence[str], metrics: Sequence[str]) ->
 
 
 def bounds(rows: DataFrame, cohort: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """Per cohort, its `cohort_size` and the structs `least` and `greatest` of every metric."""
-    return rows.groupBy(*cohort).agg(
-        F.count("*").alias("cohort_size"),
-        F.struct(*[F.min(metric).alias(metric) for metric in metrics]).alias("least"),
-        F.struct(*[F.max(metric).alias(metric) for metric in metrics]).alias("greatest"),
-    )
+    """Per cohort, its `cohort_size` and the struct `bounds` with each metric's `least` and `greatest`."""
+    ranges = ", ".join(f"struct(min(`{name}`) AS least, max(`{name}`) AS greatest) AS `{name}`" for name in metrics)
+    return rows.groupBy(*cohort).agg(F.expr("count(*) AS cohort_size"), F.expr(f"struct({ranges}) AS bounds"))
 
 
 def scale_within(
@@ -72,20 +71,7 @@ def scale_within(
     if unknown:
         raise ValueError(f"cannot log or reverse {sorted(unknown)}: not among {list(metrics)}")
 
-    usable = scalable(rows, cohort, metrics).withColumns(
-        {metric: F.log1p(metric) for metric in scale.logged}
-    )
-    limits = bounds(usable, cohort, metrics).select(
-        *cohort, F.struct("least", "greatest").alias("_bounds")
-    )
-    if cohort:
-        bounded = lookup(usable, limits, cohort)
-    else:
-        bounded = usable.withColumn("_bounds", limits.scalar())
-    scores = {
-        metric: scale.score(
-            metric, F.col(f"_bounds.least.{metric}"), F.col(f"_bounds.greatest.{metric}")
-        )
-        for metric in metrics
-    }
-    return bounded.withColumns(scores).select(rows.columns)
+    usable = scalable(rows, cohort, metrics).withColumns({name: F.log1p(name) for name in scale.logged})
+    limits = bounds(usable, cohort, metrics).drop("cohort_size")
+    bounded = lookup(usable, limits, cohort) if cohort else usable.withColumn("bounds", limits.scalar())
+    return bounded.withColumns({name: scale.score(name) for name in metrics}).select(rows.columns)

@@ -51,7 +51,7 @@ def cohort_bounds(
     daily = DailySnapshots(tables).inputs([scored_load_day(run_date)])
 
     def ranges(population: str, candidates: DataFrame, metrics: list[str]) -> DataFrame:
-        per_metric = ", ".join(f"'{name}', least.{name}, greatest.{name}" for name in metrics)
+        per_metric = ", ".join(f"'{name}', bounds.{name}.least, bounds.{name}.greatest" for name in metrics)
         return bounds(scalable(candidates, COHORT, metrics), COHORT, metrics).selectExpr(
             f"'{population}' AS population",
             *COHORT,
@@ -139,7 +139,7 @@ def tier_engagement(
             F.count("*").alias("account_cnt"),
             F.sum("post_rows").alias("post_rows"),
             *[
-                (F.sum(cleaning.filled_sum(name)) / F.sum("post_rows")).alias(f"avg_{name}")
+                F.expr(f"sum({name}_filled_sum) / sum(post_rows) AS avg_{name}")
                 for name in ("like_cnt", "share_cnt", "save_cnt", "views_cnt")
             ],
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creatorgauge.metrics import ACCOUNT_DAY, activity, cleaning, followers, raw_scores, sales
+from creatorgauge.metrics import ACCOUNT_DAY, activity, cleaning, engagement, followers, raw_scores, sales
 from creatorgauge.metrics.followers import FOLLOW_REPORT
 from creatorgauge.sources.tables import Source, open_tables
 
@@ -68,8 +68,9 @@ def post_popularity(spark: SparkSession, source: Source) -> DataFrame:
 
 def follower_engagement_rate(spark: SparkSession, source: Source) -> DataFrame:
     """All reactions per post and follower, by the profile's post count and by the posts observed."""
-    return raw_scores.linked_engagement(open_tables(spark, source)).select(
-        *ACCOUNT_DAY, "engagement_sum", "rate_by_media_cnt", "rate_by_observed_posts"
+    tables = open_tables(spark, source)
+    return engagement.engagement_rates(
+        tables["post_insights"], tables["profile_insights"], tables["profile_snapshots"]
     )
 
 

@@ -34,10 +34,8 @@ def fully_visible_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """The strict alternative to filling: plain averages of the accounts that hide no like count."""
     tables = open_tables(spark, source)
     totals = cleaning.public_totals(tables["posts"], tables["post_counters"])
-    return totals.where("like_cnt_rows = post_rows").select(
-        *ACCOUNT_WEEK,
-        "post_rows",
-        *[cleaning.visible_mean(name).alias(f"avg_{name}") for name in cleaning.PUBLIC_COUNTERS],
+    return totals.where("like_cnt_rows = post_rows").selectExpr(
+        *ACCOUNT_WEEK, "post_rows", "like_cnt_mean AS avg_like_cnt", "cmnt_cnt_mean AS avg_cmnt_cnt"
     )
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar, Generic, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from creatorgauge.functions.times import WEEK, in_weeks, load_day, loaded_on
 from creatorgauge.periods import ONE_DAY, Week
@@ -51,6 +51,10 @@ class Snapshots(ABC, Generic[Period]):
     def periods_in(rows: DataFrame) -> set[Period]:
         """The periods for which a table has rows."""
 
+    @property
+    def _spark(self) -> SparkSession:
+        return self.tables[self.LATER[0]].sparkSession
+
     def _needs(self, run: Period) -> list[tuple[str, Period]]:
         earlier = [(table, self.previous(run)) for table in self.EARLIER]
         return earlier + [(table, run) for table in self.LATER]
@@ -67,30 +71,29 @@ class Snapshots(ABC, Generic[Period]):
             inputs = inputs.where([table], self.within(period for name, period in needs if name == table))
         return inputs
 
-    def gaps(self, runs: Sequence[Period]) -> dict[Period, str]:
-        """The runs that lack a snapshot, each with a text naming the tables and periods."""
-        inputs, names = self.inputs(runs), list({*self.LATER, *self.EARLIER})
-        frames = [inputs[name] for name in names]
-        stored = dict(zip(names, concurrently(frames[0].sparkSession, self.periods_in, frames)))
-        missing = {
-            run: [f"{name} for {period}" for name, period in self._needs(run) if period not in stored[name]]
-            for run in runs
-        }
-        return {run: "no rows in " + ", ".join(lacks) for run, lacks in missing.items() if lacks}
+    def _lacks(self, run: Period, stored: Container[tuple[str, Period]]) -> str:
+        return ", ".join("{} for {}".format(*need) for need in self._needs(run) if need not in stored)
 
     def require(self, run: Period) -> Tables:
         """The `inputs` of one run; an error if a snapshot that it needs is missing."""
-        gaps = self.gaps([run])
-        if gaps:
-            raise MissingSnapshotError(f"cannot score {run}: {gaps[run]}")
+        frames = {need: self.tables[need[0]].where(self.within([need[1]])) for need in self._needs(run)}
+        empty = concurrently(self._spark, lambda rows: rows.isEmpty(), frames.values())
+        if lacks := self._lacks(run, [need for need, is_empty in zip(frames, empty) if not is_empty]):
+            raise MissingSnapshotError(f"cannot score {run}: no rows in {lacks}")
         return self.inputs([run])
 
     def complete(self, runs: Sequence[Period]) -> list[Period]:
         """Those of the runs that have all their snapshots. The others are logged."""
-        gaps = self.gaps(runs)
-        for run, reason in gaps.items():
-            log.warning("skipping %s: %s", run, reason)
-        return [run for run in runs if run not in gaps]
+        inputs, names = self.inputs(runs), list({*self.LATER, *self.EARLIER})
+        periods = concurrently(self._spark, lambda name: self.periods_in(inputs[name]), names)
+        stored = {(name, period) for name, found in zip(names, periods) for period in found}
+        ready = []
+        for run in runs:
+            if lacks := self._lacks(run, stored):
+                log.warning("skipping %s: no rows in %s", run, lacks)
+            else:
+                ready.append(run)
+        return ready
 
 
 class WeeklySnapshots(Snapshots[Week]):

@@ -35,8 +35,8 @@ def _write(rows: DataFrame, folder: str) -> None:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
 
-def _typed(columns: dict[str, str]) -> list[Column]:
-    return [F.expr(f"CAST(`{name}` AS {kind}) AS `{name}`") for name, kind in columns.items()]
+def _typed(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()])
 
 
 def read_folders(
@@ -47,7 +47,7 @@ def read_folders(
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
         return spark.range(0).selectExpr(*nulls)
     reader = spark.read.schema(as_ddl(columns)).options(basePath=root, **options)
-    return reader.parquet(*folders).select(*columns)
+    return _typed(reader.parquet(*folders), columns)
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class RunTable:
 
     def publish(self, run: Sequence[object], rows: DataFrame) -> None:
         folder = _next_folder(self.spark, f"{self._folder(run)}/revision")
-        _write(rows.select(_typed(self.columns)), folder)
+        _write(_typed(rows, self.columns), folder)
 
     def read(self, run: Sequence[object] | None = None) -> DataFrame:
         """The rows of one run, or of all."""
@@ -108,7 +108,7 @@ class KeyedTable:
 
     def _add_version(self, change: str, rows: DataFrame, deleted: Column) -> None:
         version = _next_folder(self.spark, f"{self.root}/version")
-        marked = rows.select(*_typed(self.columns), deleted.alias("_deleted"))
+        marked = _typed(rows.withColumn("_deleted", deleted), self.columns | {"_deleted": "boolean"})
         _write(marked, f"{version}/change={change}")
 
     def applied(self) -> list[str]:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from creatorgauge.sources import files
 from creatorgauge.sources.schemas import schema_of
+from creatorgauge.sources.scratch import runs_in_one_process
 from creatorgauge.sources.stores import KeyedTable
 from creatorgauge.sources.tables import table_path
 
@@ -17,8 +18,7 @@ from creatorgauge.sources.tables import table_path
 BYTES_PER_BATCH = 64 * 2**30
 
 # Without a watermark the state grows with the data, so it is kept on disk and not on the heap.
-# A session that sets these itself keeps its own choice.
-_STATE_SETTINGS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,10 +41,15 @@ def arriving(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a query about to start, which takes a copy. Those that the session has set stay."""
+    defaults = dict(_STATE_ON_DISK)
+    if runs_in_one_process(spark):
+        # Every shuffle partition opens its own store, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
@@ -54,7 +59,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 def _drain(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
     writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         query = writer.start()
     try:
         query.awaitTermination()
