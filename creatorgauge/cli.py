@@ -41,6 +41,9 @@ OPTIONS = {
     "run_date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: today in UTC"},
     "output": {"metavar": "PATH", "help": "where the job keeps its table or files"},
     "revise": {"action": "store_true", "help": "score a stored run anew and supersede its rows"},
+    "earlier": {"metavar": "PATH"},
+    "later": {"metavar": "PATH"},
+    "campaigns": {"metavar": "PATH"},
     "feeds": {"nargs": "+", "metavar": "FEED"},
     "feed_paths": {"type": _pairs, "metavar": "FEED=PATH,..."},
     "offsets": {"type": int, "nargs": 2, "metavar": "DAYS", "help": "days before the run date"},
@@ -80,7 +83,7 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable[...,
         _add_input_options(parser)
     needs_database = "database" in parameters and parameters["database"].default is not None
     parser.add_argument("--database-url", metavar="JDBC_URL", required=needs_database)
-    parser.add_argument("--database-properties", type=Path, metavar="FILE", help="JSON with user and password")
+    parser.add_argument("--database-properties", type=Path, metavar="FILE", help="JSON, such as the login")
     parser.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing it")
 
 

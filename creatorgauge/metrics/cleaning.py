@@ -70,11 +70,12 @@ def public_totals(posts: DataFrame, post_counters: DataFrame) -> DataFrame:
     repeats on both sides count fully without being multiplied out.
     """
     per_post = post_counters.groupBy(*POST_WEEK).agg(*_totals(PUBLIC_COUNTERS))
-    summed = [f"{name}_{part}" for name in PUBLIC_COUNTERS for part in ("sum", "rows")]
+    summed = [name for name in per_post.columns if name not in POST_WEEK]
     totals = (
         lookup(_listed_posts(posts), per_post, POST_WEEK, "left")
+        .fillna({"post_rows": 1})
         .groupBy(*ACCOUNT_WEEK)
-        .agg(F.expr("sum(coalesce(post_rows, 1)) AS post_rows"), *[F.sum(name).alias(name) for name in summed])
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in summed])
     )
     return _with_fills(totals, PUBLIC_COUNTERS)
 

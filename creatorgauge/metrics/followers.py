@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creatorgauge.functions.arithmetic import percent, ratio, to_hundredths
 from creatorgauge.functions.times import load_day
 from creatorgauge.metrics import ACCOUNT_DAY, profiles
+from creatorgauge.operators.joins import lookup
 from creatorgauge.sources.schemas import COLUMNS
 
 # The values of `follow_type_nm` that count follows and unfollows.
@@ -83,22 +84,25 @@ def observed_loyalty(follow_events: DataFrame, profile_snapshots: DataFrame) ->
     estimate from public data, which is why the two populations are never scored together.
     """
     audience = profiles.loaded_counts(profile_snapshots).where("follower_cnt IS NOT NULL")
-    gained, lost, followers = F.col("new_follower"), F.col("unfollowed"), F.col("follower_cnt")
-    net_gain, unfollow_rate = gained - lost, percent(lost, followers)
-    return (
-        reported_follows(follow_events)
-        .join(audience.select(*ACCOUNT_DAY, "follower_cnt"), ACCOUNT_DAY)
-        .withColumns(
-            {
-                "net_gain": net_gain,
-                "unfollow_rate": unfollow_rate,
-                "follower_retention_rate": percent(net_gain, followers),
-                "stay_rate": 100 - unfollow_rate,
-                "net_gain_rate": percent(net_gain, followers + gained),
-                "prior_base_rate": percent(followers - net_gain, followers),
-                "retained_rate": percent(followers - lost, followers),
-            }
-        )
+    net_gain = F.expr("new_follower - unfollowed")
+    reports = lookup(reported_follows(follow_events), audience.drop("media_cnt"), ACCOUNT_DAY)
+    return reports.withColumns(
+        {
+            "net_gain": net_gain,
+            "unfollow_rate": percent("unfollowed", "follower_cnt"),
+            "follower_retention_rate": percent(net_gain, "follower_cnt"),
+        }
+    )
+
+
+def alternative_loyalty(loyalty: DataFrame) -> DataFrame:
+    """Four other loyalty formulas for each report of `observed_loyalty`."""
+    return loyalty.select(
+        *FOLLOW_REPORT,
+        F.expr("100 - unfollow_rate AS stay_rate"),
+        percent("net_gain", F.expr("follower_cnt + new_follower")).alias("net_gain_rate"),
+        percent(F.expr("follower_cnt - net_gain"), "follower_cnt").alias("prior_base_rate"),
+        percent(F.expr("follower_cnt - unfollowed"), "follower_cnt").alias("retained_rate"),
     )
 
 

@@ -17,6 +17,7 @@ from creatorgauge.metrics import (
     sales,
 )
 from creatorgauge.operators.dedupe import least_row
+from creatorgauge.operators.joins import lookup
 from creatorgauge.sources.tables import Tables
 
 PUBLIC_METRICS = [
@@ -70,7 +71,7 @@ def unconnected(tables: Tables) -> DataFrame:
 
 
 def linked_engagement(tables: Tables) -> DataFrame:
-    """Efficiency, popularity and engagement rates per load day and usable linked account."""
+    """Post efficiency and post popularity per load day and usable linked account."""
     return engagement.insight_engagement(
         tables["post_insights"], tables["profile_insights"], tables["profile_snapshots"]
     )
@@ -102,15 +103,16 @@ def connected(
         ACCOUNT_DAY,
         ["base_ymd", "acnt_nm", "follower_cnt", "follower_retention_rate"],
     ).drop("acnt_nm")
-    handles = tables["post_insights"].select(load_day(), "acnt_id", "acnt_nm").distinct()
-    measured = (
-        response.join(activity.daily_activity(tables["post_insights"]), ACCOUNT_DAY)
-        .join(loyalty, ACCOUNT_DAY)
-        .join(handles, ACCOUNT_DAY)
+    posting = activity.daily_activity(tables["post_insights"])
+    measured = sales.with_ad_efficiency(
+        response.join(posting, ACCOUNT_DAY).join(loyalty, ACCOUNT_DAY),
+        shop_sales(tables),
+        keep_non_sellers=True,
     )
+    handles = tables["post_insights"].select(load_day(), "acnt_id", "acnt_nm").distinct()
     growth = followers.growth_rate(F.col("prev_follower_cnt"), F.col("follower_cnt"))
     return (
-        sales.with_ad_efficiency(measured, shop_sales(tables), keep_non_sellers=True)
+        lookup(handles, measured, ACCOUNT_DAY)
         .withColumns({TIER: tier("prev_follower_cnt", tiers), "follow_growth_rate": growth})
         .select(*ACCOUNT_DAY, "acnt_nm", TIER, *INSIGHT_METRICS)
         .dropna()

@@ -13,7 +13,9 @@ from creatorgauge.metrics.cleaning import INSIGHT_COUNTERS, PUBLIC_COUNTERS
 from creatorgauge.operators.joins import lookup, stack
 
 
-def latest_profiles(accounts: DataFrame, profile_snapshots: DataFrame, profile_insights: DataFrame) -> DataFrame:
+def latest_profiles(
+    accounts: DataFrame, profile_snapshots: DataFrame, profile_insights: DataFrame
+) -> DataFrame:
     """Every account that any source has seen, with the latest known value of each profile field.
 
     A follower count of 0 is mostly a failed fetch, so it stands only if there is no other.
@@ -55,7 +57,8 @@ def public_posts(posts: DataFrame, post_counters: DataFrame) -> DataFrame:
         .groupBy("acnt_id", "media_id")
         .agg(F.min(parse_post_time("reg_dt")).alias("posted_at"))
     )
-    return lookup(listed, post_counters.groupBy("media_id").agg(*_final(PUBLIC_COUNTERS)), ["media_id"], "left")
+    counters = post_counters.groupBy("media_id").agg(*_final(PUBLIC_COUNTERS))
+    return lookup(listed, counters, ["media_id"], "left")
 
 
 def insight_posts(post_insights: DataFrame) -> DataFrame:

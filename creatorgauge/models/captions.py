@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,7 @@ from creatorgauge.sources.scratch import materialize
 from creatorgauge.sources.tables import Source, open_tables
 
 # Words are hashed into this many buckets, which bounds the model and any one account's features.
-WORD_BUCKETS = 2**17
-# Most buckets are empty, so the usual smoothing of 1 would drown out the small categories.
-SMOOTHING = 0.1
+WORD_BUCKETS = 2**18
 
 
 def _account_words(posts: DataFrame) -> DataFrame:
@@ -25,7 +23,7 @@ def _account_words(posts: DataFrame) -> DataFrame:
 
     Counting a word once keeps a signature hashtag, or a post listed every week, from dominating.
     """
-    bucket = F.when(F.col("word").isNotNull(), F.pmod(F.hash(F.lower("word")), F.lit(WORD_BUCKETS)))
+    bucket = F.pmod(F.hash(F.lower("word")), F.lit(WORD_BUCKETS))
     return (
         posts.where("acnt_id IS NOT NULL AND media_cn <> ''")
         .select("acnt_id", "media_cn")
@@ -34,7 +32,7 @@ def _account_words(posts: DataFrame) -> DataFrame:
         .select("acnt_id", bucket.alias("bucket"))
         .distinct()
         .groupBy("acnt_id")
-        .agg(F.collect_list("bucket").alias("words"))
+        .agg(F.collect_list(F.col("bucket").cast("string")).alias("words"))
     )
 
 
@@ -46,9 +44,11 @@ def _with_top_categories(accounts: DataFrame, count: int) -> DataFrame:
         return accounts.withColumn("predicted", F.lit(known or None).cast("array<string>"))
 
     names = F.lit(known)
-    vectorise = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
+    # Only buckets that occur become features; smoothing empty ones would drown out small categories.
+    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=WORD_BUCKETS)
+    vectorise = vocabulary.fit(training)
     labelled = training.withColumn("label", F.array_position(names, F.col("main_category")) - 1)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(vectorise.transform(labelled))
+    model = NaiveBayes().fit(vectorise.transform(labelled))
     ranked = F.sort_array(
         F.zip_with(
             vector_to_array(F.col("rawPrediction")),

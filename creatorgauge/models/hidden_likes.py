@@ -57,4 +57,5 @@ def hidden_likes_model(spark: SparkSession, source: Source) -> DataFrame:
     posts = posts.select("*", data_split("media_id", "like_cnt", "hidden"))
     post = ["acnt_id", "media_id", "data_split", "like_cnt"]
     estimated = materialize(_with_estimates(posts).select(*post, *CLUES))
-    return estimated.select(*post, fit_count_model(estimated, list(CLUES), "like_cnt").alias("predicted_likes"))
+    predicted = fit_count_model(estimated, list(CLUES), "like_cnt")
+    return estimated.select(*post, predicted.alias("predicted_likes"))

@@ -57,5 +57,5 @@ def creator_segments(spark: SparkSession, source: Source, *, segments: int = 5)
     if not varying:
         return levels.withColumn("segment", F.lit(0))
     points = levels.withColumn("features", array_to_vector(F.array(*varying)))
-    k_means = KMeans(k=segments, seed=0, tol=_CENTRE_TOLERANCE, maxIter=_MAX_ITERATIONS, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=0, tol=_CENTRE_TOLERANCE, maxIter=_MAX_ITERATIONS)
+    return k_means.setPredictionCol("segment").fit(points).transform(points).drop("features")

@@ -146,7 +146,7 @@ def nearest_neighbours(
         .agg(F.expr(f"IF(count(*) >= {with_self}, max(distance), NULL) AS local_radius"))
     )
     radius = F.least("radius", "local_radius") * (1 + _RADIUS_SLACK) + _RADIUS_SLACK
-    visitors = searchers.join(radii, "id").select("id", "position", F.expr("0L AS cell"), radius.alias("radius"))
+    visitors = searchers.join(radii, "id").withColumns({"cell": F.expr("0L"), "radius": radius})
     for cuts in levels:
         visitors = _descend(visitors, cuts, "radius")
 

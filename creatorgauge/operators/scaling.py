@@ -34,7 +34,8 @@ class Scale:
     def score(self, metric: str) -> Column:
         """The score of a metric, in a row that has its cohort's `bounds`."""
         value, least, greatest = f"`{metric}`", f"bounds.`{metric}`.least", f"bounds.`{metric}`.greatest"
-        scaled = f"try_divide({value} - {least}, {greatest} - {least}) * {self.high - self.low}D + {self.low}D"
+        position = f"try_divide({value} - {least}, {greatest} - {least})"
+        scaled = f"{position} * {self.high - self.low}D + {self.low}D"
         if metric in self.reversed:
             scaled = f"{self.high}D - ({scaled})"
         return F.expr(
@@ -54,7 +55,9 @@ def scalable(rows: DataFrame, cohort: Sequence[str], metrics: Sequence[str]) ->
 
 def bounds(rows: DataFrame, cohort: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Per cohort, its `cohort_size` and the struct `bounds` with each metric's `least` and `greatest`."""
-    ranges = ", ".join(f"struct(min(`{name}`) AS least, max(`{name}`) AS greatest) AS `{name}`" for name in metrics)
+    ranges = ", ".join(
+        f"struct(min(`{name}`) AS least, max(`{name}`) AS greatest) AS `{name}`" for name in metrics
+    )
     return rows.groupBy(*cohort).agg(F.expr("count(*) AS cohort_size"), F.expr(f"struct({ranges}) AS bounds"))
 
 

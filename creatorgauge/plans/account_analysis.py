@@ -15,7 +15,7 @@ from creatorgauge.functions.arithmetic import sum_of_present
 from creatorgauge.functions.text import PROFILE_HOST, hashtags
 from creatorgauge.functions.tiers import TIER
 from creatorgauge.metrics import categories, followers, members, populations, profiles, sales, standing
-from creatorgauge.metrics.cleaning import PUBLIC_COUNTERS
+from creatorgauge.metrics.cleaning import INSIGHT_COUNTERS, PUBLIC_COUNTERS
 from creatorgauge.metrics.raw_scores import INSIGHT_METRICS
 from creatorgauge.operators.dedupe import least_row
 from creatorgauge.operators.joins import lookup, stack
@@ -77,7 +77,7 @@ def _insights(tables: Tables) -> DataFrame:
         standing.insight_posts(tables["post_insights"])
         .withColumn("views_cnt", F.nullifzero("views_cnt"))
         .groupBy("acnt_id")
-        .agg(*[F.avg(name).alias(f"avg_{name}") for name in ("share_cnt", "save_cnt", "views_cnt", "reach_cnt")])
+        .agg(*[F.avg(name).alias(f"avg_{name}") for name in INSIGHT_COUNTERS if name not in PUBLIC_COUNTERS])
     )
 
 
@@ -127,7 +127,9 @@ def _scores(spark: SparkSession, tables: Tables, run_date: date, host: str) -> D
 
 def _facts(tables: Tables, run_date: date, host: str) -> DataFrame:
     """All sections but the scores."""
-    creators = standing.latest_profiles(tables["accounts"], tables["profile_snapshots"], tables["profile_insights"])
+    creators = standing.latest_profiles(
+        tables["accounts"], tables["profile_snapshots"], tables["profile_insights"]
+    )
     profile = _with_membership(creators, tables, run_date, host)
     for section in (
         categories.account_labels(tables["category_labels"]),

@@ -10,13 +10,15 @@ TIER_DISTRIBUTION = " UNION ALL ".join(
 )
 
 TIER_MIGRATION = f"""
-SELECT b.iso_year, b.iso_week, {tier_of("a.follower_cnt")} AS from_tier, {tier_of("b.follower_cnt")} AS to_tier,
+SELECT b.iso_year, b.iso_week,
+       {tier_of("a.follower_cnt")} AS from_tier, {tier_of("b.follower_cnt")} AS to_tier,
        count(*) AS account_cnt, sum(b.follower_cnt - a.follower_cnt)::BIGINT AS follower_change
 FROM ({WEEKLY_PROFILES}) a JOIN ({WEEKLY_PROFILES}) b ON a.acnt_id = b.acnt_id AND a.monday + 7 = b.monday
 WHERE a.follower_cnt IS NOT NULL AND b.follower_cnt IS NOT NULL GROUP BY ALL"""
 
 FOLLOWER_SPIKES = f"""
-SELECT d.*, median(abs(e.follower_change)) AS baseline, if(d.follower_change > 0, 'surge', 'purge') AS direction
+SELECT d.*, median(abs(e.follower_change)) AS baseline,
+       if(d.follower_change > 0, 'surge', 'purge') AS direction
 FROM ({DAILY_CHANGES}) d
 JOIN ({DAILY_CHANGES}) e ON e.acnt_id = d.acnt_id AND e.base_ymd BETWEEN d.base_ymd - 7 AND d.base_ymd - 1
 GROUP BY d.acnt_id, d.base_ymd, d.prev_follower_cnt, d.follower_change

@@ -16,7 +16,9 @@ from creatorgauge.operators.ordering import number_rows
 from creatorgauge.operators.scaling import Scale, scale_within
 from creatorgauge.periods import DEFAULT_RUN_DATE, Week
 from creatorgauge.plans.runs import CampaignSnapshots
-from creatorgauge.sources.csv_files import write_csv
+from creatorgauge.sources.csv_files import read_csv, write_csv
+from creatorgauge.sources.layouts import loose_snapshots
+from creatorgauge.sources.schemas import schema_of
 from creatorgauge.sources.scratch import materialize, scratch_path
 from creatorgauge.sources.tables import Source, Tables, open_tables
 
@@ -123,3 +125,23 @@ def campaign_report(
     )
     write_csv(report.withColumnsRenamed(REPORT_HEADERS), output or scratch_path(spark, "campaign-report"))
     return report
+
+
+def campaign_report_from_files(
+    spark: SparkSession, *, earlier: str, later: str, campaigns: str, output: str | None = None
+) -> DataFrame:
+    """The campaign report for any two snapshots, however far apart, and a campaign table.
+
+    `earlier` and `later` are folders with one `<table>.parquet` per weekly table. `campaigns` is
+    Parquet, or a hand-typed CSV file with a header if its name ends in `.csv`.
+    """
+    schema = schema_of("campaign_revenue")
+    if campaigns.endswith(".csv"):
+        results = read_csv(spark, campaigns, schema)
+    else:
+        results = spark.read.schema(schema).parquet(campaigns)
+    # The report only needs two consecutive weeks to file the snapshots under, and shows neither.
+    week = Week.of(DEFAULT_RUN_DATE)
+    snapshots = loose_snapshots(spark, {week.earlier(): earlier, week: later})
+    inputs = snapshots.replacing(campaign_revenue=results)
+    return campaign_report(spark, inputs, run_date=week.monday, output=output)

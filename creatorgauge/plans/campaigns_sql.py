@@ -41,7 +41,8 @@ WITH campaigners AS (
     SELECT * FROM ({FOLLOWER_ENGAGEMENT_ESTIMATE})
     JOIN (SELECT acnt_nm,
                  first(c.total_revenue {ROW_ORDER}) FILTER (c.total_revenue IS NOT NULL) AS total_revenue,
-                 first(c.total_order_cnt {ROW_ORDER}) FILTER (c.total_order_cnt IS NOT NULL) AS total_order_cnt
+                 first(c.total_order_cnt {ROW_ORDER}) FILTER (c.total_order_cnt IS NOT NULL)
+                     AS total_order_cnt
           FROM campaign_revenue c GROUP BY acnt_nm) USING (acnt_nm)
     WHERE {RUN_WEEK})
 SELECT formula, acnt_id, acnt_nm, total_revenue, total_order_cnt, value AS advertisement_efficiency,

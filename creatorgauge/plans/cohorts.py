@@ -76,7 +76,8 @@ def unconnected_exclusion_reasons(
     """
     tables = WeeklySnapshots.of_feeds(open_tables(spark, source)).inputs([Week.of(run_date)])
     totals = cleaning.public_totals(tables["posts"], tables["post_counters"])
-    facts = populations.with_member_interest(profiles.earlier_profiles(tables["accounts"]), tables, host, "left")
+    tracked = profiles.earlier_profiles(tables["accounts"])
+    facts = populations.with_member_interest(tracked, tables, host, "left")
     for fact in (
         totals.selectExpr("acnt_id", f"{cleaning.IS_LIKED} AS liked"),
         raw_scores.unconnected(tables).select("acnt_id", any_infinite(PUBLIC_METRICS).alias("infinite")),

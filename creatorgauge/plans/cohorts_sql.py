@@ -79,7 +79,8 @@ SELECT influencer_scale_type, count(DISTINCT acnt_id) AS account_cnt, count(*) A
 FROM ({SCORE_CONNECTED_WIDE_TIERS}) JOIN ({run_day(CLEAN_POSTS_CONNECTED)}) USING (acnt_id) GROUP BY ALL"""
 
 ZERO_TO_FIVE = ", ".join(
-    f"if({name} IS NULL, NULL, coalesce({position(name, WEEKLY_COHORT)} * 5, 3)) AS {name}" for name in FOUR[1:]
+    f"if({name} IS NULL, NULL, coalesce({position(name, WEEKLY_COHORT)} * 5, 3)) AS {name}"
+    for name in FOUR[1:]
 )
 
 SCORES_LOG_REVERSED = f"""

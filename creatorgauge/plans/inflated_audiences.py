@@ -141,12 +141,11 @@ def _peer_distances(creators: DataFrame) -> dict[str, Column]:
         least = MIN_DEVIATION_PER_FOLLOWER if name.endswith("_per_follower") else MIN_DEVIATION
         return (logarithms[name] - median) / max((upper - lower) / QUARTILE_SPAN, least)
 
-    return {
-        f"{name}_z": F.coalesce(
-            *[F.when(F.col(TIER) == tier, distance(name, tier)) for tier in by_tier if tier], distance(name, None)
-        )
-        for name in RATIOS
-    }
+    def from_own_tier_or_all(name: str) -> Column:
+        own_tier = [F.when(F.col(TIER) == tier, distance(name, tier)) for tier in by_tier if tier]
+        return F.coalesce(*own_tier, distance(name, None))
+
+    return {f"{name}_z": from_own_tier_or_all(name) for name in RATIOS}
 
 
 def inflated_audience_detection(

@@ -39,9 +39,8 @@ def loyalty_observed(spark: SparkSession, source: Source) -> DataFrame:
 def loyalty_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Four other ways to express loyalty from the same reports, side by side for choosing one."""
     tables = open_tables(spark, source)
-    return followers.observed_loyalty(tables["follow_events"], tables["profile_snapshots"]).select(
-        *FOLLOW_REPORT, "stay_rate", "net_gain_rate", "prior_base_rate", "retained_rate"
-    )
+    loyalty = followers.observed_loyalty(tables["follow_events"], tables["profile_snapshots"])
+    return followers.alternative_loyalty(loyalty)
 
 
 def churn_bands(spark: SparkSession, source: Source) -> DataFrame:

@@ -67,14 +67,17 @@ FROM (SELECT *, (epoch_us(posted_at) - epoch_us(lag(posted_at) OVER in_order)) /
 GROUP BY {period}, acnt_id HAVING count(*) >= 2"""
 
 
-DISTINCT_POSTS = f"SELECT {WEEK}, acnt_id, media_id, media_cn, min({POSTED_AT}) AS posted_at FROM posts GROUP BY ALL"
+DISTINCT_POSTS = f"""
+SELECT {WEEK}, acnt_id, media_id, media_cn, min({POSTED_AT}) AS posted_at FROM posts GROUP BY ALL"""
 
 ACTIVITY_SCORE_WEEKLY = f"""
 SELECT *, 1 / (avg_upload_interval + 1) AS activity_score_penalty, avg_upload_interval / 100 AS interval_score
 FROM ({posting_activity(WEEK, DISTINCT_POSTS)})"""
 
 WEEKLY_COUNTS = least_rows(
-    f"(SELECT *, {MONDAY} AS monday FROM profile_snapshots)", "monday, acnt_id", "base_ymd, follower_cnt, media_cnt"
+    f"(SELECT *, {MONDAY} AS monday FROM profile_snapshots)",
+    "monday, acnt_id",
+    "base_ymd, follower_cnt, media_cnt",
 )
 
 WEEK_PAIRS = f"""

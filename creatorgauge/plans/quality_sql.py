@@ -20,7 +20,8 @@ FROM (VALUES (7, 'accounts'), (7, 'profile_snapshots'), (7, 'posts'), (7, 'post_
 JOIN (SELECT DISTINCT step, feed FROM sizes) USING (step)
 JOIN (SELECT DISTINCT step, start FROM sizes) USING (step)
 LEFT JOIN sizes own USING (step, table_name, feed, start)
-LEFT JOIN (SELECT * REPLACE (start + step AS start) FROM sizes) earlier USING (step, table_name, feed, start)"""
+LEFT JOIN (SELECT * REPLACE (start + step AS start) FROM sizes) earlier
+    USING (step, table_name, feed, start)"""
 
 POST_COUNTER_RECONCILIATION = f"""
 SELECT feed, {WEEK}, count(DISTINCT post_row) AS post_rows, count(DISTINCT counter_row) AS counter_rows,
@@ -73,7 +74,8 @@ SELECT base_ymd, acnt_id, count(*) AS matched_posts, count(p + i) AS compared_po
        coalesce(sum(i) FILTER (p IS NOT NULL), 0)::BIGINT AS insight_likes,
        count(*) FILTER (p <> i) AS differing_posts
 FROM (SELECT base_ymd, media_id, max(like_cnt) AS p FROM post_counters GROUP BY ALL)
-JOIN (SELECT reg_date::DATE AS base_ymd, acnt_id, media_id, max(like_cnt) AS i FROM post_insights GROUP BY ALL)
+JOIN (SELECT reg_date::DATE AS base_ymd, acnt_id, media_id, max(like_cnt) AS i
+      FROM post_insights GROUP BY ALL)
     USING (base_ymd, media_id)
 WHERE acnt_id IS NOT NULL GROUP BY ALL"""
 

@@ -90,7 +90,8 @@ GROUP BY ALL"""
 DAILY_CHANGES = f"""
 SELECT b.acnt_id, b.base_ymd, a.follower_cnt AS prev_follower_cnt,
        b.follower_cnt - a.follower_cnt AS follower_change
-FROM ({DAILY_FOLLOWERS}) a JOIN ({DAILY_FOLLOWERS}) b ON a.acnt_id = b.acnt_id AND a.base_ymd + 1 = b.base_ymd"""
+FROM ({DAILY_FOLLOWERS}) a
+JOIN ({DAILY_FOLLOWERS}) b ON a.acnt_id = b.acnt_id AND a.base_ymd + 1 = b.base_ymd"""
 
 STANDING_FOLLOW_COUNTS = """
 SELECT acnt_id, base_ymd,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -24,6 +25,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The settings are changed on the session, so streams on different threads start one at a time.
+_STARTING = threading.Lock()
 
 
 def arriving(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -59,7 +62,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 def _drain(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
     writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True)
-    with _state_defaults(spark):
+    with _STARTING, _state_defaults(spark):
         query = writer.start()
     try:
         query.awaitTermination()

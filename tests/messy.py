@@ -14,6 +14,7 @@ from creatorgauge.sources.schemas import COLUMNS
 WEEKS = [Week(2020, 53), Week(2021, 1), Week(2024, 49), Week(2024, 51), Week(2024, 52), Week(2025, 1)]
 DAYS = [date(2024, 12, 19) + timedelta(days=step) for step in range(12)]
 INSIGHT_DAYS = DAYS[5:9]
+NO_WEEK = None, None, None
 
 NEVER_NULL = {
     "accounts": {"feed", "iso_year", "iso_week"},
@@ -35,8 +36,8 @@ BAD_TIMES = [
     "0000-01-01T00:00:00+0000",
 ]
 CAPTIONS = ["", " ", "NULL", 'say "hi", \\ok', "two\r\nlines\n", "\t봄 #봄옷 🌿", "#Tag #tag", "@", "\\N"]
-INTERESTS = ["", "　", "BEAUTY", "FOOD@SPORTS", "@FOOD", "패션@패션@", "TEST 카테고리.. TEST", " food"]
-TYPED_FORMS = ["{}"] * 6 + ["https://gram.example/{}/", "gram.example//gram.example/{}?x=1", " {}\n", ""]
+INTERESTS = ["", "\u3000", "BEAUTY", "FOOD@SPORTS", "@FOOD", "패션@패션@", "TEST 카테고리.. TEST", " food"]
+TYPED_FORMS = ["{}"] * 6 + ["https://gram.example/{}/", "gram.example//gram.example/{}?x=1", "\u00a0{}\n", ""]
 
 
 class _Builder:
@@ -65,7 +66,9 @@ class _Builder:
     def counter(self, hidden: float, most: int) -> int | None:
         if self.chance(hidden):
             return None
-        return self.pick([0, -1, 5_000, 70_000]) if most > 2 and self.chance(0.15) else self.random.randint(0, most)
+        if most > 2 and self.chance(0.15):
+            return self.pick([0, -1, 5_000, 70_000])
+        return self.random.randint(0, most)
 
     def followers(self, usual: int) -> int:
         return self.pick([usual, usual, usual + 1, usual - 3, usual + 7, usual * 2 + 25, usual // 2, 0])
@@ -78,12 +81,14 @@ class _Builder:
 
     def add_public_data(self, account: str, handle: str, linked: bool, size: int, posts: list[tuple]) -> None:
         feed = self.pick(["own", "own", "own", "external", "external_2"])
-        hides, likes = [self.pick([0, 0, 0, 0.3, 0.3, 0.6, 1]) for _ in range(2)], self.pick([2, 90, 90, 90, 9_000])
+        hides = [self.pick([0, 0, 0, 0.3, 0.3, 0.6, 1]) for _ in range(2)]
+        likes = self.pick([2, 90, 90, 90, 9_000])
         for week in WEEKS:
             for _ in self.visits():
                 flag = self.pick("YNn") if self.chance(0.1) else "Y" if linked else "N"
                 where, posted = (self.pick([feed] * 9 + ["external"]), *week), self.random.randint(0, 14)
-                self.add("accounts", account, self.name(handle), flag, self.followers(size), 9, posted, *where)
+                profile = self.name(handle), flag, self.followers(size), 9, posted
+                self.add("accounts", account, *profile, *where)
                 seen = week.monday + timedelta(days=self.pick([0, 1]))
                 self.add("profile_snapshots", account, seen, self.followers(size), posted, *where, None)
             for post, caption, posted_at in posts:
@@ -96,18 +101,20 @@ class _Builder:
                     self.add("post_counters", post, seen, *counters, feed, *week)
 
     def add_insights(self, account: str, handle: str, size: int, posts: list[tuple]) -> None:
-        habits = [(self.pick([0] * 9 + [0.4] * 10 + [1]), most) for most in (60, 9, 5, 5, self.pick([0, 900, 900]), 700)]
+        usual_counters = 60, 9, 5, 5, self.pick([0, 900, 900]), 700
+        habits = [(self.pick([0] * 9 + [0.4] * 10 + [1]), most) for most in usual_counters]
         for day in DAYS:
             for _ in self.visits():
                 loaded = self.load_time(day + timedelta(days=self.pick([0] * 12 + [1, 2, 3])))
                 posted = self.random.randint(0, 14)
-                self.add("profile_snapshots", account, day, self.followers(size), posted, None, None, None, loaded)
+                self.add("profile_snapshots", account, day, self.followers(size), posted, *NO_WEEK, loaded)
             for _ in self.visits():
                 self.add("profile_insights", account, handle, self.load_time(day))
             for kind in ("FOLLOWER", "NON_FOLLOWER", self.pick(["UNKNOWN", "follower", "FOLLOWER"])):
                 for _ in self.visits():
                     loaded = self.load_time(day + timedelta(days=self.pick([0] * 8 + [1, 2])))
-                    self.add("follow_events", account, self.name(handle), day, kind, self.counter(0, 20), loaded)
+                    event = self.name(handle), day, kind, self.counter(0, 20)
+                    self.add("follow_events", account, *event, loaded)
         for day in INSIGHT_DAYS:
             for post, caption, posted_at in posts:
                 for _ in self.visits():
@@ -127,7 +134,8 @@ class _Builder:
                 reported = datetime.combine(self.pick([date(2019, 1, 1), *DAYS[6:8]]), time(4))
                 self.add("seller_stats", 0, member, login, self.pick(["st-1", "st-2"]), reported, *totals)
         for _ in self.visits():
-            self.add("category_labels", account, self.name(handle), self.pick(["뷰티", "푸드"]), self.pick("ab"), "n")
+            label = self.name(handle), self.pick(["뷰티", "푸드"]), self.pick("ab")
+            self.add("category_labels", account, *label, "n")
         for _ in range(self.pick([0, 1, 1, 3])):
             results = self.counter(0.2, 900), self.counter(0.2, 30)
             self.add("campaign_revenue", self.name(handle), self.pick(["own", "other"]), *results)

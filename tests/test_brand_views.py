@@ -81,10 +81,14 @@ def test_a_profile_worked_out_by_hand(spark, tmp_path):
         {"media_id": "b", "media_cn": "#tea #tea", "reg_dt": "2024-01-01T09:00:00+0000", "cmnt_cnt": 3},
     ]
     posts = [{**ann, **post, **THIS_WEEK} for post in posts] * 2
+    seller = {"member_uid": 7, "match_total_price": 1}
     reports = [("x", 2024, 5), ("x", 2023, 2), ("y", 2023, 4), ("y", 2026, 99)]
     folder = write_tables(
         tmp_path,
-        accounts=[{**ann, "follower_cnt": 0, **THIS_WEEK}, {**ann, "follower_cnt": 9, **THIS_WEEK, "iso_week": 9}],
+        accounts=[
+            {**ann, "follower_cnt": 0, **THIS_WEEK},
+            {**ann, "follower_cnt": 9, **THIS_WEEK, "iso_week": 9},
+        ],
         profile_snapshots=[
             {**ann, "base_ymd": date(2024, 12, 23), "follower_cnt": 1_000, **last_week},
             {**ann, "base_ymd": date(2024, 12, 30), "follower_cnt": 1_100, **THIS_WEEK},
@@ -93,7 +97,7 @@ def test_a_profile_worked_out_by_hand(spark, tmp_path):
         post_counters=posts,
         members=[{"uid": 7, "add1": "https://gram.example/ann/"}],
         seller_stats=[
-            {"member_uid": 7, "storeid": store, "regdate": datetime(year, 1, 1), "total_order": n, "match_total_price": 1}
+            {**seller, "storeid": store, "regdate": datetime(year, 1, 1), "total_order": n}
             for store, year, n in reports
         ],
     )

@@ -19,7 +19,8 @@ def evaluate(spark, schema, rows, column):
 
 
 def test_division_by_zero_is_signed_infinity_and_zero_by_zero_is_null(spark):
-    cases = {(1, 0): inf, (-1, 0): -inf, (0, 0): None, (1, None): None, (None, 0): None, (3, inf): 0, (1, 4): 0.25}
+    cases = {(1, 0): inf, (-1, 0): -inf, (0, 0): None, (1, None): None, (None, 0): None}
+    cases |= {(3, inf): 0, (1, 4): 0.25}
     assert evaluate(spark, "a double, b double", cases, arithmetic.ratio("a", "b")) == list(cases.values())
 
 
@@ -31,7 +32,8 @@ def test_hundredths_send_halves_of_the_scaled_value_to_even(spark):
 def test_null_and_nan_are_neither_finite_nor_infinite(spark):
     values = [1.0, inf, -inf, nan, None]
     assert evaluate(spark, "x double", values, arithmetic.all_finite(["x"])) == [True] + [False] * 4
-    assert evaluate(spark, "x double", values, arithmetic.any_infinite(["x"])) == [False, True, True, False, False]
+    infinite = evaluate(spark, "x double", values, arithmetic.any_infinite(["x"]))
+    assert infinite == [False, True, True, False, False]
 
 
 @pytest.mark.parametrize(
@@ -59,7 +61,7 @@ def test_handle_comes_from_a_link_or_the_stripped_text(spark):
         "GRAM.example/ann": "GRAM.example/ann",
         "gramXexample/ann": "gramXexample/ann",
         " gram.example/": "gram.example/",
-        "\t　Ann b \n": "Ann b",
+        "\t\u3000Ann b\u00a0\n": "Ann b",
         " ": "",
         None: None,
     }
@@ -118,7 +120,8 @@ def test_week_arithmetic_agrees_with_the_iso_calendar(spark):
 def test_a_load_day_includes_its_own_midnight_but_not_the_next(spark):
     loads = [datetime(2024, 12, day) for day in range(24, 30)] + [datetime(2024, 12, 26, 23, 59, 59, 999_999)]
     wanted = times.loaded_on([date(2024, 12, day) for day in (25, 26, 28)])
-    assert evaluate(spark, "reg_date timestamp_ntz", loads, wanted) == [False, True, True, False, True, False, True]
+    kept = evaluate(spark, "reg_date timestamp_ntz", loads, wanted)
+    assert kept == [False, True, True, False, True, False, True]
 
 
 def test_day_offsets_must_name_the_earlier_day_first():

@@ -25,7 +25,8 @@ THIS_WEEK = {"feed": "own", "iso_year": 2025, "iso_week": 1}
 def weekly(spark, tmp_path):
     folders = WeeklyFolders(spark, str(tmp_path))
     weeks = [Week(2024, 50), Week(2024, 52), Week(2025, 1)]
-    rows = [{"acnt_id": str(week), "feed": feed, **week._asdict()} for week in weeks for feed in ("own", "external")]
+    feeds = ["own", "external"]
+    rows = [{"acnt_id": str(week), "feed": feed, **week._asdict()} for week in weeks for feed in feeds]
     folders.store("accounts", table(spark, "accounts", rows))
     return folders
 
@@ -79,7 +80,7 @@ def test_a_table_that_lacks_a_day_is_reported_and_left_out(spark, tmp_path, capl
 def test_feeds_are_stacked_by_name_and_long_ids_keep_their_digits(spark, tmp_path):
     paths = {feed: str(tmp_path / feed) for feed in ("own", "external")}
     frame(spark, "acnt_id string, follow_cnt bigint", [("007", 3)] * 2).write.parquet(paths["own"])
-    frame(spark, "media_cnt int, acnt_id bigint", [(5, 99_999_999_999_999_999)]).write.parquet(paths["external"])
+    frame(spark, "media_cnt int, acnt_id bigint", [(5, 10**17 - 1)]).write.parquet(paths["external"])
     ingestion.stack_account_feeds(spark, feed_paths=paths, output=str(tmp_path / "out"))
     assert_rows(
         spark.read.parquet(str(tmp_path / "out")).select("acnt_id", "follow_cnt", "media_cnt", "feed"),
@@ -109,7 +110,7 @@ def test_deduplicating_the_clean_copies_removes_nothing(spark, messy, tmp_path):
 def test_valid_posts_are_typed_and_the_rest_is_quarantined_unchanged(spark, tmp_path):
     good, impossible = "2024-12-03T09:15:22+0000", "2024-02-30T09:15:22+0000"
     cases = [("a", "m", good), ("", None, good), ("a", "", "NaT"), ("a", "m", "NaT"), ("a", "m", impossible)]
-    rows = [{"acnt_id": account, "media_id": post, "reg_dt": when, **THIS_WEEK} for account, post, when in cases]
+    rows = [dict(zip(["acnt_id", "media_id", "reg_dt"], case)) | THIS_WEEK for case in cases]
     source, output = write_tables(tmp_path / "in", posts=rows), str(tmp_path / "out")
     ingestion.validate_posts(spark, source, output=output)
 
@@ -129,7 +130,7 @@ def test_posts_without_a_required_column_are_refused(spark, tmp_path):
 
 
 def test_csv_keeps_every_combination_of_awkward_characters(spark, tmp_path):
-    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "봄", "🌿", "\0", "﻿"]
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "봄", "🌿", "\0", "\ufeff"]
     texts = ["".join(some) for size in range(4) for some in itertools.product(pieces, repeat=size)]
     rows = [(number, text, text) for number, text in enumerate([*texts, None, "NULL", "\\N", "x" * 50_000])]
     schema, folder = "n int, middle string, last string", tmp_path / "csv"

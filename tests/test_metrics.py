@@ -100,10 +100,15 @@ def test_popularity_under_both_zero_view_rules(spark):
 
 
 def test_observed_loyalty_averages_repeats_and_takes_an_absent_type_as_zero(spark):
-    reports = [("both", "FOLLOWER", 30), ("both", "NON_FOLLOWER", 10), ("one", "FOLLOWER", 2), ("one", "FOLLOWER", 5)]
+    reports = {"both": [("FOLLOWER", 30), ("NON_FOLLOWER", 10)], "one": [("FOLLOWER", 2), ("FOLLOWER", 5)]}
     common = {"acnt_nm": "ann", "base_ymd": date(2024, 12, 26), "follower_cnt": 1000, "reg_date": TODAY}
-    rows = [{"acnt_id": a, "follow_type_nm": kind, "follow_unfollow_cnt": n, **common} for a, kind, n in reports]
-    loyalty = followers.observed_loyalty(table(spark, "follow_events", rows), table(spark, "profile_snapshots", rows))
+    rows = [
+        {"acnt_id": account, "follow_type_nm": kind, "follow_unfollow_cnt": count, **common}
+        for account, events in reports.items()
+        for kind, count in events
+    ]
+    events, snapshots = table(spark, "follow_events", rows), table(spark, "profile_snapshots", rows)
+    loyalty = followers.observed_loyalty(events, snapshots)
     assert_rows(
         loyalty.select("acnt_id", "new_follower", "unfollowed", "unfollow_rate", "follower_retention_rate"),
         [("both", 30.0, 10.0, 1.0, 2.0), ("one", 3.5, 0.0, 0.0, 0.35)],
@@ -111,10 +116,17 @@ def test_observed_loyalty_averages_repeats_and_takes_an_absent_type_as_zero(spar
 
 
 def test_the_newest_usable_row_of_the_latest_report_counts(spark):
-    reports = [(9, 1, TODAY, 0), (8, 1, TODAY, 50), (7, 1, TODAY, 20), (6, 2, TODAY, 0), (5, 2, YESTERDAY, 40)]
+    tied = [(9, 1, TODAY, 0), (8, 1, TODAY, 50), (7, 1, TODAY, 20)]
+    usable_only_earlier = [(6, 2, TODAY, 0), (5, 2, YESTERDAY, 40)]
     common = {"user_id": "u", "storeid": "s", "total_visit": 1, "match_total_price": 1}
-    stats = [{"uid": uid, "member_uid": m, "regdate": at, "total_order": n, **common} for uid, m, at, n in reports]
-    people = [{"uid": uid, "add1": name, "acnt_nm": name, "acnt_id": name, **THIS_WEEK} for uid, name in enumerate("ab", 1)]
+    stats = [
+        {"uid": uid, "member_uid": member, "regdate": reported, "total_order": orders, **common}
+        for uid, member, reported, orders in tied + usable_only_earlier
+    ]
+    people = [
+        {"uid": uid, "add1": name, "acnt_nm": name, "acnt_id": name, **THIS_WEEK}
+        for uid, name in enumerate("ab", start=1)
+    ]
     others = [table(spark, name, people) for name in ("members", "accounts", "category_labels")]
     assert_rows(sales.account_sales(table(spark, "seller_stats", stats), *others), [("a", 8, 1, 50)])
 
@@ -132,4 +144,5 @@ def test_member_match_is_exact_unless_handles_are_cleaned(spark):
     handles = table(spark, "accounts", [{"acnt_nm": "ann"}, {"acnt_nm": "bo"}]).select("acnt_nm")
     ann = ("ann", 1, None, None, 2)
     assert_rows(members.with_member(handles, shop), [ann, ("bo", 0, "None", "n", 0)])
-    assert_rows(members.with_member(handles, members.with_clean_handles(shop)), [ann, ("bo", 3, "bo", "n", 1)])
+    cleaned = members.with_clean_handles(shop)
+    assert_rows(members.with_member(handles, cleaned), [ann, ("bo", 3, "bo", "n", 1)])

@@ -29,9 +29,10 @@ def test_captions_beat_the_commonest_category(spark, sample):
 def test_hidden_likes_beat_the_account_mean(spark, sample):
     result = hidden_likes.hidden_likes_model(spark, sample).toPandas()
     train, test = (result[result.data_split == split] for split in ("train", "test"))
-    account_mean = np.ceil(test.acnt_id.map(train.groupby("acnt_id").like_cnt.mean()).fillna(train.like_cnt.mean()))
+    account_mean = test.acnt_id.map(train.groupby("acnt_id").like_cnt.mean()).fillna(train.like_cnt.mean())
     baseline, error = (
-        np.abs(np.log1p(guess) - np.log1p(test.like_cnt)).mean() for guess in (account_mean, test.predicted_likes)
+        np.abs(np.log1p(guess) - np.log1p(test.like_cnt)).mean()
+        for guess in (np.ceil(account_mean), test.predicted_likes)
     )
     assert len(test) >= 500 and error <= 0.5 * baseline
     assert np.isfinite(result.predicted_likes).all() and (result.predicted_likes >= 0).all()
@@ -49,30 +50,25 @@ def test_campaign_orders_beat_the_overall_mean(spark, sample):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "key", "label", "other_value", "prediction"),
+    ("job", "table", "key", "label", "other_value"),
     [
-        (captions.category_from_captions, "category_labels", "acnt_id", "main_category", "공예", "predicted_top_3"),
-        (hidden_likes.hidden_likes_model, "post_insights", "media_id", "like_cnt", 10**6, "predicted_likes"),
-        (
-            campaign_orders.campaign_orders_model,
-            "campaign_revenue",
-            "acnt_nm",
-            "total_order_cnt",
-            10**6,
-            "predicted_orders",
-        ),
+        (captions.category_from_captions, "category_labels", "acnt_id", "main_category", "공예"),
+        (hidden_likes.hidden_likes_model, "post_insights", "media_id", "like_cnt", 10**6),
+        (campaign_orders.campaign_orders_model, "campaign_revenue", "acnt_nm", "total_order_cnt", 10**6),
     ],
     ids=["captions", "hidden_likes", "campaign_orders"],
 )
-def test_held_out_labels_do_not_move_predictions(spark, messy, job, table, key, label, other_value, prediction):
+def test_held_out_labels_do_not_move_predictions(spark, messy, job, table, key, label, other_value):
     tables = open_tables(spark, messy)
     before = job(spark, tables).collect()
     held_out = {row[key] for row in before if row.data_split == "test"}
     held_out -= {row[key] for row in before if row.data_split == "train"}
     changed = F.when(F.col(key).isin(held_out), other_value).otherwise(F.col(label))
     after = job(spark, tables.replacing(**{table: tables[table].withColumn(label, changed)}))
+    prediction = after.columns[-1]
     assert held_out and all(row[prediction] is not None for row in before)
-    assert_rows(after.select("acnt_id", key, prediction), [(r.acnt_id, r[key], r[prediction]) for r in before])
+    expected = [(row.acnt_id, row[key], row[prediction]) for row in before]
+    assert_rows(after.select("acnt_id", key, prediction), expected)
 
 
 @pytest.mark.parametrize(("key", "expected"), [("10", [None] * 3), ("12", [["푸드"], 4.0, 6.0])])
@@ -82,7 +78,11 @@ def test_models_with_no_training_row_or_a_single_one(spark, tmp_path, key, expec
     rows = [{**names, "like_cnt": 4, "total_order_cnt": 6, "iso_year": 2025, "iso_week": 1}]
     inputs = ("accounts", "posts", "post_insights", "category_labels", "campaign_revenue")
     folder = write_tables(tmp_path, **dict.fromkeys(inputs, rows))
-    jobs = captions.category_from_captions, hidden_likes.hidden_likes_model, campaign_orders.campaign_orders_model
+    jobs = [
+        captions.category_from_captions,
+        hidden_likes.hidden_likes_model,
+        campaign_orders.campaign_orders_model,
+    ]
     for job, prediction in zip(jobs, expected):
         result = job(spark, folder)
         assert_rows(result.select(result.columns[-1]), [(prediction,)])

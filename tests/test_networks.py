@@ -17,8 +17,9 @@ def test_crowded_handles_give_exact_ranks_without_pairing_everyone(spark, tmp_pa
         for number, own in enumerate(handles)
         for name in (own, "gone" if number % 2 else None, "unknown" if number % 3 == 0 else own)
     ]
+    placeholders = ["gone", "unknown", "x"]
     posts = [
-        {"acnt_id": str(number), "media_cn": f"@{draw.choice(['gone', 'unknown', 'x'])} @{draw.choice(handles)}"}
+        {"acnt_id": str(number), "media_cn": f"@{draw.choice(placeholders)} @{draw.choice(handles)}"}
         for number in draw.choices(range(size + 5), k=200)
     ]
     folder = write_tables(tmp_path, accounts=accounts, posts=posts)

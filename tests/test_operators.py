@@ -74,13 +74,15 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
 def test_number_rows_numbers_across_partitions(spark):
     draw = random.Random(0)
     rows = [(draw.choice("aab"), draw.choice([0, 0, 0, 1, 2, 3]), key) for key in range(900)]
+    in_order = sorted(rows, key=lambda row: (-row[1], row[2]))
     expected = [
         (*row, place)
         for group in "ab"
-        for place, row in enumerate(sorted((r for r in rows if r[0] == group), key=lambda r: (-r[1], r[2])), 1)
+        for place, row in enumerate((row for row in in_order if row[0] == group), start=1)
     ]
+    unsorted = frame(spark, "g string, x int, k int", rows)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = ordering.number_rows(frame(spark, "g string, x int, k int", rows), ["g"], [F.desc("x"), "k"], "n")
+        numbered = ordering.number_rows(unsorted, ["g"], [F.desc("x"), "k"], "n")
     assert_rows(numbered, expected)
 
 
@@ -165,7 +167,8 @@ def test_neighbours_are_exact_with_clusters_copies_ties_and_outliers(spark):
     )
     points = [(f"p{number}", *map(float, position)) for number, position in enumerate(positions)]
     rows = frame(spark, "k string, x double, y double, z double", points)
-    assert_rows(nearest_neighbours(rows, "k", ["x", "y", "z"], 5, cell_size=24), brute_force_neighbours(points, 5))
+    found = nearest_neighbours(rows, "k", ["x", "y", "z"], 5, cell_size=24)
+    assert_rows(found, brute_force_neighbours(points, 5))
 
 
 @pytest.mark.parametrize("size", [0, 1, 3])

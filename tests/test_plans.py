@@ -34,7 +34,8 @@ def test_a_run_pushes_its_feed_and_weeks_into_every_scan(spark, messy):
     plan = initial_plan(raw_scores.unconnected(inputs))
     for table, week in {"posts": 1, "post_counters": 1, "profile_snapshots": 52, "accounts": 52}.items():
         found = scans(plan, table)
-        assert found and all("EqualTo(feed,own)" in scan and f"EqualTo(iso_week,{week})" in scan for scan in found)
+        assert found
+        assert all("EqualTo(feed,own)" in scan and f"EqualTo(iso_week,{week})" in scan for scan in found)
 
 
 def test_efficiency_reads_the_insights_once_and_only_the_columns_it_needs(spark, messy):

@@ -16,14 +16,17 @@ from creatorgauge.plans import (
     audience,
     audience_sql,
     campaigns,
+    campaigns_sql,
     cohorts,
     publishing,
     publishing_sql,
     scoring,
 )
 from creatorgauge.plans.runs import MissingSnapshotError
+from creatorgauge.sources.csv_files import write_csv
+from creatorgauge.sources.schemas import WEEKLY_TABLES
 from creatorgauge.sources.tables import open_tables
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, write_tables
 
 
 def data_files(folder: Path) -> dict[Path, int]:
@@ -74,7 +77,8 @@ def test_backfill_skips_an_incomplete_week_and_later_adds_only_that(spark, messy
     finished = data_files(tmp_path)
     whole = publishing.score_history_backfill(spark, messy, output=str(tmp_path))
     assert_matches_sql(whole, messy, publishing_sql.SCORE_HISTORY_BACKFILL)
-    assert {file: at for file, at in data_files(tmp_path).items() if "iso_week=52" not in str(file)} == finished
+    others = {file: at for file, at in data_files(tmp_path).items() if "iso_week=52" not in str(file)}
+    assert others == finished
 
 
 def test_current_scores_do_not_depend_on_the_order_of_the_runs(spark, messy, tmp_path):
@@ -100,3 +104,20 @@ def test_the_campaign_report_is_exported_with_korean_headers(spark, messy, tmp_p
     measures = "크리에이터 활동성,트렌드지수(팔로워순증가량),콘텐츠 참여도,팔로워 충성도,콘텐츠 효율성,광고 효율성"
     assert header == f"acnt_id,acnt_nm,{measures}"
     assert spark.read.csv(str(tmp_path / "report"), header=True).count() == report.count() > 0
+
+
+def test_the_campaign_report_from_two_loose_snapshots_and_a_csv_file(spark, messy, messy_rows, tmp_path):
+    def snapshot(week: Week) -> str:
+        unmarked = dict.fromkeys(["feed", "iso_year", "iso_week"])
+        tables = {
+            table: [row | unmarked for row in messy_rows[table] if (row["iso_year"], row["iso_week"]) == week]
+            for table in WEEKLY_TABLES
+        }
+        return write_tables(tmp_path / str(week), **tables)
+
+    typed = str(tmp_path / "campaigns.csv")
+    write_csv(open_tables(spark, messy)["campaign_revenue"], typed)
+    report = campaigns.campaign_report_from_files(
+        spark, earlier=snapshot(Week(2024, 52)), later=snapshot(Week(2025, 1)), campaigns=typed
+    )
+    assert_matches_sql(report, messy, campaigns_sql.CAMPAIGN_REPORT)

@@ -61,7 +61,8 @@ def test_a_late_row_moves_and_then_removes_a_tier_change(spark, tmp_path):
 
 def test_a_file_with_an_old_date_is_still_taken_in(spark, tmp_path):
     for number, post in enumerate(["new", "restored"]):
-        add_file(tmp_path, "posts", [{"acnt_id": "a", "media_id": post, "reg_dt": "2020-01-01T00:00:00+0000"}])
+        row = {"acnt_id": "a", "media_id": post, "reg_dt": "2020-01-01T00:00:00+0000"}
+        add_file(tmp_path, "posts", [row])
         if post == "restored":
             os.utime(tmp_path / f"posts.parquet/part-{number}.parquet", (1e9, 1e9))
         result = posts.stream_new_posts(spark, str(tmp_path), output=str(tmp_path / "output"))
