@@ -37,6 +37,11 @@ def week_of(day: ColumnOrName) -> dict[str, Column]:
     return {"iso_year": F.extract(F.lit("YEAROFWEEK"), day), "iso_week": F.weekofyear(day)}
 
 
+def fixed_week(week: Week) -> dict[str, Column]:
+    """The two week columns set to one week, for `withColumns`."""
+    return {"iso_year": F.lit(week.iso_year), "iso_week": F.lit(week.iso_week)}
+
+
 def next_week() -> dict[str, Column]:
     """The two week columns moved one week on, for `withColumns`."""
     return week_of(F.date_add(week_start(), 7))

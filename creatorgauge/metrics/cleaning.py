@@ -59,32 +59,36 @@ def _listed_posts(posts: DataFrame) -> DataFrame:
     return posts.where("acnt_id IS NOT NULL").select(*ACCOUNT_WEEK, "media_id")
 
 
-def _counter_readings(post_counters: DataFrame) -> DataFrame:
-    return post_counters.select(*POST_WEEK, *PUBLIC_COUNTERS)
+def _readings(post_counters: DataFrame, counters: Sequence[str] = PUBLIC_COUNTERS) -> DataFrame:
+    return post_counters.select(*POST_WEEK, *counters)
 
 
-def public_totals(posts: DataFrame, post_counters: DataFrame) -> DataFrame:
+def public_totals(
+    posts: DataFrame, post_counters: DataFrame, counters: Sequence[str] = PUBLIC_COUNTERS
+) -> DataFrame:
     """Totals per week and account over every pairing of a post row with a counter row.
 
     A post without counters counts once. Counters are added up per post before the join, so
     repeats on both sides count fully without being multiplied out.
     """
-    per_post = post_counters.groupBy(*POST_WEEK).agg(*_totals(PUBLIC_COUNTERS))
-    summed = [name for name in per_post.columns if name not in POST_WEEK]
+    per_post = post_counters.groupBy(*POST_WEEK).agg(*_totals(counters))
     totals = (
         lookup(_listed_posts(posts), per_post, POST_WEEK, "left")
         .fillna({"post_rows": 1})
         .groupBy(*ACCOUNT_WEEK)
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in summed])
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in per_post.columns if name not in POST_WEEK])
     )
-    return _with_fills(totals, PUBLIC_COUNTERS)
+    return _with_fills(totals, counters)
 
 
 def usable_public_accounts(
-    account_profiles: DataFrame, posts: DataFrame, post_counters: DataFrame
+    account_profiles: DataFrame,
+    posts: DataFrame,
+    post_counters: DataFrame,
+    counters: Sequence[str] = PUBLIC_COUNTERS,
 ) -> DataFrame:
     """The given weekly profiles whose posts get likes, with their `public_totals`."""
-    return public_totals(posts, post_counters).where(IS_LIKED).join(account_profiles, ACCOUNT_WEEK)
+    return public_totals(posts, post_counters, counters).where(IS_LIKED).join(account_profiles, ACCOUNT_WEEK)
 
 
 def usable_linked_accounts(
@@ -110,13 +114,16 @@ def usable_linked_accounts(
 
 
 def mean_filled_public_posts(
-    account_profiles: DataFrame, posts: DataFrame, post_counters: DataFrame
+    account_profiles: DataFrame,
+    posts: DataFrame,
+    post_counters: DataFrame,
+    counters: Sequence[str] = PUBLIC_COUNTERS,
 ) -> DataFrame:
     """Every pairing of post and counters of the `usable_public_accounts`, hidden counters filled."""
-    usable = usable_public_accounts(account_profiles, posts, post_counters)
+    usable = usable_public_accounts(account_profiles, posts, post_counters, counters)
     kept = salted_join(_listed_posts(posts), usable, ACCOUNT_WEEK, spread_by="media_id")
-    paired = left_join_many(kept, _counter_readings(post_counters), POST_WEEK, spread_by="like_cnt")
-    return paired.selectExpr(*ACCOUNT_WEEK, "acnt_nm", "follower_cnt", "media_id", *_filled(PUBLIC_COUNTERS))
+    paired = left_join_many(kept, _readings(post_counters, counters), POST_WEEK, spread_by="like_cnt")
+    return paired.selectExpr(*ACCOUNT_WEEK, "acnt_nm", "follower_cnt", "media_id", *_filled(counters))
 
 
 def mean_filled_insights(
@@ -137,7 +144,7 @@ def like_histogram(posts: DataFrame, post_counters: DataFrame) -> DataFrame:
     """
     listings = _listed_posts(posts).groupBy(*ACCOUNT_WEEK, "media_id").agg(F.expr("count(*) AS copies"))
     return materialize(
-        listings.join(_counter_readings(post_counters), POST_WEEK)
+        listings.join(_readings(post_counters), POST_WEEK)
         .groupBy(*ACCOUNT_WEEK, "like_cnt")
         .agg(
             F.expr("sum(copies) AS pairs"),
@@ -157,7 +164,7 @@ def median_filled_public_posts(posts: DataFrame, post_counters: DataFrame) -> Da
     medians = median_likes(like_histogram(posts, post_counters))
     return (
         salted_join(_listed_posts(posts), medians, ACCOUNT_WEEK, "left", spread_by="media_id")
-        .join(_counter_readings(post_counters), POST_WEEK)
+        .join(_readings(post_counters), POST_WEEK)
         .selectExpr(
             *ACCOUNT_WEEK,
             "media_id",

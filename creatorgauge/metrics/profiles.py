@@ -14,6 +14,7 @@ from creatorgauge.functions.times import load_day, next_week, week_start
 from creatorgauge.metrics import ACCOUNT_DAY, ACCOUNT_WEEK
 from creatorgauge.operators.dedupe import least_row
 
+IS_CONNECTED = "acnt_conn_yn <=> 'Y'"
 IS_UNCONNECTED = "acnt_conn_yn <=> 'N'"
 # An unknown post count gets the benefit of the doubt.
 MAY_HAVE_POSTS = "NOT media_cnt <=> 0"

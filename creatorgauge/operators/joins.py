@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 # A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = 100_000
-# Bounds on the salting plan. Keys beyond them are joined unsalted and split by adaptive execution.
+HOT_KEY_ROWS = 20_000
+# Only the largest keys are salted. Any others are joined as they are, and split by adaptive execution.
 MAX_HOT_KEYS = 1_000
-MAX_SHARDS = 4_096
+# Shards are hashed to tasks, so it takes a good many of them to load the tasks evenly.
+MIN_SHARDS, MAX_SHARDS = 64, 4_096
 
 # Key sizes are estimated from a share of the rows that holds about this many of a just-hot key.
 _ROWS_PER_ESTIMATE = 100
@@ -67,7 +68,7 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> _HotK
     )
     if not largest:
         return None
-    shards = min(MAX_SHARDS, math.ceil(largest[0].size / hot_rows))
+    shards = min(max(math.ceil(largest[0].size / hot_rows), MIN_SHARDS), MAX_SHARDS)
     return _HotKeys(key_hash.isin([key.key_hash for key in largest]), shards)
 
 

@@ -28,8 +28,15 @@ class Scale:
     low: float = 1.0
     high: float = 5.0
     tie: float = 3.0
-    logged: tuple[str, ...] = ()
-    reversed: tuple[str, ...] = ()
+    logged: str | Sequence[str] = ()
+    reversed: str | Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if self.low >= self.high:
+            raise ValueError(f"a scale must ascend, got {self.low} to {self.high}")
+        for option in ("logged", "reversed"):
+            names = getattr(self, option)
+            object.__setattr__(self, option, (names,) if isinstance(names, str) else tuple(names))
 
     def score(self, metric: str) -> Column:
         """The score of a metric, in a row that has its cohort's `bounds`."""

@@ -23,9 +23,9 @@ from creatorgauge.metrics import (
 )
 from creatorgauge.metrics.populations import COHORT
 from creatorgauge.metrics.raw_scores import INSIGHT_METRICS, PUBLIC_METRICS
-from creatorgauge.operators.joins import stack
+from creatorgauge.operators.joins import lookup
 from creatorgauge.operators.ordering import top_rows
-from creatorgauge.operators.scaling import Scale, bounds, scalable, scale_within
+from creatorgauge.operators.scaling import ONE_TO_FIVE, Scale, bounds, scalable, scale_within
 from creatorgauge.operators.trimming import trimmed_bounds
 from creatorgauge.periods import DEFAULT_RUN_DATE, Week, scored_load_day
 from creatorgauge.plans.runs import DailySnapshots, WeeklySnapshots
@@ -33,6 +33,8 @@ from creatorgauge.sources.scratch import materialize
 from creatorgauge.sources.tables import Source, Tables, open_tables
 
 WEEKLY_COHORT = [*WEEK, *COHORT]
+METRIC_COHORT = ["population", *COHORT, "metric"]
+COHORT_RANGE = ["cohort_size", "bounds.value.least AS min_value", "bounds.value.greatest AS max_value"]
 
 # Logarithms for the two heavy-tailed metrics, and frequent posting counted against an account.
 LOG_REVERSED_SCALE = Scale(
@@ -42,29 +44,40 @@ LOG_REVERSED_SCALE = Scale(
 TRIM_MARGIN = 0.000001
 
 
+def _scored_values(tables: Tables, run_date: date, host: str) -> DataFrame:
+    """One row per `population`, scored account and `metric`, with the unscaled `value`."""
+    weekly = WeeklySnapshots.of_feeds(tables).inputs([Week.of(run_date)])
+    daily = DailySnapshots(tables).inputs([scored_load_day(run_date)])
+
+    def values(population: str, candidates: DataFrame, metrics: list[str]) -> DataFrame:
+        scored = scalable(candidates, COHORT, metrics).withColumn("population", F.lit(population))
+        return scored.unpivot(["population", "acnt_id", "acnt_nm", *COHORT], metrics, "metric", "value")
+
+    unconnected = values("unconnected", populations.unconnected_members(weekly, host), PUBLIC_METRICS)
+    return unconnected.unionByName(values("connected", populations.connected_members(daily), INSIGHT_METRICS))
+
+
 def cohort_bounds(
     spark: SparkSession, source: Source, *, run_date: date = DEFAULT_RUN_DATE, host: str = PROFILE_HOST
 ) -> DataFrame:
     """Each peer group's size and range of every metric, from which any score can be reproduced."""
-    tables = open_tables(spark, source)
-    weekly = WeeklySnapshots.of_feeds(tables).inputs([Week.of(run_date)])
-    daily = DailySnapshots(tables).inputs([scored_load_day(run_date)])
+    values = _scored_values(open_tables(spark, source), run_date, host)
+    return bounds(values, METRIC_COHORT, ["value"]).selectExpr(*METRIC_COHORT, *COHORT_RANGE)
 
-    def ranges(population: str, candidates: DataFrame, metrics: list[str]) -> DataFrame:
-        per_metric = ", ".join(f"'{name}', bounds.{name}.least, bounds.{name}.greatest" for name in metrics)
-        return bounds(scalable(candidates, COHORT, metrics), COHORT, metrics).selectExpr(
-            f"'{population}' AS population",
-            *COHORT,
-            "cohort_size",
-            f"stack({len(metrics)}, {per_metric}) AS (metric, min_value, max_value)",
-        )
 
-    return stack(
-        [
-            ranges("unconnected", populations.unconnected_members(weekly, host), PUBLIC_METRICS),
-            ranges("connected", populations.connected_members(daily), INSIGHT_METRICS),
-        ]
-    ).select("population", *COHORT, "metric", "cohort_size", "min_value", "max_value")
+def score_breakdown(
+    spark: SparkSession, source: Source, *, run_date: date = DEFAULT_RUN_DATE, host: str = PROFILE_HOST
+) -> DataFrame:
+    """Every score of a run beside the raw value and the peer group's range that it came from.
+
+    This answers a creator who asks why a score is low: often one peer has stretched the range.
+    """
+    values = materialize(_scored_values(open_tables(spark, source), run_date, host))
+    return (
+        lookup(values, bounds(values, METRIC_COHORT, ["value"]), METRIC_COHORT)
+        .withColumn("score", ONE_TO_FIVE.score("value"))
+        .selectExpr(*values.columns, "score", *COHORT_RANGE)
+    )
 
 
 def unconnected_exclusion_reasons(

@@ -30,15 +30,25 @@ from creatorgauge.plans.shared_sql import (
 
 WEEKLY_COHORT = f"{WEEK}, {COHORT}"
 
-COHORT_BOUNDS = " UNION ALL ".join(
-    f"""SELECT '{population}' AS population, {COHORT}, metric, count(*) AS cohort_size,
-               min(value) AS min_value, max(value) AS max_value
-        FROM ({candidates}) UNPIVOT (value FOR metric IN ({", ".join(metrics)})) GROUP BY ALL"""
+SCORED_VALUES = " UNION ALL ".join(
+    f"""SELECT '{population}' AS population, acnt_id, acnt_nm, {COHORT}, metric, value
+        FROM ({candidates}) UNPIVOT (value FOR metric IN ({", ".join(metrics)}))"""
     for population, candidates, metrics in (
         ("unconnected", run_week(UNCONNECTED_CANDIDATES), FOUR),
         ("connected", run_day(CONNECTED_CANDIDATES), SIX),
     )
 )
+METRIC_COHORT = f"population, {COHORT}, metric"
+
+COHORT_BOUNDS = f"""
+SELECT {METRIC_COHORT}, count(*) AS cohort_size, min(value) AS min_value, max(value) AS max_value
+FROM ({SCORED_VALUES}) GROUP BY ALL"""
+
+SCORE_BREAKDOWN = f"""
+SELECT *, coalesce(1 + 4 * {position("value", METRIC_COHORT)}, 3) AS score,
+       count(*) OVER peers AS cohort_size, min(value) OVER peers AS min_value,
+       max(value) OVER peers AS max_value
+FROM ({SCORED_VALUES}) WINDOW peers AS (PARTITION BY {METRIC_COHORT})"""
 
 UNCONNECTED_EXCLUSION_REASONS = from_feeds(f"""
 SELECT acnt_id,

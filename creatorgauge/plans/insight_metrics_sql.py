@@ -5,6 +5,9 @@ from creatorgauge.plans.shared_sql import (
     ACCOUNT_SALES,
     LOADED_COUNTS,
     ORDERS_PER_EFFICIENCY,
+    RUN_WEEK,
+    WEEK,
+    WEEKLY_PROFILES,
     divided,
     hundredths,
     least_rows,
@@ -28,6 +31,14 @@ QUALIFY avg(i.like_cnt) OVER account > 1"""
 
 CLEAN_POSTS_CONNECTED = f"SELECT * EXCLUDE (media_cnt) FROM ({FILLED_INSIGHTS})"
 
+CLEAN_LISTED_POSTS_CONNECTED = f"""
+SELECT {WEEK}, a.acnt_id, a.acnt_nm, follower_cnt, media_id, {FILLED_COUNTERS}
+FROM ({WEEKLY_PROFILES}) a JOIN posts USING ({WEEK}, acnt_id)
+LEFT JOIN (SELECT * FROM post_insights WHERE reg_date::DATE = DATE '2024-12-26') i USING (media_id)
+WHERE {RUN_WEEK} AND acnt_conn_yn = 'Y' AND media_cnt IS DISTINCT FROM 0
+WINDOW account AS (PARTITION BY a.acnt_id)
+QUALIFY avg(i.like_cnt) OVER account > 1"""
+
 ACTIVITY_SCORE_DAILY = posting_activity(
     "load_day",
     """SELECT reg_date::DATE AS load_day, acnt_id, media_id, media_cn, min(reg_dt) AS posted_at

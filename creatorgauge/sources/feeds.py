@@ -11,6 +11,7 @@ from creatorgauge.operators.joins import stack
 from creatorgauge.sources.schemas import COLUMNS
 
 _ID_COLUMNS = ("acnt_id", "media_id", "ig_user_id")
+_FLOATING_TYPES = ("float", "double")
 
 
 class SchemaError(ValueError):
@@ -26,18 +27,22 @@ def require_columns(rows: DataFrame, required: Iterable[str], description: str)
 def conform(rows: DataFrame, table: str, description: str | None = None) -> DataFrame:
     """`rows` with exactly the declared columns and types of `table`.
 
-    The table's first column, its key, is required; other absent columns become null. Integer ids
-    become decimal text. Floating-point ids are refused, because their last digits are gone.
+    The table's first column, its key, is required; other absent columns become null, and so does
+    NaN. Integer ids become decimal text. Floating-point ids are refused, as their last digits are gone.
     """
     declared, found = COLUMNS[table], dict(rows.dtypes)
     description = description or table
     require_columns(rows, list(declared)[:1], description)
     for name in _ID_COLUMNS:
-        if found.get(name) in ("float", "double"):
+        if found.get(name) in _FLOATING_TYPES:
             raise SchemaError(f"{description} holds {name} as {found[name]}, which drops digits")
-    return rows.selectExpr(
-        *[f"CAST({name if name in found else 'NULL'} AS {kind}) AS {name}" for name, kind in declared.items()]
-    )
+
+    def value(name: str) -> str:
+        if name not in found:
+            return "NULL"
+        return f"nanvl({name}, NULL)" if found[name] in _FLOATING_TYPES else name
+
+    return rows.selectExpr(*[f"CAST({value(name)} AS {kind}) AS {name}" for name, kind in declared.items()])
 
 
 def stack_feeds(spark: SparkSession, table: str, feed_paths: Mapping[str, str]) -> DataFrame:

@@ -6,9 +6,8 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from creatorgauge.functions.times import WEEK
+from creatorgauge.functions.times import fixed_week
 from creatorgauge.operators.joins import stack
 from creatorgauge.periods import Week
 from creatorgauge.sources.database import Database
@@ -61,7 +60,7 @@ def loose_snapshots(spark: SparkSession, folders: Mapping[Week, str]) -> Tables:
     """The weekly tables out of one folder per week, whose files need not say which week they are."""
     return Tables(
         lambda table: stack(
-            open_tables(spark, folder)[table].withColumns(dict(zip(WEEK, map(F.lit, week))))
+            open_tables(spark, folder)[table].withColumns(fixed_week(week))
             for week, folder in folders.items()
         )
     )

@@ -13,7 +13,7 @@ from creatorgauge.functions.times import in_weeks
 from creatorgauge.periods import Week
 from creatorgauge.plans import ingestion
 from creatorgauge.sources import csv_files
-from creatorgauge.sources.feeds import SchemaError
+from creatorgauge.sources.feeds import SchemaError, conform
 from creatorgauge.sources.folders import WeeklyFolders
 from creatorgauge.sources.layouts import assemble
 from tests.support import assert_rows, final_plan, frame, table, write_tables
@@ -88,6 +88,11 @@ def test_feeds_are_stacked_by_name_and_long_ids_keep_their_digits(spark, tmp_pat
     )
 
 
+def test_counters_kept_as_floats_become_integers_and_nan_becomes_null(spark):
+    exported = frame(spark, "media_id bigint, like_cnt double", [(1, 12.0), (2, float("nan"))])
+    assert_rows(conform(exported, "post_counters").select("media_id", "like_cnt"), [("1", 12), ("2", None)])
+
+
 @pytest.mark.parametrize("column", ["follow_cnt bigint", "acnt_id double"])
 def test_a_feed_without_usable_ids_is_refused(spark, tmp_path, column):
     frame(spark, column, [(1,)]).write.parquet(str(tmp_path / "feed"))

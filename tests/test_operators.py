@@ -124,6 +124,12 @@ def test_cohorts_are_scaled_apart_and_rows_without_one_are_dropped(spark):
         scale_within(rows, ["g"], ["x"], Scale(logged=("typo",)))
 
 
+def test_a_scale_takes_one_name_or_several_and_must_ascend():
+    assert Scale(reversed="gap") == Scale(reversed=["gap"])
+    with pytest.raises(ValueError, match="ascend"):
+        Scale(low=5, high=1)
+
+
 def test_trimming_repeats_until_nothing_is_removed(spark):
     # Each outlier hides the next smaller one, so three passes remove one value each.
     layered = [float(value % 5) for value in range(40)] + [1e2, 1e4, -1e6]
