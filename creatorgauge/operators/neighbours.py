@@ -18,6 +18,7 @@ from creatorgauge.operators.ordering import top_rows
 from creatorgauge.sources.scratch import materialize
 
 CELL_SIZE = 1_024
+_CELLS_PER_TASK = 100
 
 # A cell is cut in four along its widest axis, at the quartiles of a normal distribution.
 _QUARTILE_DEVIATIONS = 0.6745
@@ -111,13 +112,15 @@ def _closest(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
     return search
 
 
-def _visit(visitors: DataFrame, residents: DataFrame, count: int) -> DataFrame:
+def _visit(visitors: DataFrame, residents: DataFrame, count: int, tasks: int) -> DataFrame:
+    """Run the search in every cell. `tasks` is explicit, as Spark would size them by bytes, not work."""
     id_type = dict(residents.dtypes)["id"]
     columns = ["cell", "id", "position"]
     # Both sides come from one table; renaming gives the residents columns of their own.
-    by_cell = residents.select(columns).toDF(*columns).groupBy("cell")
+    by_cell = residents.select(columns).toDF(*columns).repartition(tasks, "cell").groupBy("cell")
     return (
         visitors.select(*columns, "radius")
+        .repartition(tasks, "cell")
         .groupBy("cell")
         .cogroup(by_cell)
         .applyInPandas(_closest(count), f"id {id_type}, neighbour_id {id_type}, distance double")
@@ -138,10 +141,13 @@ def nearest_neighbours(
     points = materialize(rows.select(F.col(key).alias("id"), F.array(*coordinates).alias("position")))
     candidates = top_rows(points, ["position"], ["id"], with_self, "copy")
     residents, levels = _into_cells(candidates, len(coordinates), cell_size)
+    full_cells = residents.count() // cell_size + 1
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(full_cells, cores), full_cells // _CELLS_PER_TASK)
 
     searchers = residents.where("copy = 1")
     radii = (
-        _visit(searchers, residents, with_self)
+        _visit(searchers, residents, with_self, tasks)
         .groupBy("id")
         .agg(F.expr(f"IF(count(*) >= {with_self}, max(distance), NULL) AS local_radius"))
     )
@@ -150,7 +156,7 @@ def nearest_neighbours(
     for cuts in levels:
         visitors = _descend(visitors, cuts, "radius")
 
-    found = _visit(visitors, residents, with_self)
+    found = _visit(visitors, residents, with_self, tasks)
     nearest = (
         top_rows(found, ["id"], ["distance", "neighbour_id"], with_self, "place")
         .groupBy("id")

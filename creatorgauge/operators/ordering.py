@@ -84,8 +84,9 @@ def histogram_median(
         .where("_lower <= _size AND _upper >= 1")
     )
     through = F.sum("_weight").over(Window.partitionBy(*group, "_band").orderBy("_value"))
+    # The window needs this shuffle anyway, and a stored histogram looks far smaller than it is.
     return (
-        banded.join(middle_bands, [*group, "_band"])
+        banded.join(middle_bands.hint("merge"), [*group, "_band"])
         .withColumn("_through", through)
         .where("_lower <= _through AND _upper > _through - _weight")
         .groupBy(*group)

@@ -60,6 +60,21 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, skewed, partners):
             assert max(tasks.values()) < tasks.total() / 2
 
 
+def test_a_salted_join_survives_losing_its_shuffle_halfway(spark, skewed, partners):
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.salted_join(skewed, partners, ["k"], spread_by="item", hot_rows=100).rdd
+    first_half = spark.sparkContext.runJob(joined, list, range(4))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    second_half = spark.sparkContext.runJob(joined, list, range(4, 8))
+    assert_rows(skewed.join(partners, "k"), first_half + second_half)
+
+
+def test_lookup_refuses_keys_that_would_hash_differently(skewed, partners):
+    with pytest.raises(TypeError, match="bigint among int"):
+        joins.lookup(skewed, partners.withColumn("k", F.col("k").cast("int")), ["k"])
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark):
     rows = spark.range(0, 100_000, 1, 8).selectExpr("IF(id % 3 > 0, 0, id) AS k", "xxhash64(id) AS noise")
     summary = spark.range(100_000).groupBy(F.col("id").alias("k")).count()
