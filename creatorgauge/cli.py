@@ -21,7 +21,7 @@ from creatorgauge.session import build_session
 from creatorgauge.sources.database import Database
 from creatorgauge.sources.folders import DailyFolders, WeeklyFolders
 from creatorgauge.sources.layouts import assemble
-from creatorgauge.sources.tables import Source, open_tables
+from creatorgauge.sources.tables import Tables
 
 
 def _pairs(text: str) -> dict[str, str]:
@@ -61,7 +61,6 @@ def _add_input_options(parser: argparse.ArgumentParser) -> None:
     inputs.add_argument("--daily-folders", metavar="PATH")
     inputs.add_argument("--snapshot-ending", default=".parquet", help="read only such files in the folders")
     inputs.add_argument("--database-tables", type=_pairs, default={}, metavar="TABLE=NAME,...")
-    inputs.add_argument("--load-days", type=date.fromisoformat, nargs="+", help="fetch only these days")
     inputs.add_argument("--clean-handles", metavar="HOST", help="also match members who typed a link")
 
 
@@ -102,23 +101,19 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> Database | None:
     return Database(spark, args.database_url, properties)
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
-    source = args.data
-    if args.weekly_folders or args.daily_folders or args.database_tables or not source:
-        ending = args.snapshot_ending
-        source = assemble(
-            spark,
-            folder=args.data,
-            weekly=[WeeklyFolders(spark, root, ending, feed) for feed, root in args.weekly_folders.items()],
-            daily=args.daily_folders and DailyFolders(spark, args.daily_folders, ending),
-            database=args.database,
-            database_tables=args.database_tables,
-            load_days=args.load_days,
-        )
+def _source(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    ending = args.snapshot_ending
+    tables = assemble(
+        spark,
+        folder=args.data,
+        weekly=[WeeklyFolders(spark, root, ending, feed) for feed, root in args.weekly_folders.items()],
+        daily=args.daily_folders and DailyFolders(spark, args.daily_folders, ending),
+        database=args.database,
+        database_tables=args.database_tables,
+    )
     if args.clean_handles:
-        tables = open_tables(spark, source)
-        source = tables.replacing(members=with_clean_handles(tables["members"], args.clean_handles))
-    return source
+        return tables.replacing(members=with_clean_handles(tables["members"], args.clean_handles))
+    return tables
 
 
 def main(argv: Sequence[str] | None = None) -> None:

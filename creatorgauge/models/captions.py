@@ -14,8 +14,10 @@ from creatorgauge.models.training import IS_TRAINING, data_split
 from creatorgauge.sources.scratch import materialize
 from creatorgauge.sources.tables import Source, open_tables
 
-# Words are hashed into this many buckets, which bounds the model and any one account's features.
+# Words are hashed into this many buckets, which bounds the words of any one account.
 WORD_BUCKETS = 2**18
+# The model knows the buckets that the most accounts use, up to this many.
+VOCABULARY_SIZE = 2**16
 
 
 def _account_words(posts: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def _with_top_categories(accounts: DataFrame, count: int) -> DataFrame:
 
     names = F.lit(known)
     # Only buckets that occur become features; smoothing empty ones would drown out small categories.
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=WORD_BUCKETS)
+    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
     vectorise = vocabulary.fit(training)
     labelled = training.withColumn("label", F.array_position(names, F.col("main_category")) - 1)
     model = NaiveBayes().fit(vectorise.transform(labelled))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Container, Iterable, Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar, Generic, TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from creatorgauge.functions.times import WEEK, in_weeks, load_day, loaded_on
 from creatorgauge.periods import ONE_DAY, Week
@@ -43,18 +43,14 @@ class Snapshots(ABC, Generic[Period]):
 
     @staticmethod
     @abstractmethod
-    def within(periods: Iterable[Period]) -> Column:
-        """A filter for the rows of some periods."""
+    def cut(tables: Tables, name: str, periods: Sequence[Period]) -> Tables:
+        """The tables, with one of them cut down to some periods."""
 
     @staticmethod
     @abstractmethod
     def periods_in(rows: DataFrame) -> set[Period]:
         """The periods for which a table has rows."""
 
-    @property
-    def _spark(self) -> SparkSession:
-        return self.tables[self.LATER[0]].sparkSession
-
     def _needs(self, run: Period) -> list[tuple[str, Period]]:
         earlier = [(table, self.previous(run)) for table in self.EARLIER]
         return earlier + [(table, run) for table in self.LATER]
@@ -68,7 +64,7 @@ class Snapshots(ABC, Generic[Period]):
         needs = [need for run in runs for need in self._needs(run)]
         inputs = self.tables
         for table in {*self.LATER, *self.EARLIER}:
-            inputs = inputs.where([table], self.within(period for name, period in needs if name == table))
+            inputs = self.cut(inputs, table, [period for name, period in needs if name == table])
         return inputs
 
     def _lacks(self, run: Period, stored: Container[tuple[str, Period]]) -> str:
@@ -76,16 +72,18 @@ class Snapshots(ABC, Generic[Period]):
 
     def require(self, run: Period) -> Tables:
         """The `inputs` of one run; an error if a snapshot that it needs is missing."""
-        frames = {need: self.tables[need[0]].where(self.within([need[1]])) for need in self._needs(run)}
-        empty = concurrently(self._spark, lambda rows: rows.isEmpty(), frames.values())
-        if lacks := self._lacks(run, [need for need, is_empty in zip(frames, empty) if not is_empty]):
+        inputs, needs = self.inputs([run]), self._needs(run)
+        frames = [self.cut(inputs, name, [period])[name] for name, period in needs]
+        empty = concurrently(frames[0].sparkSession, lambda rows: rows.isEmpty(), frames)
+        if lacks := self._lacks(run, [need for need, is_empty in zip(needs, empty) if not is_empty]):
             raise MissingSnapshotError(f"cannot score {run}: no rows in {lacks}")
-        return self.inputs([run])
+        return inputs
 
     def complete(self, runs: Sequence[Period]) -> list[Period]:
         """Those of the runs that have all their snapshots. The others are logged."""
         inputs, names = self.inputs(runs), list({*self.LATER, *self.EARLIER})
-        periods = concurrently(self._spark, lambda name: self.periods_in(inputs[name]), names)
+        frames = [inputs[name] for name in names]
+        periods = concurrently(frames[0].sparkSession, self.periods_in, frames)
         stored = {(name, period) for name, found in zip(names, periods) for period in found}
         ready = []
         for run in runs:
@@ -103,7 +101,10 @@ class WeeklySnapshots(Snapshots[Week]):
     EARLIER = ("accounts", "profile_snapshots")
 
     previous = staticmethod(Week.earlier)
-    within = staticmethod(in_weeks)
+
+    @staticmethod
+    def cut(tables: Tables, name: str, periods: Sequence[Week]) -> Tables:
+        return tables.where([name], in_weeks(periods))
 
     @staticmethod
     def periods_in(rows: DataFrame) -> set[Week]:
@@ -133,7 +134,9 @@ class DailySnapshots(Snapshots[date]):
     LATER = ("post_insights", "profile_insights", "follow_events", "profile_snapshots")
     EARLIER = ("profile_snapshots",)
 
-    within = staticmethod(loaded_on)
+    @staticmethod
+    def cut(tables: Tables, name: str, periods: Sequence[date]) -> Tables:
+        return tables.needing_only([name], periods).where([name], loaded_on(periods))
 
     @staticmethod
     def previous(period: date) -> date:
@@ -146,11 +149,14 @@ class DailySnapshots(Snapshots[date]):
 
 def recent_inputs(tables: Tables, run_date: date, weeks: int) -> Tables:
     """The snapshots of the last `weeks` ISO weeks, from a Monday through the run date."""
+    if weeks < 1:
+        raise ValueError(f"at least one week is needed, got {weeks}")
     span = [Week.of(run_date).earlier(back) for back in range(weeks)]
     days = [run_date - back * ONE_DAY for back in range((run_date - span[-1].monday).days + 1)]
     weekly, daily = in_weeks(span), loaded_on(days)
     return (
-        tables.where(set(WEEKLY_TABLES) - set(DAILY_TABLES), weekly)
+        tables.needing_only(DAILY_TABLES, days)
+        .where(set(WEEKLY_TABLES) - set(DAILY_TABLES), weekly)
         .where(set(DAILY_TABLES) - set(WEEKLY_TABLES), daily)
         .where(set(WEEKLY_TABLES) & set(DAILY_TABLES), weekly | daily)
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +13,8 @@ from creatorgauge.sources.database import Database
 from creatorgauge.sources.feeds import conform
 from creatorgauge.sources.folders import DailyFolders, WeeklyFolders
 from creatorgauge.sources.schemas import COLUMNS, DAILY_TABLES, WEEKLY_TABLES
-from creatorgauge.sources.tables import Tables, open_tables
+from creatorgauge.sources.scratch import materialize
+from creatorgauge.sources.tables import LoadDays, Tables, open_tables
 
 
 def assemble(
@@ -25,33 +25,34 @@ def assemble(
     daily: DailyFolders | None = None,
     database: Database | None = None,
     database_tables: Mapping[str, str] | None = None,
-    load_days: Sequence[date] | None = None,
 ) -> Tables:
     """The input tables, each taken from every place given for it, and from `folder` otherwise.
 
-    `database_tables` maps input tables to their names in the `database`. `load_days` limits what is
-    fetched of the daily tables, from folders and database alike.
+    `database_tables` maps input tables to their names in the `database`. What a job needs of them
+    is copied to scratch first, so that all its steps see the same rows and the database is asked once.
     """
     in_database = database_tables or {}
     if in_database and database is None:
         raise ValueError(f"no database to read {', '.join(in_database)} from")
 
-    def from_database(table: str) -> DataFrame:
-        if load_days and table in DAILY_TABLES:
-            return database.read_load_days(in_database[table], load_days)
-        return database.read(in_database[table], split_by="uid" if "uid" in COLUMNS[table] else None)
+    def from_database(table: str, days: LoadDays) -> DataFrame:
+        if days is not None and table in DAILY_TABLES:
+            rows = database.read_load_days(in_database[table], days)
+        else:
+            rows = database.read(in_database[table], split_by="uid" if "uid" in COLUMNS[table] else None)
+        return materialize(conform(rows, table))
 
-    def open_table(table: str) -> DataFrame:
+    def open_table(table: str, days: LoadDays) -> DataFrame:
         parts = [feed.read(table) for feed in weekly if table in WEEKLY_TABLES]
         if daily and table in DAILY_TABLES:
-            parts.append(daily.read(table, load_days))
+            parts.append(daily.read(table, days))
         if table in in_database:
-            parts.append(conform(from_database(table), table))
+            parts.append(from_database(table, days))
         if parts:
             return stack(parts)
         if folder is None:
             raise LookupError(f"no source was given for the table {table}")
-        return open_tables(spark, folder)[table]
+        return open_tables(spark, folder, check_columns=True)[table]
 
     return Tables(open_table)
 
@@ -59,7 +60,7 @@ def assemble(
 def loose_snapshots(spark: SparkSession, folders: Mapping[Week, str]) -> Tables:
     """The weekly tables out of one folder per week, whose files need not say which week they are."""
     return Tables(
-        lambda table: stack(
+        lambda table, _: stack(
             open_tables(spark, folder)[table].withColumns(fixed_week(week))
             for week, folder in folders.items()
         )

@@ -94,7 +94,7 @@ class KeyedTable:
     root: str
     keys: Sequence[str]
     columns: dict[str, str]
-    compact_after: int = 16
+    compact_after: int = 8
 
     def _versions(self) -> list[tuple[str, str]]:
         folders = _finished(self.spark, f"{self.root}/version=*/change=*")

@@ -3,35 +3,57 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorgauge.sources.schemas import WEEKLY_TABLES, schema_of
+from creatorgauge.sources.feeds import require_columns
+from creatorgauge.sources.schemas import COLUMNS, WEEKLY_TABLES, schema_of
+
+# The load days that a job will use of a table, or None for all of them.
+LoadDays = frozenset[date] | None
 
 
 class Tables:
-    """Input tables by name. A table is opened when a job first asks for it."""
+    """Input tables by name. A table is opened when a job first asks for it.
+
+    `open_table` is told which load days are needed, and may leave out daily rows of other days.
+    """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
-        self._open_table = cache(open_table)
+    def __init__(self, open_table: Callable[[str, LoadDays], DataFrame]) -> None:
+        self._open = cache(open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open_table(name)
+        return self._open(name, None)
 
     def replacing(self, **frames: DataFrame) -> Tables:
-        """The same inputs with some tables taken from elsewhere, such as a database."""
-        return Tables(lambda name: frames[name] if name in frames else self[name])
+        """The same inputs with some tables taken from elsewhere."""
+        return Tables(lambda name, days: frames[name] if name in frames else self._open(name, days))
 
     def where(self, names: Collection[str], condition: Column) -> Tables:
         """The same inputs with the named tables filtered."""
-        return Tables(lambda name: self[name].where(condition) if name in names else self[name])
+
+        def filtered(name: str, days: LoadDays) -> DataFrame:
+            rows = self._open(name, days)
+            return rows.where(condition) if name in names else rows
+
+        return Tables(filtered)
+
+    def needing_only(self, names: Collection[str], load_days: Iterable[date]) -> Tables:
+        """The same inputs, with leave to fetch only some load days of the named tables.
+
+        This is for sources that cannot skip data by a filter, and does not replace that filter.
+        """
+        needed = frozenset(load_days)
+        return Tables(lambda name, days: self._open(name, needed if name in names else days))
 
     def of_feeds(self, feeds: Sequence[str]) -> Tables:
         """The same inputs with the weekly tables limited to some collection feeds."""
-        return self.where(WEEKLY_TABLES, F.col("feed").isin(list(feeds)))
+        weekly_rows_only = self.needing_only(WEEKLY_TABLES, [])
+        return weekly_rows_only.where(WEEKLY_TABLES, F.col("feed").isin(list(feeds)))
 
 
 # What a job takes as its input: a folder with one `<table>.parquet` per table, or opened tables.
@@ -42,8 +64,20 @@ def table_path(folder: str | os.PathLike, name: str) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables of `source`. Those in a folder are read with their declared schemas."""
+def open_tables(spark: SparkSession, source: Source, check_columns: bool = False) -> Tables:
+    """The tables of `source`. Those in a folder are read with their declared schemas.
+
+    A declared column that the files lack reads as null. `check_columns` makes that an error, at
+    the cost of reading one file's footer per table.
+    """
     if isinstance(source, Tables):
         return source
-    return Tables(lambda name: spark.read.schema(schema_of(name)).parquet(table_path(source, name)))
+
+    @cache
+    def read(name: str) -> DataFrame:
+        path = table_path(source, name)
+        if check_columns:
+            require_columns(spark.read.parquet(path), COLUMNS[name], name)
+        return spark.read.schema(schema_of(name)).parquet(path)
+
+    return Tables(lambda name, _: read(name))

@@ -21,10 +21,13 @@ from creatorgauge.plans import (
     publishing,
     publishing_sql,
     scoring,
+    scoring_sql,
 )
 from creatorgauge.plans.runs import MissingSnapshotError
 from creatorgauge.sources.csv_files import write_csv
-from creatorgauge.sources.schemas import WEEKLY_TABLES
+from creatorgauge.sources.folders import DailyFolders
+from creatorgauge.sources.layouts import assemble
+from creatorgauge.sources.schemas import DAILY_TABLES, WEEKLY_TABLES
 from creatorgauge.sources.tables import open_tables
 from tests.support import assert_matches_sql, assert_rows, write_tables
 
@@ -46,14 +49,19 @@ def test_a_missing_day_stops_the_run_and_is_named(spark, messy):
         scoring.score_connected_accounts(spark, source)
 
 
-def test_a_rerun_writes_nothing_and_a_revision_replaces_only_its_run(spark, messy, tmp_path, caplog):
+def test_a_run_opens_only_the_dated_folders_of_its_own_days(spark, messy, tmp_path):
+    daily = DailyFolders(spark, str(tmp_path))
+    for table in DAILY_TABLES:
+        daily.store(table, open_tables(spark, messy)[table])
+        (tmp_path / table / "2024-12-24/broken.parquet").write_text("made up to fail if it is ever read")
+    scores = scoring.score_connected_accounts(spark, assemble(spark, folder=messy, daily=daily))
+    assert_matches_sql(scores, messy, scoring_sql.SCORE_CONNECTED_ACCOUNTS)
+
+
+def test_a_rerun_writes_nothing_and_a_revision_replaces_only_its_run(spark, messy, tmp_path):
     output = str(tmp_path)
     first = scoring.score_unconnected_accounts(spark, messy, output=output).collect()
     assert all(1 <= row[metric] <= 5 for row in first for metric in PUBLIC_METRICS)
-    outcomes = cohorts.unconnected_exclusion_reasons(spark, messy).collect()
-    assert {row.acnt_id for row in outcomes if row.outcome == "scored"} == {row.acnt_id for row in first}
-    reported = int(re.search(r"(\d+) rows hold an infinite metric", caplog.text)[1])
-    assert reported == sum(row.outcome == "infinite_metric" for row in outcomes)
 
     prospects = scoring.score_external_accounts(spark, messy, output=output).count()
     written = data_files(tmp_path)
@@ -68,6 +76,18 @@ def test_a_rerun_writes_nothing_and_a_revision_replaces_only_its_run(spark, mess
     )
 
 
+def test_infinite_metrics_are_reported_and_explained(spark, messy, caplog):
+    tables = open_tables(spark, messy)
+    failed_fetches = F.expr("IF(right(acnt_id, 1) < '3', 0, follower_cnt)")
+    source = tables.replacing(accounts=tables["accounts"].withColumn("follower_cnt", failed_fetches))
+    scored = scoring.score_unconnected_accounts(spark, source).select("acnt_id")
+    outcomes = cohorts.unconnected_exclusion_reasons(spark, source).collect()
+
+    reported = int(re.search(r"(\d+) rows hold an infinite metric", caplog.text)[1])
+    assert reported == sum(row.outcome == "infinite_metric" for row in outcomes) > 0
+    assert_rows(scored, [(row.acnt_id,) for row in outcomes if row.outcome == "scored"])
+
+
 def test_backfill_skips_an_incomplete_week_and_later_adds_only_that(spark, messy, tmp_path, caplog):
     late = open_tables(spark, messy).where(["post_counters"], ~in_weeks([Week(2024, 52)]))
     partial = publishing.score_history_backfill(spark, late, output=str(tmp_path), runs_per_pass=1)
