@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creatorgauge.functions.times import load_day
 from creatorgauge.metrics import ACCOUNT_DAY, ACCOUNT_WEEK, POST_WEEK, profiles
-from creatorgauge.operators.joins import left_join_many, lookup, salted_join
+from creatorgauge.operators.joins import left_join_many, lookup, salted_join, stack
 from creatorgauge.operators.ordering import histogram_median
 from creatorgauge.sources.scratch import materialize
 
@@ -63,32 +63,20 @@ def _readings(post_counters: DataFrame, counters: Sequence[str] = PUBLIC_COUNTER
     return post_counters.select(*POST_WEEK, *counters)
 
 
-def public_totals(
-    posts: DataFrame, post_counters: DataFrame, counters: Sequence[str] = PUBLIC_COUNTERS
-) -> DataFrame:
+def public_totals(posts: DataFrame, post_counters: DataFrame) -> DataFrame:
     """Totals per week and account over every pairing of a post row with a counter row.
 
     A post without counters counts once. Counters are added up per post before the join, so
     repeats on both sides count fully without being multiplied out.
     """
-    per_post = post_counters.groupBy(*POST_WEEK).agg(*_totals(counters))
+    per_post = post_counters.groupBy(*POST_WEEK).agg(*_totals(PUBLIC_COUNTERS))
     totals = (
         lookup(_listed_posts(posts), per_post, POST_WEEK, "left")
         .fillna({"post_rows": 1})
         .groupBy(*ACCOUNT_WEEK)
         .agg(*[F.expr(f"sum({name}) AS {name}") for name in per_post.columns if name not in POST_WEEK])
     )
-    return _with_fills(totals, counters)
-
-
-def usable_public_accounts(
-    account_profiles: DataFrame,
-    posts: DataFrame,
-    post_counters: DataFrame,
-    counters: Sequence[str] = PUBLIC_COUNTERS,
-) -> DataFrame:
-    """The given weekly profiles whose posts get likes, with their `public_totals`."""
-    return public_totals(posts, post_counters, counters).where(IS_LIKED).join(account_profiles, ACCOUNT_WEEK)
+    return _with_fills(totals, PUBLIC_COUNTERS)
 
 
 def usable_linked_accounts(
@@ -119,11 +107,14 @@ def mean_filled_public_posts(
     post_counters: DataFrame,
     counters: Sequence[str] = PUBLIC_COUNTERS,
 ) -> DataFrame:
-    """Every pairing of post and counters of the `usable_public_accounts`, hidden counters filled."""
-    usable = usable_public_accounts(account_profiles, posts, post_counters, counters)
-    kept = salted_join(_listed_posts(posts), usable, ACCOUNT_WEEK, spread_by="media_id")
-    paired = left_join_many(kept, _readings(post_counters, counters), POST_WEEK, spread_by="like_cnt")
-    return paired.selectExpr(*ACCOUNT_WEEK, "acnt_nm", "follower_cnt", "media_id", *_filled(counters))
+    """Every pairing of post and counters, hidden counters filled, for the given profiles that get likes."""
+    readings = _readings(post_counters, counters)
+    pairs = materialize(left_join_many(_listed_posts(posts), readings, POST_WEEK, spread_by="like_cnt"))
+    liked = pairs.groupBy(*ACCOUNT_WEEK).agg(*_totals(counters)).where(IS_LIKED)
+    usable = _with_fills(liked, counters).join(account_profiles, ACCOUNT_WEEK)
+    return salted_join(pairs, usable, ACCOUNT_WEEK, spread_by="media_id").selectExpr(
+        *ACCOUNT_WEEK, "acnt_nm", "follower_cnt", "media_id", *_filled(counters)
+    )
 
 
 def mean_filled_insights(
@@ -161,15 +152,14 @@ def median_likes(histogram: DataFrame) -> DataFrame:
 
 def median_filled_public_posts(posts: DataFrame, post_counters: DataFrame) -> DataFrame:
     """Every pairing of post and counters, hidden likes filled with the account's median or 0."""
-    medians = median_likes(like_histogram(posts, post_counters))
-    return (
-        salted_join(_listed_posts(posts), medians, ACCOUNT_WEEK, "left", spread_by="media_id")
-        .join(_readings(post_counters), POST_WEEK)
-        .selectExpr(
-            *ACCOUNT_WEEK,
-            "media_id",
-            "coalesce(double(like_cnt), median, 0) AS like_cnt",
-            "cmnt_cnt",
-            "like_cnt IS NULL AS was_filled",
-        )
+    pairs = materialize(_listed_posts(posts).join(_readings(post_counters), POST_WEEK))
+    hidden, visible = pairs.where("like_cnt IS NULL"), pairs.where("like_cnt IS NOT NULL")
+    medians = median_likes(visible.groupBy(*ACCOUNT_WEEK, "like_cnt").agg(F.expr("count(*) AS pairs")))
+    filled = salted_join(hidden, medians, ACCOUNT_WEEK, "left", spread_by="media_id")
+    return stack([visible, filled]).selectExpr(
+        *ACCOUNT_WEEK,
+        "media_id",
+        "coalesce(double(like_cnt), median, 0) AS like_cnt",
+        "cmnt_cnt",
+        "like_cnt IS NULL AS was_filled",
     )

@@ -28,11 +28,9 @@ def _post_efficiency(counters: Sequence[str]) -> Column:
     return percent(F.expr(f"({reactions}) / post_rows"), "follower_cnt")
 
 
-def public_efficiency(
-    account_profiles: DataFrame, posts: DataFrame, post_counters: DataFrame
-) -> DataFrame:
-    """The usable ones of the given weekly profiles, with `avg_post_efficiency` from public counters."""
-    usable = cleaning.usable_public_accounts(account_profiles, posts, post_counters)
+def public_efficiency(account_profiles: DataFrame, public_totals: DataFrame) -> DataFrame:
+    """The given weekly profiles whose posts get likes, with their totals and `avg_post_efficiency`."""
+    usable = public_totals.where(cleaning.IS_LIKED).join(account_profiles, ACCOUNT_WEEK)
     return usable.withColumn("avg_post_efficiency", _post_efficiency(PUBLIC_COUNTERS))
 
 

@@ -11,6 +11,7 @@ from creatorgauge.metrics import (
     ACCOUNT_DAY,
     ACCOUNT_WEEK,
     activity,
+    cleaning,
     engagement,
     followers,
     profiles,
@@ -33,11 +34,15 @@ INSIGHT_METRICS = [*PUBLIC_METRICS, "avg_post_popularity", "ad_efficiency"]
 POPULARITY_BY_ZERO_VIEW_RULE = {"skip": "avg_post_popularity", "floor": "avg_post_popularity_floor"}
 
 
-def unconnected_efficiency(tables: Tables) -> DataFrame:
-    """Post efficiency per week of the usable unconnected accounts, with handle and tier."""
-    return engagement.public_efficiency(
-        profiles.unconnected_profiles(tables["accounts"]), tables["posts"], tables["post_counters"]
-    ).withColumn(TIER, tier("follower_cnt"))
+def unconnected_efficiency(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
+    """Post efficiency per week of the usable unconnected accounts, with handle and tier.
+
+    A caller that has the tables' `public_totals` already can pass them in.
+    """
+    if totals is None:
+        totals = cleaning.public_totals(tables["posts"], tables["post_counters"])
+    efficiency = engagement.public_efficiency(profiles.unconnected_profiles(tables["accounts"]), totals)
+    return efficiency.withColumn(TIER, tier("follower_cnt"))
 
 
 def tracked_efficiency(tables: Tables) -> DataFrame:
@@ -50,7 +55,8 @@ def tracked_efficiency(tables: Tables) -> DataFrame:
         *ACCOUNT_WEEK, "acnt_nm", tier("follower_cnt").alias(TIER)
     )
     both = current.drop("acnt_nm").join(earlier, ACCOUNT_WEEK)
-    return engagement.public_efficiency(both, tables["posts"], tables["post_counters"])
+    totals = cleaning.public_totals(tables["posts"], tables["post_counters"])
+    return engagement.public_efficiency(both, totals)
 
 
 def public_metrics(tables: Tables, efficiency: DataFrame) -> DataFrame:

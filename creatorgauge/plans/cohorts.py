@@ -88,12 +88,13 @@ def unconnected_exclusion_reasons(
     This answers a creator who asks why they have no score. The `outcome` of the rest is "scored".
     """
     tables = WeeklySnapshots.of_feeds(open_tables(spark, source)).inputs([Week.of(run_date)])
-    totals = cleaning.public_totals(tables["posts"], tables["post_counters"])
+    totals = materialize(cleaning.public_totals(tables["posts"], tables["post_counters"]))
+    metrics = raw_scores.public_metrics(tables, raw_scores.unconnected_efficiency(tables, totals))
     tracked = profiles.earlier_profiles(tables["accounts"])
     facts = populations.with_member_interest(tracked, tables, host, "left")
     for fact in (
         totals.selectExpr("acnt_id", f"{cleaning.IS_LIKED} AS liked"),
-        raw_scores.unconnected(tables).select("acnt_id", any_infinite(PUBLIC_METRICS).alias("infinite")),
+        metrics.select("acnt_id", any_infinite(PUBLIC_METRICS).alias("infinite")),
         members.linked_accounts(tables["members"]).withColumn("linked", F.lit(True)),
         categories.main_categories(tables["category_labels"]),
     ):

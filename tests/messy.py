@@ -158,7 +158,7 @@ class _Builder:
         self.add_shop_data(account, handle, linked)
 
 
-def messy_tables(seed: int, creators: int = 150) -> dict[str, list[dict]]:
+def messy_tables(seed: int, creators: int = 500) -> dict[str, list[dict]]:
     builder = _Builder(seed, creators)
     for number, handle in enumerate(builder.handles):
         builder.add_creator(number, handle)

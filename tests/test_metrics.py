@@ -59,18 +59,15 @@ def test_hidden_likes_are_filled_and_unliked_accounts_dropped(spark):
         for number, count in enumerate(counts)
     ]
     accounts = [{"acnt_id": name, "acnt_conn_yn": "N", "follower_cnt": 200, **LAST_WEEK} for name in likes]
-    inputs = (
-        profiles.unconnected_profiles(table(spark, "accounts", accounts)),
-        table(spark, "posts", rows),
-        table(spark, "post_counters", rows),
-    )
+    unconnected = profiles.unconnected_profiles(table(spark, "accounts", accounts))
+    posts, counters = table(spark, "posts", rows), table(spark, "post_counters", rows)
     assert_rows(
-        cleaning.mean_filled_public_posts(*inputs).select("acnt_id", "like_cnt"),
+        cleaning.mean_filled_public_posts(unconnected, posts, counters).select("acnt_id", "like_cnt"),
         [("filled", 10), ("filled", 13), ("filled", 15), ("just", 1), ("just", 2)],
     )
+    efficiency = engagement.public_efficiency(unconnected, cleaning.public_totals(posts, counters))
     assert_rows(
-        engagement.public_efficiency(*inputs).select("acnt_id", "avg_post_efficiency"),
-        [("filled", 44 / 3 / 200 * 100), ("just", 1.75)],
+        efficiency.select("acnt_id", "avg_post_efficiency"), [("filled", 44 / 3 / 200 * 100), ("just", 1.75)]
     )
 
 
