@@ -18,7 +18,7 @@ _MAX_LOG_COUNT = 43.0
 
 
 def data_split(key: str, label: str, without_label: str) -> Column:
-    """"test" for a labelled row whose id ends in 0 or 1, about a fifth; "train" for other labelled rows.
+    """Labelled rows whose id ends in 0 or 1, about a fifth, are "test", and the others "train".
 
     The split follows the id alone, so a row stays on its side from one run to the next.
     """

@@ -76,6 +76,15 @@ def test_a_rerun_writes_nothing_and_a_revision_replaces_only_its_run(spark, mess
     )
 
 
+def test_a_run_with_other_settings_is_not_taken_for_a_rerun(spark, messy, tmp_path):
+    output = str(tmp_path)
+    both = scoring.score_external_accounts(spark, messy, output=output).count()
+    one = scoring.score_external_accounts(spark, messy, feeds=["external_2"], output=output).count()
+    stored = scoring.score_table(spark, output).read().groupBy("population").count()
+    assert 0 < one < both
+    assert_rows(stored, [("external", both), ("external-external_2", one)])
+
+
 def test_infinite_metrics_are_reported_and_explained(spark, messy, caplog):
     tables = open_tables(spark, messy)
     failed_fetches = F.expr("IF(right(acnt_id, 1) < '3', 0, follower_cnt)")
