@@ -36,10 +36,10 @@ def assemble(
         raise ValueError(f"no database to read {', '.join(in_database)} from")
 
     def from_database(table: str, days: LoadDays) -> DataFrame:
+        rows = database.read(in_database[table], split_by="uid" if "uid" in COLUMNS[table] else None)
         if days is not None and table in DAILY_TABLES:
-            rows = database.read_load_days(in_database[table], days)
-        else:
-            rows = database.read(in_database[table], split_by="uid" if "uid" in COLUMNS[table] else None)
+            weekly_rows = [rows.where("reg_date IS NULL")] if table in WEEKLY_TABLES else []
+            rows = stack([database.read_load_days(in_database[table], days), *weekly_rows])
         return materialize(conform(rows, table))
 
     def open_table(table: str, days: LoadDays) -> DataFrame:
