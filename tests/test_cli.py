@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +19,11 @@ def test_help(arguments, capsys):
     assert stopped.value.code == 0 and "usage" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_options_are_parsed_into_job_arguments():
     line = "score_connected_wide_tiers --run-date 2025-02-03 --tiers 1,2,3,4 --zero-views skip --output out"
     args = cli.build_parser().parse_args(line.split())
