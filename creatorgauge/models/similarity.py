@@ -57,5 +57,8 @@ def creator_segments(spark: SparkSession, source: Source, *, segments: int = 5)
     if not varying:
         return levels.withColumn("segment", F.lit(0))
     points = levels.withColumn("features", array_to_vector(F.array(*varying)))
-    k_means = KMeans(k=segments, seed=0, tol=_CENTRE_TOLERANCE, maxIter=_MAX_ITERATIONS)
+    # MLlib fails if its start finds fewer centres than asked for. So ask for no more than there are
+    # positions, and give it a step for each.
+    count = levels.select(*varying).distinct().limit(segments).count()
+    k_means = KMeans(k=count, initSteps=count, seed=0, tol=_CENTRE_TOLERANCE, maxIter=_MAX_ITERATIONS)
     return k_means.setPredictionCol("segment").fit(points).transform(points).drop("features")

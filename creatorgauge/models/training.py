@@ -42,6 +42,6 @@ def fit_count_model(rows: DataFrame, features: Sequence[str], count: str) -> Col
         return F.expm1(F.lit(least))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     model = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(vectors)
-    terms = [F.col(name) * weight for name, weight in zip(features, model.coefficients.tolist())]
+    terms = [F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray().tolist())]
     logarithm = sum(terms, F.lit(model.intercept))
     return F.expm1(F.greatest(F.least(logarithm, F.lit(_MAX_LOG_COUNT)), F.lit(0.0)))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creatorgauge.models import campaign_orders, captions, hidden_likes, similarity
+from creatorgauge.models.training import fit_count_model
 from creatorgauge.sources.tables import open_tables
 from tests.support import assert_rows, write_tables
 
@@ -88,6 +89,14 @@ def test_models_with_no_training_row_or_a_single_one(spark, tmp_path, key, expec
         assert_rows(result.select(result.columns[-1]), [(prediction,)])
 
 
+@pytest.mark.parametrize(("varying", "expected"), [("id", [0, 1, 3]), ("0", [1, 1, 1])])
+def test_the_count_model_copes_with_constant_features(spark, varying, expected):
+    features = {"x": F.expr(varying), **{f"constant{number}": F.lit(0.0) for number in range(6)}}
+    rows = spark.range(3).withColumns({**features, "data_split": F.lit("train"), "n": F.pow(2, "id") - 1})
+    predicted = rows.select(fit_count_model(rows, list(features), "n")).collect()
+    assert [value for (value,) in predicted] == pytest.approx(expected, abs=0.01)
+
+
 def test_lookalikes_are_the_true_nearest(spark, sample):
     rows = sorted(similarity.response_positions(open_tables(spark, sample)["post_insights"]).collect())
     points = np.array([row[1:] for row in rows])
@@ -118,3 +127,11 @@ def test_identical_accounts_share_a_segment_and_incomplete_ones_get_none(spark,
     rows += [{"acnt_id": account, **counters, "like_cnt": -9} for account in "ac"]
     result = similarity.creator_segments(spark, write_tables(tmp_path, post_insights=rows))
     assert_rows(result, [(account, 0.0, 0.0, 0.0, 0.0, float(np.log(4)), 0) for account in "ab"])
+
+
+@pytest.mark.parametrize(("likes", "used"), [([1, 1, 50, 50], 2), ([1, 2, 3], 3), ([1, 2, 3, 4, 10**12], 5)])
+def test_few_positions_each_get_a_segment(spark, tmp_path, likes, used):
+    counters = dict.fromkeys(similarity.RESPONSE_COUNTERS, 3)
+    rows = [{**counters, "acnt_id": str(number), "like_cnt": count} for number, count in enumerate(likes)]
+    result = similarity.creator_segments(spark, write_tables(tmp_path, post_insights=rows)).collect()
+    assert len(result) == len(likes) and {row.segment for row in result} == set(range(used))
