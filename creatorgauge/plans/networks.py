@@ -84,13 +84,11 @@ def _with_crowds(nodes: DataFrame, direct: DataFrame, mentions: DataFrame, crowd
     direct edge that such a link covers is dropped, and a link to an account's own group is offset
     by a negative one to itself.
     """
-    handle_sets = materialize(
-        crowd_owners.groupBy("target")
-        .agg(F.sort_array(F.collect_set("acnt_nm")).alias("handles"))
-        .withColumn("crowd", F.to_json("handles"))
-    )
-    crowd_of = handle_sets.select("target", "crowd")
-    crowd_handles = handle_sets.select("crowd", F.explode("handles").alias("acnt_nm")).distinct()
+    # A group is named by a 128-bit fingerprint, which needs no list of an account's handles.
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "acnt_nm")) for seed in range(2)]
+    crowd_owners = materialize(crowd_owners)
+    crowd_of = materialize(crowd_owners.groupBy("target").agg(F.concat_ws(":", *halves).alias("crowd")))
+    crowd_handles = crowd_owners.join(crowd_of, "target").select("crowd", "acnt_nm").distinct()
     reached = materialize(mentions.join(crowd_handles, "acnt_nm").select("node", "crowd").distinct())
     uncovered = direct.join(crowd_of, "target", "left").join(reached, ["node", "crowd"], "left_anti")
     own_crowd = reached.join(crowd_of.withColumnRenamed("target", "node"), ["node", "crowd"])

@@ -111,6 +111,16 @@ class KeyedTable:
         marked = _typed(rows.withColumn("_deleted", deleted), self.columns | {"_deleted": "boolean"})
         _write(marked, f"{version}/change={change}")
 
+    def _newest_rows(self, folders: Sequence[str]) -> DataFrame:
+        """Each key's last row in some folders, which may be the mark of its deletion."""
+        stored = self.columns | {"_deleted": "boolean", "version": "int"}
+        rows = read_folders(self.spark, self.root, folders, stored)
+        if len(folders) <= 1:
+            return rows
+        values = F.struct(*[name for name in stored if name not in self.keys])
+        newest = rows.groupBy(*self.keys).agg(F.max_by(values, "version").alias("_newest"))
+        return newest.select(*self.keys, "_newest.*")
+
     def applied(self) -> list[str]:
         """The names of the upserts that the table has taken, oldest first."""
         return [change for change, _ in self._versions() if change != _FULL_COPY]
@@ -128,12 +138,15 @@ class KeyedTable:
             self._add_version(_FULL_COPY, self.read(), F.lit(False))
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later upserts do not affect the returned frame."""
+        """The table as it is now. Later upserts do not affect the returned frame.
+
+        The oldest live folder holds the bulk of the rows and only loses the keys changed since. So
+        filters reach its files, and it is not shuffled while those keys are few enough to broadcast.
+        """
         folders = self._live_folders()
-        stored = self.columns | {"_deleted": "boolean", "version": "int"}
-        rows = read_folders(self.spark, self.root, folders, stored)
+        rows = self._newest_rows(folders[:1])
         if len(folders) > 1:
-            values = F.struct(*[name for name in stored if name not in self.keys])
-            newest = rows.groupBy(*self.keys).agg(F.max_by(values, "version").alias("_newest"))
-            rows = newest.select(*self.keys, "_newest.*")
+            changed = self._newest_rows(folders[1:])
+            same_key = [rows[key].eqNullSafe(changed[key]) for key in self.keys]
+            rows = rows.join(changed, same_key, "left_anti").unionByName(changed)
         return rows.where("_deleted IS NOT TRUE").select(*self.columns)

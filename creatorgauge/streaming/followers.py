@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from creatorgauge.metrics import followers, profiles
 from creatorgauge.metrics.followers import FOLLOW, UNFOLLOW
 from creatorgauge.sources.scratch import materialize, scratch_path
 from creatorgauge.sources.stores import KeyedTable
+from creatorgauge.streaming.combining import time_spans, within_lag
 from creatorgauge.streaming.runner import append_all, apply_batches, arriving, table_folder
 
 OBSERVED_DAY = ["acnt_id", "base_ymd"]
@@ -66,12 +69,12 @@ def stream_unfollow_alerts(
         .where("follower_cnt > 0")
         .selectExpr(*OBSERVED_DAY, "follower_cnt", "reg_date AS counted")
     )
-    # Repeats are dropped ahead of the join, where they would multiply and fill its state.
+    # Repeated loads of a figure are folded ahead of the join, where they would multiply and fill its state.
+    lag = timedelta(hours=max_lag_hours)
     alerts = (
-        unfollows.dropna()
-        .dropDuplicates()
-        .join(audiences.dropna().dropDuplicates(), OBSERVED_DAY)
-        .where(f"abs(reported - counted) <= INTERVAL {max_lag_hours} HOURS")
+        time_spans(unfollows.dropna(), "reported", lag)
+        .join(time_spans(audiences.dropna(), "counted", lag), OBSERVED_DAY)
+        .where(within_lag("reported", "counted", lag))
         .where(f"100 * unfollowed >= {alert_percent} * follower_cnt")
         .select(*OBSERVED_DAY, "unfollowed", "follower_cnt")
         .dropDuplicates()

@@ -12,6 +12,7 @@ from creatorgauge.metrics.cleaning import INSIGHT_COUNTERS, REACTIONS
 from creatorgauge.sources.scratch import scratch_path
 from creatorgauge.sources.stores import KeyedTable
 from creatorgauge.sources.tables import open_tables
+from creatorgauge.streaming.combining import first_sightings
 from creatorgauge.streaming.runner import append_all, apply_batches, arriving, table_folder
 
 POST = ["acnt_id", "media_id"]
@@ -19,13 +20,8 @@ POST = ["acnt_id", "media_id"]
 
 def stream_new_posts(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Append each post to a table once, although every weekly snapshot lists it again."""
-    first_sightings = (
-        arriving(spark, folder, "posts")
-        .select(*POST, parse_post_time("reg_dt").alias("posted_at"))
-        .dropna()
-        .dropDuplicates()
-    )
-    return append_all(first_sightings, output or scratch_path(spark, "new-posts"))
+    listed = arriving(spark, folder, "posts").select(*POST, parse_post_time("reg_dt").alias("posted_at"))
+    return append_all(first_sightings(listed.dropna()), output or scratch_path(spark, "new-posts"))
 
 
 def stream_latest_post_insights(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:

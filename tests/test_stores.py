@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creatorgauge.sources import scratch
 from creatorgauge.sources.stores import KeyedTable, RunTable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, final_plan, frame
 
 COLUMNS = {"k": "string", "v": "int"}
 
@@ -66,6 +66,22 @@ def test_upserts_insert_replace_and_delete_once(spark, tmp_path, rows, failing,
     assert len({Path(file).parent for file in keyed.read().inputFiles()}) == min(compact_after, 2)
 
 
+def test_a_key_can_be_null_and_can_return_after_its_deletion(spark, tmp_path, rows):
+    keyed = KeyedTable(spark, str(tmp_path), ["k"], COLUMNS)
+    keyed.upsert("first", rows((None, 1), ("a", 1), ("b", -1), ("c", 1)), delete_if=F.col("v") < 0)
+    keyed.upsert("second", rows((None, 2), ("a", -1), ("c", 2)), delete_if=F.col("v") < 0)
+    keyed.upsert("third", rows(("a", 3), ("c", -1)), delete_if=F.col("v") < 0)
+    assert_rows(keyed.read(), [(None, 2), ("a", 3)])
+
+
+def test_reading_after_a_small_upsert_shuffles_nothing(spark, tmp_path, rows):
+    keyed = KeyedTable(spark, str(tmp_path), ["k"], COLUMNS)
+    keyed.upsert("bulk", spark.range(1_000).selectExpr("string(id) AS k", "id AS v"))
+    keyed.upsert("small", rows(("7", 999)))
+    assert_rows(keyed.read().where("v IN (7, 999)"), [("7", 999), ("999", 999)])
+    assert "Exchange hashpartitioning" not in final_plan(keyed.read())
+
+
 def test_a_change_name_cannot_leave_the_table(spark, tmp_path, rows):
     with pytest.raises(ValueError, match="named"):
         KeyedTable(spark, str(tmp_path), ["k"], COLUMNS).upsert("../up", rows())

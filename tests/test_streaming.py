@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from creatorgauge.streaming import followers, followers_sql, posts, posts_sql
-from tests.support import add_file, assert_matches_sql, assert_rows
+from creatorgauge.streaming.combining import first_sightings, time_spans, within_lag
+from tests.support import add_file, assert_matches_sql, assert_rows, frame
 
 STREAMS = [
     (posts.stream_new_posts, ["posts"], posts_sql.STREAM_NEW_POSTS),
@@ -67,3 +69,37 @@ def test_a_file_with_an_old_date_is_still_taken_in(spark, tmp_path):
             os.utime(tmp_path / f"posts.parquet/part-{number}.parquet", (1e9, 1e9))
         result = posts.stream_new_posts(spark, str(tmp_path), output=str(tmp_path / "output"))
     assert_rows(result.select("media_id"), [("new",), ("restored",)])
+
+
+def test_first_sightings_keep_every_distinct_row(spark):
+    distinct = [("a", 1), ("a", None), (None, None), ("", 1)]
+    rows = frame(spark, "k string, v int", distinct * 50).repartition(3)
+    assert_rows(first_sightings(rows), distinct)
+    assert first_sightings(rows.where("v > 1")).isEmpty()
+
+
+@pytest.mark.parametrize("hours", [0, 1, 48])
+def test_spans_match_exactly_where_their_times_do(spark, hours):
+    draw, lag = random.Random(hours), timedelta(hours=hours)
+    step = max(lag / 2, timedelta(microseconds=1))
+
+    def loads() -> list[tuple[int, datetime]]:
+        """Times on both sides of the epoch, often exactly the lag apart or a microsecond more."""
+        offsets = [draw.randint(-12, 12) * step + timedelta(microseconds=draw.randrange(2)) for _ in range(900)]
+        return [(draw.randrange(300), datetime(1970, 1, 1) + offset) for offset in offsets]
+
+    ones, others = loads(), loads()
+    close = {(key,) for key, one in ones for same, other in others if key == same and abs(one - other) <= lag}
+    matched = (
+        time_spans(frame(spark, "k int, one timestamp_ntz", ones).coalesce(1), "one", lag)
+        .join(time_spans(frame(spark, "k int, other timestamp_ntz", others).coalesce(1), "other", lag), "k")
+        .where(within_lag("one", "other", lag))
+    )
+    assert 0 < len(close) < 250
+    assert_rows(matched.select("k").distinct(), close)
+
+
+def test_a_figure_loaded_over_and_over_leaves_few_spans_per_task(spark):
+    loaded = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2024-12-25') AS loaded"
+    reloads = spark.range(0, 100_000, 1, 4).selectExpr("'a' AS acnt_id", loaded)
+    assert time_spans(reloads, "loaded", timedelta(hours=48)).count() <= 5
