@@ -40,6 +40,11 @@ def typed_handle(text: ColumnOrName, host: str = PROFILE_HOST) -> Column:
     return F.coalesce(F.nullif(in_link, F.lit("")), strip(text))
 
 
+def bare_handle(text: ColumnOrName, host: str = PROFILE_HOST) -> Column:
+    """`typed_handle` in lower case, without a leading `@` and without a link's query or fragment."""
+    return strip(F.regexp_extract(typed_handle(F.lower(text), host.lower()), r"\A@?([^?#]*)", 1))
+
+
 def translated_interests(declared: ColumnOrName) -> Column:
     """A member's list of interests in Korean; a missing or blank list gives the default."""
     declared = as_column(declared)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from creatorgauge.functions.times import load_day, next_week, week_start
 from creatorgauge.metrics import ACCOUNT_DAY, ACCOUNT_WEEK
 from creatorgauge.operators.dedupe import least_row
+from creatorgauge.operators.joins import lookup
 
 IS_CONNECTED = "acnt_conn_yn <=> 'Y'"
 IS_UNCONNECTED = "acnt_conn_yn <=> 'N'"
@@ -38,6 +39,19 @@ def unconnected_profiles(accounts: DataFrame) -> DataFrame:
     return earlier_profiles(accounts).where(IS_UNCONNECTED).where(MAY_HAVE_POSTS)
 
 
+def handle_owners(accounts: DataFrame) -> DataFrame:
+    """Per lower-cased `handle`: the least account that ever had it, and that account's `current_handle`.
+
+    `shared` says whether other accounts have had the handle too.
+    """
+    named = accounts.where("acnt_id <> '' AND acnt_nm <> ''")
+    owners = named.groupBy(F.lower("acnt_nm").alias("handle")).agg(
+        F.min("acnt_id").alias("acnt_id"), (F.min("acnt_id") != F.max("acnt_id")).alias("shared")
+    )
+    newest = F.expr("max(struct(iso_year, iso_week, acnt_nm)).acnt_nm AS current_handle")
+    return lookup(owners, named.groupBy("acnt_id").agg(newest), ["acnt_id"])
+
+
 def weekly_counts(profile_snapshots: DataFrame) -> DataFrame:
     """Follower and post counts of the least snapshot per week and account."""
     return least_row(profile_snapshots.dropna(subset=ACCOUNT_WEEK), ACCOUNT_WEEK, _SNAPSHOT_ORDER)

@@ -23,6 +23,7 @@ from creatorgauge.metrics import (
 )
 from creatorgauge.metrics.populations import COHORT
 from creatorgauge.metrics.raw_scores import INSIGHT_METRICS, PUBLIC_METRICS
+from creatorgauge.operators.dedupe import dedupe
 from creatorgauge.operators.joins import lookup
 from creatorgauge.operators.ordering import top_rows
 from creatorgauge.operators.scaling import ONE_TO_FIVE, Scale, bounds, scalable, scale_within
@@ -80,6 +81,42 @@ def score_breakdown(
     )
 
 
+def range_setters(scored_values: DataFrame) -> DataFrame:
+    """The accounts at both ends of each metric's range in a cohort. One with two handles counts once."""
+    values = materialize(dedupe(scored_values, [*METRIC_COHORT, "acnt_id"]))
+    end = [*METRIC_COHORT, "side"]
+    outermost_first = [F.expr("round(IF(side = 'top', -value, value), 9)"), "acnt_id"]
+    both_sides = values.withColumn("side", F.explode(F.lit(["bottom", "top"])))
+    ends = (
+        top_rows(both_sides, end, outermost_first, 2, "place")
+        .groupBy(*end)
+        .agg(
+            *[F.min_by(name, "place").alias(name) for name in ("acnt_id", "acnt_nm", "value")],
+            F.max_by("value", "place").alias("next_value"),
+        )
+    )
+    widths = bounds(values, METRIC_COHORT, ["value"]).selectExpr(
+        *METRIC_COHORT, "cohort_size AS account_cnt", "bounds.value.greatest - bounds.value.least AS width"
+    )
+    return (
+        ends.join(widths.where("account_cnt > 2 AND round(width, 9) > 0"), METRIC_COHORT)
+        .withColumn("range_share", F.expr("try_divide(abs(value - next_value), width)"))
+        .drop("width")
+    )
+
+
+def cohort_range_setters(
+    spark: SparkSession, source: Source, *, run_date: date = DEFAULT_RUN_DATE, host: str = PROFILE_HOST
+) -> DataFrame:
+    """The accounts that set each peer group's scale, and how much of its range they alone cause.
+
+    A `range_share` near 1 means that one account squeezes all its peers into almost the same
+    score, so its data is worth a look before the run is published. Peer groups with fewer than
+    three accounts or with only one value are left out.
+    """
+    return range_setters(_scored_values(open_tables(spark, source), run_date, host))
+
+
 def unconnected_exclusion_reasons(
     spark: SparkSession, source: Source, *, run_date: date = DEFAULT_RUN_DATE, host: str = PROFILE_HOST
 ) -> DataFrame:

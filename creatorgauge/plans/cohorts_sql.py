@@ -50,6 +50,19 @@ SELECT *, coalesce(1 + 4 * {position("value", METRIC_COHORT)}, 3) AS score,
        max(value) OVER peers AS max_value
 FROM ({SCORED_VALUES}) WINDOW peers AS (PARTITION BY {METRIC_COHORT})"""
 
+COHORT_RANGE_SETTERS = f"""
+WITH sized AS (
+    SELECT *, count(*) OVER peers AS account_cnt, max(value) OVER peers - min(value) OVER peers AS width
+    FROM (SELECT DISTINCT ON ({METRIC_COHORT}, acnt_id) * FROM ({SCORED_VALUES}) ORDER BY acnt_nm)
+    WINDOW peers AS (PARTITION BY {METRIC_COHORT}))
+SELECT {METRIC_COHORT}, side, acnt_id, acnt_nm, value, lead(value) OVER inward AS next_value, account_cnt,
+       abs(value - lead(value) OVER inward) / width AS range_share
+FROM (SELECT *, unnest(['bottom', 'top']) AS side FROM sized)
+WHERE account_cnt >= 3 AND round(width, 9) > 0
+WINDOW inward AS (PARTITION BY {METRIC_COHORT}, side
+                  ORDER BY round(value, 9) * if(side = 'top', -1, 1), acnt_id)
+QUALIFY row_number() OVER inward = 1"""
+
 UNCONNECTED_EXCLUSION_REASONS = from_feeds(f"""
 SELECT acnt_id,
        CASE WHEN acnt_conn_yn IS DISTINCT FROM 'N' THEN 'flag_not_n'

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorgauge.functions.text import INTEREST_SEPARATOR, PROFILE_HOST, typed_handle
+from creatorgauge.functions.text import INTEREST_SEPARATOR, PROFILE_HOST, bare_handle, typed_handle
 from creatorgauge.metrics import categories, members, profiles, sales
 from creatorgauge.operators.asof import asof_join
 from creatorgauge.operators.joins import lookup, salted_join, stack
@@ -37,6 +37,33 @@ def member_lookup(spark: SparkSession, source: Source, *, host: str = PROFILE_HO
     return members.with_member(handles, tables["members"]).join(after_cleaning, "acnt_nm", "left")
 
 
+def member_handle_repairs(spark: SparkSession, source: Source, *, host: str = PROFILE_HOST) -> DataFrame:
+    """The members whose typed handle is not exactly one account's current one, and what to enter instead.
+
+    Sales and score rows find a member by the exact text, so these members can lose both. The
+    `problem` is "formatting" or "renamed" where the account is certain. It is "shared" if several
+    accounts have had the handle and "untracked" if none has, and then nothing is suggested.
+    """
+    tables = open_tables(spark, source)
+    typed = tables["members"].select("uid", "add1", bare_handle("add1", host).alias("handle"))
+    problem = """
+        CASE WHEN shared IS NULL THEN 'untracked'
+             WHEN shared THEN 'shared'
+             WHEN handle <> lower(current_handle) THEN 'renamed'
+             WHEN add1 <> current_handle THEN 'formatting' END AS problem"""
+    return (
+        lookup(typed.where("handle <> ''"), profiles.handle_owners(tables["accounts"]), ["handle"], "left")
+        .selectExpr(
+            "uid AS member_uid",
+            "add1",
+            problem,
+            "IF(shared, NULL, acnt_id) AS acnt_id",
+            "IF(shared, NULL, current_handle) AS suggested_handle",
+        )
+        .where("problem IS NOT NULL")
+    )
+
+
 def latest_sales(spark: SparkSession, source: Source) -> DataFrame:
     """The most recent sales reports of each member whose handle is tracked, ties included."""
     tables = open_tables(spark, source)

@@ -34,6 +34,25 @@ SELECT acnt_nm, {MEMBER_COLUMNS},
 FROM (SELECT DISTINCT acnt_nm FROM accounts WHERE acnt_nm IS NOT NULL)
 LEFT JOIN ({FIRST_MEMBERS}) m ON m.add1 = acnt_nm"""
 
+MEMBER_HANDLE_REPAIRS = f"""
+WITH named AS (SELECT * FROM accounts WHERE acnt_id <> '' AND acnt_nm <> ''),
+typed AS (
+    SELECT uid, as_typed, ({HANDLE}).regexp_replace('^@', '').split_part('?', 1).split_part('#', 1)
+               .regexp_replace('^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g') AS handle
+    FROM (SELECT uid, add1 AS as_typed, lower(add1) AS add1 FROM members)),
+owned AS (
+    SELECT uid, as_typed, handle, count(DISTINCT acnt_id) AS owners,
+           if(count(DISTINCT acnt_id) = 1, any_value(acnt_id), NULL) AS sole_owner
+    FROM typed LEFT JOIN named ON lower(acnt_nm) = handle WHERE handle <> '' GROUP BY uid, as_typed, handle)
+SELECT uid AS member_uid, as_typed AS add1,
+       CASE WHEN owners = 0 THEN 'untracked' WHEN owners > 1 THEN 'shared'
+            WHEN lower(acnt_nm) = handle THEN 'formatting' ELSE 'renamed' END AS problem,
+       acnt_id, acnt_nm AS suggested_handle
+FROM owned
+LEFT JOIN ({shared_sql.least_rows("named", "acnt_id", "iso_year DESC, iso_week DESC, acnt_nm DESC")})
+    ON acnt_id = sole_owner
+WHERE as_typed IS DISTINCT FROM acnt_nm"""
+
 LATEST_SALES = shared_sql.LATEST_SALES
 
 INTEREST_CATEGORY_AGREEMENT = f"""

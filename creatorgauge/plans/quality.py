@@ -17,6 +17,7 @@ from creatorgauge.sources.tables import Source, Tables, open_tables
 
 # The name under which the daily tables appear among the feeds.
 DAILY_FEED = "connected"
+FEED_WEEK = ["feed", *WEEK]
 
 AUDITED_METRICS = (
     public_metrics.activity_score_weekly,
@@ -74,23 +75,30 @@ def snapshot_completeness(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _rows_per_post(tables: Tables) -> DataFrame:
+    """Per feed, week and post: its rows among the `posts` and the `counters`, and its least account."""
+    both = stack(
+        [
+            tables["posts"].selectExpr(*FEED_WEEK, "media_id", "acnt_id", "true AS post"),
+            tables["post_counters"].selectExpr(*FEED_WEEK, "media_id", "true AS counter"),
+        ]
+    )
+    return both.groupBy(*FEED_WEEK, "media_id").agg(
+        F.count("post").alias("posts"),
+        F.count("counter").alias("counters"),
+        F.min("acnt_id").alias("acnt_id"),
+    )
+
+
 def post_counter_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """How posts and counters line up per feed and week, and how many rows joining them would give.
 
     The size of the join is worked out from the counts per post, without running it.
     """
-    tables, snapshot = open_tables(spark, source), ["feed", *WEEK]
-    both = stack(
-        [
-            tables["posts"].selectExpr(*snapshot, "media_id", "true AS post"),
-            tables["post_counters"].selectExpr(*snapshot, "media_id", "true AS counter"),
-        ]
-    )
     return (
-        both.groupBy(*snapshot, "media_id")
-        .agg(F.count("post").alias("posts"), F.count("counter").alias("counters"))
+        _rows_per_post(open_tables(spark, source))
         .withColumn("matched", F.expr("media_id IS NOT NULL AND posts > 0 AND counters > 0"))
-        .groupBy(*snapshot)
+        .groupBy(*FEED_WEEK)
         .agg(
             F.sum("posts").alias("post_rows"),
             F.sum("counters").alias("counter_rows"),
@@ -102,6 +110,25 @@ def post_counter_reconciliation(spark: SparkSession, source: Source) -> DataFram
     )
 
 
+def unmatched_posts_and_counters(spark: SparkSession, source: Source) -> DataFrame:
+    """The posts that lack counters and the counters that lack a post, as a list to collect again.
+
+    Scoring treats the first as posts with hidden counters and never sees the second. `missing`
+    names the table that has no row, and `row_cnt` counts the rows in the other.
+    """
+    return (
+        _rows_per_post(open_tables(spark, source))
+        .where("media_id IS NOT NULL AND (posts = 0 OR counters = 0)")
+        .selectExpr(
+            *FEED_WEEK,
+            "media_id",
+            "acnt_id",
+            "IF(posts = 0, 'posts', 'post_counters') AS missing",
+            "posts + counters AS row_cnt",
+        )
+    )
+
+
 def infinity_audit(rows: DataFrame, name: str) -> DataFrame:
     """One row that counts the rows of a table with an infinite, and with a null, double."""
     doubles = [column for column, kind in rows.dtypes if kind == "double"]

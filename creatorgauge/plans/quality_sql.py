@@ -32,6 +32,12 @@ FROM (SELECT *, row_number() OVER () AS post_row FROM posts)
 FULL JOIN (SELECT *, row_number() OVER () AS counter_row FROM post_counters) USING (feed, {WEEK}, media_id)
 GROUP BY ALL"""
 
+UNMATCHED_POSTS_AND_COUNTERS = f"""
+SELECT feed, {WEEK}, media_id, min(acnt_id) AS acnt_id, 'post_counters' AS missing, count(*) AS row_cnt
+FROM posts ANTI JOIN post_counters USING (feed, {WEEK}, media_id) WHERE media_id IS NOT NULL GROUP BY ALL
+UNION ALL SELECT feed, {WEEK}, media_id, NULL, 'posts', count(*)
+FROM post_counters ANTI JOIN posts USING (feed, {WEEK}, media_id) WHERE media_id IS NOT NULL GROUP BY ALL"""
+
 # Each audited table, with its statement and its double columns.
 AUDITED = {
     "activity_score_weekly": (

@@ -81,11 +81,12 @@ def test_first_sightings_keep_every_distinct_row(spark):
 @pytest.mark.parametrize("hours", [0, 1, 48])
 def test_spans_match_exactly_where_their_times_do(spark, hours):
     draw, lag = random.Random(hours), timedelta(hours=hours)
-    step = max(lag / 2, timedelta(microseconds=1))
+    tick = timedelta(microseconds=1)
+    step = max(lag / 2, tick)
 
     def loads() -> list[tuple[int, datetime]]:
         """Times on both sides of the epoch, often exactly the lag apart or a microsecond more."""
-        offsets = [draw.randint(-12, 12) * step + timedelta(microseconds=draw.randrange(2)) for _ in range(900)]
+        offsets = [draw.randint(-12, 12) * step + draw.randrange(2) * tick for _ in range(900)]
         return [(draw.randrange(300), datetime(1970, 1, 1) + offset) for offset in offsets]
 
     ones, others = loads(), loads()
