@@ -12,7 +12,7 @@ from creatorgauge.periods import Week
 from creatorgauge.sources.database import Database
 from creatorgauge.sources.feeds import conform
 from creatorgauge.sources.folders import DailyFolders, WeeklyFolders
-from creatorgauge.sources.schemas import COLUMNS, DAILY_TABLES, WEEKLY_TABLES
+from creatorgauge.sources.schemas import COLUMNS, DAILY_TABLES, WEEKLY_TABLES, finest_id
 from creatorgauge.sources.scratch import materialize
 from creatorgauge.sources.tables import LoadDays, Tables, open_tables
 
@@ -39,7 +39,8 @@ def assemble(
         rows = database.read(in_database[table], split_by="uid" if "uid" in COLUMNS[table] else None)
         if days is not None and table in DAILY_TABLES:
             weekly_rows = [rows.where("reg_date IS NULL")] if table in WEEKLY_TABLES else []
-            rows = stack([database.read_load_days(in_database[table], days), *weekly_rows])
+            daily_rows = database.read_load_days(in_database[table], days, spread_by=finest_id(table))
+            rows = stack([daily_rows, *weekly_rows])
         return materialize(conform(rows, table))
 
     def open_table(table: str, days: LoadDays) -> DataFrame:

@@ -121,3 +121,8 @@ def as_ddl(columns: dict[str, str]) -> str:
 def schema_of(table: str) -> str:
     """The declared schema of an input table."""
     return as_ddl(COLUMNS[table])
+
+
+def finest_id(table: str) -> str:
+    """The id column that tells a snapshot table's rows apart best: the post's, or else the account's."""
+    return "media_id" if "media_id" in COLUMNS[table] else "acnt_id"
