@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorgauge.operators.joins import lookup, stack
-from creatorgauge.sources.scratch import materialize
+from creatorgauge.sources.scratch import materialize, release
 
 # PageRank steps that run as one query, sharing one shuffle of the edges, before a result is stored.
 _STEPS_PER_QUERY = 5
@@ -53,7 +53,8 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """
     edges = materialize(_downward(edges, one, other))
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        superseded, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(superseded)
     return edges.selectExpr("high AS node", "low AS component")
 
 
@@ -113,6 +114,7 @@ class Graph:
                 stages.append(reached.withColumn("hops", F.lit(hops)))
             walks.append(materialize(stack(stages)))
             reached = walks[-1].where(f"hops = {hop_counts[-1]}").drop("hops")
+        release(shares)
         return stack(walks)
 
     def page_rank(self, damping: float, iterations: int) -> DataFrame:

@@ -37,6 +37,13 @@ def move_into_place(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"cannot move {staged} to {target}")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is missing, and return its full path with the file system's scheme."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder in `parent` that is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
@@ -44,3 +51,9 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself named and wrote during this application."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creatorgauge.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folders that this module named and wrote itself. No others can be released.
+_own_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -36,6 +43,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of a write when it ends, unless the session says otherwise."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once and continue from a copy written to a new `path`, by default in scratch.
 
@@ -43,6 +63,33 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     joins need to choose between broadcast and shuffle.
     """
     spark = rows.sparkSession
-    path = path or scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    target = path or scratch_path(spark, "step")
+    with _dropping_shuffles(spark):
+        rows.write.parquet(target)
+    copy = spark.read.schema(rows.schema).parquet(target)
+    if not path:
+        _own_copies[copy] = target
+    return copy
+
+
+def materialize_sorted(rows: DataFrame, key: str, shards: int) -> DataFrame:
+    """A scratch copy in `shards` buckets sorted by `key`. Two such copies join without a shuffle.
+
+    `rows` should already lie in that many hash partitions of `key`, so that a bucket is one file.
+    """
+    spark = rows.sparkSession
+    target, name = scratch_path(spark, "sorted"), f"sorted_{uuid.uuid4().hex}"
+    with _dropping_shuffles(spark):
+        rows.write.bucketBy(shards, key).sortBy(key).saveAsTable(name, format="parquet", path=target)
+    copy = spark.table(name)
+    # The DataFrame remembers the buckets, and dropping an external table leaves its files.
+    spark.sql(f"DROP TABLE {name}")
+    _own_copies[copy] = target
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free scratch copies that nothing will read again. Any other DataFrame is left alone."""
+    for copy in copies:
+        if path := _own_copies.pop(copy, None):
+            files.remove_folder(copy.sparkSession, path)

@@ -92,11 +92,9 @@ def final_plan(result: DataFrame) -> str:
 def run_sql(folder: str | Path, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows that DuckDB gives for a statement."""
     with duckdb.connect() as connection:
-        for name in COLUMNS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(statement)
         kinds = [SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, kinds)), result.fetchall()
