@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorgauge.functions.arithmetic import any_null, ratio
+from creatorgauge.operators.asof import with_previous
 from creatorgauge.operators.joins import lookup, salted_join
 from creatorgauge.sources.schemas import COLUMNS, OWN_FEED
+from creatorgauge.sources.scratch import materialize
 
 
 def tracked_members(members: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -71,6 +73,35 @@ def store_totals(seller_stats: DataFrame) -> DataFrame:
     )
 
 
+def report_gains(seller_stats: DataFrame) -> DataFrame:
+    """`member_uid`, `regdate`, `order_gain` and `revenue_gain` of each report after a store's first.
+
+    Incomplete rows are ignored. Of a store's rows with one time, the last entered is the report.
+    """
+    store = ["member_uid", "storeid"]
+    reports = materialize(
+        seller_stats.dropna(subset=[*store, "regdate", "total_order", "match_total_price"])
+        .groupBy(*store, "regdate")
+        .agg(F.expr("max_by(struct(total_order AS orders, match_total_price AS revenue), uid) AS totals"))
+    )
+    return (
+        with_previous(reports, store, ["regdate"], "totals", "before")
+        .where("before IS NOT NULL")
+        .selectExpr(
+            "member_uid",
+            "regdate",
+            "totals.orders - before.orders AS order_gain",
+            "totals.revenue - before.revenue AS revenue_gain",
+        )
+    )
+
+
+def campaign_orders(campaign_revenue: DataFrame) -> DataFrame:
+    """The mean orders of each handle's campaigns, `actual_orders`. Negative counts are typing errors."""
+    counted = campaign_revenue.where("total_order_cnt >= 0")
+    return counted.groupBy("acnt_nm").agg(F.avg("total_order_cnt").alias("actual_orders"))
+
+
 def with_ad_efficiency(rows: DataFrame, sales: DataFrame, keep_non_sellers: bool) -> DataFrame:
     """Add `ad_efficiency`, orders per unit of `avg_post_efficiency`, from `account_sales`.
 

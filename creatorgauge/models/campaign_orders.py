@@ -8,18 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorgauge.functions.times import in_weeks
-from creatorgauge.metrics import standing
+from creatorgauge.metrics import sales, standing
 from creatorgauge.metrics.cleaning import PUBLIC_COUNTERS
 from creatorgauge.models.training import data_split, fit_count_model
 from creatorgauge.operators.joins import lookup
 from creatorgauge.periods import DEFAULT_RUN_DATE, Week
-from creatorgauge.plans.runs import recent_inputs
 from creatorgauge.sources.scratch import materialize
 from creatorgauge.sources.tables import Source, Tables, open_tables
 
-# Features look this many weeks back, so that one failed fetch does not blank an account.
-FEATURE_WEEKS = 4
-
 # Likes tell most about orders. Where an account hides them the model falls back on comments, and
 # then on followers; each case has a slope and an intercept of its own.
 FEATURES = {
@@ -34,14 +30,18 @@ FEATURES = {
 
 
 def _creators(accounts: DataFrame, week: Week) -> DataFrame:
-    """The week's accounts with their handle, and the logarithm of their recent `followers`."""
+    """The week's accounts with their handle, and the logarithm of their latest `followers`.
+
+    A count of 0 is mostly a failed fetch, so an earlier week's stands in for it, however old.
+    """
     this_week = in_weeks([week])
+    latest_count = F.expr("max(IF(follower_cnt > 0, struct(iso_year, iso_week, follower_cnt), NULL)).follower_cnt")
     return (
         accounts.where("acnt_id IS NOT NULL")
         .groupBy("acnt_id")
         .agg(
             F.min(F.when(this_week, F.col("acnt_nm"))).alias("acnt_nm"),
-            F.ln(F.max("follower_cnt")).alias("followers"),
+            F.ln(latest_count).alias("followers"),
             F.bool_or(this_week).alias("tracked"),
         )
         .where("tracked")
@@ -61,14 +61,10 @@ def campaign_orders_model(
 
     `actual_orders` is the mean of the creator's past campaigns. The model learns from the "train"
     creators and can be judged on the "test" ones; the "unknown" ones have run no campaign yet.
+    Features come from all stored weeks.
     """
-    tables = recent_inputs(open_tables(spark, source), run_date, FEATURE_WEEKS)
-    results = (
-        tables["campaign_revenue"]
-        .where("total_order_cnt >= 0")
-        .groupBy("acnt_nm")
-        .agg(F.avg("total_order_cnt").alias("actual_orders"))
-    )
+    tables = open_tables(spark, source)
+    results = sales.campaign_orders(tables["campaign_revenue"])
     tracked = _creators(tables["accounts"], Week.of(run_date))
     creators = tracked.join(_typical_response(tables), "acnt_id", "left")
     examples = materialize(

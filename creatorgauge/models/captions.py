@@ -16,8 +16,8 @@ from creatorgauge.sources.tables import Source, open_tables
 
 # Words are hashed into this many buckets, which bounds the words of any one account.
 WORD_BUCKETS = 2**18
-# The model knows the buckets that the most accounts use, up to this many.
-VOCABULARY_SIZE = 2**16
+# The model is sent to every task and takes up to 2 MB per category, so more than these are refused.
+MAX_CATEGORIES = 200
 
 
 def _account_words(posts: DataFrame) -> DataFrame:
@@ -41,13 +41,15 @@ def _account_words(posts: DataFrame) -> DataFrame:
 def _with_top_categories(accounts: DataFrame, count: int) -> DataFrame:
     """Add `predicted`, the likeliest categories under multinomial naive Bayes, best first."""
     training = accounts.where(IS_TRAINING)
-    known = sorted(row.main_category for row in training.select("main_category").distinct().collect())
+    known = sorted(name for (name,) in training.select("main_category").distinct().take(MAX_CATEGORIES + 1))
+    if len(known) > MAX_CATEGORIES:
+        raise ValueError(f"the labels name more than {MAX_CATEGORIES} categories")
     if len(known) < 2:
         return accounts.withColumn("predicted", F.lit(known or None).cast("array<string>"))
 
     names = F.lit(known)
-    # Only buckets that occur become features; smoothing empty ones would drown out small categories.
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    # Every bucket that occurs becomes a feature; smoothing empty ones would drown out small categories.
+    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=WORD_BUCKETS)
     vectorise = vocabulary.fit(training)
     labelled = training.withColumn("label", F.array_position(names, F.col("main_category")) - 1)
     model = NaiveBayes().fit(vectorise.transform(labelled))

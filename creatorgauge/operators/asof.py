@@ -1,4 +1,4 @@
-"""As-of join on dates."""
+"""Looking back in time, without ever sorting all the rows of a key in one task."""
 
 from __future__ import annotations
 
@@ -38,3 +38,21 @@ def asof_join(
     resolved = timeline.withColumn("_latest", latest).where("_entry IS NULL").drop("_entry")
     joined = salted_join(dated, resolved, [*keys, "_day"], "left", spread_by=spread_by)
     return joined.select(*rows.columns, "_latest.*")
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add as `name` the last non-null `value` among the key's rows before each one in `order`.
+
+    The first column of `order` is a time. It and the keys must not be null. One window runs within
+    each day, and another over one row per day. `rows` is read twice and should be a stored table.
+    """
+    dated, key_day = rows.withColumn("_day", F.to_date(order[0])), [*keys, "_day"]
+    entry = F.when(F.isnotnull(value), F.struct(F.struct(*order), F.col(value).alias("_value")))
+    earlier_days = Window.partitionBy(*keys).orderBy("_day")
+    carried_in = (
+        dated.groupBy(*key_day)
+        .agg(F.max(entry)["_value"].alias("_closing"))
+        .select(*key_day, F.expr("lag(_closing) IGNORE NULLS").over(earlier_days).alias("_carried"))
+    )
+    same_day = F.expr(f"lag(`{value}`) IGNORE NULLS").over(Window.partitionBy(*key_day).orderBy(*order))
+    return dated.join(carried_in, key_day).select(*rows.columns, F.coalesce(same_day, "_carried").alias(name))

@@ -6,7 +6,7 @@ service can then answer with a single lookup by `acnt_id`.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +21,13 @@ from creatorgauge.operators.dedupe import least_row
 from creatorgauge.operators.joins import lookup, stack
 from creatorgauge.operators.ordering import top_rows, with_percentile
 from creatorgauge.periods import DEFAULT_RUN_DATE, Week, scored_load_day
-from creatorgauge.plans.runs import DailySnapshots, WeeklySnapshots, recent_inputs
+from creatorgauge.plans.runs import DailySnapshots, WeeklySnapshots
 from creatorgauge.session import concurrently
 from creatorgauge.sources.scratch import materialize
 from creatorgauge.sources.tables import Source, Tables, open_tables
 
 TOP_HASHTAGS = 5
-# The posting rate is taken over this many weeks before the run date.
+# The posting rate is taken over this many weeks, which end with the run date.
 POSTING_RATE_WEEKS = 4
 
 
@@ -41,7 +41,7 @@ def _growth(tables: Tables) -> DataFrame:
 
 def _content(tables: Tables, run_date: date) -> DataFrame:
     """How much the account posts, what its posts get in public, and which did best."""
-    lately = F.col("posted_at").cast("date").between(run_date - timedelta(weeks=POSTING_RATE_WEEKS), run_date)
+    lately = F.datediff(F.lit(run_date), F.to_date("posted_at")).between(0, 7 * POSTING_RATE_WEEKS - 1)
     return (
         standing.public_posts(tables["posts"], tables["post_counters"])
         .groupBy("acnt_id")
@@ -90,12 +90,11 @@ def _follow_flow(tables: Tables) -> DataFrame:
     )
 
 
-def _with_membership(creators: DataFrame, tables: Tables, run_date: date, host: str) -> DataFrame:
+def _with_membership(creators: DataFrame, tables: Tables, host: str) -> DataFrame:
     """Add the member who linked the account or else typed its handle, and that member's sales."""
     interests = members.interests(tables["members"], tables["sellers"], host)
-    reports = tables["seller_stats"].where(F.col("regdate").cast("date") <= run_date)
     with_sales = interests.withColumnRenamed("uid", "member_uid").join(
-        sales.store_totals(reports), "member_uid", "left"
+        sales.store_totals(tables["seller_stats"]), "member_uid", "left"
     )
     member = F.min(F.struct("member_uid", "main_interest_category", "shop_orders", "shop_revenue"))
     linked = with_sales.where("connected").groupBy(F.col("ig_user_id").alias("acnt_id"))
@@ -130,7 +129,7 @@ def _facts(tables: Tables, run_date: date, host: str) -> DataFrame:
     creators = standing.latest_profiles(
         tables["accounts"], tables["profile_snapshots"], tables["profile_insights"]
     )
-    profile = _with_membership(creators, tables, run_date, host)
+    profile = _with_membership(creators, tables, host)
     for section in (
         categories.account_labels(tables["category_labels"]),
         _growth(tables),
@@ -156,18 +155,18 @@ def account_analysis_profiles(
     source: Source,
     *,
     run_date: date = DEFAULT_RUN_DATE,
-    weeks_back: int = 8,
     host: str = PROFILE_HOST,
     output: str | None = None,
 ) -> DataFrame:
-    """Store one profile per recently seen creator: audience, content, insights, sales and scores.
+    """Store one profile per creator ever seen: audience, content, insights, sales and scores.
 
     A section that the data does not cover is null, so brands also find creators who have no score.
     For those, `engagement_percentile` still gives the standing among peers of category and tier.
+    All periods are read. `run_date` only says which run's scores and which weeks' posting rate to show.
     """
     tables = open_tables(spark, source)
     parts = [
-        lambda: _facts(recent_inputs(tables, run_date, weeks_back), run_date, host),
+        lambda: _facts(tables, run_date, host),
         lambda: _scores(spark, tables, run_date, host),
     ]
     facts, scores = concurrently(spark, lambda part: part(), parts)

@@ -7,16 +7,15 @@ suspects themselves cannot shift. A flag is a reason to look, not a verdict.
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creatorgauge.functions.tiers import TIER
 from creatorgauge.metrics import followers, profiles, standing
-from creatorgauge.periods import DEFAULT_RUN_DATE
-from creatorgauge.plans.runs import recent_inputs
 from creatorgauge.sources.scratch import materialize
 from creatorgauge.sources.tables import Source, Tables, open_tables
 
@@ -29,8 +28,8 @@ RATIOS = {
     "likes_per_reach": "IF(typical_likes >= 50, typical_likes / (1 + typical_reach), NULL)",
     "like_variety": "IF(typical_likes >= 50 AND liked_posts >= 10, like_spread + 0.01, NULL)",
 }
-# A tier with fewer comparable accounts than this is judged against all accounts instead.
-MIN_PEERS = 20
+# A tier's quartiles are blended with those of all accounts, which weigh as much as this many of its own.
+OVERALL_WEIGHT = 10
 # The distance between the quartiles of a normal distribution, in standard deviations.
 QUARTILE_SPAN = 1.349
 # However alike the peers happen to be, a difference must be material to count. These are the least
@@ -72,6 +71,7 @@ EVIDENCE = [
     "largest_loss_pct",
     "unreported_gain_pct",
     *[f"{name}_z" for name in RATIOS],
+    "peer_cnt",
 ]
 
 
@@ -126,37 +126,45 @@ def _follower_steps(tables: Tables) -> DataFrame:
 
 
 def _peer_distances(creators: DataFrame) -> dict[str, Column]:
-    """`<ratio>_z` for every ratio, on a logarithmic scale. The tiers bound what is collected."""
+    """`<ratio>_z` for every ratio, on a logarithmic scale, and `peer_cnt`. The tiers bound what is collected.
+
+    One rule serves tiers of any size: the fewer comparable accounts a tier has, the more its
+    quartiles lean on those of all accounts.
+    """
     logarithms = {name: F.ln(F.expr(formula)) for name, formula in RATIOS.items()}
     summaries = [
-        F.when(F.count(value) >= MIN_PEERS, F.percentile_approx(value, [0.25, 0.5, 0.75])).alias(name)
+        F.struct(F.count(value), F.percentile_approx(value, [0.25, 0.5, 0.75])).alias(name)
         for name, value in logarithms.items()
     ]
-    by_tier = {row[TIER]: row for row in creators.dropna(subset=TIER).rollup(TIER).agg(*summaries).collect()}
-
-    def distance(name: str, tier: str | None) -> Column:
-        if tier not in by_tier or by_tier[tier][name] is None:
-            return F.lit(None).cast("double")
-        lower, median, upper = by_tier[tier][name]
+    comparable = F.count(F.coalesce(*logarithms.values())).alias("peer_cnt")
+    rows = creators.rollup(TIER).agg(F.grouping(TIER).alias("overall"), comparable, *summaries).collect()
+    everyone, tiers = next((row for row in rows if row.overall), None), [row for row in rows if not row.overall]
+
+    def distance(name: str, tier: Row) -> Column | None:
+        (count, own), (_, overall) = tier[name], everyone[name]
+        if not count:
+            return None
+        share = count / (count + OVERALL_WEIGHT)
+        lower, median, upper = (share * near + (1 - share) * far for near, far in zip(own, overall))
         least = MIN_DEVIATION_PER_FOLLOWER if name.endswith("_per_follower") else MIN_DEVIATION
         return (logarithms[name] - median) / max((upper - lower) / QUARTILE_SPAN, least)
 
-    def from_own_tier_or_all(name: str) -> Column:
-        own_tier = [F.when(F.col(TIER) == tier, distance(name, tier)) for tier in by_tier if tier]
-        return F.coalesce(*own_tier, distance(name, None))
+    def by_tier(value: Callable[[Row], object], kind: str) -> Column:
+        cases = [F.when(F.col(TIER).eqNullSafe(tier[TIER]), value(tier)) for tier in tiers]
+        return F.coalesce(*cases, F.lit(None)).cast(kind)
 
-    return {f"{name}_z": from_own_tier_or_all(name) for name in RATIOS}
+    distances = {f"{name}_z": by_tier(partial(distance, name), "double") for name in RATIOS}
+    return distances | {"peer_cnt": by_tier(lambda tier: tier.peer_cnt, "bigint")}
 
 
-def inflated_audience_detection(
-    spark: SparkSession, source: Source, *, run_date: date = DEFAULT_RUN_DATE, weeks_back: int = 8
-) -> DataFrame:
+def inflated_audience_detection(spark: SparkSession, source: Source) -> DataFrame:
     """Flag creators whose followers or likes look bought, before a brand relies on their scores.
 
-    Every recently seen account gets a row with its flags, its `risk_points`, the `reasons` that
-    gave them, and the figures behind those.
+    Every account ever seen is judged on its whole history. It gets a row with its flags, its
+    `risk_points`, the `reasons` that gave them, the figures behind those, and `peer_cnt`, the
+    number of accounts in its tier that could be compared.
     """
-    tables = recent_inputs(open_tables(spark, source), run_date, weeks_back)
+    tables = open_tables(spark, source)
     creators = materialize(
         standing.latest_profiles(tables["accounts"], tables["profile_snapshots"], tables["profile_insights"])
         .select("acnt_id", "acnt_nm", TIER, "follower_cnt")

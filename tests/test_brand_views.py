@@ -73,12 +73,34 @@ def test_planted_buyers_are_flagged_and_honest_accounts_are_not(spark, tmp_path)
     )
 
 
+@pytest.mark.parametrize("buyer_followers", [5_000, 50_000], ids=["same_tier", "alone_in_its_tier"])
+def test_a_buyer_among_15_accounts_and_an_old_surge_are_flagged(spark, tmp_path, buyer_followers):
+    creators = Creators()
+    for number in range(13):
+        creators.add(f"honest{number}")
+    creators.add("ghost_followers", followers=(buyer_followers,), real_audience=100)
+    creators.tables["profile_snapshots"] += [
+        {"acnt_id": "bought_long_ago", "base_ymd": date(2021, 3, day), "follower_cnt": count}
+        for day, count in enumerate((5_000, 9_000, 5_100), start=1)
+    ]
+    flagged = inflated_audience_detection(spark, write_tables(tmp_path, **creators.tables)).where("flagged")
+    peers = (14, 14) if buyer_followers == 5_000 else (1, 13)
+    assert_rows(flagged.select("acnt_id", "peer_cnt"), zip(["ghost_followers", "bought_long_ago"], peers))
+
+
+@pytest.mark.parametrize("job", [account_analysis_profiles, inflated_audience_detection])
+def test_every_creator_ever_seen_gets_a_row(spark, tmp_path, job):
+    weeks = {"long_ago": (2024, 30), "lately": (2024, 52), "since": (2025, 2)}
+    accounts = [{"acnt_id": name, "iso_year": year, "iso_week": week} for name, (year, week) in weeks.items()]
+    assert_rows(job(spark, write_tables(tmp_path, accounts=accounts)).select("acnt_id"), zip(weeks))
+
+
 def test_a_profile_worked_out_by_hand(spark, tmp_path):
-    # One made-up creator, with repeated rows, a failed fetch and data from after the run date.
+    # One made-up creator, with repeated rows, a failed fetch, and a post exactly four weeks old.
     ann, last_week = {"acnt_id": "1", "acnt_nm": "ann"}, {**THIS_WEEK, "iso_year": 2024, "iso_week": 52}
     posts = [
         {"media_id": "a", "media_cn": "#Tea #cake", "reg_dt": "2024-12-30T09:00:00+0000", "like_cnt": 30},
-        {"media_id": "b", "media_cn": "#tea #tea", "reg_dt": "2024-01-01T09:00:00+0000", "cmnt_cnt": 3},
+        {"media_id": "b", "media_cn": "#tea #tea", "reg_dt": "2024-12-04T09:00:00+0000", "cmnt_cnt": 3},
     ]
     posts = [{**ann, **post, **THIS_WEEK} for post in posts] * 2
     seller = {"member_uid": 7, "match_total_price": 1}
@@ -87,7 +109,7 @@ def test_a_profile_worked_out_by_hand(spark, tmp_path):
         tmp_path,
         accounts=[
             {**ann, "follower_cnt": 0, **THIS_WEEK},
-            {**ann, "follower_cnt": 9, **THIS_WEEK, "iso_week": 9},
+            {**ann, "follower_cnt": 9, **last_week, "iso_week": 9},
         ],
         profile_snapshots=[
             {**ann, "base_ymd": date(2024, 12, 23), "follower_cnt": 1_000, **last_week},
@@ -108,7 +130,7 @@ def test_a_profile_worked_out_by_hand(spark, tmp_path):
         "main_category": "unlabelled",
         "is_linked": False,
         "member_uid": 7,
-        "shop_orders": 9,
+        "shop_orders": 104,
         "weekly_growth_pct": pytest.approx(10),
         "posts_analysed": 2,
         "posts_per_week": 0.25,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +91,31 @@ def test_models_with_no_training_row_or_a_single_one(spark, tmp_path, key, expec
         assert_rows(result.select(result.columns[-1]), [(prediction,)])
 
 
+def test_an_account_with_only_old_posts_is_judged_by_them(spark, tmp_path):
+    # Made-up creators whose campaigns bring as many orders as their posts of 2019 got likes.
+    rows = [{"acnt_id": f"{likes}2", "acnt_nm": str(likes), "like_cnt": likes} for likes in (9, 99, 999, 499)]
+    posts = [{**row, "media_id": row["acnt_id"], "iso_year": 2019, "iso_week": 1} for row in rows]
+    folder = write_tables(
+        tmp_path,
+        accounts=[{**row, "iso_year": 2025, "iso_week": 1} for row in rows],
+        posts=posts,
+        post_counters=posts,
+        campaign_revenue=[{**row, "total_order_cnt": row["like_cnt"]} for row in rows[:3]],
+    )
+    (unknown,) = campaign_orders.campaign_orders_model(spark, folder).where("data_split = 'unknown'").collect()
+    assert unknown.predicted_orders == pytest.approx(499, rel=0.01)
+
+
+def test_rare_words_count_however_large_the_vocabulary(spark, tmp_path):
+    # Made-up captions: two accounts share 100,000 words, and only a word of their own tells them apart.
+    shared = " ".join(map("".join, product("abcdefghij", repeat=5)))
+    texts = {"2": f"{shared} noodles", "3": f"{shared} lipstick", "10": "noodles", "11": "lipstick"}
+    posts = [{"acnt_id": account, "media_cn": text} for account, text in texts.items()]
+    labels = [{"acnt_id": "2", "main_category": "푸드"}, {"acnt_id": "3", "main_category": "뷰티"}]
+    result = captions.category_from_captions(spark, write_tables(tmp_path, posts=posts, category_labels=labels))
+    assert_rows(result.select("acnt_id", "predicted_category"), zip(texts, ["푸드", "뷰티"] * 2))
+
+
 @pytest.mark.parametrize(("varying", "expected"), [("id", [0, 1, 3]), ("0", [1, 1, 1])])
 def test_the_count_model_copes_with_constant_features(spark, varying, expected):
     features = {"x": F.expr(varying), **{f"constant{number}": F.lit(0.0) for number in range(6)}}
