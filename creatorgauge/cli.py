@@ -44,6 +44,7 @@ OPTIONS = {
     "earlier": {"metavar": "PATH"},
     "later": {"metavar": "PATH"},
     "campaigns": {"metavar": "PATH"},
+    "snapshots": {"metavar": "PATH"},
     "feeds": {"nargs": "+", "metavar": "FEED"},
     "feed_paths": {"type": _pairs, "metavar": "FEED=PATH,..."},
     "offsets": {"type": int, "nargs": 2, "metavar": "DAYS", "help": "days before the run date"},

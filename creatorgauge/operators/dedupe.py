@@ -1,8 +1,9 @@
-"""Choosing one row per key, in a way that does not depend on the order of the input."""
+"""Choosing one row per key and recognising equal sets of rows, in ways that do not depend on the order of the input."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,3 +42,10 @@ def dedupe_with_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return least_row(rows, keys, others, copies, conflicting).select(
         *rows.columns, "copies", "conflicting"
     )
+
+
+def period_fingerprints(rows: DataFrame, period: Column) -> dict[date, str]:
+    """For each `period`, a text that changes when a row is added, altered or removed. Only sums are shuffled."""
+    row_hash = F.xxhash64(_nulls_last(sorted(rows.columns))).cast("decimal(20)")
+    totals = rows.groupBy(period).agg(F.count("*"), F.sum(row_hash)).collect()
+    return {day: f"{count}-{int(total) % 2**64:016x}" for day, count, total in totals}

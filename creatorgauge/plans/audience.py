@@ -11,8 +11,9 @@ from creatorgauge.functions.tiers import STANDARD_TIERS, TIER, WIDE_TIERS, tier
 from creatorgauge.functions.times import WEEK, in_weeks, load_day, week_start
 from creatorgauge.metrics import ACCOUNT_DAY, followers, profiles
 from creatorgauge.metrics.cleaning import REACTIONS
+from creatorgauge.operators.dedupe import period_fingerprints
 from creatorgauge.periods import Week
-from creatorgauge.plans.runs import WeeklySnapshots
+from creatorgauge.sources import files
 from creatorgauge.sources.scratch import scratch_path
 from creatorgauge.sources.stores import KeyedTable
 from creatorgauge.sources.tables import Source, open_tables
@@ -79,51 +80,63 @@ def daily_engagement_gains(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def profile_history_table(spark: SparkSession, root: str) -> KeyedTable:
-    """The versions of each account's profile. The current one has no `valid_to`."""
+    """The versions of each account's profile, with the Mondays of their `weeks`. The current one has no `valid_to`."""
     columns = {
         "acnt_id": "string",
         "valid_from": "date",
         "valid_to": "date",
         **dict.fromkeys(PROFILE_STATE, "string"),
         "weeks_seen": "bigint",
+        "weeks": "array<date>",
     }
     return KeyedTable(spark, root, ["acnt_id", "valid_from"], columns)
 
 
-def _versions(spans: DataFrame) -> DataFrame:
-    """Join up consecutive spans of an account that have the same state. The calendar bounds them."""
-    in_order = Window.partitionBy("acnt_id").orderBy("valid_from")
-    state = F.struct(*PROFILE_STATE)
+def _versions(observed: DataFrame) -> DataFrame:
+    """Join up an account's consecutive observed weeks that have the same state. The calendar bounds them."""
+    account, state = Window.partitionBy("acnt_id"), F.struct(*PROFILE_STATE)
     return (
-        spans.withColumn("changed", ~state.eqNullSafe(F.lag(state).over(in_order)))
-        .withColumn("version", F.count_if("changed").over(in_order))
+        observed.withColumn("changed", ~state.eqNullSafe(F.lag(state).over(account.orderBy("monday"))))
+        .withColumn("version", F.count_if("changed").over(account.orderBy("monday")))
         .groupBy("acnt_id", "version", *PROFILE_STATE)
-        .agg(F.min("valid_from").alias("valid_from"), F.sum("weeks_seen").alias("weeks_seen"))
-        .withColumn("valid_to", F.lead("valid_from").over(in_order))
+        .agg(
+            F.min("monday").alias("valid_from"),
+            F.count("*").alias("weeks_seen"),
+            F.sort_array(F.collect_list("monday")).alias("weeks"),
+        )
+        .withColumn("valid_to", F.lead("valid_from").over(account.orderBy("valid_from")))
     )
 
 
-def _merge_weeks(history: KeyedTable, accounts: DataFrame, weeks: list[Week]) -> None:
-    """Extend or close the open versions, and insert new ones. Closed versions are not rewritten."""
-    observed = profiles.weekly_profiles(accounts.where(in_weeks(weeks))).withColumns(
-        {"valid_from": week_start(), TIER: tier("follower_cnt"), "weeks_seen": F.lit(1)}
-    )
-    still_open = history.read().where("valid_to IS NULL").drop("valid_to")
-    spans = still_open.unionByName(observed.select(still_open.columns))
-    history.upsert(str(max(weeks).monday), _versions(spans))
+def _merge_weeks(history: KeyedTable, change: str, accounts: DataFrame, mondays: list[date]) -> None:
+    """Rebuild the versions from the first of some weeks on. For a new latest week, those are the open ones.
+
+    What the history held for these weeks is replaced, so merging them again does no harm.
+    """
+    arrived = profiles.weekly_profiles(accounts.where(in_weeks(map(Week.of, mondays))))
+    arrived = arrived.withColumns({"monday": week_start(), TIER: tier("follower_cnt")})
+    affected = history.read().where(F.isnull("valid_to") | (F.col("valid_to") >= min(mondays)))
+    known = affected.select("acnt_id", *PROFILE_STATE, F.explode("weeks").alias("monday"))
+    rebuilt = _versions(known.where(~F.col("monday").isin(mondays)).unionByName(arrived.select(known.columns)))
+    with_vanished = rebuilt.join(affected.select(*history.keys), list(history.keys), "full")
+    history.upsert(change, with_vanished, delete_if=F.isnull("weeks"))
 
 
 def account_profile_history(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Keep a versioned history of each account's handle, connection flag and tier.
 
-    Only weeks after the last merged one are read, so running twice changes nothing. A backlog of
-    earlier weeks is caught up in one step, and the latest week is then merged on its own.
+    Every week that is new, or whose rows have changed since it was merged, is merged, in whatever
+    order they arrive. Running twice changes nothing. A backlog of earlier weeks is caught up in one
+    step, and the latest week is then merged on its own.
     """
     history = profile_history_table(spark, output or scratch_path(spark, "profile-history"))
-    accounts = open_tables(spark, source)["accounts"]
-    merged_through = max(map(date.fromisoformat, history.applied()), default=date.min)
-    pending = sorted(week for week in WeeklySnapshots.periods_in(accounts) if week.monday > merged_through)
-    for weeks in (pending[:-1], pending[-1:]):
-        if weeks:
-            _merge_weeks(history, accounts, weeks)
-    return history.read()
+    accounts, receipts = open_tables(spark, source)["accounts"], f"{history.root}/_merged"
+    merged = dict(receipt.split("/")[-2:] for receipt in files.matching(spark, f"{receipts}/*/*/*"))
+    arrived = period_fingerprints(accounts, week_start())
+    pending = sorted(monday for monday, fingerprint in arrived.items() if merged.get(str(monday)) != fingerprint)
+    for mondays in filter(None, (pending[:-1], pending[-1:])):
+        change = f"merge-{len(history.applied()):08d}"
+        _merge_weeks(history, change, accounts, mondays)
+        for monday in mondays:
+            files.make_folder(spark, f"{receipts}/{change}/{monday}/{arrived[monday]}")
+    return history.read().drop("weeks")

@@ -30,7 +30,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def move_into_place(spark: SparkSession, staged: str, target: str) -> None:
-    """Give a folder that has just been written its final name, which must be free."""
+    """Give a folder another name, which must be free."""
     file_system, location = _locate(spark, target)
     file_system.mkdirs(location.getParent())
     if file_system.exists(location) or not file_system.rename(_locate(spark, staged)[1], location):

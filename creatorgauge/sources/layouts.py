@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +16,7 @@ from creatorgauge.sources.feeds import conform
 from creatorgauge.sources.folders import DailyFolders, WeeklyFolders
 from creatorgauge.sources.schemas import COLUMNS, DAILY_TABLES, WEEKLY_TABLES, finest_id
 from creatorgauge.sources.scratch import materialize
-from creatorgauge.sources.tables import LoadDays, Tables, open_tables
+from creatorgauge.sources.tables import Periods, Tables, open_tables
 
 
 def assemble(
@@ -35,7 +37,8 @@ def assemble(
     if in_database and database is None:
         raise ValueError(f"no database to read {', '.join(in_database)} from")
 
-    def from_database(table: str, days: LoadDays) -> DataFrame:
+    @cache
+    def from_database(table: str, days: frozenset[date] | None) -> DataFrame:
         rows = database.read(in_database[table], split_by="uid" if "uid" in COLUMNS[table] else None)
         if days is not None and table in DAILY_TABLES:
             weekly_rows = [rows.where("reg_date IS NULL")] if table in WEEKLY_TABLES else []
@@ -43,8 +46,10 @@ def assemble(
             rows = stack([daily_rows, *weekly_rows])
         return materialize(conform(rows, table))
 
-    def open_table(table: str, days: LoadDays) -> DataFrame:
-        parts = [feed.read(table) for feed in weekly if table in WEEKLY_TABLES]
+    def open_table(table: str, periods: Periods) -> DataFrame:
+        weeks = {period for period in periods or () if isinstance(period, Week)}
+        days = None if periods is None else periods - weeks
+        parts = [feed.read(table, weeks or None) for feed in weekly if table in WEEKLY_TABLES]
         if daily and table in DAILY_TABLES:
             parts.append(daily.read(table, days))
         if table in in_database:

@@ -39,14 +39,12 @@ def _typed(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()])
 
 
-def read_folders(
-    spark: SparkSession, root: str, folders: Sequence[str], columns: dict[str, str], **options: str
-) -> DataFrame:
+def _read_folders(spark: SparkSession, root: str, folders: Sequence[str], columns: dict[str, str]) -> DataFrame:
     """Some of the Parquet folders below `root`; an empty table if there are none."""
     if not folders:
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
         return spark.range(0).selectExpr(*nulls)
-    reader = spark.read.schema(as_ddl(columns)).options(basePath=root, **options)
+    reader = spark.read.schema(as_ddl(columns)).options(basePath=root)
     return _typed(reader.parquet(*folders), columns)
 
 
@@ -79,7 +77,7 @@ class RunTable:
         revisions = _finished(self.spark, f"{pattern}/revision=*")
         latest = {folder.rpartition("/")[0]: folder for folder in revisions}
         columns = self.run_columns | self.columns
-        return read_folders(self.spark, self.root, list(latest.values()), columns)
+        return _read_folders(self.spark, self.root, list(latest.values()), columns)
 
 
 @dataclass(frozen=True)
@@ -114,7 +112,7 @@ class KeyedTable:
     def _newest_rows(self, folders: Sequence[str]) -> DataFrame:
         """Each key's last row in some folders, which may be the mark of its deletion."""
         stored = self.columns | {"_deleted": "boolean", "version": "int"}
-        rows = read_folders(self.spark, self.root, folders, stored)
+        rows = _read_folders(self.spark, self.root, folders, stored)
         if len(folders) <= 1:
             return rows
         values = F.struct(*[name for name in stored if name not in self.keys])

@@ -10,20 +10,24 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creatorgauge.periods import Week
+from creatorgauge.sources import files
 from creatorgauge.sources.feeds import require_columns
-from creatorgauge.sources.schemas import COLUMNS, WEEKLY_TABLES, schema_of
+from creatorgauge.sources.parquet_files import read_table
+from creatorgauge.sources.schemas import COLUMNS, WEEKLY_TABLES
 
-# The load days that a job will use of a table, or None for all of them.
-LoadDays = frozenset[date] | None
+# The load days or the weeks that a job will use of a table, or None for all of it.
+Periods = frozenset[date | Week] | None
 
 
 class Tables:
     """Input tables by name. A table is opened when a job first asks for it.
 
-    `open_table` is told which load days are needed, and may leave out daily rows of other days.
+    `open_table` is told which periods are needed. It may leave out daily rows of other days and,
+    if any week is named, weekly rows of other weeks.
     """
 
-    def __init__(self, open_table: Callable[[str, LoadDays], DataFrame]) -> None:
+    def __init__(self, open_table: Callable[[str, Periods], DataFrame]) -> None:
         self._open = cache(open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -31,29 +35,32 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same inputs with some tables taken from elsewhere."""
-        return Tables(lambda name, days: frames[name] if name in frames else self._open(name, days))
+        return Tables(lambda name, asked: frames[name] if name in frames else self._open(name, asked))
 
     def where(self, names: Collection[str], condition: Column) -> Tables:
         """The same inputs with the named tables filtered."""
 
-        def filtered(name: str, days: LoadDays) -> DataFrame:
-            rows = self._open(name, days)
+        def filtered(name: str, asked: Periods) -> DataFrame:
+            rows = self._open(name, asked)
             return rows.where(condition) if name in names else rows
 
         return Tables(filtered)
 
-    def needing_only(self, names: Collection[str], load_days: Iterable[date]) -> Tables:
-        """The same inputs, with leave to fetch only some load days of the named tables.
+    def needing_only(self, names: Collection[str], periods: Iterable[date | Week]) -> Tables:
+        """The same inputs, with leave to fetch only some periods of the named tables.
 
         This is for sources that cannot skip data by a filter, and does not replace that filter.
         """
-        needed = frozenset(load_days)
-        return Tables(lambda name, days: self._open(name, needed if name in names else days))
+        needed = frozenset(periods)
+        return Tables(lambda name, asked: self._open(name, needed if name in names else asked))
 
     def of_feeds(self, feeds: Sequence[str]) -> Tables:
         """The same inputs with the weekly tables limited to some collection feeds."""
-        weekly_rows_only = self.needing_only(WEEKLY_TABLES, [])
-        return weekly_rows_only.where(WEEKLY_TABLES, F.col("feed").isin(list(feeds)))
+
+        def without_daily_rows(name: str, asked: Periods) -> DataFrame:
+            return self._open(name, frozenset(asked or ()) if name in WEEKLY_TABLES else asked)
+
+        return Tables(without_daily_rows).where(WEEKLY_TABLES, F.col("feed").isin(list(feeds)))
 
 
 # What a job takes as its input: a folder with one `<table>.parquet` per table, or opened tables.
@@ -65,7 +72,7 @@ def table_path(folder: str | os.PathLike, name: str) -> str:
 
 
 def open_tables(spark: SparkSession, source: Source, check_columns: bool = False) -> Tables:
-    """The tables of `source`. Those in a folder are read with their declared schemas.
+    """The tables of `source`. Those in a folder are conformed to their declared schemas.
 
     A declared column that the files lack reads as null. `check_columns` makes that an error, at
     the cost of reading one file's footer per table.
@@ -78,6 +85,7 @@ def open_tables(spark: SparkSession, source: Source, check_columns: bool = False
         path = table_path(source, name)
         if check_columns:
             require_columns(spark.read.parquet(path), COLUMNS[name], name)
-        return spark.read.schema(schema_of(name)).parquet(path)
+        partitioned_from = {"basePath": path} if files.is_folder(spark, path) else {}
+        return read_table(spark, name, [path], **partitioned_from)
 
     return Tables(lambda name, _: read(name))

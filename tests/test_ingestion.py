@@ -13,9 +13,12 @@ from creatorgauge.functions.times import in_weeks
 from creatorgauge.periods import Week
 from creatorgauge.plans import ingestion
 from creatorgauge.sources import csv_files
+from creatorgauge.sources.database import Database
 from creatorgauge.sources.feeds import SchemaError, conform
 from creatorgauge.sources.folders import WeeklyFolders
 from creatorgauge.sources.layouts import assemble
+from creatorgauge.sources.schemas import DAILY_TABLES
+from creatorgauge.sources.tables import open_tables
 from tests.support import assert_rows, final_plan, frame, table, write_tables
 
 THIS_WEEK = {"feed": "own", "iso_year": 2025, "iso_week": 1}
@@ -42,9 +45,36 @@ def test_a_table_with_one_week_gets_a_warning(weekly, caplog):
     assert "accounts has rows in fewer than two" in caplog.text
 
 
-def test_storing_a_week_again_adds_nothing(spark, weekly):
-    weekly.store("accounts", table(spark, "accounts", [{"acnt_id": "again", **THIS_WEEK}]))
-    assert_rows(weekly.read("accounts").select("acnt_id"), [("2024-W50",), ("2024-W52",), ("2025-W01",)])
+@pytest.mark.parametrize("kind", ["weekly", "daily", "database"])
+def test_a_rerun_counts_late_rows_once_and_leaves_other_periods_alone(spark, tmp_path, kind):
+    earlier = {"acnt_id": "a", "reg_date": datetime(2024, 12, 24), "feed": "own", "iso_year": 2024, "iso_week": 52}
+    later = {"acnt_id": "a", "reg_date": datetime(2024, 12, 25), **THIS_WEEK}
+    output = tmp_path / "out"
+
+    def load(name: str, rows: list[dict]) -> tuple[list[int], set[str]]:
+        source = open_tables(spark, write_tables(tmp_path / name, profile_snapshots=rows))
+        if kind == "database":
+            database = Database.embedded(spark)
+            for daily_table in DAILY_TABLES:
+                database.append(source[daily_table], daily_table)
+            result = ingestion.extract_daily_pair(spark, database=database, offsets=(8, 7), output=str(output))
+        else:
+            job = ingestion.weekly_snapshot_pair_load if kind == "weekly" else ingestion.daily_folder_pair_load
+            result = job(spark, source, output=str(output))
+        live = (output / "profile_snapshots").rglob("*.parquet")
+        return sorted(row.row_cnt for row in result.collect()), set(map(str, live))
+
+    first_counts, first_files = load("first", [earlier, later])
+    late_counts, late_files = load("late", [earlier, later, later])
+    assert (first_counts, late_counts) == ([1, 1], [1, 2]) and len(first_files & late_files) == 1
+    assert load("unchanged", [later, earlier, later]) == (late_counts, late_files)
+    assert len(list((output / "_superseded").rglob("*.parquet"))) == 1
+
+
+def test_a_corrected_value_is_noticed_although_the_count_is_the_same(spark, weekly):
+    for row in ({"follower_cnt": 5}, {"follow_cnt": 5}):
+        weekly.store("accounts", table(spark, "accounts", [row | THIS_WEEK]))
+    assert_rows(weekly.read("accounts").select("iso_week", "follow_cnt"), [(50, None), (52, None), (1, 5)])
 
 
 def test_all_files_with_the_ending_are_read_and_no_others(spark, weekly, tmp_path):

@@ -127,6 +127,28 @@ def test_profile_history_is_the_same_merged_in_steps_or_twice(spark, messy, tmp_
     assert_matches_sql(history, messy, audience_sql.ACCOUNT_PROFILE_HISTORY)
 
 
+def test_profile_history_takes_in_late_weeks_and_late_rows(spark, messy, tmp_path):
+    for arrived in ("iso_week IN (50, 1)", "iso_week <> 51 AND right(acnt_id, 1) < '5'", "true"):
+        source = open_tables(spark, messy).where(["accounts"], F.expr(arrived))
+        history = audience.account_profile_history(spark, source, output=str(tmp_path))
+    assert_matches_sql(history, messy, audience_sql.ACCOUNT_PROFILE_HISTORY)
+    merged = data_files(tmp_path)
+    audience.account_profile_history(spark, messy, output=str(tmp_path))
+    assert data_files(tmp_path) == merged
+
+
+def test_a_late_week_alone_splits_a_version_and_its_correction_joins_it_again(spark, tmp_path):
+    def merge(name: str, *weeks: int) -> list[tuple]:
+        accounts = [{"acnt_id": "1", "acnt_nm": name, "iso_year": 2024, "iso_week": week} for week in weeks]
+        source = write_tables(tmp_path / f"{name}{weeks[0]}", accounts=accounts)
+        history = audience.account_profile_history(spark, source, output=str(tmp_path / "history"))
+        return [(row.valid_from.day, row.acnt_nm, row.weeks_seen) for row in history.orderBy("valid_from").collect()]
+
+    assert merge("ann", 50, 52) == [(9, "ann", 2)]
+    assert merge("anna", 51) == [(9, "ann", 1), (16, "anna", 1), (23, "ann", 1)]
+    assert merge("ann", 51) == [(9, "ann", 3)]
+
+
 def test_the_campaign_report_is_exported_with_korean_headers(spark, messy, tmp_path):
     report = campaigns.campaign_report(spark, messy, output=str(tmp_path / "report"))
     header = next(tmp_path.rglob("*.csv")).read_text(encoding="utf-8").splitlines()[0]
