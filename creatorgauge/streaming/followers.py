@@ -11,12 +11,15 @@ from creatorgauge.functions.arithmetic import percent
 from creatorgauge.functions.tiers import tier
 from creatorgauge.metrics import followers, profiles
 from creatorgauge.metrics.followers import FOLLOW, UNFOLLOW
-from creatorgauge.sources.scratch import materialize, scratch_path
+from creatorgauge.operators.joins import lookup, salted_join
+from creatorgauge.sources.scratch import materialize, release, scratch_path
 from creatorgauge.sources.stores import KeyedTable
 from creatorgauge.streaming.combining import time_spans, within_lag
-from creatorgauge.streaming.runner import append_all, apply_batches, arriving, table_folder
+from creatorgauge.streaming.runner import apply_batches, arriving, table_folder
 
 OBSERVED_DAY = ["acnt_id", "base_ymd"]
+# Unfollow counts that all alert against the same follower counts are spread over tasks beyond this many.
+HOT_UNFOLLOW_COUNTS = 500
 
 
 def stream_weekly_follow_totals(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
@@ -46,6 +49,50 @@ def stream_weekly_follow_totals(spark: SparkSession, folder: str, *, output: str
     return apply_batches(totals, table, output, table.upsert)
 
 
+def _able_to_alert(figures: DataFrame, alert_percent: int) -> DataFrame:
+    """The figures that alert against the extreme of the other side, with the `bit`s on which they can meet.
+
+    A pair alerts if the `level` of its follower count is below that of its unfollows. The highest
+    bit in which the two differ is then 0 in one and 1 in the other, and the `higher_bits` are equal.
+    So a join on those finds every such pair once, and never looks at another.
+    """
+    most_followers = f"least(CAST(count AS decimal(22)) * 100, {(2**63 - 2) * alert_percent}) DIV {alert_percent}"
+    levelled = figures.withColumn("level", F.expr(f"IF(is_unfollow, {most_followers} + 1, count)"))
+    extremes = levelled.groupBy(*OBSERVED_DAY).agg(
+        F.expr("max(level) FILTER (WHERE is_unfollow) AS highest"),
+        F.expr("min(level) FILTER (WHERE NOT is_unfollow) AS lowest"),
+    )
+    return (
+        lookup(levelled, extremes, OBSERVED_DAY)
+        .where("IF(is_unfollow, level > lowest, level < highest)")
+        .withColumn("bit", F.expr("explode(sequence(0, length(bin(highest)) - 1))"))
+        .where("bit_get(level, bit) = int(is_unfollow)")
+        .select(*figures.columns, "bit", F.expr("shiftright(level, bit + 1) AS higher_bits"))
+    )
+
+
+def _new_alerts(figures: DataFrame, lag: timedelta) -> DataFrame:
+    """The alerts among stored `_able_to_alert` figures that have a new figure on either side."""
+    keys = [*OBSERVED_DAY, "bit", "higher_bits"]
+
+    def side(which: str, count: str, time: str, news: str) -> DataFrame:
+        times = [f"loaded_{end} AS {time}_{end}" for end in ("min", "max")]
+        return figures.where(which).selectExpr(*keys, f"count AS {count}", *times, f"{news} AS new_unfollow")
+
+    unfollows = side("is_unfollow", "unfollowed", "reported", "is_new")
+    audiences = side("NOT is_unfollow", "follower_cnt", "counted", "explode(array_distinct(array(true, NOT is_new)))")
+    # Few figures can make many alerts, so a broadcast would leave all the work to the task that reads them.
+    pairs = salted_join(
+        unfollows, audiences.hint("merge"), [*keys, "new_unfollow"], spread_by="unfollowed", hot_rows=HOT_UNFOLLOW_COUNTS
+    )
+    return (
+        pairs.where(within_lag("reported", "counted", lag))
+        .select(*OBSERVED_DAY, "unfollowed", "follower_cnt")
+        .distinct()
+        .withColumn("unfollow_rate", percent("unfollowed", "follower_cnt"))
+    )
+
+
 def stream_unfollow_alerts(
     spark: SparkSession,
     folder: str,
@@ -57,30 +104,35 @@ def stream_unfollow_alerts(
     """Append an alert when a day's unfollows reach `alert_percent` of the account's followers.
 
     The two figures come from different loads, in either order. They are matched if they are about
-    the same day and were loaded at most `max_lag_hours` apart.
+    the same day and were loaded at most `max_lag_hours` apart. All figures are stored, with repeated
+    loads folded, and each batch matches its own against those of the days that it touches.
     """
+    if alert_percent < 1:
+        raise ValueError(f"alert_percent must be at least 1, got {alert_percent}")
+    output, lag = output or scratch_path(spark, "unfollow-alerts"), timedelta(hours=max_lag_hours)
     unfollows = (
         arriving(spark, folder, "follow_events")
-        .where(f"follow_type_nm = '{UNFOLLOW}' AND follow_unfollow_cnt > 0")
-        .selectExpr(*OBSERVED_DAY, "follow_unfollow_cnt AS unfollowed", "reg_date AS reported")
-    )
-    audiences = (
-        arriving(spark, folder, "profile_snapshots")
-        .where("follower_cnt > 0")
-        .selectExpr(*OBSERVED_DAY, "follower_cnt", "reg_date AS counted")
+        .where(f"follow_type_nm = '{UNFOLLOW}'")
+        .selectExpr(*OBSERVED_DAY, "true AS is_unfollow", "follow_unfollow_cnt AS count", "reg_date AS loaded")
     )
-    # Repeated loads of a figure are folded ahead of the join, where they would multiply and fill its state.
-    lag = timedelta(hours=max_lag_hours)
-    alerts = (
-        time_spans(unfollows.dropna(), "reported", lag)
-        .join(time_spans(audiences.dropna(), "counted", lag), OBSERVED_DAY)
-        .where(within_lag("reported", "counted", lag))
-        .where(f"100 * unfollowed >= {alert_percent} * follower_cnt")
-        .select(*OBSERVED_DAY, "unfollowed", "follower_cnt")
-        .dropDuplicates()
-        .withColumn("unfollow_rate", percent("unfollowed", "follower_cnt"))
+    audiences = arriving(spark, folder, "profile_snapshots").selectExpr(
+        *OBSERVED_DAY, "false AS is_unfollow", "follower_cnt AS count", "reg_date AS loaded"
     )
-    return append_all(alerts, output or scratch_path(spark, "unfollow-alerts"))
+    arrivals = time_spans(unfollows.unionByName(audiences).where("count > 0").dropna(), "loaded", lag)
+    figures = KeyedTable(spark, f"{output}/figures", arrivals.columns, dict(arrivals.dtypes))
+    alert = {"acnt_id": "string", "base_ymd": "date", "unfollowed": "bigint", "follower_cnt": "bigint"}
+    alerts = KeyedTable(spark, table_folder(output), list(alert), alert | {"unfollow_rate": "double"})
+
+    def match(change: str, batch: DataFrame) -> None:
+        batch = materialize(batch)
+        earlier = lookup(figures.read(), batch.select(OBSERVED_DAY).distinct(), OBSERVED_DAY)
+        figures.upsert(change, batch)
+        both = batch.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
+        candidates = materialize(_able_to_alert(both, alert_percent))
+        alerts.upsert(change, _new_alerts(candidates, lag).join(alerts.read(), list(alert), "left_anti"))
+        release(batch, candidates)
+
+    return apply_batches(arrivals, alerts, output, match)
 
 
 def _tier_steps(daily_counts: DataFrame) -> DataFrame:
@@ -110,6 +162,7 @@ def stream_tier_changes(spark: SparkSession, folder: str, *, output: str | None
         touched = batch.groupBy("acnt_id").agg(F.min("base_ymd").alias("since"))
         steps = _tier_steps(counts.read().join(touched, "acnt_id")).where("base_ymd >= since")
         changes.upsert(change, steps, delete_if=F.expr("(from_tier <> to_tier) IS NOT TRUE"))
+        release(batch)
 
     daily_counts = profiles.daily_followers(arriving(spark, folder, "profile_snapshots"))
     return apply_batches(daily_counts, changes, output, revise)

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from creatorgauge.streaming import followers, followers_sql, posts, posts_sql
 from creatorgauge.streaming.combining import first_sightings, time_spans, within_lag
@@ -48,6 +49,43 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, messy_rows, tmp_path, job
     assert assert_matches_sql(result, inbox, statement) > 0
 
 
+def one_day(folder: Path, unfollows=(), audiences=(), hours: int = 0) -> str:
+    """Add figures that are all about the same account and day."""
+    day = {"acnt_id": "a", "base_ymd": date(2024, 12, 1), "reg_date": datetime(2024, 12, 5) + timedelta(hours=hours)}
+    add_file(folder, "follow_events", [{**day, "follow_type_nm": "NON_FOLLOWER", "follow_unfollow_cnt": n} for n in unfollows])
+    add_file(folder, "profile_snapshots", [{**day, "follower_cnt": count} for count in audiences])
+    return str(folder)
+
+
+def test_an_alert_is_raised_once_whichever_side_comes_first(spark, tmp_path):
+    def arrive(**figures):
+        alerts = followers.stream_unfollow_alerts(spark, one_day(tmp_path, **figures), output=str(tmp_path / "output"))
+        return alerts.select("unfollowed", "follower_cnt")
+
+    most = 2**63 - 1
+    assert_rows(arrive(unfollows=[5], audiences=[501]), [])
+    assert_rows(arrive(unfollows=[most], audiences=[500], hours=48), [(5, 500), (most, 500), (most, 501)])
+    assert_rows(arrive(unfollows=[5], audiences=[1], hours=-1), [(5, 500), (most, 500), (most, 501), (5, 1)])
+
+
+def test_a_day_with_very_many_counts_costs_only_its_alerts(spark, tmp_path):
+    folder = one_day(tmp_path, [*range(1, 20_000), 10**6], [*range(3_000_001, 3_020_000), 1])
+    assert followers.stream_unfollow_alerts(spark, folder).count() == 39_999
+
+
+def test_a_day_with_very_many_alerts_is_joined_in_several_tasks(spark, tmp_path, monkeypatch):
+    pairs_per_task, join = [], followers.salted_join
+
+    def watched(*sides, **options):
+        pairs = join(*sides, **options)
+        pairs_per_task.extend(count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect())
+        return pairs
+
+    monkeypatch.setattr(followers, "salted_join", watched)
+    assert followers.stream_unfollow_alerts(spark, one_day(tmp_path, range(6_000, 8_000), range(1, 101))).count() == 200_000
+    assert sum(pairs_per_task) == 200_000 and max(pairs_per_task) < 70_000
+
+
 def test_a_late_row_moves_and_then_removes_a_tier_change(spark, tmp_path):
     def arrive(*counts):
         common = {"acnt_id": "a", "reg_date": datetime(2024, 12, 9)}
