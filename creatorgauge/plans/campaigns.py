@@ -18,6 +18,7 @@ from creatorgauge.periods import DEFAULT_RUN_DATE, Week
 from creatorgauge.plans.runs import CampaignSnapshots
 from creatorgauge.sources.csv_files import read_csv, write_csv
 from creatorgauge.sources.layouts import loose_snapshots
+from creatorgauge.sources.parquet_files import read_table
 from creatorgauge.sources.schemas import schema_of
 from creatorgauge.sources.scratch import materialize, scratch_path
 from creatorgauge.sources.tables import Source, Tables, open_tables
@@ -96,7 +97,7 @@ def campaign_efficiency_ranking(
 def campaign_measures(spark: SparkSession, source: Source, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The six measures of the campaign report in their own units, for checking a scaled value."""
     week = Week.of(run_date)
-    inputs = CampaignSnapshots(open_tables(spark, source)).inputs([week])
+    inputs = CampaignSnapshots(open_tables(spark, source)).expect([week])
     rhythm = activity.calendar_activity(inputs["posts"].where(in_weeks([week])))
     return (
         _campaigners(spark, inputs, week)
@@ -135,11 +136,10 @@ def campaign_report_from_files(
     `earlier` and `later` are folders with one `<table>.parquet` per weekly table. `campaigns` is
     Parquet, or a hand-typed CSV file with a header if its name ends in `.csv`.
     """
-    schema = schema_of("campaign_revenue")
     if campaigns.endswith(".csv"):
-        results = read_csv(spark, campaigns, schema)
+        results = read_csv(spark, campaigns, schema_of("campaign_revenue"))
     else:
-        results = spark.read.schema(schema).parquet(campaigns)
+        results = read_table(spark, "campaign_revenue", [campaigns])
     # The report only needs two consecutive weeks to file the snapshots under, and shows neither.
     week = Week.of(DEFAULT_RUN_DATE)
     snapshots = loose_snapshots(spark, {week.earlier(): earlier, week: later})

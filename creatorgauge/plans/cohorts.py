@@ -155,7 +155,7 @@ def score_run_comparison(
 ) -> DataFrame:
     """This week's scores beside last week's, and who entered, left, changed tier or stayed."""
     week = Week.of(run_date)
-    inputs = WeeklySnapshots.of_feeds(open_tables(spark, source)).inputs([week.earlier(), week])
+    inputs = WeeklySnapshots.of_feeds(open_tables(spark, source)).expect([week.earlier(), week])
     scores = populations.score(populations.unconnected_members(inputs, host), inputs)
     compared = [TIER, *PUBLIC_METRICS]
     this_week = in_weeks([week])

@@ -10,11 +10,13 @@ from datetime import date
 from typing import ClassVar, Generic, TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creatorgauge.functions.times import WEEK, in_weeks, load_day, loaded_on
 from creatorgauge.periods import ONE_DAY, Week
 from creatorgauge.session import concurrently
-from creatorgauge.sources.schemas import DAILY_TABLES, OWN_FEED, WEEKLY_TABLES
+from creatorgauge.sources.schemas import OWN_FEED
+from creatorgauge.sources.scratch import materialize
 from creatorgauge.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -59,29 +61,44 @@ class Snapshots(ABC, Generic[Period]):
         """Every period for which there are posts to score, oldest first."""
         return sorted(self.periods_in(self.tables[self.LATER[0]]))
 
-    def inputs(self, runs: Sequence[Period]) -> Tables:
-        """The tables, cut down to the periods that the runs read."""
+    def _filtered(self, runs: Sequence[Period]) -> Tables:
         needs = [need for run in runs for need in self._needs(run)]
         inputs = self.tables
         for table in {*self.LATER, *self.EARLIER}:
             inputs = self.cut(inputs, table, [period for name, period in needs if name == table])
         return inputs
 
+    def inputs(self, runs: Sequence[Period]) -> Tables:
+        """The tables, cut down to the periods that the runs read."""
+        return self._filtered(runs)
+
     def _lacks(self, run: Period, stored: Container[tuple[str, Period]]) -> str:
         return ", ".join("{} for {}".format(*need) for need in self._needs(run) if need not in stored)
 
-    def require(self, run: Period) -> Tables:
-        """The `inputs` of one run; an error if a snapshot that it needs is missing."""
-        inputs, needs = self.inputs([run]), self._needs(run)
+    def _missing(self, inputs: Tables, run: Period) -> str:
+        needs = self._needs(run)
         frames = [self.cut(inputs, name, [period])[name] for name, period in needs]
         empty = concurrently(frames[0].sparkSession, lambda rows: rows.isEmpty(), frames)
-        if lacks := self._lacks(run, [need for need, is_empty in zip(needs, empty) if not is_empty]):
+        return self._lacks(run, [need for need, is_empty in zip(needs, empty) if not is_empty])
+
+    def require(self, run: Period) -> Tables:
+        """The `inputs` of one run; an error if a snapshot that it needs is missing."""
+        inputs = self.inputs([run])
+        if lacks := self._missing(inputs, run):
             raise MissingSnapshotError(f"cannot score {run}: no rows in {lacks}")
         return inputs
 
+    def expect(self, runs: Sequence[Period]) -> Tables:
+        """The `inputs` of some runs, with a warning for each run that lacks a snapshot."""
+        inputs = self.inputs(runs)
+        for run in runs:
+            if lacks := self._missing(inputs, run):
+                log.warning("the result for %s is incomplete: no rows in %s", run, lacks)
+        return inputs
+
     def complete(self, runs: Sequence[Period]) -> list[Period]:
         """Those of the runs that have all their snapshots. The others are logged."""
-        inputs, names = self.inputs(runs), list({*self.LATER, *self.EARLIER})
+        inputs, names = self._filtered(runs), list({*self.LATER, *self.EARLIER})
         frames = [inputs[name] for name in names]
         periods = concurrently(frames[0].sparkSession, self.periods_in, frames)
         stored = {(name, period) for name, found in zip(names, periods) for period in found}
@@ -104,7 +121,7 @@ class WeeklySnapshots(Snapshots[Week]):
 
     @staticmethod
     def cut(tables: Tables, name: str, periods: Sequence[Week]) -> Tables:
-        return tables.where([name], in_weeks(periods))
+        return tables.needing_only([name], periods).where([name], in_weeks(periods))
 
     @staticmethod
     def periods_in(rows: DataFrame) -> set[Week]:
@@ -146,17 +163,12 @@ class DailySnapshots(Snapshots[date]):
     def periods_in(rows: DataFrame) -> set[date]:
         return {row.load_day for row in rows.select(load_day()).distinct().collect()}
 
+    def inputs(self, runs: Sequence[date]) -> Tables:
+        """The tables, with the runs' days of the insights copied to scratch in one pass.
 
-def recent_inputs(tables: Tables, run_date: date, weeks: int) -> Tables:
-    """The snapshots of the last `weeks` ISO weeks, from a Monday through the run date."""
-    if weeks < 1:
-        raise ValueError(f"at least one week is needed, got {weeks}")
-    span = [Week.of(run_date).earlier(back) for back in range(weeks)]
-    days = [run_date - back * ONE_DAY for back in range((run_date - span[-1].monday).days + 1)]
-    weekly, daily = in_weeks(span), loaded_on(days)
-    return (
-        tables.needing_only(DAILY_TABLES, days)
-        .where(set(WEEKLY_TABLES) - set(DAILY_TABLES), weekly)
-        .where(set(DAILY_TABLES) - set(WEEKLY_TABLES), daily)
-        .where(set(WEEKLY_TABLES) & set(DAILY_TABLES), weekly | daily)
-    )
+        Several metrics read that table, the largest, and a filter on its load time skips nothing
+        in a heap of files. A caption only tells edits of a post apart, so the copy has its hash.
+        """
+        inputs = self._filtered(runs)
+        insights = inputs["post_insights"].withColumn("media_cn", F.xxhash64("media_cn"))
+        return inputs.replacing(post_insights=materialize(insights))

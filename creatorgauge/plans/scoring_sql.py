@@ -4,6 +4,7 @@ from creatorgauge.plans.insight_metrics_sql import RAW_SCORES_CONNECTED, six_met
 from creatorgauge.plans.membership_sql import (
     DECLARED_INTERESTS,
     FIRST_MEMBERS,
+    HANDLE,
     MEMBER_COLUMNS,
     MEMBER_INTERESTS,
 )
@@ -73,6 +74,11 @@ UNCONNECTED_CANDIDATES = labelled(
 WEEKLY_UNCONNECTED_SCORES = scored(UNCONNECTED_CANDIDATES, WEEK, FOUR_SCORES)
 SCORE_UNCONNECTED_ACCOUNTS = run_week(WEEKLY_UNCONNECTED_SCORES)
 
+SCORE_UNCONNECTED_CLEAN_HANDLES = f"""
+SELECT s.* REPLACE (m.uid AS member_uid, m.user_id AS user_id, m.add1_connected AS is_connected)
+FROM ({SCORE_UNCONNECTED_ACCOUNTS}) s JOIN members m ON {HANDLE} = acnt_nm
+QUALIFY m.uid = min(m.uid) OVER (PARTITION BY acnt_id)"""
+
 EXTERNAL_CANDIDATES = labelled(
     f"""SELECT *, '뷰티' AS main_interest_category
         FROM ({from_feeds(RAW_SCORES_UNCONNECTED, "'external', 'external_2'")}) WHERE NOT {IS_LINKED}""",

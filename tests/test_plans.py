@@ -43,6 +43,20 @@ def test_efficiency_reads_the_insights_once_and_only_the_columns_it_needs(spark,
     assert not re.search("media_cn|media_id|views_cnt|reach_cnt", scan)
 
 
+@pytest.mark.parametrize("name", ["score_connected_accounts", "tier_engagement", "score_breakdown"])
+def test_a_connected_run_reads_every_insight_row_once(spark, messy, name):
+    tables, rows_read = open_tables(spark, messy), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    insights = tables["post_insights"]
+    assert JOBS[name](spark, tables.replacing(post_insights=insights.mapInArrow(counting, insights.schema))).collect()
+    assert rows_read.value == insights.count()
+
+
 def test_captions_are_not_shuffled_for_activity(spark, messy):
     plan = initial_plan(JOBS["activity_score_weekly"](spark, messy))
     steps = [line for line in plan.splitlines() if "Exchange" in line or "Aggregate" in line]
