@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creatorgauge.functions.times import load_day
+from creatorgauge.functions.times import load_day, week_start
 from creatorgauge.metrics import ACCOUNT_DAY, ACCOUNT_WEEK, POST_WEEK, profiles
 from creatorgauge.operators.joins import left_join_many, lookup, salted_join, stack
 from creatorgauge.operators.ordering import histogram_median
@@ -101,6 +101,17 @@ def usable_linked_accounts(
     return liked.join(with_insights, ACCOUNT_DAY).join(earlier_counts, ACCOUNT_DAY)
 
 
+def weekly_insights(posts: DataFrame, post_insights: DataFrame) -> DataFrame:
+    """Per listed post and week, the counters of its latest load up to that week's end, the greatest of a tie."""
+    loads = post_insights.groupBy("media_id", F.trunc(F.to_date("reg_date"), "week").alias("monday")).agg(
+        F.max(F.struct("reg_date", *INSIGHT_COUNTERS)).alias("load")
+    )
+    listed = posts.select(*POST_WEEK, week_start().alias("monday")).distinct()
+    latest = F.max("load").over(Window.partitionBy("media_id").orderBy("monday"))
+    timeline = stack([loads, listed]).withColumn("latest", latest)
+    return materialize(timeline.where("load IS NULL AND latest IS NOT NULL").select(*POST_WEEK, "latest.*"))
+
+
 def mean_filled_public_posts(
     account_profiles: DataFrame,
     posts: DataFrame,

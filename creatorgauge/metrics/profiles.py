@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from creatorgauge.functions.times import load_day, next_week, week_start
 from creatorgauge.metrics import ACCOUNT_DAY, ACCOUNT_WEEK
 from creatorgauge.operators.dedupe import least_row
-from creatorgauge.operators.joins import lookup
 
 IS_CONNECTED = "acnt_conn_yn <=> 'Y'"
 IS_UNCONNECTED = "acnt_conn_yn <=> 'N'"
 # An unknown post count gets the benefit of the doubt.
 MAY_HAVE_POSTS = "NOT media_cnt <=> 0"
 
+_IS_NAMED = "acnt_id <> '' AND acnt_nm <> ''"
 _PROFILE_ORDER = ["acnt_nm", "acnt_conn_yn", "follower_cnt", "follow_cnt", "media_cnt"]
 _SNAPSHOT_ORDER = ["base_ymd", "follower_cnt", "media_cnt"]
 
@@ -39,17 +39,20 @@ def unconnected_profiles(accounts: DataFrame) -> DataFrame:
     return earlier_profiles(accounts).where(IS_UNCONNECTED).where(MAY_HAVE_POSTS)
 
 
-def handle_owners(accounts: DataFrame) -> DataFrame:
-    """Per lower-cased `handle`: the least account that ever had it, and that account's `current_handle`.
+def current_handles(accounts: DataFrame) -> DataFrame:
+    """The `current_handle` of each account that ever had one."""
+    newest = F.expr("max(struct(iso_year, iso_week, acnt_nm)).acnt_nm AS current_handle")
+    return accounts.where(_IS_NAMED).groupBy("acnt_id").agg(newest)
+
 
-    `shared` says whether other accounts have had the handle too.
-    """
-    named = accounts.where("acnt_id <> '' AND acnt_nm <> ''")
-    owners = named.groupBy(F.lower("acnt_nm").alias("handle")).agg(
-        F.min("acnt_id").alias("acnt_id"), (F.min("acnt_id") != F.max("acnt_id")).alias("shared")
+def handle_owners(accounts: DataFrame) -> DataFrame:
+    """Per lower-cased `handle`: whether it is `shared` by several accounts over time, or else its `owner`."""
+    return (
+        accounts.where(_IS_NAMED)
+        .groupBy(F.lower("acnt_nm").alias("handle"))
+        .agg(F.min("acnt_id").alias("least"), (F.min("acnt_id") != F.max("acnt_id")).alias("shared"))
+        .selectExpr("handle", "shared", "IF(shared, NULL, least) AS owner")
     )
-    newest = F.expr("max(struct(iso_year, iso_week, acnt_nm)).acnt_nm AS current_handle")
-    return lookup(owners, named.groupBy("acnt_id").agg(newest), ["acnt_id"])
 
 
 def weekly_counts(profile_snapshots: DataFrame) -> DataFrame:

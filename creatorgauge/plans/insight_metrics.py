@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from creatorgauge.functions.times import fixed_week, in_weeks, loaded_on
 from creatorgauge.metrics import (
     ACCOUNT_DAY,
     activity,
@@ -18,7 +15,6 @@ from creatorgauge.metrics import (
     sales,
 )
 from creatorgauge.metrics.followers import FOLLOW_REPORT
-from creatorgauge.periods import DEFAULT_RUN_DATE, Week, scored_load_day
 from creatorgauge.sources.tables import Source, open_tables
 
 
@@ -30,22 +26,19 @@ def clean_posts_connected(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def clean_listed_posts_connected(
-    spark: SparkSession, source: Source, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
-    """The run week's publicly listed posts of accounts flagged as connected, with filled insights.
+def clean_listed_posts_connected(spark: SparkSession, source: Source) -> DataFrame:
+    """Every week's publicly listed posts of accounts flagged as connected, with filled insights.
 
     Insights reach back four times as far as the public listing. Keeping to the listed posts lets
-    linked accounts be compared with unconnected ones on the same stretch of their history.
+    linked accounts be compared with unconnected ones on the same stretch of their history. A post
+    has the counters of its latest load up to the end of the week.
     """
-    week = Week.of(run_date)
-    tables = open_tables(spark, source).where(["accounts", "posts"], in_weeks([week]))
+    tables = open_tables(spark, source)
     flagged = profiles.weekly_profiles(tables["accounts"]).where(profiles.IS_CONNECTED)
-    insights = tables["post_insights"].where(loaded_on([scored_load_day(run_date)]))
     return cleaning.mean_filled_public_posts(
         flagged.where(profiles.MAY_HAVE_POSTS),
         tables["posts"],
-        insights.withColumns(fixed_week(week)),
+        cleaning.weekly_insights(tables["posts"], tables["post_insights"]),
         cleaning.INSIGHT_COUNTERS,
     )
 

@@ -5,7 +5,6 @@ from creatorgauge.plans.shared_sql import (
     ACCOUNT_SALES,
     LOADED_COUNTS,
     ORDERS_PER_EFFICIENCY,
-    RUN_WEEK,
     WEEK,
     WEEKLY_PROFILES,
     divided,
@@ -32,11 +31,14 @@ QUALIFY avg(i.like_cnt) OVER account > 1"""
 CLEAN_POSTS_CONNECTED = f"SELECT * EXCLUDE (media_cnt) FROM ({FILLED_INSIGHTS})"
 
 CLEAN_LISTED_POSTS_CONNECTED = f"""
-SELECT {WEEK}, a.acnt_id, a.acnt_nm, follower_cnt, media_id, {FILLED_COUNTERS}
-FROM ({WEEKLY_PROFILES}) a JOIN posts USING ({WEEK}, acnt_id)
-LEFT JOIN (SELECT * FROM post_insights WHERE reg_date::DATE = DATE '2024-12-26') i USING (media_id)
-WHERE {RUN_WEEK} AND acnt_conn_yn = 'Y' AND media_cnt IS DISTINCT FROM 0
-WINDOW account AS (PARTITION BY a.acnt_id)
+SELECT {WEEK}, a.acnt_id, a.acnt_nm, follower_cnt, p.media_id, {FILLED_COUNTERS}
+FROM ({WEEKLY_PROFILES}) a JOIN posts p USING ({WEEK}, acnt_id)
+LEFT JOIN LATERAL (
+    FROM post_insights l WHERE l.media_id = p.media_id AND yearweek(reg_date) <= 100 * p.iso_year + p.iso_week
+    ORDER BY reg_date DESC, like_cnt DESC, cmnt_cnt DESC, share_cnt DESC, save_cnt DESC, views_cnt DESC, reach_cnt DESC
+    LIMIT 1) i ON true
+WHERE acnt_conn_yn = 'Y' AND media_cnt IS DISTINCT FROM 0
+WINDOW account AS (PARTITION BY {WEEK}, a.acnt_id)
 QUALIFY avg(i.like_cnt) OVER account > 1"""
 
 ACTIVITY_SCORE_DAILY = posting_activity(

@@ -38,28 +38,39 @@ def member_lookup(spark: SparkSession, source: Source, *, host: str = PROFILE_HO
 
 
 def member_handle_repairs(spark: SparkSession, source: Source, *, host: str = PROFILE_HOST) -> DataFrame:
-    """The members whose typed handle is not exactly one account's current one, and what to enter instead.
+    """The members whose typed handle is not exactly their account's current one, and what to enter instead.
 
-    Sales and score rows find a member by the exact text, so these members can lose both. The
-    `problem` is "formatting" or "renamed" where the account is certain. It is "shared" if several
-    accounts have had the handle and "untracked" if none has, and then nothing is suggested.
+    Sales and score rows find a member by the exact text, so these members can lose both. A member's
+    account is the tracked one that they linked, or else the only one that ever had their handle.
+    Where there is one, the `problem` is "missing", "formatting", "renamed" or "other_handle".
+    Otherwise it is "shared" or "untracked", and nothing is suggested.
+
+    Sales reach an account through the handle on its category label. `relabel` says that the label
+    must get the suggested handle too, and the problem is "stale_label" if that is all that is wrong.
     """
     tables = open_tables(spark, source)
-    typed = tables["members"].select("uid", "add1", bare_handle("add1", host).alias("handle"))
+    handles = materialize(profiles.current_handles(tables["accounts"]))
+    labelled = (
+        lookup(tables["category_labels"], handles, ["acnt_id"])
+        .groupBy("acnt_id")
+        .agg(F.expr("NOT bool_or(acnt_nm <=> current_handle) AS relabel"))
+    )
+    accounts = handles.join(labelled, "acnt_id", "left").fillna({"relabel": False})
+    typed = tables["members"].select("uid", "ig_user_id", "add1", bare_handle("add1", host).alias("handle"))
+    typed = lookup(typed, profiles.handle_owners(tables["accounts"]), ["handle"], "left")
+    for key, name in (("ig_user_id", "linked"), ("owner", "named")):
+        typed = lookup(typed, accounts.select(F.col("acnt_id").alias(key), F.struct("*").alias(name)), [key], "left")
     problem = """
-        CASE WHEN shared IS NULL THEN 'untracked'
-             WHEN shared THEN 'shared'
-             WHEN handle <> lower(current_handle) THEN 'renamed'
-             WHEN add1 <> current_handle THEN 'formatting' END AS problem"""
+        CASE WHEN coalesce(handle, '') = '' THEN IF(acnt_id IS NULL, NULL, 'missing')
+             WHEN acnt_id IS NULL THEN IF(shared, 'shared', 'untracked')
+             WHEN add1 = current_handle THEN IF(relabel, 'stale_label', NULL)
+             WHEN handle = lower(current_handle) THEN 'formatting'
+             WHEN owner = acnt_id THEN 'renamed'
+             ELSE 'other_handle' END AS problem"""
     return (
-        lookup(typed.where("handle <> ''"), profiles.handle_owners(tables["accounts"]), ["handle"], "left")
-        .selectExpr(
-            "uid AS member_uid",
-            "add1",
-            problem,
-            "IF(shared, NULL, acnt_id) AS acnt_id",
-            "IF(shared, NULL, current_handle) AS suggested_handle",
-        )
+        typed.withColumn("account", F.coalesce("linked", "named"))
+        .select("*", "account.*")
+        .selectExpr("uid AS member_uid", "add1", problem, "acnt_id", "current_handle AS suggested_handle", "relabel")
         .where("problem IS NOT NULL")
     )
 

@@ -37,21 +37,27 @@ LEFT JOIN ({FIRST_MEMBERS}) m ON m.add1 = acnt_nm"""
 MEMBER_HANDLE_REPAIRS = f"""
 WITH named AS (SELECT * FROM accounts WHERE acnt_id <> '' AND acnt_nm <> ''),
 typed AS (
-    SELECT uid, as_typed, ({HANDLE}).regexp_replace('^@', '').split_part('?', 1).split_part('#', 1)
+    SELECT uid, ig_user_id, as_typed, ({HANDLE}).regexp_replace('^@', '').split_part('?', 1).split_part('#', 1)
                .regexp_replace('^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g') AS handle
-    FROM (SELECT uid, add1 AS as_typed, lower(add1) AS add1 FROM members)),
+    FROM (SELECT uid, ig_user_id, add1 AS as_typed, lower(add1) AS add1 FROM members)),
 owned AS (
     SELECT uid, as_typed, handle, count(DISTINCT acnt_id) AS owners,
-           if(count(DISTINCT acnt_id) = 1, any_value(acnt_id), NULL) AS sole_owner
-    FROM typed LEFT JOIN named ON lower(acnt_nm) = handle WHERE handle <> '' GROUP BY uid, as_typed, handle)
+           if(count(DISTINCT acnt_id) = 1, any_value(acnt_id), NULL) AS sole_owner,
+           if(ig_user_id IN (SELECT acnt_id FROM named), ig_user_id, NULL) AS linked
+    FROM typed LEFT JOIN named ON lower(acnt_nm) = handle GROUP BY uid, ig_user_id, as_typed, handle),
+latest AS (
+    SELECT acnt_id, acnt_nm,
+           EXISTS (FROM category_labels l WHERE l.acnt_id = a.acnt_id)
+           AND NOT EXISTS (FROM category_labels l WHERE l.acnt_id = a.acnt_id AND l.acnt_nm = a.acnt_nm) AS relabel
+    FROM ({shared_sql.least_rows("named", "acnt_id", "iso_year DESC, iso_week DESC, acnt_nm DESC")}) a)
 SELECT uid AS member_uid, as_typed AS add1,
-       CASE WHEN owners = 0 THEN 'untracked' WHEN owners > 1 THEN 'shared'
-            WHEN lower(acnt_nm) = handle THEN 'formatting' ELSE 'renamed' END AS problem,
-       acnt_id, acnt_nm AS suggested_handle
-FROM owned
-LEFT JOIN ({shared_sql.least_rows("named", "acnt_id", "iso_year DESC, iso_week DESC, acnt_nm DESC")})
-    ON acnt_id = sole_owner
-WHERE as_typed IS DISTINCT FROM acnt_nm"""
+       CASE WHEN acnt_id IS NULL THEN if(owners = 0, 'untracked', 'shared')
+            WHEN handle IS NULL OR handle = '' THEN 'missing' WHEN as_typed = acnt_nm THEN 'stale_label'
+            WHEN lower(acnt_nm) = handle THEN 'formatting' WHEN sole_owner = acnt_id THEN 'renamed'
+            ELSE 'other_handle' END AS problem,
+       acnt_id, acnt_nm AS suggested_handle, relabel
+FROM owned LEFT JOIN latest ON acnt_id = coalesce(linked, sole_owner)
+WHERE (handle <> '' OR linked IS NOT NULL) AND (as_typed IS DISTINCT FROM acnt_nm OR relabel)"""
 
 LATEST_SALES = shared_sql.LATEST_SALES
 

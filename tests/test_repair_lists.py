@@ -26,11 +26,35 @@ def test_a_handle_is_suggested_only_where_the_account_is_certain(spark, tmp_path
     assert_rows(
         repairs,
         [
-            (1, " @Ana\u3000", "formatting", "1", "ana"),
-            (2, link, "formatting", "1", "ana"),
-            (3, "old", "renamed", "2", "new"),
-            (4, "passed", "shared", None, None),
-            (5, "ghost", "untracked", None, None),
+            (1, " @Ana\u3000", "formatting", "1", "ana", False),
+            (2, link, "formatting", "1", "ana", False),
+            (3, "old", "renamed", "2", "new", False),
+            (4, "passed", "shared", None, None, None),
+            (5, "ghost", "untracked", None, None, None),
+        ],
+    )
+    assert_matches_sql(repairs, folder, membership_sql.MEMBER_HANDLE_REPAIRS)
+
+
+def test_a_linked_member_gets_their_own_handle_and_a_stale_label_is_reported(spark, tmp_path):
+    names = [("1", "old", WEEK_BEFORE), ("1", "new", WEEK), ("2", "bo", WEEK)]
+    typed = [("2", ""), ("2", None), ("2", "new"), ("2", "bo"), (None, "old"), ("", "new"), ("untracked", "Bo")]
+    folder = write_tables(
+        tmp_path,
+        accounts=[{"acnt_id": account, "acnt_nm": handle, **week} for account, handle, week in names],
+        members=[{"uid": uid, "ig_user_id": linked, "add1": text} for uid, (linked, text) in enumerate(typed)],
+        category_labels=[{"acnt_id": "1", "acnt_nm": "old"}, {"acnt_id": "2", "acnt_nm": "bo"}, {"acnt_id": "2"}],
+    )
+    repairs = membership.member_handle_repairs(spark, folder)
+    assert_rows(
+        repairs.drop("add1"),
+        [
+            (0, "missing", "2", "bo", False),
+            (1, "missing", "2", "bo", False),
+            (2, "other_handle", "2", "bo", False),
+            (4, "renamed", "1", "new", True),
+            (5, "stale_label", "1", "new", True),
+            (6, "formatting", "2", "bo", False),
         ],
     )
     assert_matches_sql(repairs, folder, membership_sql.MEMBER_HANDLE_REPAIRS)
