@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creatorgauge.operators.joins import lookup
 from creatorgauge.operators.ordering import top_rows
-from creatorgauge.sources.scratch import materialize
+from creatorgauge.sources.scratch import materialize, release
 
 CELL_SIZE = 1_024
 _CELLS_PER_TASK = 100
@@ -82,7 +82,8 @@ def _into_cells(points: DataFrame, dimensions: int, cell_size: int) -> tuple[Dat
             break
         levels.append(cuts.drop("diameter"))
         moved = _descend(points, cuts, "0").withColumn("radius", F.least("radius", "diameter"))
-        points = materialize(moved.drop("diameter"))
+        superseded, points = points, materialize(moved.drop("diameter"))
+        release(superseded)
     return points, levels
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorgauge.operators.joins import lookup, stack
-from creatorgauge.sources.scratch import materialize
+from creatorgauge.sources.scratch import materialize, release
 
 
 def trimmed_bounds(
@@ -42,5 +42,6 @@ def trimmed_bounds(
         settled.append(summary.where(~has_outliers))
         unsettled = summary.where(has_outliers)
         if unsettled.isEmpty():
+            release(values)
             return stack(settled).drop("_mean", "_reach")
         summary = summarise(lookup(values, unsettled, cohort).where(stays), F.max("cohort_size"))

@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from creatorgauge.sources import scratch
+from creatorgauge.operators.graphs import connected_components
+from creatorgauge.sources import files, scratch
 from creatorgauge.sources.stores import KeyedTable, RunTable
 from tests.support import assert_rows, final_plan, frame
 
@@ -103,3 +104,25 @@ def test_intermediate_results_lie_in_the_shared_folder(spark, rows):
     stored = scratch.materialize(rows(("a", 1)))
     shared = urlparse(scratch.shared_folder(spark)).path
     assert stored.inputFiles() and all(urlparse(file).path.startswith(shared) for file in stored.inputFiles())
+
+
+def test_only_copies_that_scratch_named_itself_can_be_released(spark, tmp_path, rows):
+    own, named = scratch.materialize(rows(("a", 1))), scratch.materialize(rows(("b", 2)), str(tmp_path / "named"))
+    own_files = own.inputFiles()
+    scratch.release(own, named, own, rows())
+    assert not any(files.matching(spark, file) for file in own_files)
+    assert_rows(named, [("b", 2)])
+
+
+def test_a_loop_leaves_only_its_last_copy(spark):
+    copies = scratch.scratch_path(spark, "any").rpartition("/")[0] + "/*"
+    before = len(files.matching(spark, copies))
+    assert connected_components(spark.range(40).selectExpr("id", "id + 1 AS next"), "id", "next").count() == 40
+    assert len(files.matching(spark, copies)) == before + 1
+
+
+def test_sorted_copies_join_without_a_shuffle_and_leave_no_table(spark):
+    one, other = (scratch.materialize_sorted(spark.range(n, 9).repartition(3, "id"), "id", 3) for n in (0, 7))
+    joined = one.join(other.hint("merge"), "id")
+    assert_rows(joined, [(7,), (8,)])
+    assert "Exchange" not in final_plan(joined) and not spark.catalog.listTables()
