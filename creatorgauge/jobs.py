@@ -23,6 +23,7 @@ from creatorgauge.plans import (
     public_metrics,
     publishing,
     quality,
+    sales_insights,
     scoring,
 )
 from creatorgauge.streaming import followers, posts
@@ -37,6 +38,7 @@ JOB_MODULES = (
     public_metrics,
     insight_metrics,
     membership,
+    sales_insights,
     cohorts,
     audience,
     benchmarks,

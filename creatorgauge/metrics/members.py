@@ -69,6 +69,17 @@ def linked_accounts(members: DataFrame) -> DataFrame:
     return linked_members(members).select("acnt_id").distinct()
 
 
+def member_accounts(members: DataFrame, accounts: DataFrame, host: str = text.PROFILE_HOST) -> DataFrame:
+    """Per `member_uid`, the `acnt_id` that they linked, or else the one that last had the handle they typed."""
+    holders = (
+        accounts.where("acnt_id IS NOT NULL AND acnt_nm <> ''")
+        .groupBy(F.col("acnt_nm").alias("add1"))
+        .agg(F.expr("min(struct(-iso_year, -iso_week, acnt_id)).acnt_id AS holder"))
+    )
+    matched = lookup(with_clean_handles(members, host), holders, ["add1"], "left")
+    return matched.selectExpr("uid AS member_uid", "coalesce(nullif(ig_user_id, ''), holder) AS acnt_id")
+
+
 def with_member(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Add the member who typed exactly the row's `acnt_nm`, and `match_cnt`, how many did.
 

@@ -53,6 +53,22 @@ def number_rows(
     )
 
 
+def rank_correlation(rows: DataFrame, group: Sequence[str], one: str, other: str) -> DataFrame:
+    """Per group: `pair_cnt`, and Spearman's `rank_correlation` of two columns of one type without nulls.
+
+    Tied values share their mean rank. The result has 12 decimals, and is null if a side is constant.
+    """
+    pairs = materialize(rows.select(*group, one, other))
+    side = [*group, "_side"]
+    numbered = number_rows(pairs.unpivot(list(group), [one, other], "_side", "_value"), side, ["_value"], "_place")
+    ranks = numbered.groupBy(*side, "_value").agg(F.avg("_place").alias("_rank"))
+    for name, rank in ((one, "_one"), (other, "_other")):
+        own = ranks.where(F.col("_side") == name).withColumnsRenamed({"_value": name, "_rank": rank})
+        pairs = lookup(pairs, own.drop("_side"), [*group, name])
+    correlation = F.try_divide(F.covar_pop("_one", "_other"), F.stddev_pop("_one") * F.stddev_pop("_other"))
+    return pairs.groupBy(*group).agg(F.count("*").alias("pair_cnt"), F.round(correlation, 12).alias("rank_correlation"))
+
+
 def histogram_median(
     histogram: DataFrame, group: Sequence[str], value: str, weight: str
 ) -> DataFrame:
