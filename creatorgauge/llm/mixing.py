@@ -105,10 +105,11 @@ def _block_starts(blocks: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _in_blocks(docs: DataFrame, carried: Column, seed: int) -> DataFrame:
-    size = F.array_size(words(text_or_empty())).cast("long")
+    size = F.array_size(words(text_or_empty()))
     rank = F.xxhash64(F.lit(seed), "doc_id", "text")
     part = F.pmod(rank, F.lit(_BLOCKS_PER_SIZE))
-    block = F.struct("source", size.alias("size"), part.alias("part"))
+    # With the very type that stored blocks have, the join and the window after it share one shuffle.
+    block = F.struct("source", size, part).cast("struct<source: string, size: long, part: long>")
     return docs.select(carried, block.alias("block"), rank.alias("rank"))
 
 
