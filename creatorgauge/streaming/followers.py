@@ -82,8 +82,9 @@ def _new_alerts(figures: DataFrame, lag: timedelta) -> DataFrame:
     unfollows = side("is_unfollow", "unfollowed", "reported", "is_new")
     audiences = side("NOT is_unfollow", "follower_cnt", "counted", "explode(array_distinct(array(true, NOT is_new)))")
     # Few figures can make many alerts, so a broadcast would leave all the work to the task that reads them.
+    audiences = audiences.hint("merge")
     pairs = salted_join(
-        unfollows, audiences.hint("merge"), [*keys, "new_unfollow"], spread_by="unfollowed", hot_rows=HOT_UNFOLLOW_COUNTS
+        unfollows, audiences, [*keys, "new_unfollow"], spread_by="unfollowed", hot_rows=HOT_UNFOLLOW_COUNTS
     )
     return (
         pairs.where(within_lag("reported", "counted", lag))

@@ -52,7 +52,8 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, messy_rows, tmp_path, job
 def one_day(folder: Path, unfollows=(), audiences=(), hours: int = 0) -> str:
     """Add figures that are all about the same account and day."""
     day = {"acnt_id": "a", "base_ymd": date(2024, 12, 1), "reg_date": datetime(2024, 12, 5) + timedelta(hours=hours)}
-    add_file(folder, "follow_events", [{**day, "follow_type_nm": "NON_FOLLOWER", "follow_unfollow_cnt": n} for n in unfollows])
+    events = [{**day, "follow_type_nm": "NON_FOLLOWER", "follow_unfollow_cnt": count} for count in unfollows]
+    add_file(folder, "follow_events", events)
     add_file(folder, "profile_snapshots", [{**day, "follower_cnt": count} for count in audiences])
     return str(folder)
 
@@ -82,7 +83,8 @@ def test_a_day_with_very_many_alerts_is_joined_in_several_tasks(spark, tmp_path,
         return pairs
 
     monkeypatch.setattr(followers, "salted_join", watched)
-    assert followers.stream_unfollow_alerts(spark, one_day(tmp_path, range(6_000, 8_000), range(1, 101))).count() == 200_000
+    folder = one_day(tmp_path, range(6_000, 8_000), range(1, 101))
+    assert followers.stream_unfollow_alerts(spark, folder).count() == 200_000
     assert sum(pairs_per_task) == 200_000 and max(pairs_per_task) < 70_000
 
 

@@ -25,7 +25,8 @@ def december(day: int) -> date:
 
 def on(day: int, account: str = "a", **values) -> dict:
     """A daily row about a day of December, loaded on that day."""
-    return {"acnt_id": account, "acnt_nm": "n", "base_ymd": december(day), "reg_date": datetime(2024, 12, day), **values}
+    loaded = datetime(2024, 12, day)
+    return {"acnt_id": account, "acnt_nm": "n", "base_ymd": loaded.date(), "reg_date": loaded, **values}
 
 
 def follows(day: int, account: str, gained: int | None, lost: int | None) -> list[dict]:
@@ -34,7 +35,8 @@ def follows(day: int, account: str, gained: int | None, lost: int | None) -> lis
 
 
 def test_each_upper_bound_belongs_to_its_churn_band(run):
-    bands = {-10: None, -9: "High", 50: "High", 51: "Moderate", 100: "Moderate", 101: "Low", 200: "Low", 201: "Critical"}
+    bands = {-10: None, -9: "High", 50: "High", 51: "Moderate", 100: "Moderate"}
+    bands |= {101: "Low", 200: "Low", 201: "Critical"}
     events = [row for lost in bands for row in follows(1, str(lost), 100, lost)] + follows(1, "none", None, 1)
     assert_rows(
         run("churn_bands", follow_events=events).select("churn_ratio", "loyalty_band"),
@@ -43,7 +45,8 @@ def test_each_upper_bound_belongs_to_its_churn_band(run):
 
 
 def test_loyalty_variants(run):
-    events = [*follows(1, "a", 50, 10), *follows(1, "empty", 0, 0), *follows(1, "gone", None, 3), *follows(1, "x", 1, 1)]
+    events = [*follows(1, "a", 50, 10), *follows(1, "empty", 0, 0), *follows(1, "gone", None, 3)]
+    events += follows(1, "x", 1, 1)
     counts = [on(1, "a", follower_cnt=200), on(1, "empty", follower_cnt=0), on(1, "gone", follower_cnt=0), on(1, "x")]
     assert_rows(
         run("loyalty_variants", follow_events=events, profile_snapshots=counts).drop("load_day", "base_ymd", "acnt_nm"),
@@ -53,7 +56,9 @@ def test_loyalty_variants(run):
 
 def test_activity_in_calendar_days(run):
     times = {"night": ["01T23", "02T01", "02T01"], "burst": ["01T01", "01T23"], "once": ["01T01", "32T01"]}
-    posts = [{"acnt_id": name, "reg_dt": f"2024-12-{at}:00:00+0000", **THIS_WEEK} for name in times for at in times[name]]
+    posts = [
+        {"acnt_id": name, "reg_dt": f"2024-12-{at}:00:00+0000", **THIS_WEEK} for name in times for at in times[name]
+    ]
     assert_rows(
         run("activity_calendar_days", posts=posts).drop(*THIS_WEEK),
         [("night", 3, 1, 0.5, 200.0, 1 / 24), ("burst", 2, 0, 0.0, inf, 0.0)],
@@ -92,7 +97,9 @@ def test_engagement_gains_bridge_gaps_and_may_be_negative(run):
 
 
 def test_orders_per_follower_use_the_count_known_on_the_day(run):
-    reports = [{"uid": day, "member_uid": 1, "regdate": datetime(2024, 12, day), "total_order": 5} for day in (1, 2, 8, 9)]
+    reports = [
+        {"uid": day, "member_uid": 1, "regdate": datetime(2024, 12, day), "total_order": 5} for day in (1, 2, 8, 9)
+    ]
     counts = [on(2, follower_cnt=500), on(2, follower_cnt=600), on(7), on(9, follower_cnt=0)]
     members = [{"uid": 1, "ig_user_id": "a"}]
     result = run("orders_per_follower_asof", seller_stats=reports, profile_snapshots=counts, members=members)
@@ -163,7 +170,8 @@ def test_follow_counts_are_reconciled_with_the_latest_report(run):
     counts = [on(day, follower_cnt=count) for day, count in ((1, 100), (2, 105), (3, 103), (5, 200))]
     correction = on(2, follow_type_nm="FOLLOWER", follow_unfollow_cnt=7, reg_date=datetime(2024, 12, 4))
     events = [*follows(2, "a", 9, 2), correction, *follows(3, "a", None, 6), *follows(5, "a", 1, 1)]
-    assert_rows(run("follow_count_reconciliation", profile_snapshots=counts, follow_events=events), [("a", 2, 1, 3, -1, 4)])
+    result = run("follow_count_reconciliation", profile_snapshots=counts, follow_events=events)
+    assert_rows(result, [("a", 2, 1, 3, -1, 4)])
 
 
 def test_public_likes_beside_insight_likes(run):
@@ -179,4 +187,5 @@ def test_influence_flows_along_mentions_of_others(run):
     rows = [{"acnt_id": name, "acnt_nm": name, "media_cn": caption, **THIS_WEEK} for name, caption in captions.items()]
     # Only c has no edges, so a and b each go from x to 0.15 + 0.85 * (3 - 2x) / 3 in a step.
     fan = 30 / 47 + 17 / 47 * (17 / 30) ** 20
-    assert_rows(run("mention_influence_rank", accounts=rows, posts=rows), [("a", 0, fan), ("b", 0, fan), ("c", 2, 3 - 2 * fan)])
+    result = run("mention_influence_rank", accounts=rows, posts=rows)
+    assert_rows(result, [("a", 0, fan), ("b", 0, fan), ("c", 2, 3 - 2 * fan)])
