@@ -15,14 +15,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rng = random.Random(1)
     clean = [prose(rng, 100) for _ in range(30)]
     # The password is made up for the test.
-    planted = [clean[0], edited(rng, clean[1], 1), prose(rng, 100, "cc"), "404", f"{prose(rng, 99)} password=zzzzzzzzzzzz"]
+    leaking = f"{prose(rng, 99)} password=zzzzzzzzzzzz"
+    planted = [clean[0], edited(rng, clean[1], 1), prose(rng, 100, "cc"), "404", leaking]
     rows = [(n, text, "aa", "books" if n < 9 else "web", 0) for n, text in enumerate(clean)]
     rows += [(30 + n, text, None, "books", 0) for n, text in enumerate(planted)]
     pieces = corpus_pipeline.run(spark, write_documents(spark, tmp_path, rows), str(tmp_path / "out")).collect()
 
     tokenizer = Tokenizer.from_file(str(reports.default_vocabulary()))
     texts = {piece.doc_id: tokenizer.decode(np.frombuffer(piece.token_ids, "<u4")[:-1]) for piece in pieces}
-    assert texts == dict(enumerate(clean)) | {34: planted[4].replace("zzzzzzzzzzzz", "<SECRET>")}
+    assert texts == dict(enumerate(clean)) | {34: leaking.replace("zzzzzzzzzzzz", "<SECRET>")}
     copies = Counter(piece.doc_id for piece in pieces)
     assert {copies[doc_id] for doc_id in (*range(9), 34)} == {2} and copies.total() in (46, 47)
     assert len({piece.sequence_id for piece in pieces}) < len(pieces) / 2
