@@ -11,6 +11,7 @@ from creatorgauge.operators.joins import JoinType, lookup
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+DOCUMENT_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
 def text_or_empty() -> Column:
@@ -28,10 +29,8 @@ def words(text: Column) -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, and tells apart texts whose `doc_id` is the same or missing."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-
-
-DOCUMENT_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+    # Stored keys have nullable fields. Any other type would be cast in a join, and shuffled anew for it.
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT_KEY_TYPE)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
