@@ -123,7 +123,7 @@ def repeated_ranges(docs: DataFrame, sites: DataFrame, min_length: int) -> DataF
     widths = [width for width in _BAND_WIDTHS if width <= (min_length + 1) // 2]
     site = F.struct("position", "first_window", "last_window")
     texts = docs.select(document_key().alias("document"), text_bytes().alias("text"))
-    suspects = lookup(texts, sites.groupBy("document").agg(F.collect_list(site).alias("sites")), ["document"])
+    suspects = lookup(texts, sites.groupBy("document").agg(F.collect_set(site).alias("sites")), ["document"])
     bands = materialize(map_batches(suspects, partial(_cut_bands, min_length, widths[0]), _BANDS))
     ranges = []
     for width, narrower in zip(widths, [*widths[1:], 1]):
@@ -164,7 +164,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, batches: int =
     """
     ranges = repeated_ranges(docs, matching_sites(docs, min_length, batches), min_length)
     listed = ranges.groupBy(F.col("document").alias("key")).agg(
-        F.collect_list(F.struct("start", "end")).alias("value")
+        F.collect_set(F.struct("start", "end")).alias("value")
     )
     cut_out = batch_udf(_cut_out, "struct<spans: array<struct<start: int, end: int>>, kept: binary>")
     name = unused_name(docs, "cuts")
