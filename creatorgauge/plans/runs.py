@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Container, Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar, Generic, TypeVar
@@ -57,10 +57,6 @@ class Snapshots(ABC, Generic[Period]):
         earlier = [(table, self.previous(run)) for table in self.EARLIER]
         return earlier + [(table, run) for table in self.LATER]
 
-    def runs(self) -> list[Period]:
-        """Every period for which there are posts to score, oldest first."""
-        return sorted(self.periods_in(self.tables[self.LATER[0]]))
-
     def _filtered(self, runs: Sequence[Period]) -> Tables:
         needs = [need for run in runs for need in self._needs(run)]
         inputs = self.tables
@@ -96,12 +92,14 @@ class Snapshots(ABC, Generic[Period]):
                 log.warning("the result for %s is incomplete: no rows in %s", run, lacks)
         return inputs
 
-    def complete(self, runs: Sequence[Period]) -> list[Period]:
-        """Those of the runs that have all their snapshots. The others are logged."""
-        inputs, names = self._filtered(runs), list({*self.LATER, *self.EARLIER})
-        frames = [inputs[name] for name in names]
-        periods = concurrently(frames[0].sparkSession, self.periods_in, frames)
-        stored = {(name, period) for name, found in zip(names, periods) for period in found}
+    def pending(self, is_done: Callable[[Period], bool]) -> list[Period]:
+        """The periods with posts that are yet to be scored, oldest first. One that lacks a snapshot is logged."""
+        posts, *others = dict.fromkeys(self.LATER + self.EARLIER)
+        posted = self.periods_in(self.tables[posts])
+        runs = sorted(period for period in posted if not is_done(period))
+        inputs = self._filtered(runs)
+        periods = concurrently(inputs[posts].sparkSession, lambda name: self.periods_in(inputs[name]), others)
+        stored = {(name, period) for name, found in zip([posts, *others], [posted, *periods]) for period in found}
         ready = []
         for run in runs:
             if lacks := self._lacks(run, stored):

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -27,29 +28,34 @@ from creatorgauge.sources.schemas import COLUMNS, as_ddl
 DIRECT_FOOTERS = 256
 
 
-def _footer_schema(spark: SparkSession, file: str) -> StructType:
-    java = spark._jvm
-    footer = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(
-        spark._jsc.hadoopConfiguration(), getattr(java, "org.apache.hadoop.fs.Path")(file)
+def _footer_schema(spark: SparkSession, names: Container[str], file: str) -> StructType:
+    """The types of some columns. Others are left out first, as Spark may have no type for them."""
+    java = partial(getattr, spark._jvm)
+    footer = java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(
+        spark._jsc.hadoopConfiguration(), java("org.apache.hadoop.fs.Path")(file)
+    )
+    fields = [field for field in footer.getFileMetaData().getSchema().getFields() if field.getName() in names]
+    converter = java("org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter")
+    schema = converter(spark._jsparkSession.sessionState().conf()).convert(
+        java("org.apache.parquet.schema.MessageType")("row", fields)
     )
-    converter = getattr(java, "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter")
-    schema = converter(spark._jsparkSession.sessionState().conf()).convert(footer.getFileMetaData().getSchema())
     return StructType.fromJson(json.loads(schema.json()))
 
 
-def _schemas(spark: SparkSession, files: Sequence[str]) -> list[StructType]:
-    """A schema that fits each file. Many files are halved until their parts agree or are few."""
+def _schemas(spark: SparkSession, names: Container[str], files: Sequence[str]) -> list[StructType]:
+    """For each file, types that fit those of `names` that it has. Many are halved until they agree or are few."""
     if len(files) == 1:
-        return [_footer_schema(spark, files[0])]
+        return [_footer_schema(spark, names, files[0])]
     if len(files) <= DIRECT_FOOTERS:
-        return concurrently(spark, lambda file: _footer_schema(spark, file), files)
+        return concurrently(spark, partial(_footer_schema, spark, names), files)
     try:
-        return [spark.read.parquet(*map(literal_pattern, files), mergeSchema=True).schema] * len(files)
+        merged = spark.read.parquet(*map(literal_pattern, files), mergeSchema=True).schema
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-    middle = len(files) // 2
-    return _schemas(spark, files[:middle]) + _schemas(spark, files[middle:])
+        middle = len(files) // 2
+        return _schemas(spark, names, files[:middle]) + _schemas(spark, names, files[middle:])
+    return [StructType([field for field in merged if field.name in names])] * len(files)
 
 
 def read_table(
@@ -71,9 +77,10 @@ def read_table(
 
     as_declared = scan(as_ddl(declared), paths)
     files, by_layout = sorted(map(unquote, as_declared.inputFiles())), defaultdict(list)
-    for file, schema in zip(files, _schemas(spark, files)):
-        # Spark itself reads a time with a zone as its UTC time without one.
-        stored = {field.name: kind for field in schema if (kind := field.dataType.simpleString()) != "timestamp"}
+    # Times are always read as declared, which turns one with a zone into its UTC time.
+    may_drift = {name for name, kind in declared.items() if kind != "timestamp_ntz"}
+    for file, schema in zip(files, _schemas(spark, may_drift, files)):
+        stored = {field.name: field.dataType.simpleString() for field in schema}
         by_layout[as_ddl({name: stored.get(name, kind) for name, kind in declared.items()})].append(file)
     if by_layout.keys() <= {as_ddl(declared)}:
         return as_declared

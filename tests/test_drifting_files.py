@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +52,12 @@ def test_scores_are_the_same_from_drifting_flat_files_and_folders(spark, sample_
         assert initial_plan(flat["post_counters"].where("iso_week = 1")).count("EqualTo(iso_week,1)") == 2
 
 
+def test_a_pandas_export_with_a_column_that_spark_cannot_read(spark, tmp_path):
+    exported = pd.DataFrame({"media_id": [1, 2], "like_cnt": [5, None], "exported_at": pd.Timestamp(1)})
+    exported.to_parquet(tmp_path / "post_counters.parquet")
+    assert_rows(open_tables(spark, tmp_path)["post_counters"].select("media_id", "like_cnt"), [("1", 5), ("2", None)])
+
+
 def test_many_files_are_compared_on_the_cluster(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(parquet_files, "DIRECT_FOOTERS", 1)
     for week, kind in enumerate(["string", "string", "bigint", "int"]):
@@ -90,4 +95,4 @@ def test_floating_point_ids_are_refused_before_anything_is_written(spark, tmp_pa
         ingestion.conform_snapshot_files(spark, snapshots=str(tmp_path / "in"), output=str(tmp_path / "out"))
     with pytest.raises(SchemaError, match="media_id"):
         open_tables(spark, tmp_path)["post_insights"]
-    assert not Path(tmp_path, "out").exists()
+    assert not (tmp_path / "out").exists()
