@@ -1,6 +1,14 @@
 """The reports that SQL can state, for DuckDB over views named `documents` and `pages`."""
 
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+# Each word's place in a row of `texts`, and the phrase of up to five words that starts there.
+_PHRASES = """
+    SELECT number, start, n_words,
+           concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text,
+                     lead(word, 4) OVER text) AS phrase
+    FROM (SELECT number, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS start
+          FROM texts)
+    WINDOW text AS (PARTITION BY number ORDER BY start)"""
 
 DOCUMENT_QUALITY = rf"""
 WITH texts AS MATERIALIZED (
@@ -8,11 +16,7 @@ WITH texts AS MATERIALIZED (
            {_WORDS.format("text")} AS words,
            [line FOR line IN string_split(content, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
-windows AS (
-    SELECT number, unnest(range(1, len(words) - 3)) AS start,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS phrase
-    FROM texts),
-repeated AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY number, phrase) > 1),
+repeated AS (SELECT * FROM ({_PHRASES}) QUALIFY count(*) OVER (PARTITION BY number, phrase) > 1),
 covered AS (SELECT number, count(DISTINCT start + step) AS n FROM repeated, range(5) AS steps(step) GROUP BY ALL),
 measured AS (
     SELECT doc_id, len(words) AS n_words,
@@ -35,11 +39,9 @@ FROM measured LEFT JOIN rates USING (host)"""
 _LOWER_CASE = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 NEAR_DUPLICATE_GROUPS = f"""
-WITH RECURSIVE texts AS (SELECT doc_id, {_WORDS.format(_LOWER_CASE)} AS words FROM documents),
+WITH RECURSIVE texts AS (SELECT doc_id, doc_id AS number, {_WORDS.format(_LOWER_CASE)} AS words FROM documents),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM texts WHERE len(words) > 0),
+    SELECT DISTINCT number AS doc_id, phrase AS shingle FROM ({_PHRASES}) WHERE start <= greatest(n_words - 4, 1)),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common

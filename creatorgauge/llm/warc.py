@@ -89,14 +89,14 @@ def _page_record(page: dict, date: str) -> bytes:
     }
     if not original:
         return format_record(headers, head + payload)
-    reference = {
+    revisit = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original, page["digest"]),
         "WARC-Refers-To-Target-URI": _target(original["url"]),
         "WARC-Refers-To-Date": date,
         ORIGINAL_PAGE_ID: original["page_id"],
     }
-    return format_record(headers | reference, head)
+    return format_record(headers | revisit, head)
 
 
 def write_pages(

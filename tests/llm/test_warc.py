@@ -1,3 +1,5 @@
+"""All pages and records here are made up for the tests."""
+
 from __future__ import annotations
 
 import base64
