@@ -119,7 +119,7 @@ class ShingleOrder:
         row_bounds = np.append(run_starts(bucket), len(keys))
         runs_of_rows = np.searchsorted(run_bounds, row_bounds)
         return {
-            "bucket": bucket[row_bounds[:-1]].astype(np.int64),
+            "bucket": bucket[row_bounds[:-1]].astype(np.int32),
             "tags": split_bytes((shingles >> 32).astype(np.uint32)[order], row_bounds),
             "keys": split_bytes(keys[run_bounds[:-1]], runs_of_rows),
             "counts": split_bytes(np.diff(run_bounds).astype(np.int32), runs_of_rows),
@@ -144,8 +144,8 @@ def _counted_cells(docs: DataFrame, sets: DataFrame, order: ShingleOrder) -> Dat
     postings = map_batches(
         docs.select(text_bytes().alias("text")),
         lambda batches: (order.postings(batch["text"], buckets) for batch in batches),
-        "bucket long, tags binary, keys binary, counts binary",
-    )
+        "bucket int, tags binary, keys binary, counts binary",
+    ).repartitionById(buckets, "bucket")
     from_last = Window.partitionBy("key").orderBy(F.desc("holders"), F.desc("cell"))
     return (
         map_groups(postings, ["bucket"], _count_holders, "key long, holders long, cell long, weight long")
