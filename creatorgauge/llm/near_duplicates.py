@@ -32,7 +32,7 @@ from creatorgauge.operators.ordering import top_rows
 from creatorgauge.sources.scratch import materialize
 
 # A tile holds about this many sets, or this many shingles, whichever is reached first.
-TILE_SETS, TILE_SHINGLES = 500, 1_000_000
+TILE_SETS, TILE_SHINGLES = 200, 1_000_000
 
 
 def _least_document() -> Column:
@@ -145,7 +145,9 @@ class JaccardJoin:
         edges = "node binary, component binary"
         tiles = self._tile_count(F.col("cell_sets"), F.col("cell_shingles"))
         tilings = self._cells.withColumn("tiling", F.explode(F.sequence(F.lit(0), (tiles > 1).cast("int"))))
-        tile = F.col("tiling") * tiles + F.pmod(F.xxhash64("digest", "cell", "tiling"), tiles)
+        # Near copies pass every bound, so a tile of them costs its size squared, and half tiles connect as well.
+        half_tiles = 2 * tiles - 1
+        tile = F.col("tiling") * half_tiles + F.pmod(F.xxhash64("digest", "cell", "tiling"), half_tiles)
         tiled = tilings.withColumns({"tile": tile, "component": F.col("digest")})
         found = connected_components(self._search(tiled, _merged_components, edges), "node", "component")
         crowded = self._labelled(self._cells.where(tiles > 1), found)
