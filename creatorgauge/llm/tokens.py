@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from itertools import chain
 
 import numpy as np
@@ -11,25 +12,36 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from creatorgauge.llm.batches import joined_bytes, split_bytes
 
-# Bytes that cannot begin a white-space character in UTF-8.
-_BEGINS_NO_SPACE = np.arange(256) > 0x20
-_BEGINS_NO_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_BYTES = np.arange(256)
+_SPACES = np.isin(_BYTES, list(string.whitespace.encode()))
+_LETTERS = np.isin(_BYTES, list(string.ascii_letters.encode()))
+# The bytes 0xC2 and 0xE1 to 0xE3 begin the white-space characters beyond ASCII.
+_BEGINS_NO_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_ENDS_LETTERS = (_BYTES < 0x80) & ~_LETTERS
 # The library is fastest on texts of some hundred words, and takes about 100 bytes per token in a call.
 _WORDS_PER_TEXT, _TEXTS_PER_CALL = 256, 64
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Flags, one more than there are bytes, for each space that precedes something other than white space."""
-    flags = np.zeros(len(data) + 1, bool)
-    flags[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & _BEGINS_NO_SPACE[data[1:]]
-    return flags
+def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Where a token is sure to start: at the last of some white space, after letters, and with each text."""
+    content = data.tobytes()
+
+    def among(kind: np.ndarray) -> np.ndarray:
+        return np.frombuffer(content.translate(kind.tobytes()), bool)
+
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = among(_SPACES)[:-1] & among(_BEGINS_NO_SPACE)[1:]
+    starts[text_offsets - 1] = False
+    starts[1:-1] |= among(_LETTERS)[:-1] & among(_ENDS_LETTERS)[1:]
+    starts[text_offsets] = True
+    return np.flatnonzero(starts)
 
 
 class Encoder:
     """Encodes texts without adding special tokens. The name of one in a text is ordinary text.
 
-    A byte-level vocabulary always starts a token at the space before a word, so each distinct
-    word of a batch is encoded only once. Other vocabularies get the texts as they are.
+    A byte-level vocabulary has no tokens that span words, so each distinct word of a
+    batch is encoded only once. Other vocabularies get the texts as they are.
     """
 
     def __init__(self, definition: str) -> None:
@@ -70,10 +82,11 @@ class Encoder:
     def _encode_words(self, distinct: pa.Array) -> pa.Array:
         """The ids of each word. Words are sent in runs, and told apart again by their byte lengths."""
         data, offsets = joined_bytes(distinct)
-        new_run = ~_word_starts(data)[offsets]
-        # A lone space, which only a text's start can leave, must not run into the word before it.
-        new_run[:-1] |= np.diff(offsets) == 1
-        new_run[::_WORDS_PER_TEXT] = new_run[-1] = True
+        # Only a word that begins with one white-space character is encoded alike after any other.
+        longer = np.flatnonzero(np.diff(offsets) > 1)
+        new_run = np.ones(len(offsets), bool)
+        new_run[longer] = ~(_SPACES[data[offsets[longer]]] & _BEGINS_NO_SPACE[data[offsets[longer] + 1]])
+        new_run[::_WORDS_PER_TEXT] = True
         ids, _ = self._encode_whole(split_bytes(data, offsets[new_run]))
         token_ends = np.cumsum(self._token_bytes[ids])
         return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, offsets, "right"), ids)
@@ -83,10 +96,7 @@ class Encoder:
         if self._token_bytes is None:
             return self._encode_whole(texts)
         data, text_offsets = joined_bytes(texts)
-        starts = _word_starts(data)
-        starts[text_offsets - 1] = False
-        starts[text_offsets] = True
-        word_offsets = np.flatnonzero(starts)
+        word_offsets = _word_offsets(data, text_offsets)
         words = split_bytes(data, word_offsets).dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
