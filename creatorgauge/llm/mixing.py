@@ -20,8 +20,6 @@ from creatorgauge.sources.scratch import materialize
 
 # Copies are counted in these parts of one, so that sums are exact in any order.
 _ONE_COPY = 1 << 24
-# Documents of one source and size are spread over this many blocks, each summed by one task.
-_BLOCKS_PER_SIZE = 4_096
 
 # Adds a `weight` of 0 or more to a table with one row per `source`.
 Weights = Callable[[DataFrame], DataFrame]
@@ -105,9 +103,11 @@ def _block_starts(blocks: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _in_blocks(docs: DataFrame, carried: Column, seed: int) -> DataFrame:
+    """Documents of one source and size lie in order of a random `rank`, cut into a block per task or so."""
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = F.array_size(words(text_or_empty()))
     rank = F.xxhash64(F.lit(seed), "doc_id", "text")
-    part = F.pmod(rank, F.lit(_BLOCKS_PER_SIZE))
+    part = F.shiftright(rank, 64 - tasks.bit_length())
     # With the very type that stored blocks have, the join and the window after it share one shuffle.
     block = F.struct("source", size, part).cast("struct<source: string, size: long, part: long>")
     return docs.select(carried, block.alias("block"), rank.alias("rank"))
