@@ -72,22 +72,36 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return copy
 
 
-def materialize_sorted(rows: DataFrame, key: str, shards: int) -> DataFrame:
-    """A scratch copy in `shards` buckets sorted by `key`. Two such copies join without a shuffle.
+def _without_catalog_entry(spark: SparkSession, name: str) -> DataFrame:
+    """The DataFrame of an external table remembers its buckets, and dropping the table leaves its files."""
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return rows
+
+
+def materialize_sorted(rows: DataFrame, key: str, shards: int, path: str | None = None) -> DataFrame:
+    """Like `materialize`, in `shards` buckets sorted by `key`. Two such copies join without a shuffle.
 
     `rows` should already lie in that many hash partitions of `key`, so that a bucket is one file.
     """
     spark = rows.sparkSession
-    target, name = scratch_path(spark, "sorted"), f"sorted_{uuid.uuid4().hex}"
+    target, name = path or scratch_path(spark, "sorted"), f"sorted_{uuid.uuid4().hex}"
     with _dropping_shuffles(spark):
         rows.write.bucketBy(shards, key).sortBy(key).saveAsTable(name, format="parquet", path=target)
-    copy = spark.table(name)
-    # The DataFrame remembers the buckets, and dropping an external table leaves its files.
-    spark.sql(f"DROP TABLE {name}")
-    _own_copies[copy] = target
+    copy = _without_catalog_entry(spark, name)
+    if not path:
+        _own_copies[copy] = target
     return copy
 
 
+def read_sorted(spark: SparkSession, path: str, schema: str, key: str, shards: int) -> DataFrame:
+    """What `materialize_sorted` wrote to `path` with this `key` and `shards`, perhaps in another application."""
+    name = f"sorted_{uuid.uuid4().hex}"
+    layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {shards} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION :path", {"path": path})
+    return _without_catalog_entry(spark, name)
+
+
 def release(*copies: DataFrame) -> None:
     """Free scratch copies that nothing will read again. Any other DataFrame is left alone."""
     for copy in copies:

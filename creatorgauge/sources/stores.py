@@ -21,11 +21,12 @@ _MARKER = "/_SUCCESS"
 _FULL_COPY = "full.copy"
 
 
-def _finished(spark: SparkSession, pattern: str) -> list[str]:
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob pattern and were written to the end, sorted."""
     return [path.removesuffix(_MARKER) for path in files.matching(spark, pattern + _MARKER)]
 
 
-def _next_folder(spark: SparkSession, prefix: str) -> str:
+def next_folder(spark: SparkSession, prefix: str) -> str:
     """The folder after the last numbered one, finished or not. The names sort by number."""
     used = [int(path.rpartition("=")[2]) for path in files.matching(spark, f"{prefix}=*")]
     return f"{prefix}={max(used, default=0) + 1:08d}"
@@ -65,16 +66,16 @@ class RunTable:
         return f"{self.root}/{'/'.join(levels)}"
 
     def holds(self, run: Sequence[object]) -> bool:
-        return bool(_finished(self.spark, f"{self._folder(run)}/revision=*"))
+        return bool(finished_folders(self.spark, f"{self._folder(run)}/revision=*"))
 
     def publish(self, run: Sequence[object], rows: DataFrame) -> None:
-        folder = _next_folder(self.spark, f"{self._folder(run)}/revision")
+        folder = next_folder(self.spark, f"{self._folder(run)}/revision")
         _write(_typed(rows, self.columns), folder)
 
     def read(self, run: Sequence[object] | None = None) -> DataFrame:
         """The rows of one run, or of all."""
         pattern = self._folder(run or ["*"] * len(self.run_columns))
-        revisions = _finished(self.spark, f"{pattern}/revision=*")
+        revisions = finished_folders(self.spark, f"{pattern}/revision=*")
         latest = {folder.rpartition("/")[0]: folder for folder in revisions}
         columns = self.run_columns | self.columns
         return _read_folders(self.spark, self.root, list(latest.values()), columns)
@@ -95,7 +96,7 @@ class KeyedTable:
     compact_after: int = 8
 
     def _versions(self) -> list[tuple[str, str]]:
-        folders = _finished(self.spark, f"{self.root}/version=*/change=*")
+        folders = finished_folders(self.spark, f"{self.root}/version=*/change=*")
         return [(folder.rpartition("=")[2], folder) for folder in folders]
 
     def _live_folders(self) -> list[str]:
@@ -105,7 +106,7 @@ class KeyedTable:
         return live
 
     def _add_version(self, change: str, rows: DataFrame, deleted: Column) -> None:
-        version = _next_folder(self.spark, f"{self.root}/version")
+        version = next_folder(self.spark, f"{self.root}/version")
         marked = _typed(rows.withColumn("_deleted", deleted), self.columns | {"_deleted": "boolean"})
         _write(marked, f"{version}/change={change}")
 
