@@ -12,18 +12,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creatorgauge.llm.columns import WORD, let, text_or_empty, words
+from creatorgauge.llm.columns import WORD, document_key, let, text_or_empty, words
 from creatorgauge.operators.joins import lookup
 from creatorgauge.sources.scratch import materialize
 
 MIN_WORDS = 10
 # At most this percentage of the words may lie in windows of five words that the text repeats.
 MAX_REPEAT_PERCENT, REPEAT_WINDOW = 20, 5
-SYMBOLS = "[#*$%&|<>]"
+# At most this many symbols may come with a hundred words (after Rae et al., 2021).
+MAX_SYMBOL_PERCENT, SYMBOLS = 10, "[#*$%&|<>]"
 MAX_HOST_FAILURE_RATE = 0.5
 # The prior counts as this many documents at least, and at most, whatever the fit says.
 MIN_PRIOR_DOCUMENTS, MAX_PRIOR_DOCUMENTS = 2.0, 1_000.0
 
+_FAILS_A_RULE = "array_size(failed_rules) > 0"
+
 
 def host_of(url: Column) -> Column:
     """The lower-case host of a URL without a leading `www.`, or null where there is none."""
@@ -66,11 +69,12 @@ def _word_counts(listed: Column) -> Column:
 
 
 def measure_documents(docs: DataFrame, host: Column) -> DataFrame:
-    """Each row's `doc_id`, `host` and counts, and `base_failed` if it is too short or too repetitive.
+    """Each row's `doc_id`, `host` and counts, and its `failed_rules` among `short`, `repetitive`, `symbols`.
 
     `word_chars` counts the code points in words, `n_symbols` the characters of `SYMBOLS`,
     `n_dup_lines` the lines with a word that equal an earlier line, and `n_repeat_words` the words
-    in windows that occur twice or more. All are 0 for a null text, which therefore fails.
+    in windows that occur twice or more. All are 0 for a null text, which is therefore short.
+    `base_failed` says whether it is short or repetitive, the two rules that suit code and markup too.
     """
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -81,8 +85,13 @@ def measure_documents(docs: DataFrame, host: Column) -> DataFrame:
         _surplus(lines).cast("long").alias("n_dup_lines"),
         F.inline_outer(F.array(let(words(text), _word_counts))),
     )
-    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+    fails = {
+        "short": F.col("n_words") < MIN_WORDS,
+        "repetitive": 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"),
+        "symbols": 100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("n_words"),
+    }
+    names = F.array_compact(F.array(*(F.when(failed, name) for name, failed in fails.items())))
+    return counted.withColumns({"base_failed": fails["short"] | fails["repetitive"], "failed_rules": names})
 
 
 class BetaPrior(NamedTuple):
@@ -112,7 +121,7 @@ def judge_hosts(measured: DataFrame, max_failure_rate: float = MAX_HOST_FAILURE_
     hosts = materialize(
         measured.where("host IS NOT NULL")
         .groupBy("host")
-        .agg(F.count("*").alias("host_documents"), F.count_if("base_failed").alias("host_failures"))
+        .agg(F.count("*").alias("host_documents"), F.count_if(F.expr(_FAILS_A_RULE)).alias("host_failures"))
     )
     mean, documents = fit_prior(hosts)
     shrunk = F.round((F.col("host_failures") + mean * documents) / (F.col("host_documents") + documents), 9)
@@ -127,4 +136,13 @@ def judge_documents(docs: DataFrame, host: Column, max_failure_rate: float = MAX
     """
     measured = materialize(measure_documents(docs, host))
     judged = lookup(measured, judge_hosts(measured, max_failure_rate), ["host"], "left")
-    return judged.withColumn("kept", F.expr("NOT base_failed AND host_rejected IS NOT TRUE"))
+    return judged.withColumn("kept", F.expr(f"NOT ({_FAILS_A_RULE} OR host_rejected IS TRUE)"))
+
+
+def keep_good_documents(docs: DataFrame, host: Column, max_failure_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
+    """The rows of `docs` that `judge_documents` keeps, with all their columns. Texts are measured once."""
+    key = F.struct(document_key().alias("document"), host.alias("host"))
+    judged = judge_documents(docs.select(key.alias("doc_id"), "text"), F.col("doc_id.host"), max_failure_rate)
+    rejected = judged.where("NOT kept").selectExpr("doc_id AS key").distinct()
+    rows = docs.select(key.cast(rejected.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
+    return lookup(rows, rejected, ["key"], "left_anti").select("row.*")

@@ -52,7 +52,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures and whether it is kept, with its `source` as its host."""
     judged = quality.judge_documents(read_documents(spark, folder), F.col("source"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *measures, "base_failed", "kept", "host", "host_failure_rate")
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *measures, "base_failed", "kept", failed_rules, "host", "host_failure_rate")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

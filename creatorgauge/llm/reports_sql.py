@@ -23,17 +23,20 @@ measured AS (
            length(regexp_replace(content, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            len(regexp_extract_all(content, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
-           n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed, host
+           n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed, host,
+           concat_ws(',', IF(n_words < 10, 'short', NULL), IF(5 * n_repeat_words > n_words, 'repetitive', NULL),
+                     IF(10 * n_symbols > n_words, 'symbols', NULL)) AS failed_rules
     FROM texts LEFT JOIN covered USING (number)),
-hosts AS (SELECT host, count(*) AS n, count_if(base_failed) AS failed FROM measured WHERE host NOTNULL GROUP BY ALL),
+hosts AS (
+    SELECT host, count(*) AS n, count_if(failed_rules <> '') AS failed FROM measured WHERE host NOTNULL GROUP BY ALL),
 moments AS (SELECT avg(failed / n) AS mean, var_pop(failed / n) AS spread, avg(1 / n) AS noise FROM hosts),
 prior AS (
     SELECT mean, (spread / nullif(mean * (1 - mean), 0) - noise) / nullif(1 - noise, 0) AS correlation,
            greatest(1 / greatest(correlation, 1 / 1001) - 1, 2) AS strength
     FROM moments),
 rates AS (SELECT host, round((failed + mean * strength) / (n + strength), 9) AS rate FROM hosts, prior)
-SELECT measured.* EXCLUDE (host), NOT base_failed AND coalesce(rate, 0) <= 0.5 AS kept, host,
-       rate AS host_failure_rate
+SELECT measured.* EXCLUDE (host, failed_rules), failed_rules = '' AND coalesce(rate, 0) <= 0.5 AS kept,
+       failed_rules, host, rate AS host_failure_rate
 FROM measured LEFT JOIN rates USING (host)"""
 
 _LOWER_CASE = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creatorgauge.llm import quality, reports, reports_sql
-from tests.llm.corpus import documents, prose, rows_of
+from tests.llm.corpus import documents, odd_rows, prose, rows_of
 from tests.support import assert_matches_sql, assert_rows, frame, initial_plan
 
 
@@ -34,6 +34,36 @@ def test_measures_worked_by_hand(spark):
     assert "Python" not in initial_plan(measured)
 
 
+def test_each_failed_rule_is_named(spark):
+    twenty = " ".join(f"w{number}" for number in range(20))
+    texts = [f"{twenty}#$", f"{twenty}#$%", "x " * 20, "# # # # # #", None]
+    judged = quality.judge_documents(documents(spark, rows_of(texts)), F.lit(None).cast("string"))
+    expected = [
+        (0, [], False, True),
+        (1, ["symbols"], False, False),
+        (2, ["repetitive"], True, False),
+        (3, ["short", "repetitive", "symbols"], True, False),
+        (4, ["short"], True, False),
+    ]
+    assert_rows(judged.select("doc_id", "failed_rules", "base_failed", "kept"), expected)
+
+
+def test_the_verdicts_agree_with_the_labels(spark, sample_data):
+    folder = sample_data / "sf0.01"
+    labels = spark.read.parquet(str(folder / "labels.parquet"))
+    labelled = reports.document_quality(spark, str(folder)).join(labels, "doc_id")
+    kept_share = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept_share[0] < 0.05 and kept_share[1] > 0.95
+
+
+def test_the_filter_passes_good_rows_through_whole(spark, odd, empty):
+    for folder, rows in ((odd, odd_rows()), (empty, [])):
+        docs = reports.read_documents(spark, folder)
+        kept = quality.keep_good_documents(docs, F.col("source"))
+        assert kept.dtypes == docs.dtypes
+        assert_rows(kept.select(docs.columns[:5]), [row for row in rows if len((row[1] or "").split()) >= 10])
+
+
 def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_spared(spark):
     rng = random.Random(3)
     hosts = {"spam": (5, 45), "small": (1, 2), None: (2, 30), **{f"site{n}": (19, 1) for n in range(30)}}
@@ -45,6 +75,8 @@ def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_spared(spark):
     judged = quality.judge_documents(documents(spark, rows), F.col("source"))
     kept = dict(judged.groupBy("host").agg(F.count_if("kept")).collect())
     assert kept == {host: good for host, (good, _) in hosts.items()} | {"spam": 0}
+    filtered = quality.keep_good_documents(documents(spark, rows), F.col("source"))
+    assert dict(filtered.groupBy("source").count().collect()) | {"spam": 0} == kept
 
 
 def test_the_prior_recovers_the_distribution_of_the_hosts(spark):
