@@ -34,15 +34,6 @@ _BANDS = f"document {DOCUMENT_KEY_TYPE}, core_start int, core binary, before bin
 _TEXTS_AT_ONCE = 256
 
 
-def matching_sites(docs: DataFrame, min_length: int, batches: int) -> DataFrame:
-    """Deal all documents into `batches`, add one after the other to an index, and return its matches."""
-    index = SuffixIndex(min_length, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    sites = [index.add(docs.where(batch == number)) for number in range(batches)]
-    index.close()
-    return stack(sites)
-
-
 def _core_starts(sites: list[dict], width: int) -> set[int]:
     """Bands are laid out from a site's suffix, so that equal windows fall into bands of equal cores."""
     return {
@@ -160,9 +151,23 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, batches: int =
     Adds `spans`, the maximal removed runs by `start` and exclusive `end`, and the bytes `kept`.
     Cuts can fall inside a character. All occurrences go, the first too, whether in the same text,
     overlapping, or in a repeated row. Strings are judged on the input and never cross documents.
-    A null text keeps no bytes. The result does not depend on the number of `batches`.
+    A null text keeps no bytes. All documents are dealt into `batches`, which are indexed one after
+    the other. The result does not depend on their number.
+    """
+    index = SuffixIndex(min_length, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    for number in range(batches):
+        index.add(docs.where(batch == number))
+    index.close()
+    return remove_indexed_repeats(docs, index)
+
+
+def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
+    """The result of `remove_repeats` for `docs`, all of which have been added to `index` before.
+
+    The index may hold further documents, such as ones withdrawn since. Their strings do not count.
     """
-    ranges = repeated_ranges(docs, matching_sites(docs, min_length, batches), min_length)
+    ranges = repeated_ranges(docs, index.sites(), index.min_length)
     listed = ranges.groupBy(F.col("document").alias("key")).agg(
         F.collect_set(F.struct("start", "end")).alias("value")
     )

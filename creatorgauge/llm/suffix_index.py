@@ -8,6 +8,9 @@ The arrays are sparse (Grabowski and Raniszewski, 2015). Of the suffixes that st
 `min_length` bytes, the one whose head has the least hash is kept, so equal windows keep the same
 one. Suffixes are sorted by their heads, and stored in the same buckets on every level. Scans and
 merges therefore run bucket by bucket, and what is in the index is never shuffled again.
+
+A `SuffixIndex` lasts as long as the application. A `StoredSuffixIndex` lies in a folder, so that
+next week's crawl can be added to it without indexing the earlier ones again.
 """
 
 from __future__ import annotations
@@ -20,19 +23,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creatorgauge.llm.batches import Columns, joined_bytes, map_batches, split_bytes
 from creatorgauge.llm.columns import DOCUMENT_KEY_TYPE, document_key, text_bytes
 from creatorgauge.llm.rolling import WindowMinima
 from creatorgauge.operators.joins import stack
-from creatorgauge.sources.scratch import materialize, materialize_sorted, release
+from creatorgauge.sources import files
+from creatorgauge.sources.scratch import materialize, materialize_sorted, read_sorted, release
+from creatorgauge.sources.stores import finished_folders, next_folder
 
 # Suffixes are ordered by this many bytes. Matches are extended beyond them on the texts themselves.
 HEAD_BYTES = 64
 
-_SITE = f"struct<document: {DOCUMENT_KEY_TYPE}, position: int, first_window: int, last_window: int>"
+_SITE = f"document {DOCUMENT_KEY_TYPE}, position int, first_window int, last_window int"
+_LEVEL = f"head binary, site struct<{_SITE}>, leads boolean"
 
 
 def _sorted_suffixes(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -76,8 +82,9 @@ class SuffixIndex:
     """
 
     def __init__(self, min_length: int, buckets: int) -> None:
-        self._min_length, self._buckets = min_length, buckets
+        self.min_length, self._buckets = min_length, buckets
         self._levels: list[_Level] = []
+        self._sites: list[DataFrame] = []
 
     @property
     def level_sizes(self) -> list[int]:
@@ -90,44 +97,107 @@ class SuffixIndex:
         A site is a `document` key, the `position` of a suffix, and the `first_window` and
         `last_window` that it stands for. Every repeated window lies in some returned site's range.
         """
+        return self._add(docs, None)
+
+    def sites(self) -> DataFrame:
+        """The sites that all batches so far have brought. There must have been one."""
+        if not self._sites:
+            raise LookupError("no batch has been added to the index")
+        return stack(self._sites)
+
+    def close(self) -> None:
+        """Free the levels that lie in scratch. The sites stay."""
+        release(*(level.stored for level in self._levels))
+        self._levels.clear()
+
+    def _add(self, docs: DataFrame, folder: str | None) -> DataFrame:
+        """The sites go to `folder` if there is one, and after them the level in which the batch ends up."""
+        total = sum(self.level_sizes) + 1
+        # Level sizes are the binary digits of the number of batches, and the newest is the lowest.
+        final_size = total & -total
+
+        def path_of(size: int) -> str | None:
+            return f"{folder}/level={size}" if folder and size == final_size else None
+
         texts = docs.select(document_key().alias("document"), text_bytes().alias("text"))
         runs = materialize(
             map_batches(
-                texts.where(F.length("text") >= self._min_length),
-                partial(_sorted_suffixes, self._min_length),
-                f"head binary, site {_SITE}, matched boolean, leads boolean",
+                texts.where(F.length("text") >= self.min_length),
+                partial(_sorted_suffixes, self.min_length),
+                f"head binary, site struct<{_SITE}>, matched boolean, leads boolean",
             )
         )
-        new = _Level(1, self._merge_runs(runs))
+        new = _Level(1, self._merge_runs(runs, path_of(1)))
         within = [runs.where("NOT leads"), new.stored.where("matched")]
         across = [
             level.suffixes("old").join(new.suffixes("new"), "head").selectExpr("explode(array(old, new)) AS site")
             for level in self._levels
         ]
-        sites = materialize(stack(matches.select("site.*") for matches in within + across))
+        found = stack(matches.select("site.*") for matches in within + across)
+        sites = materialize(found, folder and f"{folder}/sites")
         release(runs)
-        while self._levels and self._levels[-1].batches == new.batches:
-            new = self._merge_levels(self._levels.pop(), new)
-        self._levels.append(new)
+        # The index changes only once all is written, so a batch that failed can be added again.
+        absorbed = [level for level in self._levels if level.batches < final_size]
+        for older in reversed(absorbed):
+            new = self._merge_levels(older, new, path_of(2 * older.batches))
+        release(*(level.stored for level in absorbed))
+        self._levels = [*(level for level in self._levels if level.batches > final_size), new]
+        self._sites.append(sites)
         return sites
 
-    def close(self) -> None:
-        """Free the levels. The sites that `add` returned stay."""
-        release(*(level.stored for level in self._levels))
-        self._levels.clear()
-
-    def _merge_runs(self, runs: DataFrame) -> DataFrame:
+    def _merge_runs(self, runs: DataFrame, path: str | None) -> DataFrame:
         """Each run sends one suffix per head, so a passage in very many documents floods no bucket."""
         neighbours = Window.partitionBy("head").orderBy("head")
         previous, following = F.lag("leads").over(neighbours), F.lead("leads").over(neighbours)
         matched = F.coalesce(previous, following, "matched")
         dealt = runs.where("leads").repartition(self._buckets, "head")
         scanned = dealt.withColumns({"matched": matched, "leads": previous.isNull()})
-        return materialize_sorted(scanned, "head", self._buckets)
+        return materialize_sorted(scanned, "head", self._buckets, path)
 
-    def _merge_levels(self, older: _Level, newer: _Level) -> _Level:
+    def _merge_levels(self, older: _Level, newer: _Level, path: str | None) -> _Level:
         both = older.suffixes("old").join(newer.suffixes("new"), "head", "full")
         merged = both.selectExpr("head", "coalesce(old, new) AS site", "true AS leads")
-        level = _Level(older.batches + newer.batches, materialize_sorted(merged, "head", self._buckets))
-        release(older.stored, newer.stored)
+        level = _Level(older.batches + newer.batches, materialize_sorted(merged, "head", self._buckets, path))
+        release(newer.stored)
         return level
+
+
+class StoredSuffixIndex(SuffixIndex):
+    """The index in `folder`, begun there if there is none. It takes one writer at a time.
+
+    Each batch gets a numbered folder, and counts once its level is written to the end. So a run
+    that stopped leaves the index as it was. Adding a batch twice only brings needless sites.
+    Nothing is deleted: `superseded` names the levels that are no longer read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, min_length: int, buckets: int) -> None:
+        super().__init__(min_length, buckets)
+        folder = files.make_folder(spark, folder)
+        self._spark, self._root = spark, f"{folder}/length={min_length}/buckets={buckets}"
+        if others := set(files.matching(spark, f"{folder}/length=*/buckets=*")) - {self._root}:
+            raise ValueError(f"the index was begun with other settings: {min(others)}")
+        for path, size in self._current().items():
+            self._levels.append(_Level(size, read_sorted(spark, path, _LEVEL, "head", buckets)))
+
+    def add(self, docs: DataFrame) -> DataFrame:
+        return self._add(docs, next_folder(self._spark, f"{self._root}/batch"))
+
+    def sites(self) -> DataFrame:
+        """The sites of all runs. Those of a run that stopped are among them, and are merely needless."""
+        return self._spark.read.schema(_SITE).parquet(*finished_folders(self._spark, f"{self._root}/batch=*/sites"))
+
+    def superseded(self) -> list[str]:
+        """The folders of the levels that were merged into larger ones, and may be deleted."""
+        return sorted(self._written().keys() - self._current().keys())
+
+    def _written(self) -> dict[str, int]:
+        """The folder and size of every level, the oldest first."""
+        paths = finished_folders(self._spark, f"{self._root}/batch=*/level=*")
+        return {path: int(path.rpartition("=")[2]) for path in paths}
+
+    def _current(self) -> dict[str, int]:
+        """A level holds all smaller ones before it."""
+        current: dict[str, int] = {}
+        for path, size in self._written().items():
+            current = {older: batches for older, batches in current.items() if batches > size} | {path: size}
+        return current

@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+import shutil
 from collections import Counter
 
 import pytest
 
 from creatorgauge.llm import reports, suffix_index
-from creatorgauge.llm.repeats import remove_repeats
-from creatorgauge.llm.suffix_index import SuffixIndex
+from creatorgauge.llm.repeats import remove_indexed_repeats, remove_repeats
+from creatorgauge.llm.suffix_index import StoredSuffixIndex, SuffixIndex
 from tests.llm.corpus import documents, edited, odd_rows, prose, rows_of, sample_rows, with_clashing_columns
 from tests.support import NO_BROADCAST, assert_rows, initial_plan, settings
 
@@ -42,19 +43,33 @@ def planted(length: int) -> list[str | None]:
     return texts + ["".join(rng.choices("01", weights=[60, 1], k=3 * length)) for _ in range(10)]
 
 
+def cuts_of(result) -> list[tuple]:
+    return [(list(map(tuple, row.spans)), row.kept) for row in sorted(result.collect(), key=lambda row: row.doc_id)]
+
+
 @pytest.mark.parametrize(("length", "batches"), [(400, 3), (130, 1), (20, 2)])
 def test_spans_and_remains_equal_brute_force(spark, length, batches):
     docs = with_clashing_columns(documents(spark, rows_of(planted(length))))
     with settings(spark, NO_BROADCAST):
         result = remove_repeats(docs, length, batches)
-        rows = sorted(result.collect(), key=lambda row: row.doc_id)
+        assert cuts_of(result) == brute_force(planted(length), length)
     assert result.columns == [*docs.columns, "spans", "kept"]
-    assert [(list(map(tuple, row.spans)), row.kept) for row in rows] == brute_force(planted(length), length)
 
 
-def test_levels_merge_like_a_binary_counter_and_are_scanned_without_a_shuffle(spark, monkeypatch):
-    plans, store = [], suffix_index.materialize
-    monkeypatch.setattr(suffix_index, "materialize", lambda rows: plans.append(initial_plan(rows)) or store(rows))
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """The plans of the runs and sites that an index stores."""
+    seen, store = [], suffix_index.materialize
+
+    def recording(rows, *path):
+        seen.append(initial_plan(rows))
+        return store(rows, *path)
+
+    monkeypatch.setattr(suffix_index, "materialize", recording)
+    return seen
+
+
+def test_levels_merge_like_a_binary_counter_and_are_scanned_without_a_shuffle(spark, plans):
     rng, index = random.Random(1), SuffixIndex(400, buckets=2)
     texts = [prose(rng, 100) for _ in range(4)]
     sizes, matched = [], []
@@ -66,6 +81,41 @@ def test_levels_merge_like_a_binary_counter_and_are_scanned_without_a_shuffle(sp
     assert "SortMergeJoin" in plans[-1] and "Exchange" not in plans[-1]
 
 
+def test_a_stored_index_goes_on_where_the_last_run_ended(spark, tmp_path, plans):
+    texts, folder = planted(130), str(tmp_path / "the index")
+    rows, sizes = rows_of(texts), []
+    for batch in (rows[0::3], [], rows[1::3], rows[2::3], rows[2::3]):
+        index = StoredSuffixIndex(spark, folder, 130, buckets=2)
+        sizes.append(index.level_sizes)
+        index.add(documents(spark, batch))
+        for level in index.superseded():
+            shutil.rmtree(level.removeprefix("file:"))
+    assert sizes == [[], [1], [2], [2, 1], [4]]
+    assert "SortMergeJoin" in plans[-1] and "Exchange" not in plans[-1]
+    reopened = StoredSuffixIndex(spark, folder, 130, buckets=2)
+    assert cuts_of(remove_indexed_repeats(documents(spark, rows), reopened)) == brute_force(texts, 130)
+    assert cuts_of(remove_indexed_repeats(documents(spark, rows[::2]), reopened)) == brute_force(texts[::2], 130)
+    with pytest.raises(ValueError, match="other settings"):
+        StoredSuffixIndex(spark, folder, 130, buckets=3)
+
+
+def test_a_batch_that_failed_leaves_the_index_as_it_was(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("the store is out of reach")
+
+    texts = [prose(random.Random(2), 100)] * 2
+    first, second = (documents(spark, [row], 1) for row in rows_of(texts))
+    index = StoredSuffixIndex(spark, str(tmp_path), 400, buckets=2)
+    assert index.sites().isEmpty()
+    index.add(first)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(index, "_merge_levels", fail)
+        index.add(second)
+    assert index.level_sizes == StoredSuffixIndex(spark, str(tmp_path), 400, buckets=2).level_sizes == [1]
+    assert {site.document.doc_id for site in index.add(second).collect()} == {0, 1}
+    assert StoredSuffixIndex(spark, str(tmp_path), 400, buckets=2).level_sizes == [2]
+
+
 def test_the_report_on_sample_odd_and_empty_tables(spark, sample_data, odd, empty):
     sample = sample_data / "sf0.001"
     for folder, rows in ((str(sample), sample_rows(sample)), (odd, odd_rows()), (empty, [])):
