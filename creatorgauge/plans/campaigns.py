@@ -59,9 +59,11 @@ def campaign_results(campaign_revenue: DataFrame) -> DataFrame:
 
 
 def _campaigners(spark: SparkSession, inputs: Tables, week: Week) -> DataFrame:
-    earlier_posts = inputs.where(["posts"], in_weeks([week.earlier()]))
-    response = follower_engagement_estimate(spark, earlier_posts)
-    return lookup(response, campaign_results(inputs["campaign_revenue"]), ["acnt_nm"])
+    """Campaign results beside the response to last week's posts. Others' posts go before any median is taken."""
+    results = campaign_results(inputs["campaign_revenue"])
+    creators = lookup(inputs["accounts"], results, ["acnt_nm"], "left_semi").select("acnt_id").distinct()
+    posts = lookup(inputs["posts"].where(in_weeks([week.earlier()])), creators, ["acnt_id"], "left_semi")
+    return lookup(follower_engagement_estimate(spark, inputs.replacing(posts=posts)), results, ["acnt_nm"])
 
 
 def _efficiency_formulas() -> dict[str, Column]:
