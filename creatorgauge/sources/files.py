@@ -6,6 +6,7 @@ import re
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -24,6 +25,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
 
 
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A short name for the files at or below `path`, which changes when one is added, removed or rewritten."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return listing.agg(F.hex(digest)).first()[0]
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.isDirectory(location)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from weakref import WeakKeyDictionary
 
@@ -18,6 +19,8 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 # The folders that this module named and wrote itself. No others can be released.
 _own_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# Those of them that belong to the step that this thread is building, if any.
+_step_copies: ContextVar[list[DataFrame]] = ContextVar("step_copies")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -56,6 +59,11 @@ def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
+def _remember(copy: DataFrame, path: str) -> None:
+    _own_copies[copy] = path
+    _step_copies.get([]).append(copy)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once and continue from a copy written to a new `path`, by default in scratch.
 
@@ -68,10 +76,30 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
         rows.write.parquet(target)
     copy = spark.read.schema(rows.schema).parquet(target)
     if not path:
-        _own_copies[copy] = target
+        _remember(copy, target)
     return copy
 
 
+@contextmanager
+def _listing_copies(copies: list[DataFrame]) -> Iterator[None]:
+    token = _step_copies.set(copies)
+    try:
+        yield
+    finally:
+        _step_copies.reset(token)
+
+
+def materialize_step(step: Callable[[], DataFrame], path: str | None = None) -> DataFrame:
+    """Materialize what `step` returns, and free the scratch copies that it made on the way, also if it fails."""
+    copies: list[DataFrame] = []
+    try:
+        with _listing_copies(copies):
+            rows = step()
+        return materialize(rows, path)
+    finally:
+        release(*copies)
+
+
 def _without_catalog_entry(spark: SparkSession, name: str) -> DataFrame:
     """The DataFrame of an external table remembers its buckets, and dropping the table leaves its files."""
     rows = spark.table(name)
@@ -90,7 +118,7 @@ def materialize_sorted(rows: DataFrame, key: str, shards: int, path: str | None
         rows.write.bucketBy(shards, key).sortBy(key).saveAsTable(name, format="parquet", path=target)
     copy = _without_catalog_entry(spark, name)
     if not path:
-        _own_copies[copy] = target
+        _remember(copy, target)
     return copy
 
 

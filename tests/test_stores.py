@@ -121,6 +121,16 @@ def test_a_loop_leaves_only_its_last_copy(spark):
     assert len(files.matching(spark, copies)) == before + 1
 
 
+def test_a_step_leaves_only_its_result_and_its_input(spark, rows):
+    copies, given = scratch.scratch_path(spark, "any").rpartition("/")[0] + "/*", scratch.materialize(rows(("a", 1)))
+    before = len(files.matching(spark, copies))
+    result = scratch.materialize_step(lambda: scratch.materialize_step(lambda: scratch.materialize(given)))
+    with pytest.raises(AttributeError):
+        scratch.materialize_step(lambda: scratch.materialize(given).no_such_column)
+    assert len(files.matching(spark, copies)) == before + 1
+    assert_rows(result.union(given), [("a", 1)] * 2)
+
+
 def test_sorted_copies_join_without_a_shuffle_and_leave_no_table(spark):
     one, other = (scratch.materialize_sorted(spark.range(n, 9).repartition(3, "id"), "id", 3) for n in (0, 7))
     joined = one.join(other.hint("merge"), "id")
