@@ -2,14 +2,16 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. Its
 result is written as Parquet to the shared folder and read again, so a lost executor costs at most
-a part of one stage.
+a part of one stage. With a work folder, a lost application costs no finished stage either.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_FOLDER OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_FOLDER OUTPUT [--work FOLDER]
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,10 @@ from creatorgauge.llm import language, mixing, packing, secret_scan
 from creatorgauge.llm.near_duplicates import JaccardJoin
 from creatorgauge.llm.reports import MIXTURE, default_vocabulary, read_documents
 from creatorgauge.session import build_session
-from creatorgauge.sources.scratch import materialize, release
+from creatorgauge.sources import files
+from creatorgauge.sources.scratch import materialize_step, release
+from creatorgauge.sources.stores import finished_folders, next_folder
+from creatorgauge.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +59,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the documents in `sf_dir`. The last writes to `output`, by default to scratch."""
+def _stored_result(spark: SparkSession, step: Callable[[], DataFrame], folder: str) -> DataFrame:
+    """What an earlier attempt at `step` finished in `folder`, or else the result of a new attempt there."""
+    if finished := finished_folders(spark, f"{folder}/attempt=*"):
+        return spark.read.parquet(finished[-1])
+    return materialize_step(step, next_folder(spark, f"{folder}/attempt"))
+
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, work: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in `sf_dir`. The last writes to `output` if that is given.
+
+    Other results lie in scratch until the next stage is done. With `work` they are kept there, and
+    a run on the same input files takes up where the last one stopped. If a file was added or
+    changed, all stages run again. After changing a stage or its settings, take a new work folder.
+    """
     docs = read_documents(spark, sf_dir)
-    for number, (_, stage) in enumerate(STAGES, start=1):
-        result = materialize(stage(spark, docs, sf_dir), output if number == len(STAGES) else None)
+    folder = work and f"{work}/input={files.listing_digest(spark, table_path(sf_dir, 'documents'))}"
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        step, path = partial(stage, spark, docs, sf_dir), output if number == len(STAGES) else None
+        if folder and not path:
+            result = _stored_result(spark, step, f"{folder}/{number}-{name}")
+        else:
+            result = materialize_step(step, path)
         release(docs)
         docs = result
     return docs
@@ -68,5 +90,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("folder", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--work", help="a folder that keeps each stage's result, to resume from after a stop")
     arguments = parser.parse_args()
-    run(build_session(), arguments.folder, arguments.output)
+    run(build_session(), arguments.folder, arguments.output, arguments.work)
