@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from creatorgauge.llm import reports
-from tests.llm.corpus import edited, prose, write_documents
+from tests.llm.corpus import documents, edited, prose, rows_of, write_documents
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -36,5 +37,29 @@ def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, odd):
     assert all(result.collect() for result in results)
 
 
+def test_a_stopped_run_resumes_and_new_files_start_it_anew(spark, tmp_path, monkeypatch):
+    calls, table = [], str(tmp_path / "documents.parquet")
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("drop_first")
+        return docs.where("doc_id > 0")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fail_once")
+        return docs.where(f"assert_true({len(calls)} > 2, 'stopped') IS NULL")
+
+    def kept_ids() -> list[int]:
+        kept = corpus_pipeline.run(spark, str(tmp_path), work=str(tmp_path / "work"))
+        return sorted(row.doc_id for row in kept.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", fail_once)])
+    documents(spark, rows_of("abc")).write.parquet(table)
+    with pytest.raises(Exception, match="stopped"):
+        kept_ids()
+    assert kept_ids() == kept_ids() == [1, 2] and calls == ["drop_first", "fail_once", "fail_once"]
+    documents(spark, rows_of("abcd")[3:]).write.mode("append").parquet(table)
+    assert kept_ids() == [1, 2, 3]
+
+
 def test_an_empty_corpus(spark, empty):
     assert corpus_pipeline.run(spark, empty).isEmpty()
