@@ -46,6 +46,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_text(docs: DataFrame, changed: Column) -> DataFrame:
+    """Replace `text`, and any `n_chars`, in the rows where `changed` is not null."""
+    name = unused_name(docs, "changed")
+    changes = {"text": F.coalesce(name, "text")}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.coalesce(F.length(name), "n_chars")
+    return docs.withColumn(name, changed).withColumns(changes).drop(name)
+
+
 def attach(rows: DataFrame, key: Column, values: DataFrame, name: str, how: JoinType = "left") -> DataFrame:
     """Add the column `name` from `values`, a table of one `value` per `key`, whatever columns `rows` has."""
     joined = lookup(rows.select(key.alias("key"), F.struct("*").alias("row")), values, ["key"], how)

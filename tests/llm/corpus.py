@@ -21,7 +21,7 @@ SYLLABLES = {
 }
 # Names that the operators use for their own working columns.
 WORKING_NAMES = """key value row document digest cell tile head site block rank size place part weight start host
-                   count identifiers prediction redacted cuts payload original component _key_hash a.b""".split()
+                   count identifiers prediction changed cuts payload original component _key_hash a.b""".split()
 
 
 def prose(rng: random.Random, count: int, lang: str = "aa") -> str:

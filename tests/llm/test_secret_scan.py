@@ -88,3 +88,17 @@ def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark):
     assert redacted.dtypes == docs.dtypes
     expected = [('é token = "#" db://me:#@host', 28), ("Authorization: Bearer #", 23), ("clean", 5), (None, 0)]
     assert_rows(redacted.select("text", "n_chars"), expected)
+
+
+def test_no_part_of_a_private_key_is_left(spark):
+    # The keys are made up for the test.
+    body = "bWFkZSB1cA/+\nZm9yIHRoZSB0ZXN0==\n"
+    headers = {
+        "PRIVATE KEY": "",
+        "RSA PRIVATE KEY": "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n",
+        "PGP PRIVATE KEY BLOCK": "Version: Example 1.0\nComment: https://example.org\n\n",
+    }
+    keys = [f"-----BEGIN {label}-----\n{lines}{body}-----END {label}-----" for label, lines in headers.items()]
+    written = [key.replace("\n", line_break) for key in keys for line_break in ("\n", "\r\n  ", r"\n", r"\\r\\n")]
+    docs = documents(spark, rows_of(f'pem: "{key}", more' for key in [*written, keys[0].replace("/", r"\/")]))
+    assert {row.text for row in redact_secrets(docs).collect()} == {'pem: "<SECRET>", more'}
