@@ -187,15 +187,30 @@ class JaccardJoin:
         representatives = self._sets.selectExpr("digest", "document.doc_id AS representative_id")
         return lookup(self._members, representatives, ["digest"]).select("document.doc_id", "representative_id")
 
+    def _linked_digests(self) -> DataFrame:
+        tiles = self._tile_pairs(self._cells.withColumn("component", F.col("digest")))
+        found = self._search(tiles, _every_link, "one binary, other binary, jaccard double")
+        return found.selectExpr("least(one, other) AS one", "greatest(one, other) AS other", "jaccard").distinct()
+
     def links(self) -> DataFrame:
         """Every link between representatives, as `one_id`, a greater `other_id` and their `jaccard`.
 
         Unlike `groups`, this lists all the links within a group of near copies, however many.
         """
-        tiles = self._tile_pairs(self._cells.withColumn("component", F.col("digest")))
-        found = self._search(tiles, _every_link, "one binary, other binary, jaccard double")
-        links = found.selectExpr("least(one, other) AS one", "greatest(one, other) AS other", "jaccard").distinct()
+        links = self._linked_digests()
         for end in ("one", "other"):
             links = lookup(links, self._sets.selectExpr(f"digest AS {end}", f"document.doc_id AS {end}_id"), [end])
         ids = F.sort_array(F.array("one_id", "other_id"))
         return links.select(ids[0].alias("one_id"), ids[1].alias("other_id"), "jaccard")
+
+    def link_counts(self) -> DataFrame:
+        """Per row: `doc_id`, and `n_links`, the number of other rows that it is linked with.
+
+        Rows with equal sets are counted without being paired. Near copies cost what they do in `links`.
+        """
+        copies = self._sets.select("digest", "copies")
+        ends = self._linked_digests().selectExpr("stack(2, one, other, other, one) AS (own, digest)")
+        partners = lookup(ends, copies, ["digest"]).selectExpr("own AS digest", "copies")
+        counts = partners.unionByName(copies).groupBy("digest").agg((F.sum("copies") - 1).alias("n_links"))
+        counted = lookup(self._members, counts, ["digest"], "left")
+        return counted.select("document.doc_id", F.zeroifnull("n_links").alias("n_links"))

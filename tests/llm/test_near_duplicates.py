@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -69,6 +70,8 @@ def test_groups_and_links_equal_brute_force(spark, monkeypatch, placement):
         assert_rows(join.groups(), groups)
         assert_rows(join.membership(), representative.items())
         assert_rows(join.links(), [link for link in links if set(link[:2]) <= set(representative.values())])
+        ends = Counter(end for link in links for end in link[:2])
+        assert_rows(join.link_counts(), [(number, ends[number]) for number in range(len(sets))])
 
 
 def test_the_report_matches_its_sql(spark, sample_data, empty):
@@ -81,6 +84,7 @@ def test_odd_rows(spark, odd):
     join, twins = JaccardJoin(docs), {6: 6, 8: 8, 2**62: 8}
     groups = [(n, len(shingles_of(text)), twins.get(n, n), 1 + (n in twins)) for n, text, *_ in odd_rows()]
     assert_rows(join.groups(), groups)
+    assert_rows(join.link_counts(), [(n, int(n in twins)) for n, *_ in odd_rows()])
     kept = join.deduplicated()
     assert kept.columns == docs.columns
     assert_rows(kept.select(docs.columns[:5]), {row for row in odd_rows() if row[0] != 2**62})
