@@ -1,16 +1,18 @@
 """Write web pages to Zstandard WARC archives, and read such archives as a table.
 
-Tasks stream whole archives through PyArrow's file systems, so a folder can be a shared mount,
-HDFS or an object store, and no archive has to fit in memory.
+Tasks stream archives through PyArrow's file systems, so a folder can be a shared mount, HDFS or an
+object store, and no archive has to fit in memory. A large one is decoded by many tasks.
 """
 
 from __future__ import annotations
 
+import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,10 +24,12 @@ from pyspark.sql import functions as F
 from creatorgauge.llm.batches import Columns, map_batches
 from creatorgauge.llm.warc_format import (
     MAX_RECORD_BYTES,
+    Part,
     Record,
     WarcError,
     format_record,
     read_archive,
+    split_archive,
     write_archive,
 )
 from creatorgauge.operators.joins import lookup
@@ -35,11 +39,14 @@ from creatorgauge.sources.scratch import materialize
 ENDING = ".warc.zst"
 # A smaller payload costs less than the headers that would refer to it.
 MIN_REVISIT_BYTES = 100
+# A larger archive is read in parts of about this size.
+PART_BYTES = 128 << 20
 # Extension headers that carry the ids of the table of pages.
 PAGE_ID, ORIGINAL_PAGE_ID = "WARC-Page-ID", "WARC-Refers-To-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BUFFER_BYTES, _BATCH_BYTES, _BATCH_RECORDS = 1 << 20, 8 << 20, 2_000
+_PART_TYPE = "struct<start: long, end: long, dictionary: long>"
 _RECORD_COLUMNS = {
     "archive": "string",
     "offset": "long",
@@ -128,10 +135,32 @@ def write_pages(
     return materialize(map_batches(_captures(pages, min_revisit_bytes), write, "archive string, records long"))
 
 
-def _rows(archive: str, strict: bool, limit: int) -> Iterator[tuple]:
+def _open(archive: str) -> BinaryIO:
     file_system, path = _locate(archive)
-    with file_system.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        for offset, record in read_archive(stream, limit):
+    return io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES)
+
+
+def _parts(archives: DataFrame, part_bytes: int, limit: int) -> DataFrame:
+    """A row per `path` and `part`. Small archives are not opened, and stay in the tasks that listed them."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for archive in (path for batch in batches for path in batch["path"].to_pylist()):
+            with _open(archive) as stream:
+                parts = list(split_archive(stream, part_bytes, limit))
+            yield {"path": [archive] * len(parts), "part": parts}
+
+    size, whole = F.col("length"), F.struct(*map(F.lit, Part())).cast(_PART_TYPE)
+    small, large = archives.where(size <= part_bytes), archives.where(size > part_bytes)
+    parts = small.select("path", whole.alias("part"))
+    if tasks := large.agg(F.sum(F.ceil(size / part_bytes))).first()[0]:
+        cut = materialize(map_batches(large.select("path"), split, f"path string, part {_PART_TYPE}"))
+        parts = parts.unionByName(cut.repartitionByRange(tasks, "path", "part.start"))
+    return parts
+
+
+def _rows(archive: str, part: Part, strict: bool, limit: int) -> Iterator[tuple]:
+    with _open(archive) as stream:
+        for offset, record in read_archive(stream, limit, part):
             if isinstance(record, Record):
                 yield archive, offset, record.headers, record.http_head.decode("latin-1"), record.payload, None
             elif strict:
@@ -154,21 +183,50 @@ def _in_batches(rows: Iterable[tuple]) -> Iterator[Columns]:
 
 
 def read_archives(
-    spark: SparkSession, folder: str, *, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    folder: str,
+    *,
+    strict: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """The records of all archives below `folder`: `archive`, `offset`, `headers`, `http_head`, `payload`.
 
     Header names are in lower case. A damaged record fails the job, or without `strict` gives a
-    row that names the `error`. So does a record of over `max_record_bytes`.
+    row that names the `error`. So does a record of over `max_record_bytes`. `part_bytes` only
+    decides where the work is done.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter=f"*{ENDING}", recursiveFileLookup=True)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        archives = (archive for batch in batches for archive in batch["path"].to_pylist())
-        return _in_batches(row for archive in archives for row in _rows(archive, strict, max_record_bytes))
+        parts = ((row["path"], Part(**row["part"])) for batch in batches for row in batch.to_pylist())
+        return _in_batches(row for archive, part in parts for row in _rows(archive, part, strict, max_record_bytes))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _RECORD_COLUMNS.items())
-    return map_batches(listing.load(files.literal_pattern(folder)).select("path"), read, schema)
+    archives = listing.load(files.literal_pattern(folder))
+    return map_batches(_parts(archives, part_bytes, max_record_bytes), read, schema)
+
+
+def restore_pages(records: DataFrame) -> DataFrame:
+    """Turn the responses and revisits among WARC records into pages of `page_id`, `url` and `html`.
+
+    A revisit gets the payload of a response with its digest, or null if there is none. Bytes that
+    are not UTF-8 become U+FFFD. `page_id` is null in the archives of other writers.
+    """
+    headers = F.col("headers")
+    captures = materialize(
+        records.where(headers["warc-type"].isin("response", "revisit")).select(
+            headers[PAGE_ID.lower()].try_cast("long").alias("page_id"),
+            headers["warc-target-uri"].alias("url"),
+            F.make_valid_utf8(F.col("payload").cast("string")).alias("html"),
+            F.lower(headers["warc-payload-digest"]).alias("digest"),
+            (headers["warc-type"] == "revisit").alias("revisit"),
+        )
+    )
+    responses, revisits = captures.where("NOT revisit"), captures.where("revisit").drop("html")
+    revisited = lookup(responses, revisits.select("digest").distinct(), ["digest"], "left_semi")
+    payloads = revisited.groupBy("digest").agg(F.max("html").alias("html"))
+    return responses.unionByName(lookup(revisits, payloads, ["digest"], "left")).select("page_id", "url", "html")
 
 
 def page_index(records: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from itertools import chain
 from typing import BinaryIO, NamedTuple
 
@@ -57,6 +58,14 @@ class Record(NamedTuple):
         return self.block[len(self.http_head) :]
 
 
+class Part(NamedTuple):
+    """The frames from offset `start` up to `end`, or to the last, and the offset of the `dictionary` before them."""
+
+    start: int = 0
+    end: int | None = None
+    dictionary: int | None = None
+
+
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """A WARC 1.1 record with the headers that are not None, and its length."""
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
@@ -171,15 +180,41 @@ def _with_dictionary(content: bytes) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
-def read_archive(stream: BinaryIO, limit: int = MAX_RECORD_BYTES) -> Iterator[tuple[int, Record | WarcError]]:
+def split_archive(stream: BinaryIO, part_bytes: int, limit: int = MAX_RECORD_BYTES) -> Iterator[Part]:
+    """Cut an archive between frames into parts of about `part_bytes`, without decoding any record.
+
+    Searching for a frame's magic number would be quicker, but a payload can hold frames of its own.
+    Damage to the framing stays in the last part, whose reader reports it.
+    """
+    part, dictionary = Part(), None
+    with suppress(WarcError):
+        while start := stream.read(4):
+            offset = stream.tell() - len(start)
+            if offset - part.start >= part_bytes:
+                yield part._replace(end=offset)
+                part = Part(offset, None, dictionary)
+            magic, frame = _read_frame(stream, start, limit)
+            if magic == DICTIONARY_MAGIC:
+                _with_dictionary(frame)
+                dictionary = offset
+    yield part
+
+
+def read_archive(
+    stream: BinaryIO, limit: int = MAX_RECORD_BYTES, part: Part = Part()
+) -> Iterator[tuple[int, Record | WarcError]]:
     """Each record, or what is wrong with it, and the offset of its frame. One record is held at a time.
 
     Frames are delimited by their block headers, so a damaged record costs no other. Damage to the
     framing itself gives a last error, as nothing after it can be found.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
+    decompressor, offset = zstandard.ZstdDecompressor(), part.start
     try:
-        while start := stream.read(4):
+        if part.dictionary is not None:
+            stream.seek(part.dictionary)
+            decompressor = _with_dictionary(_read_frame(stream, stream.read(4), limit)[1])
+        stream.seek(offset)
+        while offset != part.end and (start := stream.read(4)):
             magic, frame = _read_frame(stream, start, limit)
             if magic == DICTIONARY_MAGIC:
                 decompressor = _with_dictionary(frame)

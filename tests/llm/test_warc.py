@@ -7,6 +7,7 @@ import hashlib
 import io
 import random
 import struct
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
@@ -14,7 +15,14 @@ import zstandard
 from pyspark.errors import PythonException
 
 from creatorgauge.llm import reports, reports_sql, warc
-from creatorgauge.llm.warc_format import DICTIONARY_MAGIC, Record, parse_record, read_archive, write_archive
+from creatorgauge.llm.warc_format import (
+    DICTIONARY_MAGIC,
+    Record,
+    parse_record,
+    read_archive,
+    split_archive,
+    write_archive,
+)
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, frame
 
@@ -36,7 +44,12 @@ def skippable(magic: int, content: bytes) -> bytes:
 
 
 def outcomes(archive: bytes, **limits) -> list[bytes | str]:
-    found = read_archive(io.BytesIO(archive), **limits)
+    """The block or the error of each record, which must be the same when the archive is read in parts."""
+    found = list(read_archive(io.BytesIO(archive), **limits))
+    for part_bytes in (1, 1_000):
+        parts = split_archive(io.BytesIO(archive), part_bytes, **limits)
+        in_parts = [entry for part in parts for entry in read_archive(io.BytesIO(archive), part=part, **limits)]
+        assert list(map(repr, in_parts)) == list(map(repr, found))
     return [entry.block if isinstance(entry, Record) else str(entry) for _, entry in found]
 
 
@@ -89,6 +102,7 @@ def test_a_damaged_record_costs_no_other(old, new, error):
 def test_damaged_framing_and_oversized_records():
     whole = zstandard.compress(record())
     assert outcomes(b"") == []
+    assert len(outcomes(skippable(DICTIONARY_MAGIC, whole[:-3]) + whole + whole)) == 1
     assert outcomes(whole + whole[:-3]) == [b"hello", "the archive ends inside a frame"]
     assert outcomes(whole + b"junk" + whole) == [b"hello", "not a Zstandard frame"]
     oversized = zstandard.compress(record(b"0" * 5_000)) + whole
@@ -104,6 +118,19 @@ def test_reading_fails_on_damage_unless_told_to_report_it(spark, tmp_path):
         warc.read_archives(spark, str(tmp_path)).collect()
 
 
+def test_a_large_archive_is_read_by_many_tasks(spark, tmp_path):
+    rng = random.Random(4)
+    # Random bytes are stored as they are, so the frames among them stand in the archive unchanged.
+    blocks = [rng.randbytes(9_000) + zstandard.compress(record()) + rng.randbytes(1_000) for _ in range(61)]
+    for name, own in (("large", blocks[1:]), ("small", blocks[:1])):
+        with open(tmp_path / f"{name}.warc.zst", "wb") as stream:
+            write_archive(stream, map(record, own))
+    records = warc.read_archives(spark, str(tmp_path), part_bytes=50_000)
+    rows = records.selectExpr("payload", "spark_partition_id() AS task").collect()
+    assert sorted(row.payload for row in rows) == sorted(blocks)
+    assert max(Counter(row.task for row in rows).values()) <= 12
+
+
 def test_payloads_survive_the_round_trip_and_revisits_name_their_response(spark, tmp_path):
     rng, folder = random.Random(3), str(tmp_path / "with space & 100% [odd]")
     bodies = [prose(rng, 60, "cc") + "\r\n\r\nWARC/1.1\r\n" for _ in range(40)]
@@ -115,6 +142,9 @@ def test_payloads_survive_the_round_trip_and_revisits_name_their_response(spark,
         holder = row.headers.get("warc-refers-to", row.headers["warc-record-id"])
         assert payloads[holder] == bodies[int(row.headers["warc-page-id"]) % 40]
     assert len(payloads) == 100 and sum(map(bool, payloads.values())) == 40
+    assert_rows(warc.restore_pages(warc.read_archives(spark, folder)), pages.collect())
+    orphans = warc.read_archives(spark, folder).where("headers['warc-page-id'] = '99'")
+    assert_rows(warc.restore_pages(orphans), [(99, "http://example.org/99", None)])
     with pytest.raises(FileExistsError):
         warc.write_pages(pages, folder, NOON)
 
