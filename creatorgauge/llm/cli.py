@@ -67,11 +67,13 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add(read_archives).set_defaults(read=warc.read_archives)
+    add(warc.restore_pages).set_defaults(read=warc.read_archives)
     add(licenses.scan_licenses)
     add(keep_known_languages, min_score=language.MIN_SCORE)
     add(keep_good_documents, host="source", max_failure_rate=quality.MAX_HOST_FAILURE_RATE)
     add(drop_near_duplicates, width=Similarity.width, percent=Similarity.percent)
     add(repeats.remove_repeats, min_length=repeats.MIN_LENGTH)
+    add(repeats.drop_repeated_passages, min_length=repeats.MIN_LENGTH)
     add(winnowing.earlier_matches, k=winnowing.GRAM_LENGTH, window=winnowing.WINDOW)
     add(secret_scan.redact_secrets)
     mix = add(mix_sources, volume=mixing.Mixture.volume, max_repeats=mixing.Mixture.max_repeats, seed=0)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from creatorgauge.llm.batches import Columns, batch_udf, map_batches
-from creatorgauge.llm.columns import DOCUMENT_KEY_TYPE, attach, document_key, text_bytes, unused_name
+from creatorgauge.llm.columns import DOCUMENT_KEY_TYPE, attach, document_key, text_bytes, unused_name, with_text
 from creatorgauge.llm.suffix_index import SuffixIndex
 from creatorgauge.operators.joins import lookup, stack
 from creatorgauge.sources.scratch import materialize, release
@@ -145,6 +145,25 @@ def _cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     return pa.array(results, pa.struct({"spans": spans, "kept": pa.binary()}))
 
 
+def _index_in_batches(docs: DataFrame, min_length: int, batches: int) -> SuffixIndex:
+    index = SuffixIndex(min_length, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    for number in range(batches):
+        index.add(docs.where(batch == number))
+    index.close()
+    return index
+
+
+def _with_cuts(docs: DataFrame, index: SuffixIndex, name: str) -> DataFrame:
+    """Add the column `name`, with each text's `spans` and `kept` bytes."""
+    ranges = repeated_ranges(docs, index.sites(), index.min_length)
+    listed = ranges.groupBy(F.col("document").alias("key")).agg(
+        F.collect_set(F.struct("start", "end")).alias("value")
+    )
+    cut_out = batch_udf(_cut_out, "struct<spans: array<struct<start: int, end: int>>, kept: binary>")
+    return attach(docs, document_key(), listed, name).withColumn(name, cut_out(text_bytes(), name))
+
+
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, batches: int = BATCHES) -> DataFrame:
     """Cut out every byte inside a string of `min_length` UTF-8 bytes that also starts anywhere else.
 
@@ -154,12 +173,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, batches: int =
     A null text keeps no bytes. All documents are dealt into `batches`, which are indexed one after
     the other. The result does not depend on their number.
     """
-    index = SuffixIndex(min_length, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    for number in range(batches):
-        index.add(docs.where(batch == number))
-    index.close()
-    return remove_indexed_repeats(docs, index)
+    return remove_indexed_repeats(docs, _index_in_batches(docs, min_length, batches))
 
 
 def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
@@ -167,11 +181,29 @@ def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
 
     The index may hold further documents, such as ones withdrawn since. Their strings do not count.
     """
-    ranges = repeated_ranges(docs, index.sites(), index.min_length)
-    listed = ranges.groupBy(F.col("document").alias("key")).agg(
-        F.collect_set(F.struct("start", "end")).alias("value")
-    )
-    cut_out = batch_udf(_cut_out, "struct<spans: array<struct<start: int, end: int>>, kept: binary>")
     name = unused_name(docs, "cuts")
-    cut = attach(docs, document_key(), listed, name).withColumn(name, cut_out(text_bytes(), name))
+    cut = _with_cuts(docs, index, name)
     return cut.withColumns({"spans": F.col(name)["spans"], "kept": F.col(name)["kept"]}).drop(name)
+
+
+def _text_between(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each stretch is decoded alone, so that the halves of two cut characters cannot join into a third."""
+
+    def between(text: bytes, own: list[dict]) -> str:
+        starts, ends = ([span[bound] for span in own] for bound in ("start", "end"))
+        return "".join(text[end:start].decode(errors="ignore") for end, start in zip([0, *ends], [*starts, None]))
+
+    cut = zip(texts, spans.to_pylist())
+    return pa.array([between(text.as_py(), own) if own else None for text, own in cut], pa.string())
+
+
+def drop_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH, batches: int = BATCHES) -> DataFrame:
+    """Take the repeated strings of `min_length` bytes out of `text`, and bring any `n_chars` up to date.
+
+    The cuts are those of `remove_repeats`, widened to whole characters. Every row and column
+    stays, and a row without repeats or without a text is unchanged.
+    """
+    name = unused_name(docs, "cuts")
+    cut = _with_cuts(docs, _index_in_batches(docs, min_length, batches), name)
+    shortened = batch_udf(_text_between, "string")(text_bytes(), F.col(name)["spans"])
+    return with_text(cut, shortened).drop(name)

@@ -18,6 +18,7 @@ def test_steps_can_be_chained(spark, tmp_path):
     steps = [
         ["keep_good_documents"],
         ["drop_near_duplicates", "--percent", "90"],
+        ["drop_repeated_passages"],
         ["mix_sources", "--weights", '{"web": 1}', "--volume", "2"],
         ["pack_sequences", "--vocabulary", str(reports.default_vocabulary()), "--capacity", "4096"],
     ]
@@ -33,6 +34,8 @@ def test_archives_are_listed_and_no_output_is_overwritten(spark, tmp_path):
     arguments = ["read_archives", str(tmp_path / "crawl"), str(tmp_path / "records")]
     cli.main(arguments, spark)
     assert [row.payload for row in spark.read.parquet(arguments[-1]).collect()] == [b"<p>"]
+    cli.main(["restore_pages", str(tmp_path / "crawl"), str(tmp_path / "pages")], spark)
+    assert spark.read.parquet(str(tmp_path / "pages")).collect() == pages.collect()
     with pytest.raises(AnalysisException, match="already exists"):
         cli.main(arguments, spark)
 

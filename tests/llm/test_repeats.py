@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from creatorgauge.llm import reports, suffix_index
-from creatorgauge.llm.repeats import remove_indexed_repeats, remove_repeats
+from creatorgauge.llm.repeats import drop_repeated_passages, remove_indexed_repeats, remove_repeats
 from creatorgauge.llm.suffix_index import StoredSuffixIndex, SuffixIndex
 from tests.llm.corpus import documents, edited, odd_rows, prose, rows_of, sample_rows, with_clashing_columns
 from tests.support import NO_BROADCAST, assert_rows, initial_plan, settings
@@ -125,3 +125,13 @@ def test_the_report_on_sample_odd_and_empty_tables(spark, sample_data, odd, empt
             for size in [len((text or "").encode())]
         ]
         assert_rows(reports.repeated_passages(spark, folder), expected)
+
+
+def test_dropping_passages_leaves_whole_characters(spark):
+    passage = prose(random.Random(8), 200)
+    # In UTF-8, é and ĩ end with the same byte, and ä and ö begin with the same.
+    rows = rows_of([f"one é{passage}ä end", f"two ĩ{passage}ö close", passage, "unchanged é", "", None])
+    docs = with_clashing_columns(documents(spark, rows))
+    shortened = drop_repeated_passages(docs, batches=1)
+    assert shortened.dtypes == docs.dtypes
+    assert_rows(shortened.select(docs.columns[:5]), rows_of(["one  end", "two  close", "", "unchanged é", "", None]))
