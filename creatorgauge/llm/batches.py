@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,8 @@ from pyspark.sql.types import StructType
 
 # Work on a batch of texts takes several times its size, too much for small executors at Spark's 64 MB.
 _BATCH_SIZE_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+# A smaller group leaves too little memory behind to be worth the time of giving it back.
+_LARGE_GROUP_BYTES = 1 << 20
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
@@ -22,10 +27,32 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SIZE_SETTING, _BATCH_SIZE)
 
 
+def _give_back_memory() -> None:
+    """Spark reuses its Python workers, whose allocators would each keep the most that any task took."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function, which shrinks the heap.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def _then_give_back_memory(results: Iterable) -> Iterator:
+    yield from results
+    _give_back_memory()
+
+
 def batch_udf(function: Callable, returns: str) -> Callable:
     """A column function from one that maps Arrow arrays, or an iterator of them, to Arrow arrays."""
     _limit_batches(SparkSession.active())
-    return F.arrow_udf(function, returns)
+
+    @wraps(function)
+    def run(*columns: pa.Array | Iterator[pa.Array]) -> pa.Array | Iterator[pa.Array]:
+        result = function(*columns)
+        if isinstance(result, Iterator):
+            return _then_give_back_memory(result)
+        _give_back_memory()
+        return result
+
+    return F.arrow_udf(run, returns)
 
 
 def map_batches(
@@ -39,7 +66,8 @@ def map_batches(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in function(batches))
+        results = (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in function(batches))
+        return _then_give_back_memory(results)
 
     return rows.mapInArrow(run, struct)
 
@@ -51,7 +79,10 @@ def map_groups(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(function(group), arrow_schema)
+        result = pa.Table.from_pydict(function(group), arrow_schema)
+        if group.get_total_buffer_size() >= _LARGE_GROUP_BYTES:
+            _give_back_memory()
+        return result
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
