@@ -1,7 +1,7 @@
 """Operators that turn raw text into training data for language models.
 
 They work on a table of documents with the columns `doc_id` (an integer), `text`, `lang`, `source`
-and `n_chars`. All of them treat odd input alike:
+and `n_chars`, or on one of embeddings; see `vectors`. All of them treat odd input alike:
 
 - A null text is an empty text, and an empty table gives an empty result.
 - `doc_id` may be null or repeat. Every row counts as a document of its own.

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorgauge.llm import language, licenses, mixing, packing, quality, repeats, secret_scan, warc, winnowing
+from creatorgauge.llm.exact_duplicates import PREFIX_BYTES, ExactDuplicates
 from creatorgauge.llm.near_duplicates import JaccardJoin
 from creatorgauge.llm.shingles import Similarity
+from creatorgauge.llm.vector_codes import ENTRIES, PARTS, ROUNDS, encode_vectors, save_codebooks, train_codebooks
+from creatorgauge.llm.vectors import fixed_point
+from creatorgauge.llm.whitening import fit_whitening, whiten
 from creatorgauge.session import build_session
 
 
@@ -28,6 +32,11 @@ def keep_good_documents(docs: DataFrame, host: str, max_failure_rate: float) ->
     return quality.keep_good_documents(docs, F.col(host), max_failure_rate)
 
 
+def drop_exact_duplicates(docs: DataFrame, prefix_bytes: int) -> DataFrame:
+    """Keep the document with the least id among those that differ in white space at most."""
+    return ExactDuplicates(docs, prefix_bytes=prefix_bytes).deduplicated()
+
+
 def drop_near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
     return JaccardJoin(docs, Similarity(width, percent)).deduplicated()
@@ -43,6 +52,21 @@ def pack_sequences(docs: DataFrame, vocabulary: str, capacity: int, end_id: int)
     return packing.assemble_sequences(packing.pack(packing.cut_pieces(docs, vocabulary, capacity, end_id), capacity))
 
 
+def whiten_embeddings(vectors: DataFrame, components: int | None) -> DataFrame:
+    """Add each embedding's values on the leading principal components, scaled to variance 1."""
+    return whiten(vectors, fit_whitening(vectors, components))
+
+
+def compress_embeddings(
+    vectors: DataFrame, codebooks: str, scale: int, parts: int, entries: int, rounds: int
+) -> DataFrame:
+    """Replace each embedding by a code of one byte per part, and store the codebooks that decode it."""
+    integers = vectors.withColumn("embedding", fixed_point(scale))
+    books = train_codebooks(integers, parts, entries, rounds)
+    save_codebooks(vectors.sparkSession, books, codebooks)
+    return encode_vectors(integers, books).drop("embedding")
+
+
 def read_archives(records: DataFrame) -> DataFrame:
     """List the records of the Zstandard WARC archives in a folder. A damaged one fails the step."""
     return records.drop("error")
@@ -71,6 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(licenses.scan_licenses)
     add(keep_known_languages, min_score=language.MIN_SCORE)
     add(keep_good_documents, host="source", max_failure_rate=quality.MAX_HOST_FAILURE_RATE)
+    add(drop_exact_duplicates, prefix_bytes=PREFIX_BYTES)
     add(drop_near_duplicates, width=Similarity.width, percent=Similarity.percent)
     add(repeats.remove_repeats, min_length=repeats.MIN_LENGTH)
     add(repeats.drop_repeated_passages, min_length=repeats.MIN_LENGTH)
@@ -80,6 +105,9 @@ def build_parser() -> argparse.ArgumentParser:
     mix.add_argument("--weights", type=json.loads, required=True, help='as {"books": 3}; other sources are left out')
     pack = add(pack_sequences, capacity=packing.SEQUENCE_TOKENS, end_id=packing.END_OF_DOCUMENT)
     pack.add_argument("--vocabulary", required=True, help="a JSON file of the tokenizers library")
+    add(whiten_embeddings).add_argument("--components", type=int, help="default all")
+    compress = add(compress_embeddings, scale=1024, parts=PARTS, entries=ENTRIES, rounds=ROUNDS)
+    compress.add_argument("--codebooks", required=True, help="a new folder for the codebooks")
     return parser
 
 

@@ -1,11 +1,12 @@
 """Each operator run with its production settings over a whole table, reported in one row per input.
 
-`folder` holds `documents.parquet` and `pages.parquet`. Texts, spans and token ids are reported by
-digest, so that two runs can be compared without keeping a copy of the corpus.
+`folder` holds `documents.parquet`, `pages.parquet` and `embeddings.parquet`. Texts, spans and token
+ids are reported by digest, so that two runs can be compared without keeping a copy of the corpus.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,22 +14,45 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorgauge.llm import language, licenses, mixing, packing, quality, repeats, secret_scan, warc
-from creatorgauge.llm.columns import text_bytes
+from creatorgauge.llm import (
+    language,
+    licenses,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    secret_scan,
+    vector_codes,
+    warc,
+    whitening,
+)
+from creatorgauge.llm.columns import text_bytes, text_or_empty
+from creatorgauge.llm.exact_duplicates import ExactDuplicates, collapse_white_space
 from creatorgauge.llm.near_duplicates import JaccardJoin
-from creatorgauge.sources.scratch import scratch_path
+from creatorgauge.llm.vectors import fixed_point
+from creatorgauge.operators.joins import lookup
+from creatorgauge.sources.scratch import materialize, scratch_path
 from creatorgauge.sources.tables import table_path
 
 MIXTURE = mixing.Mixture(mixing.cyclic_weights([3, 1, 2]), volume=1.5, max_repeats=2)
 VOCABULARY = "byte_bpe_50k.json"
 # The table of pages does not say when they were fetched.
 UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
+# Embeddings are reported as integers in steps of 1 / 1024, which makes their sums exact.
+EMBEDDING_SCALE = 1024
+WHITENING_OFFSET, WHITENED_COMPONENTS = 100_000, 8
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def read_embeddings(spark: SparkSession, folder: str, offset: int = 0) -> DataFrame:
+    """The embeddings as integers."""
+    rows = spark.read.parquet(table_path(folder, "embeddings"))
+    return rows.withColumn("embedding", fixed_point(EMBEDDING_SCALE, offset))
+
+
 def default_vocabulary() -> Path:
     """The vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
     return Path(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -111,3 +135,53 @@ def archived_pages(
     output = output or scratch_path(spark, "archives")
     warc.write_pages(spark.read.parquet(table_path(folder, "pages")), output, captured_at)
     return warc.page_index(warc.read_archives(spark, output))
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays in place of each, among those that differ from it in white space at most."""
+    digest = F.sha2(collapse_white_space(text_or_empty()), 256).alias("text_sha256")
+    groups = ExactDuplicates(read_documents(spark, folder), carried=[digest]).groups()
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def _deviation(fitted: whitening.Moments) -> Column:
+    """The squared distance of an integer vector from the mean, times n²; null if that does not fit 64 bits."""
+    sums = F.array(*map(F.lit, fitted.sums.tolist())).try_cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(fitted.n)), total))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's value on the eight leading whitened components, one to a row, with the fit's error."""
+    vectors = read_embeddings(spark, folder, WHITENING_OFFSET)
+    model = whitening.fit_whitening(vectors, WHITENED_COMPONENTS)
+    projected = whitening.whiten(vectors, model)
+    whitened = materialize(projected.select("vec_id", "whitened", _deviation(model.fitted).alias("deviation")))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(whitening.identity_error(whitened, model)).alias("identity_error"),
+    )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's code of four bytes, with what the codes lose of it and of all with its label."""
+    vectors = read_embeddings(spark, folder)
+    books = vector_codes.train_codebooks(vectors)
+    encoded = vector_codes.encode_vectors(vectors, books)
+    # A null inside a struct equals another, so the rows without a label meet in the join.
+    coded = materialize(encoded.select("vec_id", "code", "error", F.struct("label").alias("label")))
+    totals = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    listed = ",".join(map(str, books.entries.ravel().tolist()))
+    return lookup(coded.where("code IS NOT NULL"), totals, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

@@ -66,3 +66,9 @@ linked AS (
               AS refers_to
     FROM payloads)
 SELECT * EXCLUDE (refers_to), IF(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to FROM linked"""
+
+EXACT_DUPLICATE_GROUPS = r"""
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id IS NOT DISTINCT FROM min(doc_id) OVER same AS kept, sha256(content) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents)
+WINDOW same AS (PARTITION BY content)"""
