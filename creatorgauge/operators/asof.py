@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorgauge.operators.joins import salted_join, stack
+from creatorgauge.sources.scratch import materialize
 
 
 def asof_join(
@@ -43,16 +44,18 @@ def asof_join(
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add as `name` the last non-null `value` among the key's rows before each one in `order`.
 
-    The first column of `order` is a time. It and the keys must not be null. One window runs within
-    each day, and another over one row per day. `rows` is read twice and should be a stored table.
+    The keys must not be null. The rows are cut into ranges of like size, which part even those that
+    tie in `order`. One window runs within each range, and another over one row per key and range.
     """
-    dated, key_day = rows.withColumn("_day", F.to_date(order[0])), [*keys, "_day"]
-    entry = F.when(F.isnotnull(value), F.struct(F.struct(*order), F.col(value).alias("_value")))
-    earlier_days = Window.partitionBy(*keys).orderBy("_day")
+    tie_break = F.xxhash64(*rows.columns)
+    ranged = materialize(rows.repartitionByRange(*keys, *order, tie_break).withColumn("_range", F.spark_partition_id()))
+    key_range, place = [*keys, "_range"], [*order, tie_break]
+    entry = F.when(F.isnotnull(value), F.struct(F.struct(*place), F.col(value).alias("_value")))
+    earlier_ranges = Window.partitionBy(*keys).orderBy("_range")
     carried_in = (
-        dated.groupBy(*key_day)
+        ranged.groupBy(*key_range)
         .agg(F.max(entry)["_value"].alias("_closing"))
-        .select(*key_day, F.expr("lag(_closing) IGNORE NULLS").over(earlier_days).alias("_carried"))
+        .select(*key_range, F.expr("lag(_closing) IGNORE NULLS").over(earlier_ranges).alias("_carried"))
     )
-    same_day = F.expr(f"lag(`{value}`) IGNORE NULLS").over(Window.partitionBy(*key_day).orderBy(*order))
-    return dated.join(carried_in, key_day).select(*rows.columns, F.coalesce(same_day, "_carried").alias(name))
+    same_range = F.expr(f"lag(`{value}`) IGNORE NULLS").over(Window.partitionBy(*key_range).orderBy(*place))
+    return ranged.join(carried_in, key_range).select(*rows.columns, F.coalesce(same_range, "_carried").alias(name))
