@@ -17,10 +17,12 @@ from creatorgauge.jobs import JOBS
 from creatorgauge.metrics.members import with_clean_handles
 from creatorgauge.metrics.raw_scores import POPULARITY_BY_ZERO_VIEW_RULE
 from creatorgauge.operators.scaling import Scale
+from creatorgauge.periods import parse_period
 from creatorgauge.session import build_session
 from creatorgauge.sources.database import Database
-from creatorgauge.sources.folders import DailyFolders, WeeklyFolders
+from creatorgauge.sources.folders import DailyFolders, PeriodFolders, WeeklyFolders
 from creatorgauge.sources.layouts import assemble
+from creatorgauge.sources.quarantine import Quarantine, naming_unreadable_files
 from creatorgauge.sources.tables import Tables
 
 
@@ -45,6 +47,10 @@ OPTIONS = {
     "later": {"metavar": "PATH"},
     "campaigns": {"metavar": "PATH"},
     "snapshots": {"metavar": "PATH"},
+    "inboxes": {"metavar": "PATH", "help": "folder with one <table>.parquet folder per table, where files arrive"},
+    "periods": {"type": parse_period, "nargs": "+", "metavar": "PERIOD", "help": "such as 2025-W01 2024-12-26"},
+    "skip_unreadable": {"action": "store_true", "help": "report unreadable files and go on without them"},
+    "milestones": {"type": int, "nargs": "+", "metavar": "LIKES"},
     "feeds": {"nargs": "+", "metavar": "FEED"},
     "feed_paths": {"type": _pairs, "metavar": "FEED=PATH,..."},
     "offsets": {"type": int, "nargs": 2, "metavar": "DAYS", "help": "days before the run date"},
@@ -60,8 +66,10 @@ def _add_input_options(parser: argparse.ArgumentParser) -> None:
     inputs.add_argument("--data", metavar="PATH", help="folder with one <table>.parquet per table")
     inputs.add_argument("--weekly-folders", type=_pairs, default={}, metavar="FEED=PATH,...")
     inputs.add_argument("--daily-folders", metavar="PATH")
+    inputs.add_argument("--snapshot-store", metavar="PATH", help="the output of take_in_snapshots")
     inputs.add_argument("--snapshot-ending", default=".parquet", help="read only such files in the folders")
     inputs.add_argument("--database-tables", type=_pairs, default={}, metavar="TABLE=NAME,...")
+    inputs.add_argument("--quarantine", metavar="PATH", help="report unreadable files there and go on without them")
     inputs.add_argument("--clean-handles", metavar="HOST", help="also match members who typed a link")
 
 
@@ -109,14 +117,17 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Tables:
         folder=args.data,
         weekly=[WeeklyFolders(spark, root, ending, feed) for feed, root in args.weekly_folders.items()],
         daily=args.daily_folders and DailyFolders(spark, args.daily_folders, ending),
+        store=args.snapshot_store and PeriodFolders(spark, args.snapshot_store),
         database=args.database,
         database_tables=args.database_tables,
+        quarantine=args.quarantine and Quarantine(spark, args.quarantine),
     )
     if args.clean_handles:
         return tables.replacing(members=with_clean_handles(tables["members"], args.clean_handles))
     return tables
 
 
+@naming_unreadable_files()
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")

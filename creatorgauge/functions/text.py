@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,6 +70,12 @@ def hashtags(caption: ColumnOrName) -> Column:
     return F.regexp_extract_all(caption, F.lit(r"#([\p{L}\p{M}\p{N}_]+)"), 1)
 
 
+def tag_names(caption: ColumnOrName) -> Column:
+    """The distinct hashtags of a caption with A to Z lowered. Unlike in `hashtags`, a sign like ² or ½ ends one."""
+    typed = F.regexp_extract_all(caption, F.lit(r"#([\p{L}\p{M}\p{Nd}_]+)"), 1)
+    return F.array_distinct(F.transform(typed, lambda tag: F.translate(tag, ascii_uppercase, ascii_lowercase)))
+
+
 def caption_words(caption: ColumnOrName) -> Column:
     """The words, hashtags and emoji of a caption. Mentions name people, not topics, and are skipped."""
     words = F.regexp_extract_all(caption, F.lit(r"@[A-Za-z0-9._]+|(#?[\p{L}\p{M}\p{N}]+|\p{So})"), 1)

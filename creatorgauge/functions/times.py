@@ -49,7 +49,7 @@ def next_week() -> dict[str, Column]:
 
 def week_label() -> Column:
     """The row's week, written like 2025-W01."""
-    return F.format_string("%d-W%02d", *WEEK)
+    return F.expr("concat(string(iso_year), '-W', lpad(string(iso_week), 2, '0'))")
 
 
 def in_weeks(weeks: Iterable[Week]) -> Column:

@@ -15,9 +15,11 @@ from creatorgauge.plans import (
     benchmarks,
     campaigns,
     cohorts,
+    content,
     inflated_audiences,
     ingestion,
     insight_metrics,
+    intake,
     membership,
     networks,
     public_metrics,
@@ -34,11 +36,13 @@ JOB_MODULES = (
     campaigns,
     account_analysis,
     ingestion,
+    intake,
     quality,
     public_metrics,
     insight_metrics,
     membership,
     sales_insights,
+    content,
     cohorts,
     audience,
     benchmarks,

@@ -21,7 +21,7 @@ from creatorgauge.operators.dedupe import dedupe
 from creatorgauge.operators.joins import JoinType, lookup
 from creatorgauge.operators.scaling import ONE_TO_FIVE, Scale, scale_within
 from creatorgauge.sources.schemas import WEEKLY_KEYS
-from creatorgauge.sources.scratch import materialize
+from creatorgauge.sources.scratch import materialize_counting
 from creatorgauge.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -104,13 +104,17 @@ def connected_for_analysis(tables: Tables, tiers: TierScheme, zero_views: str) -
 def score(candidates: DataFrame, tables: Tables, scale: Scale = ONE_TO_FIVE) -> DataFrame:
     """Scale the candidates' metrics within period, category and tier, and attach the member.
 
-    Candidates with an infinite metric cannot be scaled. Their number is logged.
+    Candidates with an infinite metric cannot be scaled. Their number is logged, with the metrics at fault.
     """
     period = [name for name in [*WEEK, "load_day"] if name in candidates.columns]
     metrics = [name for name in INSIGHT_METRICS if name in candidates.columns]
     measured = candidates.select(*period, *IDENTITY, *metrics)
-    raw = materialize(members.with_member(measured, tables["members"]).drop("match_cnt"))
-    infinite = raw.where(any_infinite(metrics)).count()
-    level = logging.WARNING if infinite else logging.INFO
-    log.log(level, "%d rows hold an infinite metric and are not scored", infinite)
+    raw, infinite = materialize_counting(
+        members.with_member(measured, tables["members"]).drop("match_cnt"),
+        overall=any_infinite(metrics),
+        **{name: any_infinite([name]) for name in metrics},
+    )
+    at_fault = "".join(f"; {infinite[name]} in {name}" for name in metrics if infinite[name])
+    level = logging.WARNING if at_fault else logging.INFO
+    log.log(level, "%d rows hold an infinite metric and are not scored%s", infinite["overall"], at_fault)
     return scale_within(raw, [*period, *COHORT], metrics, scale)

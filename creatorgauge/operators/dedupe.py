@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creatorgauge.periods import Period, parse_period
+
 
 def _nulls_last(columns: Sequence[str]) -> Column:
     """A struct that holds the columns and sorts by them in turn, nulls last."""
@@ -44,8 +45,8 @@ def dedupe_with_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def period_fingerprints(rows: DataFrame, period: Column) -> dict[date, str]:
-    """For each `period`, a text that changes when a row is added, altered or removed. Only sums are shuffled."""
+def period_fingerprints(rows: DataFrame, label: Column) -> dict[Period, str]:
+    """For each period `label`, a text that changes when a row is added, altered or removed. Only sums are shuffled."""
     row_hash = F.xxhash64(_nulls_last(sorted(rows.columns))).cast("decimal(20)")
-    totals = rows.groupBy(period).agg(F.count("*"), F.sum(row_hash)).collect()
-    return {day: f"{count}-{int(total) % 2**64:016x}" for day, count, total in totals}
+    totals = rows.groupBy(label).agg(F.count("*"), F.sum(row_hash)).collect()
+    return {parse_period(period): f"{count}-{int(total) % 2**64:016x}" for period, count, total in totals}

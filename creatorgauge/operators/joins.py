@@ -79,12 +79,15 @@ def _join_in_shards(
     how: JoinType,
     spread_by: str,
     hot: _HotKeys,
+    multiplying: bool = False,
 ) -> DataFrame:
     # The partition id spreads exact copies too. Unlike a random salt, it is the same when a lost
     # task is run again.
     shards = F.when(hot.condition, hot.shards).otherwise(1)
     salted = rows.withColumn("_shard", F.pmod(F.hash(spread_by, F.spark_partition_id()), shards))
     copied = other.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    if multiplying:
+        salted, copied = (side.repartition(hot.shards, *keys, "_shard") for side in (salted, copied))
     return salted.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
@@ -96,16 +99,18 @@ def salted_join(
     *,
     spread_by: str,
     hot_rows: int = HOT_KEY_ROWS,
+    multiplying: bool = False,
 ) -> DataFrame:
     """Join after spreading each hot key of `rows` over many tasks, by the column `spread_by`.
 
     Only the partners of hot keys are copied. Finding those keys takes one extra pass over the key
-    columns, so `rows` should be a stored table; for anything costlier use `lookup`.
+    columns, so `rows` should be a stored table; for anything costlier use `lookup`. If the join is
+    `multiplying`, with few rows in and many out, its shards are not merged again for being small.
     """
     hot = _find_hot_keys(rows, keys, hot_rows)
     if hot is None:
         return rows.join(other, list(keys), how)
-    return _join_in_shards(rows, other, keys, how, spread_by, hot)
+    return _join_in_shards(rows, other, keys, how, spread_by, hot, multiplying)
 
 
 def left_join_many(

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 # Jobs never read the clock, so that any run can be repeated. A scheduler passes its own date.
 DEFAULT_RUN_DATE = date(2025, 1, 1)
@@ -34,6 +35,36 @@ class Week(NamedTuple):
         return f"{self.iso_year}-W{self.iso_week:02d}"
 
 
+# A snapshot's period: the week of a public collection, or the load day of insights.
+Period = Week | date
+ALL_WEEKS = "all weeks"
+# What a job needs of a table: some periods, all weeks and no load day, or None for everything.
+Periods = frozenset[Period] | Literal["all weeks"] | None
+
+PERIOD_PATTERN = r"\d{4}-W\d\d|\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+
+
+def parse_period(label: str) -> Period:
+    """The period written like 2025-W01 or 2024-12-26, as `str` gives it."""
+    if week := re.fullmatch(r"(\d+)-W(\d\d)", label):
+        return Week(int(week[1]), int(week[2]))
+    return date.fromisoformat(label)
+
+
+def needed_weeks(periods: Periods) -> frozenset[Week] | None:
+    """The weeks among `periods`, or None for all."""
+    if periods in (None, ALL_WEEKS):
+        return None
+    return frozenset(period for period in periods if isinstance(period, Week))
+
+
+def needed_days(periods: Periods) -> frozenset[date] | None:
+    """The load days among `periods`, or None for all."""
+    if periods == ALL_WEEKS:
+        return frozenset()
+    return periods and periods - needed_weeks(periods)
+
+
 def scored_load_day(run_date: date) -> date:
     """The later of the two load days that a run over linked accounts compares."""
     return run_date - INSIGHT_DELAY

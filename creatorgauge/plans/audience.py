@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creatorgauge.functions.tiers import STANDARD_TIERS, TIER, WIDE_TIERS, tier
-from creatorgauge.functions.times import WEEK, in_weeks, load_day, week_start
+from creatorgauge.functions.times import WEEK, in_weeks, load_day, week_label, week_start
 from creatorgauge.metrics import ACCOUNT_DAY, followers, profiles
 from creatorgauge.metrics.cleaning import REACTIONS
 from creatorgauge.operators.dedupe import period_fingerprints
 from creatorgauge.periods import Week
 from creatorgauge.sources import files
+from creatorgauge.sources.ledger import FileLedger, count_by_file
 from creatorgauge.sources.scratch import scratch_path
 from creatorgauge.sources.stores import KeyedTable
 from creatorgauge.sources.tables import Source, open_tables
@@ -122,21 +123,34 @@ def _merge_weeks(history: KeyedTable, change: str, accounts: DataFrame, mondays:
     history.upsert(change, with_vanished, delete_if=F.isnull("weeks"))
 
 
-def account_profile_history(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Keep a versioned history of each account's handle, connection flag and tier.
-
-    Every week that is new, or whose rows have changed since it was merged, is merged, in whatever
-    order they arrive. Running twice changes nothing. A backlog of earlier weeks is caught up in one
-    step, and the latest week is then merged on its own.
-    """
-    history = profile_history_table(spark, output or scratch_path(spark, "profile-history"))
-    accounts, receipts = open_tables(spark, source)["accounts"], f"{history.root}/_merged"
+def _merge_changed_weeks(history: KeyedTable, accounts: DataFrame) -> None:
+    """A receipt keeps the fingerprint of each week as it was merged."""
+    spark, receipts = history.spark, f"{history.root}/_merged"
     merged = dict(receipt.split("/")[-2:] for receipt in files.matching(spark, f"{receipts}/*/*/*"))
-    arrived = period_fingerprints(accounts, week_start())
+    arrived = {week.monday: fingerprint for week, fingerprint in period_fingerprints(accounts, week_label()).items()}
     pending = sorted(monday for monday, fingerprint in arrived.items() if merged.get(str(monday)) != fingerprint)
     for mondays in filter(None, (pending[:-1], pending[-1:])):
         change = f"merge-{len(history.applied()):08d}"
         _merge_weeks(history, change, accounts, mondays)
         for monday in mondays:
             files.make_folder(spark, f"{receipts}/{change}/{monday}/{arrived[monday]}")
+
+
+def account_profile_history(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Keep a versioned history of each account's handle, connection flag and tier.
+
+    Every week that is new, or whose rows have changed since it was merged, is merged, in whatever
+    order they arrive. Of a table of files, only the weeks that a new or changed file touches are
+    looked at. A backlog of earlier weeks is caught up in one step, and the latest week is then
+    merged on its own. Running twice changes nothing.
+    """
+    history = profile_history_table(spark, output or scratch_path(spark, "profile-history"))
+    tables, ledger = open_tables(spark, source), FileLedger(spark, f"{history.root}/_ledger")
+    if "accounts" not in tables.paths:
+        _merge_changed_weeks(history, tables["accounts"])
+    elif arrivals := ledger.arrivals("accounts", tables.paths["accounts"], True, tables.quarantine):
+        counts = count_by_file(arrivals.rows.withColumn("period", week_label()))
+        weeks = {week for _, week in counts} | arrivals.outdated_periods
+        _merge_changed_weeks(history, tables.open("accounts", frozenset(weeks)).where(in_weeks(weeks)))
+        ledger.record(f"files-{len(ledger.updates())}", arrivals, counts)
     return history.read().drop("weeks")

@@ -24,8 +24,8 @@ def require_columns(rows: DataFrame, required: Iterable[str], description: str)
         raise SchemaError(f"{description} lacks the column {', '.join(missing)}")
 
 
-def conform(rows: DataFrame, table: str, description: str | None = None) -> DataFrame:
-    """`rows` with exactly the declared columns and types of `table`.
+def conform(rows: DataFrame, table: str, description: str | None = None, also: Iterable[str] = ()) -> DataFrame:
+    """`rows` with exactly the declared columns and types of `table`, and `also` some others as they are.
 
     The table's first column, its key, is required; other absent columns become null, and so does
     NaN. Integer ids become decimal text. Floating-point ids are refused, as their last digits are gone.
@@ -42,7 +42,7 @@ def conform(rows: DataFrame, table: str, description: str | None = None) -> Data
             return "NULL"
         return f"nanvl({name}, NULL)" if found[name] in _FLOATING_TYPES else name
 
-    return rows.selectExpr(*[f"CAST({value(name)} AS {kind}) AS {name}" for name, kind in declared.items()])
+    return rows.selectExpr(*[f"CAST({value(name)} AS {kind}) AS {name}" for name, kind in declared.items()], *also)
 
 
 def stack_feeds(spark: SparkSession, table: str, feed_paths: Mapping[str, str]) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,6 +15,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def from_uri(uri: str) -> str:
+    """A file's path as listings give it. Scans encode it, and vary in their slashes."""
+    return unquote(uri.replace(":///", ":/", 1))
+
+
 def literal_pattern(text: str) -> str:
     """A glob pattern that matches exactly `text`."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
@@ -25,11 +31,27 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of the non-empty files at or below `path`. None is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
+
+
 def listing_digest(spark: SparkSession, path: str) -> str:
     """A short name for the files at or below `path`, which changes when one is added, removed or rewritten."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     digest = F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-    return listing.agg(F.hex(digest)).first()[0]
+    return listing(spark, path).agg(F.hex(digest)).first()[0]
+
+
+def name_below(spark: SparkSession, folder: str) -> Column:
+    """In a scan of files, the URL-encoded path of each row's file from `folder` on, which a move of that keeps."""
+    file_system, location = _locate(spark, folder)
+    _, qualified = _locate(spark, file_system.makeQualified(location).toString())
+    return F.substr("_metadata.file_path", F.lit(len(qualified.toUri().toString().rstrip("/")) + 2))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cache
 
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creatorgauge.functions.times import fixed_week
 from creatorgauge.operators.joins import stack
-from creatorgauge.periods import Week
+from creatorgauge.periods import Periods, Week, needed_days, needed_weeks
 from creatorgauge.sources.database import Database
 from creatorgauge.sources.feeds import conform
-from creatorgauge.sources.folders import DailyFolders, WeeklyFolders
-from creatorgauge.sources.schemas import COLUMNS, DAILY_TABLES, WEEKLY_TABLES, finest_id
+from creatorgauge.sources.folders import DailyFolders, PeriodFolders, WeeklyFolders
+from creatorgauge.sources.quarantine import Quarantine
+from creatorgauge.sources.schemas import COLUMNS, DAILY_TABLES, SNAPSHOT_TABLES, WEEKLY_TABLES, finest_id
 from creatorgauge.sources.scratch import materialize
-from creatorgauge.sources.tables import Periods, Tables, open_tables
+from creatorgauge.sources.tables import Tables, open_tables
 
 
 def assemble(
@@ -25,17 +27,23 @@ def assemble(
     folder: str | None = None,
     weekly: Sequence[WeeklyFolders] = (),
     daily: DailyFolders | None = None,
+    store: PeriodFolders | None = None,
     database: Database | None = None,
     database_tables: Mapping[str, str] | None = None,
+    quarantine: Quarantine | None = None,
 ) -> Tables:
     """The input tables, each taken from every place given for it, and from `folder` otherwise.
 
     `database_tables` maps input tables to their names in the `database`. What a job needs of them
     is copied to scratch first, so that all its steps see the same rows and the database is asked once.
+    With a `quarantine`, jobs go on past unreadable files in all these places.
     """
     in_database = database_tables or {}
     if in_database and database is None:
         raise ValueError(f"no database to read {', '.join(in_database)} from")
+    if quarantine:
+        daily, store, *weekly = (place and replace(place, quarantine=quarantine) for place in (daily, store, *weekly))
+    flat = folder and open_tables(spark, folder, check_columns=True, quarantine=quarantine)
 
     @cache
     def from_database(table: str, days: frozenset[date] | None) -> DataFrame:
@@ -47,20 +55,24 @@ def assemble(
         return materialize(conform(rows, table))
 
     def open_table(table: str, periods: Periods) -> DataFrame:
-        weeks = {period for period in periods or () if isinstance(period, Week)}
-        days = None if periods is None else periods - weeks
-        parts = [feed.read(table, weeks or None) for feed in weekly if table in WEEKLY_TABLES]
+        weeks, days = needed_weeks(periods), needed_days(periods)
+        parts = [feed.read(table, weeks) for feed in weekly if table in WEEKLY_TABLES]
         if daily and table in DAILY_TABLES:
             parts.append(daily.read(table, days))
+        if store and table in SNAPSHOT_TABLES:
+            parts.append(store.read(table, weeks, days))
         if table in in_database:
             parts.append(from_database(table, days))
         if parts:
             return stack(parts)
-        if folder is None:
+        if not flat:
             raise LookupError(f"no source was given for the table {table}")
-        return open_tables(spark, folder, check_columns=True)[table]
+        return flat.open(table, periods)
 
-    return Tables(open_table)
+    places = ((weekly, WEEKLY_TABLES), (daily, DAILY_TABLES), (store, SNAPSHOT_TABLES), (database, in_database))
+    elsewhere = {table for place, tables in places if place for table in tables}
+    paths = {table: path for table, path in flat.paths.items() if table not in elsewhere} if flat else {}
+    return Tables(open_table, paths, quarantine)
 
 
 def loose_snapshots(spark: SparkSession, folders: Mapping[Week, str]) -> Tables:

@@ -10,81 +10,178 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Container, Mapping, Sequence
-from functools import partial
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creatorgauge.operators.joins import stack
 from creatorgauge.session import concurrently
-from creatorgauge.sources.feeds import conform
-from creatorgauge.sources.files import literal_pattern
+from creatorgauge.sources.feeds import conform, require_columns
+from creatorgauge.sources.files import from_uri, literal_pattern
+from creatorgauge.sources.quarantine import Quarantine, UnreadableFileError, root_cause
 from creatorgauge.sources.schemas import COLUMNS, as_ddl
 
 # Up to this many footers are read directly. More are compared on the cluster.
 DIRECT_FOOTERS = 256
 
+# Parquet writes a checksum for each page, but by default reads a page that does not match it.
+_VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
 
-def _footer_schema(spark: SparkSession, names: Container[str], file: str) -> StructType:
-    """The types of some columns. Others are left out first, as Spark may have no type for them."""
-    java = partial(getattr, spark._jvm)
-    footer = java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(
-        spark._jsc.hadoopConfiguration(), java("org.apache.hadoop.fs.Path")(file)
-    )
-    fields = [field for field in footer.getFileMetaData().getSchema().getFields() if field.getName() in names]
-    converter = java("org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter")
-    schema = converter(spark._jsparkSession.sessionState().conf()).convert(
-        java("org.apache.parquet.schema.MessageType")("row", fields)
-    )
-    return StructType.fromJson(json.loads(schema.json()))
-
-
-def _schemas(spark: SparkSession, names: Container[str], files: Sequence[str]) -> list[StructType]:
-    """For each file, types that fit those of `names` that it has. Many are halved until they agree or are few."""
-    if len(files) == 1:
-        return [_footer_schema(spark, names, files[0])]
-    if len(files) <= DIRECT_FOOTERS:
-        return concurrently(spark, partial(_footer_schema, spark, names), files)
-    try:
-        merged = spark.read.parquet(*map(literal_pattern, files), mergeSchema=True).schema
-    except (PySparkException, Py4JJavaError) as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
-        middle = len(files) // 2
-        return _schemas(spark, names, files[:middle]) + _schemas(spark, names, files[middle:])
-    return [StructType([field for field in merged if field.name in names])] * len(files)
-
-
-def read_table(
-    spark: SparkSession,
-    table: str,
-    paths: Sequence[str],
-    stored_names: Mapping[str, str] | None = None,
-    **options: str,
-) -> DataFrame:
-    """The files at `paths` with the declared columns and types of `table`; see `conform`.
+
+class _Footers:
+    """Learns the types of the columns `names`. Others are left out first, as Spark may have no type for them."""
+
+    def __init__(self, spark: SparkSession, names: Container[str]) -> None:
+        self._spark, self._names, self._settings = spark, names, spark._jsc.hadoopConfiguration()
+        self._read_footer = self._java("org.apache.parquet.hadoop.ParquetFileReader").readFooter
+        self._path = self._java("org.apache.hadoop.fs.Path")
+        self._converted: dict[str, StructType] = {}
+        self.errors: dict[str, str] = {}
+
+    def _java(self, name: str):
+        return getattr(self._spark._jvm, name)
+
+    def _convert(self, stored) -> StructType:
+        fields = [field for field in stored.getFields().toArray() if field.getName() in self._names]
+        converter = self._java("org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter")
+        schema = converter(self._spark._jsparkSession.sessionState().conf()).convert(
+            self._java("org.apache.parquet.schema.MessageType")("row", fields)
+        )
+        return StructType.fromJson(json.loads(schema.json()))
+
+    def _schema(self, file: str) -> StructType | None:
+        try:
+            stored = self._read_footer(self._settings, self._path(file)).getFileMetaData().getSchema()
+        except (PySparkException, Py4JJavaError) as error:
+            self.errors[file] = root_cause(error)
+            return None
+        if (text := stored.toString()) not in self._converted:
+            self._converted[text] = self._convert(stored)
+        return self._converted[text]
+
+    def schemas(self, files: Sequence[str]) -> list[StructType | None]:
+        """For each file, types that fit it, or None if it has an error. Many are halved until they agree or are few."""
+        if len(files) == 1:
+            return [self._schema(files[0])]
+        if len(files) <= DIRECT_FOOTERS:
+            return concurrently(self._spark, self._schema, files)
+        try:
+            reader = self._spark.read.options(mergeSchema=True, ignoreCorruptFiles=False)
+            merged = reader.parquet(*map(literal_pattern, files)).schema
+        except (PySparkException, Py4JJavaError):
+            middle = len(files) // 2
+            return self.schemas(files[:middle]) + self.schemas(files[middle:])
+        return [StructType([field for field in merged if field.name in self._names])] * len(files)
+
+
+class TableFiles:
+    """The Parquet files of `table` at `paths`. Opening them reads their footers, and no other file's.
 
     `stored_names` gives the names that some columns have in the files or in their folders' names.
+    An unreadable footer is an `UnreadableFileError`. With a `quarantine`, all rows are decoded once
+    beforehand, and each file that fails anywhere is reported there and left out whole.
     """
-    declared = {(stored_names or {}).get(name, name): kind for name, kind in COLUMNS[table].items()}
-
-    def scan(layout: str, patterns: Sequence[str]) -> DataFrame:
-        rows = spark.read.schema(layout).options(**options).parquet(*patterns)
-        return rows.selectExpr(*[f"{stored} AS {name}" for stored, name in zip(declared, COLUMNS[table])])
-
-    as_declared = scan(as_ddl(declared), paths)
-    files, by_layout = sorted(map(unquote, as_declared.inputFiles())), defaultdict(list)
-    # Times are always read as declared, which turns one with a zone into its UTC time.
-    may_drift = {name for name, kind in declared.items() if kind != "timestamp_ntz"}
-    for file, schema in zip(files, _schemas(spark, may_drift, files)):
-        stored = {field.name: field.dataType.simpleString() for field in schema}
-        by_layout[as_ddl({name: stored.get(name, kind) for name, kind in declared.items()})].append(file)
-    if by_layout.keys() <= {as_ddl(declared)}:
-        return as_declared
-    return stack(
-        conform(scan(layout, list(map(literal_pattern, alike))), table, f"{table} in {alike[0]}")
-        for layout, alike in by_layout.items()
-    )
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: str,
+        paths: Sequence[str],
+        stored_names: Mapping[str, str] | None = None,
+        quarantine: Quarantine | None = None,
+        **options: str,
+    ) -> None:
+        self._spark, self._table, self._options = spark, table, _VERIFY_PAGES | options if paths else {}
+        self._declared = {(stored_names or {}).get(name, name): kind for name, kind in COLUMNS[table].items()}
+        self._as_declared = self._reader(as_ddl(self._declared)).parquet(*paths)
+        self._layouts, errors = self._inspect(sorted(map(from_uri, self._as_declared.inputFiles())))
+        self.left_out = set(errors)
+        if quarantine:
+            errors |= self._damaged()
+            quarantine.add(table, errors)
+        elif errors:
+            raise UnreadableFileError(table, *min(errors.items()))
+        self.left_out |= errors.keys()
+
+    def _reader(self, layout: str, **options: str):
+        return self._spark.read.schema(layout).options(**self._options | options)
+
+    def _inspect(self, files: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:
+        """The schema to scan each file with, and the error of each file that has none."""
+        # Times are always read as declared, which turns one with a zone into its UTC time.
+        footers = _Footers(self._spark, {name for name, kind in self._declared.items() if kind != "timestamp_ntz"})
+        layouts = {
+            file: as_ddl(self._declared | {field.name: field.dataType.simpleString() for field in schema})
+            for file, schema in zip(files, footers.schemas(files))
+            if schema is not None
+        }
+        return layouts, footers.errors
+
+    def _scans(self, **options: str) -> dict[str, DataFrame]:
+        """One scan per layout, under the name of its first file."""
+        by_layout = defaultdict(list)
+        for file, layout in self._layouts.items():
+            if file not in self.left_out:
+                by_layout[layout].append(file)
+        return {
+            alike[0]: self._reader(layout, **options).parquet(*map(literal_pattern, alike))
+            for layout, alike in by_layout.items()
+        }
+
+    def _damaged(self) -> dict[str, str]:
+        """The error of each file whose footer is whole and whose rows are not.
+
+        A lenient scan ends a file silently where it breaks, so a file is suspect if it gives fewer
+        rows than its footer lists. Reading only those again gives the errors, and clears a file
+        whose first failure was a passing one.
+        """
+        if not self._layouts:
+            return {}
+        file = F.col("_metadata.file_path").alias("file")
+        # This equals the plain count, which reads only footers, but makes the scan decode every column.
+        decoded = F.greatest(F.count("*"), *map(F.count, self._declared))
+        counts = stack(
+            scan.groupBy(file).agg(count.alias("rows"))
+            for count, lenient in ((F.count("*"), "false"), (-decoded, "true"))
+            for scan in self._scans(ignoreCorruptFiles=lenient).values()
+        )
+        short = counts.groupBy("file").agg(F.sum("rows").alias("lost")).where("lost <> 0")
+        suspects = [from_uri(row.file) for row in short.collect()]
+        errors = zip(suspects, concurrently(self._spark, self._read_error, suspects))
+        return {file: error for file, error in errors if error}
+
+    def _read_error(self, file: str) -> str | None:
+        rows = self._reader(self._layouts[file], ignoreCorruptFiles="false").parquet(literal_pattern(file))
+        try:
+            rows.write.format("noop").mode("append").save()
+        except (PySparkException, Py4JJavaError) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            return root_cause(error)
+        return None
+
+    def require_columns(self) -> None:
+        """Refuse files that lack a declared column, which would read as null. The first file stands for all."""
+        if first := min(self._layouts.keys() - self.left_out, default=None):
+            found = self._spark.read.options(**self._options).parquet(literal_pattern(first))
+            require_columns(found, self._declared, self._table)
+
+    def rows(self, **added: Column) -> DataFrame:
+        """The rows with the declared columns and types; see `conform`. `added` columns may use `_metadata`."""
+        names = [f"{stored} AS {name}" for stored, name in zip(self._declared, COLUMNS[self._table])]
+
+        def named(scan: DataFrame) -> DataFrame:
+            return (scan.withColumns(added) if added else scan).selectExpr(*names, *added)
+
+        if not self.left_out and set(self._layouts.values()) <= {as_ddl(self._declared)}:
+            return named(self._as_declared)
+        scans = self._scans() or {"no file": self._as_declared.where("false")}
+        return stack(conform(named(scans[file]), self._table, f"{self._table} in {file}", added) for file in scans)
+
+
+def read_table(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame:
+    """The files at `paths` with the declared columns and types of `table`."""
+    return TableFiles(spark, table, paths).rows()

@@ -99,6 +99,7 @@ COLUMNS: dict[str, dict[str, str]] = {
 # `profile_snapshots` holds both weekly rows (with a feed and week) and daily rows (with a load time).
 WEEKLY_TABLES = ("accounts", "profile_snapshots", "posts", "post_counters")
 DAILY_TABLES = ("post_insights", "profile_insights", "profile_snapshots", "follow_events")
+SNAPSHOT_TABLES = tuple(dict.fromkeys(WEEKLY_TABLES + DAILY_TABLES))
 SHOP_TABLES = ("members", "sellers", "seller_stats", "category_labels")
 
 # What identifies a row of a weekly table within its week.

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from creatorgauge.sources import files
 
@@ -21,6 +24,9 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 _own_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 # Those of them that belong to the step that this thread is building, if any.
 _step_copies: ContextVar[list[DataFrame]] = ContextVar("step_copies")
+# Writes on several threads share the session's cleanup setting, and the last to end takes it back.
+_cleaning_writes: Counter[SparkSession] = Counter()
+_counting = threading.Lock()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -49,14 +55,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of a write when it ends, unless the session says otherwise."""
-    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    with _counting:
+        ours = _cleaning_writes[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if ours:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+            _cleaning_writes[spark] += 1
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+        with _counting:
+            _cleaning_writes[spark] -= ours
+            if ours and not _cleaning_writes[spark]:
+                spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 def _remember(copy: DataFrame, path: str) -> None:
@@ -80,6 +90,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return copy
 
 
+def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """`materialize`, and how many rows meet each condition. The write itself counts them, so no job is added."""
+    counted = Observation()
+    copy = materialize(rows.observe(counted, *[F.count_if(test).alias(name) for name, test in conditions.items()]))
+    return copy, counted.get
+
+
 @contextmanager
 def _listing_copies(copies: list[DataFrame]) -> Iterator[None]:
     token = _step_copies.set(copies)

@@ -11,8 +11,11 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from creatorgauge.sources import files
 from creatorgauge.sources.schemas import as_ddl
@@ -32,6 +35,13 @@ def next_folder(spark: SparkSession, prefix: str) -> str:
     return f"{prefix}={max(used, default=0) + 1:08d}"
 
 
+def small_table(spark: SparkSession, rows: Sequence[Sequence], columns: dict[str, str]) -> DataFrame:
+    """What the driver knows about files or periods, as a table of one partition."""
+    schema = StructType.fromDDL(as_ddl(columns))
+    listed = pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(listed, schema).coalesce(1)
+
+
 def _write(rows: DataFrame, folder: str) -> None:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
@@ -44,7 +54,7 @@ def _read_folders(spark: SparkSession, root: str, folders: Sequence[str], column
     """Some of the Parquet folders below `root`; an empty table if there are none."""
     if not folders:
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
-        return spark.range(0).selectExpr(*nulls)
+        return spark.range(0).selectExpr(*nulls).limit(0)
     reader = spark.read.schema(as_ddl(columns)).options(basePath=root)
     return _typed(reader.parquet(*folders), columns)
 

@@ -3,64 +3,68 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Collection, Iterable, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorgauge.periods import Week
+from creatorgauge.periods import ALL_WEEKS, Period, Periods
 from creatorgauge.sources import files
-from creatorgauge.sources.feeds import require_columns
-from creatorgauge.sources.parquet_files import read_table
+from creatorgauge.sources.parquet_files import TableFiles
+from creatorgauge.sources.partitions import needed_folders
+from creatorgauge.sources.quarantine import Quarantine
 from creatorgauge.sources.schemas import COLUMNS, WEEKLY_TABLES
 
-# The load days or the weeks that a job will use of a table, or None for all of it.
-Periods = frozenset[date | Week] | None
+OpenTable = Callable[[str, Periods], DataFrame]
 
 
 class Tables:
     """Input tables by name. A table is opened when a job first asks for it.
 
-    `open_table` is told which periods are needed. It may leave out daily rows of other days and,
-    if any week is named, weekly rows of other weeks.
+    `open_table` is told which periods are needed, and may leave out the rows of all others. `paths`
+    names the tables that are just the files at some path, which a load job can then take in file by
+    file. `quarantine` is where such a job reports unreadable files, if it is to go on past them.
     """
 
-    def __init__(self, open_table: Callable[[str, Periods], DataFrame]) -> None:
-        self._open = cache(open_table)
+    def __init__(
+        self, open_table: OpenTable, paths: Mapping[str, str] | None = None, quarantine: Quarantine | None = None
+    ) -> None:
+        self.open, self.paths, self.quarantine = cache(open_table), paths or {}, quarantine
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open(name, None)
+        return self.open(name, None)
+
+    def _changing(self, names: Collection[str], open_table: OpenTable) -> Tables:
+        return Tables(
+            lambda name, asked: (open_table if name in names else self.open)(name, asked),
+            {name: path for name, path in self.paths.items() if name not in names},
+            self.quarantine,
+        )
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same inputs with some tables taken from elsewhere."""
-        return Tables(lambda name, asked: frames[name] if name in frames else self._open(name, asked))
+        return self._changing(frames, lambda name, _: frames[name])
 
     def where(self, names: Collection[str], condition: Column) -> Tables:
         """The same inputs with the named tables filtered."""
+        return self._changing(names, lambda name, asked: self.open(name, asked).where(condition))
 
-        def filtered(name: str, asked: Periods) -> DataFrame:
-            rows = self._open(name, asked)
-            return rows.where(condition) if name in names else rows
-
-        return Tables(filtered)
-
-    def needing_only(self, names: Collection[str], periods: Iterable[date | Week]) -> Tables:
+    def needing_only(self, names: Collection[str], periods: Iterable[Period]) -> Tables:
         """The same inputs, with leave to fetch only some periods of the named tables.
 
-        This is for sources that cannot skip data by a filter, and does not replace that filter.
+        This spares a source from listing or fetching other periods, and does not replace a filter.
         """
         needed = frozenset(periods)
-        return Tables(lambda name, asked: self._open(name, needed if name in names else asked))
+        return self._changing(names, lambda name, _: self.open(name, needed))
 
     def of_feeds(self, feeds: Sequence[str]) -> Tables:
         """The same inputs with the weekly tables limited to some collection feeds."""
 
-        def without_daily_rows(name: str, asked: Periods) -> DataFrame:
-            return self._open(name, frozenset(asked or ()) if name in WEEKLY_TABLES else asked)
+        def weekly_rows(name: str, asked: Periods) -> DataFrame:
+            return self.open(name, ALL_WEEKS if asked is None else asked).where(F.col("feed").isin(list(feeds)))
 
-        return Tables(without_daily_rows).where(WEEKLY_TABLES, F.col("feed").isin(list(feeds)))
+        return self._changing(WEEKLY_TABLES, weekly_rows)
 
 
 # What a job takes as its input: a folder with one `<table>.parquet` per table, or opened tables.
@@ -71,21 +75,28 @@ def table_path(folder: str | os.PathLike, name: str) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
 
 
-def open_tables(spark: SparkSession, source: Source, check_columns: bool = False) -> Tables:
+def open_tables(
+    spark: SparkSession, source: Source, check_columns: bool = False, quarantine: Quarantine | None = None
+) -> Tables:
     """The tables of `source`. Those in a folder are conformed to their declared schemas.
 
-    A declared column that the files lack reads as null. `check_columns` makes that an error, at
-    the cost of reading one file's footer per table.
+    Of a partitioned table, only the folders of the periods that a job needs are listed and opened.
+    A declared column that the files lack reads as null, and `check_columns` makes that an error.
+    An unreadable file is an error too, unless there is a `quarantine` to report it to.
     """
     if isinstance(source, Tables):
         return source
+    paths = {name: table_path(source, name) for name in COLUMNS}
 
     @cache
-    def read(name: str) -> DataFrame:
-        path = table_path(source, name)
+    def read(name: str, folders: tuple[str, ...]) -> DataFrame:
+        partitioned_from = {"basePath": paths[name]} if files.is_folder(spark, paths[name]) else {}
+        opened = TableFiles(spark, name, folders, quarantine=quarantine, **partitioned_from)
         if check_columns:
-            require_columns(spark.read.parquet(path), COLUMNS[name], name)
-        partitioned_from = {"basePath": path} if files.is_folder(spark, path) else {}
-        return read_table(spark, name, [path], **partitioned_from)
+            opened.require_columns()
+        return opened.rows()
+
+    def open_table(name: str, periods: Periods) -> DataFrame:
+        return read(name, tuple(needed_folders(spark, name, paths[name], periods)))
 
-    return Tables(lambda name, _: read(name))
+    return Tables(open_table, paths, quarantine)

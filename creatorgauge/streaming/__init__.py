@@ -3,4 +3,5 @@
 Each job takes in the files that have arrived since it last ran, then stops and returns its table.
 Run again with the same `output`, it resumes from its checkpoint, so a scheduler can start it after
 every load. No job uses a watermark: late rows are part of the data and must count.
+Files may differ in type, also within one micro-batch; see `runner`.
 """

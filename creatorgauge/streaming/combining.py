@@ -1,42 +1,34 @@
-"""Shrinking repeats inside each task, before a stream is shuffled to its state.
+"""Combining a micro-batch with what is stored, so that order, batching and repeats of the input do not matter.
 
-In a stream, `dropDuplicates` and joins have no map-side step, so all copies of a row would meet in
-one task. These steps are stateless and leave a few rows per task of any group of copies.
+Each step aggregates the batch first, so all copies of a row shrink to one per task before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from datetime import timedelta
-from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-# How many Arrow batches, by default of 10,000 rows each, a task holds and combines at a time.
-_BATCHES_PER_PASS = 50
+from creatorgauge.sources.stores import KeyedTable
 
 
-def _combine_in_tasks(
-    rows: DataFrame, keys: Sequence[str], extremes: Sequence[tuple[str, str]] = ()
-) -> DataFrame:
-    """Group by `keys` without a shuffle. Each (column, "min" or "max") gives a column like `time_min`."""
-    fields = [StructField(f"{name}_{which}", rows.schema[name].dataType) for name, which in extremes]
-    schema = StructType([*[rows.schema[key] for key in keys], *fields])
+def first_sightings(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Each distinct row that is not among the `known` ones, once."""
+    arrived = rows.select(F.struct(*rows.columns).alias("row")).distinct()
+    return arrived.join(known.select(F.struct(*rows.columns).alias("row")), "row", "left_anti").select("row.*")
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, _BATCHES_PER_PASS):
-            groups = pa.Table.from_batches(some).group_by(keys, use_threads=False)
-            yield from groups.aggregate(list(extremes)).select(schema.names).to_batches()
 
-    return rows.mapInArrow(combine, schema)
+def keep_greatest(table: KeyedTable, change: str, rows: DataFrame, rank: Column) -> None:
+    """Have `table` hold each key's row of the greatest `rank` so far. Only rows that beat the stored one are written.
 
-
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch in which it first arrives."""
-    return _combine_in_tasks(rows, rows.columns).dropDuplicates()
+    The keys must not be null, and `rank` must tell apart any two different rows of a key.
+    """
+    keys = list(table.keys)
+    values = F.struct(*[name for name in table.columns if name not in keys])
+    best = rows.groupBy(keys).agg(F.max_by(values, rank).alias("best")).select(*keys, "best.*")
+    compared = best.join(table.read().select(*keys, rank.alias("stored")), keys, "left")
+    table.upsert(change, compared.where(F.isnull("stored") | (rank > F.col("stored"))))
 
 
 def time_spans(rows: DataFrame, time: str, lag: timedelta) -> DataFrame:
@@ -47,9 +39,9 @@ def time_spans(rows: DataFrame, time: str, lag: timedelta) -> DataFrame:
     """
     slot_micros = max(2 * lag // timedelta(microseconds=1), 1)
     micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', `{time}`)"
-    slotted = rows.withColumn("_slot", F.expr(f"{micros} - pmod({micros}, {slot_micros})"))
-    keys = [name for name in slotted.columns if name != time]
-    return _combine_in_tasks(slotted, keys, [(time, "min"), (time, "max")]).drop("_slot").dropDuplicates()
+    slot = F.expr(f"{micros} - pmod({micros}, {slot_micros}) AS _slot")
+    slotted = rows.groupBy(*[name for name in rows.columns if name != time], slot)
+    return slotted.agg(F.min(time).alias(f"{time}_min"), F.max(time).alias(f"{time}_max")).drop("_slot")
 
 
 def within_lag(one: str, other: str, lag: timedelta) -> Column:

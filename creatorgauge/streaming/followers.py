@@ -10,43 +10,43 @@ from pyspark.sql import functions as F
 from creatorgauge.functions.arithmetic import percent
 from creatorgauge.functions.tiers import tier
 from creatorgauge.metrics import followers, profiles
-from creatorgauge.metrics.followers import FOLLOW, UNFOLLOW
+from creatorgauge.metrics.followers import UNFOLLOW
 from creatorgauge.operators.joins import lookup, salted_join
-from creatorgauge.sources.scratch import materialize, release, scratch_path
-from creatorgauge.sources.stores import KeyedTable
-from creatorgauge.streaming.combining import time_spans, within_lag
-from creatorgauge.streaming.runner import apply_batches, arriving, table_folder
+from creatorgauge.sources.scratch import materialize, release
+from creatorgauge.streaming.combining import keep_greatest, time_spans, within_lag
+from creatorgauge.streaming.runner import Batch, FileStream
 
 OBSERVED_DAY = ["acnt_id", "base_ymd"]
 # Unfollow counts that all alert against the same follower counts are spread over tasks beyond this many.
 HOT_UNFOLLOW_COUNTS = 500
 
+_DAY_COLUMNS = {"acnt_id": "string", "base_ymd": "date"}
 
-def stream_weekly_follow_totals(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+
+def stream_weekly_follow_totals(
+    spark: SparkSession, folder: str, *, output: str | None = None, skip_unreadable: bool = False
+) -> DataFrame:
     """Keep each account's follows and unfollows per week, corrected when a count is sent again.
 
-    The state of a week holds the standing count of each weekday and type, fourteen at most.
+    The standing count of each day and type is stored too, and each batch adds up its own weeks anew.
     """
-    output = output or scratch_path(spark, "weekly-follows")
-    keys, counts = ["acnt_id", "week_start"], ["new_follower", "unfollowed", "net_gain", "day_cnt"]
-    columns = {"acnt_id": "string", "week_start": "date", **dict.fromkeys(counts, "bigint")}
-    table = KeyedTable(spark, table_folder(output), keys, columns)
-
-    def week_total(follow_type: str) -> Column:
-        return sum(followers.standing_count(follow_type, f"weekday = {day}") for day in range(7))
-
-    totals = (
-        followers.countable_follow_events(arriving(spark, folder, "follow_events"))
-        .withColumns({"week_start": F.trunc("base_ymd", "week"), "weekday": F.weekday("base_ymd")})
-        .groupBy(*keys)
-        .agg(
-            week_total(FOLLOW).alias("new_follower"),
-            week_total(UNFOLLOW).alias("unfollowed"),
-            F.expr("bit_count(bit_or(shiftleft(1, weekday))) AS day_cnt"),
-        )
-        .withColumn("net_gain", F.expr("new_follower - unfollowed"))
-    )
-    return apply_batches(totals, table, output, table.upsert)
+    stream = FileStream(spark, folder, ["follow_events"], output, skip_unreadable)
+    keys, sums = ["acnt_id", "week_start"], ["new_follower", "unfollowed", "net_gain", "day_cnt"]
+    totals = stream.keyed_table(keys, {"acnt_id": "string", "week_start": "date", **dict.fromkeys(sums, "bigint")})
+    counted = _DAY_COLUMNS | {"follow_type_nm": "string"}
+    sent = {"reg_date": "timestamp_ntz", "follow_unfollow_cnt": "bigint"}
+    standing = stream.keyed_table(list(counted), counted | sent, "standing_counts")
+    week_start = F.trunc("base_ymd", "week").alias("week_start")
+
+    def add_up(change: str, batch: Batch) -> None:
+        events = followers.countable_follow_events(batch["follow_events"])
+        keep_greatest(standing, change, events, F.struct(*sent))
+        touched = standing.read().select("*", week_start).join(events.select("acnt_id", week_start).distinct(), keys)
+        weeks = followers.reported_changes(touched).groupBy("acnt_id", week_start)
+        summed = weeks.agg(F.sum("new_follower"), F.sum("unfollowed"), F.sum("reported_change"), F.count("*"))
+        totals.upsert(change, summed.toDF(*keys, *sums))
+
+    return stream.upsert_into(totals, add_up)
 
 
 def _able_to_alert(figures: DataFrame, alert_percent: int) -> DataFrame:
@@ -83,9 +83,8 @@ def _new_alerts(figures: DataFrame, lag: timedelta) -> DataFrame:
     audiences = side("NOT is_unfollow", "follower_cnt", "counted", "explode(array_distinct(array(true, NOT is_new)))")
     # Few figures can make many alerts, so a broadcast would leave all the work to the task that reads them.
     audiences = audiences.hint("merge")
-    pairs = salted_join(
-        unfollows, audiences, [*keys, "new_unfollow"], spread_by="unfollowed", hot_rows=HOT_UNFOLLOW_COUNTS
-    )
+    spread = {"spread_by": "unfollowed", "hot_rows": HOT_UNFOLLOW_COUNTS, "multiplying": True}
+    pairs = salted_join(unfollows, audiences, [*keys, "new_unfollow"], **spread)
     return (
         pairs.where(within_lag("reported", "counted", lag))
         .select(*OBSERVED_DAY, "unfollowed", "follower_cnt")
@@ -94,6 +93,15 @@ def _new_alerts(figures: DataFrame, lag: timedelta) -> DataFrame:
     )
 
 
+def _figures(batch: Batch, lag: timedelta) -> DataFrame:
+    """The positive unfollow and follower counts of a batch, each with the spans of time in which it was loaded."""
+    unfollows = batch["follow_events"].where(f"follow_type_nm = '{UNFOLLOW}'")
+    unfollows = unfollows.selectExpr(*OBSERVED_DAY, "true AS is_unfollow", "follow_unfollow_cnt AS count", "reg_date")
+    audiences = batch["profile_snapshots"].selectExpr(*OBSERVED_DAY, "false", "follower_cnt", "reg_date")
+    both = unfollows.union(audiences).withColumnRenamed("reg_date", "loaded")
+    return time_spans(both.where("count > 0").dropna(), "loaded", lag)
+
+
 def stream_unfollow_alerts(
     spark: SparkSession,
     folder: str,
@@ -101,6 +109,7 @@ def stream_unfollow_alerts(
     alert_percent: int = 1,
     max_lag_hours: int = 48,
     output: str | None = None,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """Append an alert when a day's unfollows reach `alert_percent` of the account's followers.
 
@@ -110,30 +119,24 @@ def stream_unfollow_alerts(
     """
     if alert_percent < 1:
         raise ValueError(f"alert_percent must be at least 1, got {alert_percent}")
-    output, lag = output or scratch_path(spark, "unfollow-alerts"), timedelta(hours=max_lag_hours)
-    unfollows = (
-        arriving(spark, folder, "follow_events")
-        .where(f"follow_type_nm = '{UNFOLLOW}'")
-        .selectExpr(*OBSERVED_DAY, "true AS is_unfollow", "follow_unfollow_cnt AS count", "reg_date AS loaded")
-    )
-    audiences = arriving(spark, folder, "profile_snapshots").selectExpr(
-        *OBSERVED_DAY, "false AS is_unfollow", "follower_cnt AS count", "reg_date AS loaded"
-    )
-    arrivals = time_spans(unfollows.unionByName(audiences).where("count > 0").dropna(), "loaded", lag)
-    figures = KeyedTable(spark, f"{output}/figures", arrivals.columns, dict(arrivals.dtypes))
-    alert = {"acnt_id": "string", "base_ymd": "date", "unfollowed": "bigint", "follower_cnt": "bigint"}
-    alerts = KeyedTable(spark, table_folder(output), list(alert), alert | {"unfollow_rate": "double"})
-
-    def match(change: str, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        earlier = lookup(figures.read(), batch.select(OBSERVED_DAY).distinct(), OBSERVED_DAY)
-        figures.upsert(change, batch)
-        both = batch.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
+    stream = FileStream(spark, folder, ["follow_events", "profile_snapshots"], output, skip_unreadable)
+    span = dict.fromkeys(["loaded_min", "loaded_max"], "timestamp_ntz")
+    figure = _DAY_COLUMNS | {"is_unfollow": "boolean", "count": "bigint"} | span
+    figures = stream.keyed_table(list(figure), figure, "figures")
+    alert = _DAY_COLUMNS | {"unfollowed": "bigint", "follower_cnt": "bigint"}
+    alerts = stream.keyed_table(list(alert), alert | {"unfollow_rate": "double"})
+    lag = timedelta(hours=max_lag_hours)
+
+    def match(change: str, batch: Batch) -> None:
+        arrived = materialize(_figures(batch, lag))
+        earlier = lookup(figures.read(), arrived.select(OBSERVED_DAY).distinct(), OBSERVED_DAY)
+        figures.upsert(change, arrived)
+        both = arrived.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
         candidates = materialize(_able_to_alert(both, alert_percent))
         alerts.upsert(change, _new_alerts(candidates, lag).join(alerts.read(), list(alert), "left_anti"))
-        release(batch, candidates)
+        release(arrived, candidates)
 
-    return apply_batches(arrivals, alerts, output, match)
+    return stream.upsert_into(alerts, match)
 
 
 def _tier_steps(daily_counts: DataFrame) -> DataFrame:
@@ -144,26 +147,26 @@ def _tier_steps(daily_counts: DataFrame) -> DataFrame:
     )
 
 
-def stream_tier_changes(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def stream_tier_changes(
+    spark: SparkSession, folder: str, *, output: str | None = None, skip_unreadable: bool = False
+) -> DataFrame:
     """Keep a table of the days on which a linked account entered another follower tier.
 
-    A late row can add, alter or remove a change. So the daily counts are stored too, and each
+    A late row can add, alter or remove a change. So each day's lowest count is stored too, and each
     batch works out its accounts' changes anew from the earliest day that it touches.
     """
-    output = output or scratch_path(spark, "tier-changes")
-    day = {"acnt_id": "string", "base_ymd": "date"}
+    stream = FileStream(spark, folder, ["profile_snapshots"], output, skip_unreadable)
     step = {"prev_base_ymd": "date", "from_tier": "string", "to_tier": "string"}
     count = {"follower_cnt": "bigint"}
-    counts = KeyedTable(spark, f"{output}/daily_counts", OBSERVED_DAY, day | count)
-    changes = KeyedTable(spark, table_folder(output), OBSERVED_DAY, day | step | count)
+    counts = stream.keyed_table(OBSERVED_DAY, _DAY_COLUMNS | count, "daily_counts")
+    changes = stream.keyed_table(OBSERVED_DAY, _DAY_COLUMNS | step | count)
 
-    def revise(change: str, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        counts.upsert(change, batch)
-        touched = batch.groupBy("acnt_id").agg(F.min("base_ymd").alias("since"))
+    def revise(change: str, batch: Batch) -> None:
+        arrived = materialize(profiles.daily_followers(batch["profile_snapshots"]))
+        keep_greatest(counts, change, arrived, F.bitwise_not("follower_cnt"))
+        touched = arrived.groupBy("acnt_id").agg(F.min("base_ymd").alias("since"))
         steps = _tier_steps(counts.read().join(touched, "acnt_id")).where("base_ymd >= since")
         changes.upsert(change, steps, delete_if=F.expr("(from_tier <> to_tier) IS NOT TRUE"))
-        release(batch)
+        release(arrived)
 
-    daily_counts = profiles.daily_followers(arriving(spark, folder, "profile_snapshots"))
-    return apply_batches(daily_counts, changes, output, revise)
+    return stream.upsert_into(changes, revise)

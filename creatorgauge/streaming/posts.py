@@ -1,7 +1,9 @@
-"""Streams of posts and of their insight counters."""
+"""Streams of posts and of their counters."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,68 +11,101 @@ from creatorgauge.functions.arithmetic import sum_of_present
 from creatorgauge.functions.times import load_day, parse_post_time
 from creatorgauge.metrics import categories
 from creatorgauge.metrics.cleaning import INSIGHT_COUNTERS, REACTIONS
-from creatorgauge.sources.scratch import scratch_path
-from creatorgauge.sources.stores import KeyedTable
+from creatorgauge.metrics.content import POST
 from creatorgauge.sources.tables import open_tables
-from creatorgauge.streaming.combining import first_sightings
-from creatorgauge.streaming.runner import append_all, apply_batches, arriving, table_folder
+from creatorgauge.streaming.combining import first_sightings, keep_greatest
+from creatorgauge.streaming.runner import Batch, FileStream
+
+LIKE_MILESTONES = (100, 1_000, 10_000, 100_000)
 
-POST = ["acnt_id", "media_id"]
+_POST_COLUMNS = dict.fromkeys(POST, "string")
 
 
-def stream_new_posts(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def stream_new_posts(
+    spark: SparkSession, folder: str, *, output: str | None = None, skip_unreadable: bool = False
+) -> DataFrame:
     """Append each post to a table once, although every weekly snapshot lists it again."""
-    listed = arriving(spark, folder, "posts").select(*POST, parse_post_time("reg_dt").alias("posted_at"))
-    return append_all(first_sightings(listed.dropna()), output or scratch_path(spark, "new-posts"))
+
+    def new_posts(batch: Batch, known: DataFrame) -> DataFrame:
+        listed = batch["posts"].select(*POST, parse_post_time("reg_dt").alias("posted_at"))
+        return first_sightings(listed.dropna(), known)
+
+    stream = FileStream(spark, folder, ["posts"], output, skip_unreadable)
+    return stream.append(_POST_COLUMNS | {"posted_at": "timestamp_ntz"}, new_posts)
 
 
-def stream_latest_post_insights(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def stream_latest_post_insights(
+    spark: SparkSession, folder: str, *, output: str | None = None, skip_unreadable: bool = False
+) -> DataFrame:
     """Keep a table of every post's newest insight counters.
 
     Newest means loaded last, and among equal load times the greatest counters. An older row that
     arrives late changes nothing.
     """
-    output = output or scratch_path(spark, "latest-insights")
-    columns = {
-        **dict.fromkeys(POST, "string"),
-        "reg_date": "timestamp_ntz",
-        **dict.fromkeys(INSIGHT_COUNTERS, "bigint"),
-    }
-    table = KeyedTable(spark, table_folder(output), POST, columns)
-    newest = (
-        arriving(spark, folder, "post_insights")
-        .dropna(subset=POST)
-        .groupBy(*POST)
-        .agg(F.max(F.struct("reg_date", *INSIGHT_COUNTERS)).alias("newest"))
-        .select(*POST, "newest.*")
-    )
-    return apply_batches(newest, table, output, table.upsert)
-
-
-def stream_category_engagement(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    stream = FileStream(spark, folder, ["post_insights"], output, skip_unreadable)
+    reading = {"reg_date": "timestamp_ntz", **dict.fromkeys(INSIGHT_COUNTERS, "bigint")}
+    newest = stream.keyed_table(POST, _POST_COLUMNS | reading)
+
+    def refresh(change: str, batch: Batch) -> None:
+        keep_greatest(newest, change, batch["post_insights"].dropna(subset=POST), F.struct(*reading))
+
+    return stream.upsert_into(newest, refresh)
+
+
+def stream_like_milestones(
+    spark: SparkSession,
+    folder: str,
+    *,
+    milestones: Sequence[int] = LIKE_MILESTONES,
+    output: str | None = None,
+    skip_unreadable: bool = False,
+) -> DataFrame:
+    """Keep the day on which each post was first seen with at least each of some numbers of likes.
+
+    Public counters count for the day observed, and insights for their load day. `like_cnt` is the
+    post's greatest count on that day. A late row can move the day back or raise that count, and a
+    later fall withdraws nothing. Give the job a new output when you change the `milestones`.
+    """
+    stream = FileStream(spark, folder, ["post_counters", "post_insights"], output, skip_unreadable)
+    columns = {"media_id": "string", "milestone": "bigint", "reached_on": "date", "like_cnt": "bigint"}
+    reached = stream.keyed_table(["media_id", "milestone"], columns)
+    earliest_then_most = F.struct((-F.unix_date("reached_on")).alias("earliness"), "like_cnt")
+
+    def record(change: str, batch: Batch) -> None:
+        public = batch["post_counters"].selectExpr("media_id", "base_ymd AS reached_on", "like_cnt")
+        readings = public.union(batch["post_insights"].select("media_id", load_day(), "like_cnt"))
+        notable = readings.where(F.col("like_cnt") >= min(milestones)).dropna()
+        passed = notable.withColumn("milestone", F.explode(F.lit(list(milestones)).cast("array<bigint>")))
+        keep_greatest(reached, change, passed.where("like_cnt >= milestone"), earliest_then_most)
+
+    return stream.upsert_into(reached, record)
+
+
+def stream_category_engagement(
+    spark: SparkSession, folder: str, *, output: str | None = None, skip_unreadable: bool = False
+) -> DataFrame:
     """Keep live totals of insight rows, reactions and views per load day and creator category.
 
     Each batch is summed per account before the labels are joined, so a prolific account weighs no
-    more on the join than any other. The stored totals are the only state.
+    more on the join than any other.
     """
-    output = output or scratch_path(spark, "category-engagement")
+    stream = FileStream(spark, folder, ["post_insights"], output, skip_unreadable)
     keys, sums = ["load_day", "main_category"], ["post_rows", "engagement_sum", "views_sum"]
-    columns = {"load_day": "date", "main_category": "string", **dict.fromkeys(sums, "bigint")}
-    table = KeyedTable(spark, table_folder(output), keys, columns)
+    totals = stream.keyed_table(keys, {"load_day": "date", "main_category": "string", **dict.fromkeys(sums, "bigint")})
     labels = categories.main_categories(open_tables(spark, folder)["category_labels"])
     add_up = [F.sum(name).alias(name) for name in sums]
 
-    def add_batch(change: str, batch: DataFrame) -> None:
-        per_account = batch.groupBy("load_day", "acnt_id").agg(*add_up)
+    def add_batch(change: str, batch: Batch) -> None:
+        counters = batch["post_insights"].select(
+            load_day(),
+            "acnt_id",
+            F.lit(1).alias("post_rows"),
+            sum_of_present(REACTIONS).alias("engagement_sum"),
+            F.zeroifnull("views_cnt").alias("views_sum"),
+        )
+        per_account = counters.groupBy("load_day", "acnt_id").agg(*add_up)
         labelled = per_account.join(labels, "acnt_id", "left").drop("acnt_id")
         arrived = labelled.fillna({"main_category": categories.UNLABELLED})
-        table.upsert(change, arrived.unionByName(table.read()).groupBy(*keys).agg(*add_up))
-
-    counters = arriving(spark, folder, "post_insights").select(
-        load_day(),
-        "acnt_id",
-        F.lit(1).alias("post_rows"),
-        sum_of_present(REACTIONS).alias("engagement_sum"),
-        F.zeroifnull("views_cnt").alias("views_sum"),
-    )
-    return apply_batches(counters, table, output, add_batch)
+        totals.upsert(change, arrived.unionByName(totals.read()).groupBy(*keys).agg(*add_up))
+
+    return stream.upsert_into(totals, add_batch)

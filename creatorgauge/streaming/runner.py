@@ -1,104 +1,110 @@
-"""Reading arriving files, and writing a stream to a table exactly once."""
+"""Streams of arriving files, and writing what they bring to a table exactly once.
+
+A Parquet stream has one schema for all its files, which fails as soon as an exporter's types drift.
+So these streams carry only the names of the files. Each micro-batch then opens its own files by the
+types in their footers, and merges their rows into stored tables, which are the only state.
+"""
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
+from creatorgauge.operators.joins import stack
 from creatorgauge.sources import files
-from creatorgauge.sources.schemas import schema_of
-from creatorgauge.sources.scratch import runs_in_one_process
-from creatorgauge.sources.stores import KeyedTable
+from creatorgauge.sources.parquet_files import TableFiles
+from creatorgauge.sources.quarantine import Quarantine, naming_unreadable_files
+from creatorgauge.sources.scratch import scratch_path
+from creatorgauge.sources.stores import KeyedTable, RunTable
 from creatorgauge.sources.tables import table_path
 
-# A backlog is worked off in micro-batches of about this much input, each committed on its own.
+# A backlog is worked off in micro-batches of about this much input per table, each committed on its own.
 BYTES_PER_BATCH = 64 * 2**30
 
-# Without a watermark the state grows with the data, so it is kept on disk and not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in the state costs a lookup for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-# The settings are changed on the session, so streams on different threads start one at a time.
-_STARTING = threading.Lock()
-
-
-def arriving(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The rows of `<folder>/<table>.parquet`, a folder that gains files or one file, as a stream."""
-    reader = spark.readStream.schema(schema_of(table)).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    # By default Spark skips a new file that is dated over a week before the newest that it knows.
-    reader = reader.option("maxFileAge", "36500d")
-    path = table_path(folder, table)
-    if files.is_folder(spark, path):
-        return reader.parquet(path)
-    if not files.matching(spark, path):
-        raise FileNotFoundError(path)
-    # A stream cannot be opened on a file, but it can on a pattern that matches only that file.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a query about to start, which takes a copy. Those that the session has set stay."""
-    defaults = dict(_STATE_ON_DISK)
-    if runs_in_one_process(spark):
-        # Every shuffle partition opens its own store, and Spark's 200 are too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
-def _drain(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
-    writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True)
-    with _STARTING, _state_defaults(spark):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def table_folder(output: str) -> str:
-    """Where a job keeps its table. The checkpoint lies beside it, as the two only work together."""
-    return f"{output}/table"
-
-
-def append_all(rows: DataFrame, output: str) -> DataFrame:
-    """Append the stream to the Parquet table of `output`, and return that table."""
-    spark, folder = rows.sparkSession, table_folder(output)
-    _drain(spark, rows.writeStream.format("parquet").option("path", folder), output)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def apply_batches(
-    rows: DataFrame, table: KeyedTable, output: str, apply: Callable[[str, DataFrame], None]
-) -> DataFrame:
-    """Have `apply` upsert each micro-batch into `table` under the name it is given; return the table.
-
-    A batch that Spark replays after a stop has the same name, and is not applied again.
-    """
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# The newly arrived rows of each table, with its declared columns and types.
+Batch = Mapping[str, DataFrame]
 
-    def once(batch: DataFrame, number: int) -> None:
-        change = f"batch-{number}"
-        if change in table.applied():
-            # The rows are not needed, but the state store commits only once they are computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            apply(change, batch)
 
-    _drain(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(once), output)
-    return table.read()
+class FileStream:
+    """The files that arrive in `<folder>/<table>.parquet` for some `tables`; each may also be a single file.
+
+    A job's checkpoint and its stored tables lie side by side in `output`, as they only work together.
+    A file that is refused or unreadable stops the stream, and is tried again at the next start. With
+    `skip_unreadable`, an unreadable one is listed in `<output>/quarantine` and not tried again.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, tables: Sequence[str], output: str | None, skip_unreadable: bool
+    ) -> None:
+        self._spark, self._output = spark, output or scratch_path(spark, "stream")
+        self._inboxes = {table: table_path(folder, table) for table in tables}
+        self._quarantine = Quarantine.of_output(spark, self._output) if skip_unreadable else None
+
+    def keyed_table(self, keys: Sequence[str], columns: dict[str, str], name: str = "table") -> KeyedTable:
+        """The job's result or, under another `name`, a table of its state."""
+        return KeyedTable(self._spark, f"{self._output}/{name}", keys, columns)
+
+    def upsert_into(self, table: KeyedTable, apply: Callable[[str, Batch], None]) -> DataFrame:
+        """Have `apply` upsert each micro-batch into `table` under the name it is given; return the table.
+
+        `apply` changes any tables of state first, under the same name. A batch that is replayed
+        after a stop has that name again, so each table takes it once.
+        """
+        self._drain(lambda change: change in table.applied(), apply)
+        return table.read()
+
+    def append(self, columns: dict[str, str], additions: Callable[[Batch, DataFrame], DataFrame]) -> DataFrame:
+        """Append what `additions` makes of each micro-batch and the table so far; return the table."""
+        table = RunTable(self._spark, f"{self._output}/table", {"change": "string"}, columns)
+
+        def apply(change: str, batch: Batch) -> None:
+            table.publish([change], additions(batch, table.read().drop("change")))
+
+        self._drain(lambda change: table.holds([change]), apply)
+        return table.read().drop("change")
+
+    def _arriving(self, table: str) -> DataFrame:
+        inbox = self._inboxes[table]
+        if not files.exists(self._spark, inbox):
+            raise FileNotFoundError(inbox)
+        # A stream cannot be opened on a file, but it can on a pattern that matches only that file.
+        pattern = inbox if files.is_folder(self._spark, inbox) else f"{inbox[:-1]}[{inbox[-1]}]"
+        # By default Spark skips a new file that is dated over a week before the newest that it knows.
+        options = {"maxBytesPerTrigger": BYTES_PER_BATCH, "maxFileAge": "36500d", "recursiveFileLookup": True}
+        listed = self._spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(pattern)
+        return listed.select(F.lit(table).alias("table"), "path")
+
+    def _open(self, table: str, paths: Sequence[str]) -> DataFrame:
+        inbox, patterns = self._inboxes[table], list(map(files.literal_pattern, paths))
+        partitioned_from = {"basePath": inbox} if files.is_folder(self._spark, inbox) else {}
+        return TableFiles(self._spark, table, patterns, quarantine=self._quarantine, **partitioned_from).rows()
+
+    def _drain(self, is_applied: Callable[[str], bool], apply: Callable[[str, Batch], None]) -> None:
+        failures: list[Exception] = []
+
+        def take(listed: DataFrame, number: int) -> None:
+            if is_applied(change := f"batch-{number}"):
+                return
+            arrived = listed.collect()
+            paths = {table: [file.path for file in arrived if file.table == table] for table in self._inboxes}
+            try:
+                with naming_unreadable_files():
+                    apply(change, {table: self._open(table, paths[table]) for table in paths})
+            except Exception as error:
+                failures.append(error)
+                raise
+
+        writer = stack(map(self._arriving, self._inboxes)).writeStream.foreachBatch(take)
+        query = writer.option("checkpointLocation", f"{self._output}/checkpoint").trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            # Spark hands back only the text of what a batch raised, but callers tell errors by their type.
+            raise (failures[0] if failures else error) from None
+        finally:
+            query.stop()

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import io
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -37,13 +39,18 @@ SPARK_TYPES = {
 }
 
 
-def add_file(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
-    """Add one Parquet file to a table's folder. Columns that a row leaves out are null."""
+def write_file(path: Path, name: str, rows: Iterable[Mapping], **options: object) -> Path:
+    """Write one Parquet file of a table. Columns that a row leaves out are null."""
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in COLUMNS[name].items()})
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path, **options)
+    return path
+
+
+def add_file(folder: Path, name: str, rows: Iterable[Mapping]) -> Path:
+    """Add one numbered file to a table's folder."""
     parts = folder / f"{name}.parquet"
-    parts.mkdir(parents=True, exist_ok=True)
-    number = len(list(parts.iterdir()))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), parts / f"part-{number}.parquet")
+    return write_file(parts / f"part-{len(list(parts.glob('*')))}.parquet", name, rows)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -77,6 +84,24 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for the end of the application at an awkward moment."""
+
+
+@contextmanager
+def stopping(owner: object, name: str, at_call: int = 1) -> Iterator[None]:
+    """Make a function raise `Stop` from some call on, so that no cleanup can use it either."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stop_or_call(*arguments: object, **options: object) -> object:
+        if next(calls) >= at_call:
+            raise Stop
+        return original(*arguments, **options)
+
+    with patch.object(owner, name, stop_or_call):
+        yield
+
+
 def initial_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain()

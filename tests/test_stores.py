@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -136,3 +137,17 @@ def test_sorted_copies_join_without_a_shuffle_and_leave_no_table(spark):
     joined = one.join(other.hint("merge"), "id")
     assert_rows(joined, [(7,), (8,)])
     assert "Exchange" not in final_plan(joined) and not spark.catalog.listTables()
+
+
+@pytest.mark.parametrize(("kept", "expected"), [("true", 3), ("id > 99", 0), ("false", 0)])
+def test_a_write_counts_rows_without_another_job(spark, kept, expected):
+    def jobs_of(write) -> tuple[object, int]:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        result = write(spark.range(9).where(kept).distinct().join(spark.range(9).repartition(2), "id"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return result, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    (copy, counts), jobs = jobs_of(lambda rows: scratch.materialize_counting(rows, large=F.col("id") > 5))
+    assert counts == {"large": expected} and copy.count() == 3 * expected
+    assert jobs == jobs_of(scratch.materialize)[1]

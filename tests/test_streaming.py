@@ -7,17 +7,23 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from creatorgauge.sources.feeds import SchemaError
+from creatorgauge.sources.quarantine import Quarantine, UnreadableFileError
+from creatorgauge.sources.stores import KeyedTable
 from creatorgauge.streaming import followers, followers_sql, posts, posts_sql
 from creatorgauge.streaming.combining import first_sightings, time_spans, within_lag
-from tests.support import add_file, assert_matches_sql, assert_rows, frame
+from tests.support import Stop, add_file, assert_matches_sql, assert_rows, frame, stopping, write_file
 
 STREAMS = [
     (posts.stream_new_posts, ["posts"], posts_sql.STREAM_NEW_POSTS),
     (posts.stream_latest_post_insights, ["post_insights"], posts_sql.STREAM_LATEST_POST_INSIGHTS),
     (posts.stream_category_engagement, ["post_insights"], posts_sql.STREAM_CATEGORY_ENGAGEMENT),
+    (posts.stream_like_milestones, ["post_counters", "post_insights"], posts_sql.STREAM_LIKE_MILESTONES),
     (followers.stream_weekly_follow_totals, ["follow_events"], followers_sql.STREAM_WEEKLY_FOLLOW_TOTALS),
     (followers.stream_tier_changes, ["profile_snapshots"], followers_sql.STREAM_TIER_CHANGES),
     (
@@ -49,6 +55,75 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, messy_rows, tmp_path, job
     assert assert_matches_sql(result, inbox, statement) > 0
 
 
+def drift(path: Path, ending: str, kind: pa.DataType) -> None:
+    """Rewrite a file with another type for its columns of some ending. Hidden doubles become NaN."""
+    rows = pq.read_table(path)
+    columns = {name: rows[name].cast(kind) if name.endswith(ending) else rows[name] for name in rows.column_names}
+    filled = {name: values.fill_null(float("nan")) for name, values in columns.items() if values.type == pa.float64()}
+    pq.write_table(pa.table(columns | filled), path)
+
+
+@pytest.mark.parametrize(("job", "tables", "statement"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
+def test_files_of_differing_types_arrive_together_and_are_replayed(spark, messy_rows, tmp_path, job, tables, statement):
+    plain, inbox, output = tmp_path / "plain", tmp_path / "inbox", tmp_path / "output"
+    numbers: dict[str, str] = {}
+
+    def with_long_numbers(row: dict) -> dict:
+        ids = [name for name in ("acnt_id", "media_id") if row.get(name) is not None]
+        return row | {name: numbers.setdefault(row[name], str(10**17 - len(numbers))) for name in ids}
+
+    for folder in (plain, inbox):
+        add_file(folder, "category_labels", map(with_long_numbers, messy_rows["category_labels"]))
+    for part, (ending, kind) in enumerate([("_id", pa.int64()), ("_cnt", pa.float64()), ("_id", pa.string())]):
+        for table in tables:
+            rows = list(map(with_long_numbers, messy_rows[table][part::3]))
+            add_file(plain, table, rows)
+            drift(add_file(inbox, table, rows), ending, kind)
+        if part:
+            result = job(spark, str(inbox), output=str(output))
+            forget_last_commit(output)
+    assert assert_matches_sql(result, plain, statement) > 0
+
+
+@pytest.mark.parametrize(("job", "tables", "statement"), STREAMS[-3:], ids=[job.__name__ for job, *_ in STREAMS[-3:]])
+def test_a_stop_between_the_state_and_the_result_loses_nothing(spark, messy, tmp_path, job, tables, statement):
+    with stopping(KeyedTable, "upsert", at_call=2), pytest.raises(Stop):
+        job(spark, messy, output=str(tmp_path))
+    assert assert_matches_sql(job(spark, messy, output=str(tmp_path)), messy, statement) > 0
+
+
+def test_late_rows_correct_a_milestone_and_falls_withdraw_none(spark, tmp_path):
+    def arrive(public=(), insights=()):
+        counters = [{"media_id": "m", "base_ymd": date(2024, 12, day), "like_cnt": likes} for day, likes in public]
+        loads = [{"media_id": "m", "reg_date": datetime(2024, 12, day, 23), "like_cnt": n} for day, n in insights]
+        add_file(tmp_path, "post_counters", [*counters, {"media_id": "undated", "like_cnt": 500}])
+        add_file(tmp_path, "post_insights", loads)
+        reached = posts.stream_like_milestones(spark, str(tmp_path), output=str(tmp_path / "output"))
+        return reached.select("milestone", F.day("reached_on"), "like_cnt")
+
+    assert_rows(arrive(public=[(3, 99), (9, 1000)]), [(100, 9, 1000), (1000, 9, 1000)])
+    assert_rows(arrive(insights=[(5, 100), (9, 1200), (10, 7)]), [(100, 5, 100), (1000, 9, 1200)])
+
+
+def test_a_file_with_floating_point_ids_holds_the_stream_until_it_is_mended(spark, tmp_path):
+    row = {"acnt_id": "1", "media_id": "2", "reg_dt": "2020-01-01T00:00:00+0000"}
+    drift(path := add_file(tmp_path, "posts", [row]), "media_id", pa.float64())
+    with pytest.raises(SchemaError, match="posts in .* holds media_id as double"):
+        posts.stream_new_posts(spark, str(tmp_path), output=str(tmp_path / "output"))
+    write_file(path, "posts", [row])
+    assert posts.stream_new_posts(spark, str(tmp_path), output=str(tmp_path / "output")).count() == 1
+
+
+def test_a_stream_can_go_on_past_an_unreadable_file(spark, tmp_path):
+    add_file(tmp_path, "posts", [{"acnt_id": "1", "media_id": "2", "reg_dt": "2020-01-01T00:00:00+0000"}])
+    add_file(tmp_path, "posts", []).write_text("made-up damage")
+    output = str(tmp_path / "output")
+    with pytest.raises(UnreadableFileError, match="posts .*part-1.parquet"):
+        posts.stream_new_posts(spark, str(tmp_path), output=output)
+    assert posts.stream_new_posts(spark, str(tmp_path), output=output, skip_unreadable=True).count() == 1
+    assert Quarantine.of_output(spark, output).report().first().file.endswith("part-1.parquet")
+
+
 def one_day(folder: Path, unfollows=(), audiences=(), hours: int = 0) -> str:
     """Add figures that are all about the same account and day."""
     day = {"acnt_id": "a", "base_ymd": date(2024, 12, 1), "reg_date": datetime(2024, 12, 5) + timedelta(hours=hours)}
@@ -114,8 +189,9 @@ def test_a_file_with_an_old_date_is_still_taken_in(spark, tmp_path):
 def test_first_sightings_keep_every_distinct_row(spark):
     distinct = [("a", 1), ("a", None), (None, None), ("", 1)]
     rows = frame(spark, "k string, v int", distinct * 50).repartition(3)
-    assert_rows(first_sightings(rows), distinct)
-    assert first_sightings(rows.where("v > 1")).isEmpty()
+    assert_rows(first_sightings(rows, rows.limit(0)), distinct)
+    assert_rows(first_sightings(rows, rows.where("v IS NULL")), [("a", 1), ("", 1)])
+    assert first_sightings(rows.where("v > 1"), rows.limit(0)).isEmpty()
 
 
 @pytest.mark.parametrize("hours", [0, 1, 48])
