@@ -74,16 +74,16 @@ def _remember(copy: DataFrame, path: str) -> None:
     _step_copies.get([]).append(copy)
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once and continue from a copy written to a new `path`, by default in scratch.
 
     The copy outlives any executor, cuts the lineage, and tells Spark its true size, which later
-    joins need to choose between broadcast and shuffle.
+    joins need to choose between broadcast and shuffle. A filter on `partition_by` skips the other files.
     """
     spark = rows.sparkSession
     target = path or scratch_path(spark, "step")
     with _dropping_shuffles(spark):
-        rows.write.parquet(target)
+        rows.write.parquet(target, partitionBy=partition_by)
     copy = spark.read.schema(rows.schema).parquet(target)
     if not path:
         _remember(copy, target)

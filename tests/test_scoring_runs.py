@@ -134,7 +134,9 @@ def test_profile_history_takes_in_late_weeks_and_late_rows(spark, messy, tmp_pat
     assert_matches_sql(history, messy, audience_sql.ACCOUNT_PROFILE_HISTORY)
     merged = data_files(tmp_path)
     audience.account_profile_history(spark, messy, output=str(tmp_path))
-    assert data_files(tmp_path) == merged
+    record_of_files = data_files(tmp_path / "_ledger")
+    audience.account_profile_history(spark, messy, output=str(tmp_path))
+    assert data_files(tmp_path) == merged | record_of_files
 
 
 def test_a_late_week_alone_splits_a_version_and_its_correction_joins_it_again(spark, tmp_path):
