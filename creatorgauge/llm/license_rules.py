@@ -1,7 +1,8 @@
 """The licence sentences that are known, and the rules that name a licence from a sequence of them.
 
 Sentence patterns are Java regular expressions, searched in normalised text: lower case, American
-spelling of "license", single spaces, and no punctuation but the dot in a version number.
+spelling of "license", single spaces, and no punctuation but the dot in a version number. In it,
+every phrase that puts a work under a licence has become the sign §, unless the sentence denies it.
 """
 
 from __future__ import annotations
@@ -14,14 +15,40 @@ LEGAL_WORDS = (
     r"|domain|commons|gpl|\b(?:cc|mit|bsd|isc|mpl|apache)[0-9]?\b"
 )
 # A sentence with one of these that matches no pattern is reported as unknown.
-LICENSING_WORDS = r"\blicense[ds]?\b|\bredistribut|\bwarrant(?:y|ies)\b|\bpermission is\b"
+LICENSING_WORDS = r"§|\blicense[ds]?\b|\bredistribut|\bwarrant(?:y|ies)\b|\bpermission is\b"
 
-# The words that put a work under a licence, up to where its name may stand.
-_UNDER = (
-    r"(?<!not |never |no longer )\b(?:(?:licensed|released|distributed|published|available|modify it) under"
-    r"|subject to|governed by|spdx license identifier|^license)\b.{0,80}?\b"
+_GRANTING = (
+    r"(?:(?:(?:re)?licensed|released|distributed|published|available|provided|modify it) under"
+    r"|(?:subject to|governed by)(?=.{0,80}(?:license|gpl|cc by))"
+    r"|(?:released into|dedicated to|placed in|is in|are in)(?= the public domain)|^license)\b"
 )
-_GPL = r"(?:(?<!lesser |library |affero )general public license|gpl)"
+_AUXILIARY = "(?:is|are|was|were|has|have|remains?|may|can|shall|must|will)"
+# A negation reaches up to the next verb or contrast, with which another clause begins.
+_SAME_CLAUSE = rf"(?: (?!(?:{_AUXILIARY}|but|except|unless|however|instead)\b)\S+){{0,10}}?"
+_NEGATED_VERB = (
+    r"(?:not(?<!if not)(?<!where not)(?! only| for )|cannot|never|no longer|neither|nor|\w{1,6}n t)"
+    f"(?: {_AUXILIARY})?"
+)
+_NEGATED_SUBJECT = rf"(?:no(?! warrant)|none|nothing|neither){_SAME_CLAUSE} {_AUXILIARY}"
+_WORK = "(?:work|software|program|code|source|file|project|library|package|document|text|article|content|page|site)"
+_THE_WORK_IS = rf"(?:use of )?(?:it|this|(?:this|the)(?: {_WORK}){{1,3}}) {_AUXILIARY} (?:\S+ ){{0,9}}?"
+
+# Phrases that mean the same, replaced in this order. A grant for the whole work, and not for a part, becomes ¶§.
+EQUIVALENTS = (
+    (rf"\b(?:{_NEGATED_VERB}|{_NEGATED_SUBJECT}){_SAME_CLAUSE} {_GRANTING}", "without license"),
+    (rf"\b{_GRANTING}", "§"),
+    (rf"((?:^|reserved )(?:{_THE_WORK_IS}|dual )?)§", "$1¶§"),
+)
+
+# A licence's name must be the object of the grant. Only these words, or other names, may stand before it.
+_LEADING_WORDS = """the a an its terms conditions provisions of and or either both your choice at option following
+    open source free software permissive standard version license licenses gnu general public only any later
+    mit expat isc bsd clause new simplified apache mozilla mpl affero lesser library gpl lgpl agpl
+    creative commons cc cc0 by nc sa nd attribution international"""
+_UNDER = rf"§ (?:(?:{'|'.join(_LEADING_WORDS.split())}|\w{{0,5}}\d(?:\.\d)?) ){{0,24}}?"
+# MIT and ISC name institutions too, so as licences they must end their phrase.
+_NAME_ENDS = r"(?=$| (?:open source |software |x11 |expat )?(?:licenses?|terms|or|and|see|copyright)\b)"
+_GPL = r"(?:(?<!lesser )(?<!library )(?<!affero )general public license|gpl)"
 _LGPL = r"(?:(?:lesser|library) general public license|lgpl)"
 _VERSION = r"(?: ?v? ?|\D{0,70} version )"
 _BY = r"(?:cc by|creative commons attribution)"
@@ -29,7 +56,15 @@ _NC, _SA, _ND = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)", r" (?:nd|no
 
 SENTENCES = {
     "all_rights_reserved": r"\ball rights reserved\b",
-    "public_domain": r"(?<!not )\b(?:released into|dedicated to|placed in|is in) the public domain",
+    "public_domain": "§ the public domain",
+    # The titles of full licence texts.
+    "apache_2_title": r"apache license version 2\.0 january 2004",
+    "mpl_2_title": r"^mozilla public license version 2\.0(?: 1)?$",
+    "gpl_2_title": r"gnu general public license version 2 june 1991",
+    "gpl_3_title": r"gnu general public license version 3 29 june 2007",
+    "lgpl_2_1_title": r"gnu lesser general public license version 2\.1 february 1999",
+    "lgpl_3_title": r"gnu lesser general public license version 3 29 june 2007",
+    "agpl_3_title": r"gnu affero general public license version 3 19 november 2007",
     # Sentences of the MIT, ISC and BSD licence texts.
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"copyright notice and this permission notice.{0,40} shall be included in all copies",
@@ -47,8 +82,9 @@ SENTENCES = {
     "apache_as_is": r"distributed under the license is distributed on an as is basis",
     "gnu_no_warranty": r"in the hope that it will be useful but without any warranty",
     # Sentences that name a licence.
-    "under_mit": _UNDER + r"(?:mit|expat license)\b",
-    "under_isc": _UNDER + r"isc\b",
+    "under_mit": _UNDER + "(?:mit|expat)" + _NAME_ENDS,
+    "under_mit_0": _UNDER + r"mit (?:0|no attribution)\b",
+    "under_isc": _UNDER + "isc" + _NAME_ENDS,
     "under_bsd_2": _UNDER + r"(?:bsd 2 clause|2 clause bsd|simplified bsd)\b",
     "under_bsd_3": _UNDER + r"(?:bsd 3 clause|3 clause bsd|new bsd)\b",
     "under_apache_2": _UNDER + r"apache(?: software)?(?: license)?" + _VERSION + r"2\b",
@@ -113,6 +149,7 @@ RULES = (
     Rule("MIT-0", "permissive", "mit_grant as_is no_liability?"),
     Rule("ISC", "permissive", "isc_grant as_is no_liability?"),
     Rule("MIT", "permissive", "under_mit"),
+    Rule("MIT-0", "permissive", "under_mit_0"),
     Rule("ISC", "permissive", "under_isc"),
     Rule("BSD-2-Clause", "permissive", "under_bsd_2"),
     Rule("BSD-3-Clause", "permissive", "under_bsd_3"),
@@ -120,6 +157,9 @@ RULES = (
     Rule("MPL-2.0", "weak_copyleft", "under_mpl_2"),
     *_variants(_GNU, "-or-later", "or_later"),
     *_variants(_GNU, "-only"),
+    Rule("Apache-2.0", "permissive", "apache_2_title"),
+    Rule("MPL-2.0", "weak_copyleft", "mpl_2_title"),
+    *(Rule(f"{name}-only", usage, f"{named.removeprefix('under_')}_title") for name, usage, named in _GNU),
     Rule("GPL-1.0-or-later", "copyleft", "under_gpl"),
     *_variants(_CREATIVE_COMMONS, "-4.0", "cc_version_4"),
     *_variants(_CREATIVE_COMMONS, "-3.0", "cc_version_3"),
@@ -128,5 +168,6 @@ RULES = (
     Rule("Public-Domain", "public_domain", "public_domain"),
     Rule("All-Rights-Reserved", "proprietary", "all_rights_reserved"),
 )
-# Notices often reserve all rights just before they grant some. That belongs to the licence that follows.
-PREAMBLE = "all_rights_reserved?"
+# Notices often reserve all rights just before they grant some. That belongs to the licence that follows,
+# unless `OTHER_WORK` stands between them, which precedes a grant for something other than the work itself.
+PREAMBLE, OTHER_WORK = "all_rights_reserved?", "other_work"

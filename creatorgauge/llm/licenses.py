@@ -1,8 +1,9 @@
 """Licence recognition by sentences and rules (German, Manabe and Inoue, 2010), in SQL functions alone.
 
 A text is cut into sentences, each is normalised and replaced by the identifiers of the known
-licence sentences in it, and ordered rules then name the licences in that sequence. Rows are
-independent of each other, so there is no shuffle.
+licence sentences in it, and ordered rules then name the licences in that sequence. A `License:`
+line is a sentence of its own, and so is each term of an SPDX expression. Rows are independent of
+each other, so there is no shuffle.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from creatorgauge.llm.columns import let, text_or_empty, unused_name
 from creatorgauge.llm.license_rules import (
+    EQUIVALENTS,
     LEGAL_WORDS,
     LICENSING_WORDS,
+    OTHER_WORK,
     PREAMBLE,
     RULES,
     SENTENCES,
@@ -25,55 +28,112 @@ from creatorgauge.llm.license_rules import (
 
 # A single line break ends nothing, as notices are wrapped; a line without letters or digits does.
 _SENTENCE_END = r"[.!?](?<!\bv\.|\bver\.|\binc\.|\bltd\.)\s|\n[^\p{L}\p{N}\n]*\n"
-_NORMALISATION = (("licenc", "licens"), (r"(?<!\d)\.|\.(?!\d)", " "), (r"[^\p{L}\p{N}.]+", " "))
+_SPDX_TAG = "spdx-license-identifier:"
+# These are read to the end of their line, whatever stands on the lines around them.
+_TAG_LINE = rf"(?m){_SPDX_TAG}.*|^[^\p{{L}}\p{{N}}\n]{{0,20}}licen[cs]e[*_ ]{{0,3}}:\s*.*"
+_NORMALISATION = (
+    ("licenc", "licens"),
+    (r"\+(?<=\d\+)", " or later"),
+    (r"\.(?:(?<!\d\.)|(?!\d))", " "),
+    (r"[^\p{L}\p{N}.]+", " "),
+)
 _UNKNOWN, _PROSE = "unknown", "prose"
+# The signs of an SPDX expression, their identifiers, and how a formula of usages writes them.
+_OPERATORS = (("(", "open", "("), (")", "close", ")"), ("and", "and", ""), ("or", "or", "|"))
+# A term of an expression that names no known licence.
+_UNLISTED = "unlisted"
+# The usages that a formula's digits stand for. An unlisted licence may forbid anything that a known one does.
+_RANKED = [*USAGES[:-1], _UNKNOWN, USAGES[-1]]
+# Brackets nested deeper offer no choice: all the licences in such a text apply.
+_BRACKET_DEPTH = 8
+
 
+def _replace_all(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:
+    for pattern, replacement in replacements:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
 
-def _normalise(sentence: Column) -> Column:
-    for pattern, replacement in _NORMALISATION:
-        sentence = F.regexp_replace(sentence, pattern, replacement)
-    return F.trim(sentence)
 
+def _looked_up(key: Column, values: Mapping[str, str]) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), key)
 
-def _identify(normalised: Column, sentences: Mapping[str, str]) -> Column:
+
+def _identify(sentence: Column, sentences: Mapping[str, str], unmatched: str = _UNKNOWN) -> Column:
     """The known sentences in one, in order. There can be several, as notices omit full stops."""
-    places = [
-        F.struct(F.regexp_instr(normalised, F.lit(pattern)).alias("place"), F.lit(name).alias("name"))
-        for name, pattern in sentences.items()
-    ]
-    known = F.sort_array(F.filter(F.array(*places), lambda found: found["place"] > 0))["name"]
-    other = F.array(F.when(normalised.rlike(LICENSING_WORDS), _UNKNOWN).otherwise(_PROSE))
-    return let(known, lambda names: F.when(F.array_size(names) > 0, names).otherwise(other))
+
+    def of_normalised(text: Column) -> Column:
+        places = [
+            F.struct(F.regexp_instr(text, F.lit(pattern)).alias("place"), F.lit(name).alias("name"))
+            for name, pattern in {OTHER_WORK: " §", **sentences}.items()
+        ]
+        found = F.sort_array(F.filter(F.array(*places), lambda listed: listed["place"] > 0))["name"]
+        other = F.array(F.when(text.rlike(LICENSING_WORDS), unmatched).otherwise(_PROSE))
+        return let(found, lambda names: F.when(F.size(F.array_remove(names, OTHER_WORK)) > 0, names).otherwise(other))
+
+    return let(_replace_all(F.trim(_replace_all(sentence, _NORMALISATION)), EQUIVALENTS), of_normalised)
+
+
+def _expression(tag: Column, sentences: Mapping[str, str]) -> Column:
+    """The identifiers of an SPDX tag, in brackets. An exception only adds permissions, and is left out."""
+    bracketed = F.concat(F.lit("("), F.regexp_replace(tag, rf"{_SPDX_TAG}|\swith\s+[\w.-]+", " "), F.lit(")"))
+
+    def of_term(term: Column) -> Column:
+        operator = _looked_up(term, {sign: name for sign, name, _ in _OPERATORS})
+        granted = _identify(F.concat(F.lit("licensed under "), term), sentences, _UNLISTED)
+        return F.when(operator.isNull(), granted).otherwise(F.array(operator))
+
+    return F.flatten(F.transform(F.regexp_extract_all(bracketed, F.lit(r"[()]|\w[\w.+-]*"), 0), of_term))
 
 
 def _identifiers(lower_text: Column, sentences: Mapping[str, str], legal_words: str) -> Column:
     def of_sentence(sentence: Column) -> Column:
-        legal = let(_normalise(sentence), lambda normalised: _identify(normalised, sentences))
-        return F.when(sentence.rlike(legal_words), legal).otherwise(F.lit([_PROSE]))
+        tagged = F.when(sentence.contains(_SPDX_TAG), _expression(sentence, sentences))
+        return tagged.when(sentence.rlike(legal_words), _identify(sentence, sentences)).otherwise(F.lit([_PROSE]))
 
+    cut = F.split(F.regexp_replace(lower_text, _TAG_LINE, "\n\n$0\n\n"), _SENTENCE_END)
     # The numbers of a list's items are cut off as sentences of their own, and must not part the items.
-    worded = F.filter(F.split(lower_text, _SENTENCE_END), lambda sentence: sentence.rlike(r"\p{L}{2}"))
+    worded = F.filter(cut, lambda sentence: sentence.rlike(r"\p{L}{2}"))
     identifiers = F.flatten(F.transform(worded, of_sentence))
     return F.when(lower_text.rlike(legal_words), identifiers).otherwise(F.lit([_PROSE]))
 
 
 def _apply_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
-    """Rewrite each rule's run of `<identifier>` as `[licence]`, and return the licences."""
+    """The sequence of `<identifier>`, with each rule's run rewritten as `[licence]`."""
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     for rule in rules:
         names = f"{PREAMBLE} {rule.sentences}".split()
-        pattern = "".join(f"(?:<{name[:-1]}>)?" if name.endswith("?") else f"<{name}>" for name in names)
-        sequence = F.regexp_replace(sequence, pattern, f"[{rule.license}]")
-    return F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[(.+?)\]"), 1))
+        preamble, *body = (f"(?:<{name[:-1]}>)?" if name.endswith("?") else f"<{name}>" for name in names)
+        sequence = F.regexp_replace(sequence, f"{preamble}((?:<open>){{0,9}}){''.join(body)}", f"$1[{rule.license}]")
+    return sequence
+
+
+def _strictest(formula: Column) -> Column:
+    return F.array_max(F.regexp_extract_all(formula, F.lit(r"\d"), 0))
+
 
+def _resolve_brackets(formula: Column) -> Column:
+    """Replace each innermost bracket by the freest of its choices, each as strict as its strictest term."""
 
-def _usage(licenses: Column, sentence_ids: Column, rules: Sequence[Rule]) -> Column:
-    strictest_first = [
-        F.when(F.arrays_overlap(licenses, F.lit(names)), usage)
-        for usage in reversed(USAGES)
-        if (names := [rule.license for rule in rules if rule.usage == usage])
-    ]
-    return F.coalesce(*strictest_first, F.when(F.array_size(sentence_ids) > 0, _UNKNOWN), F.lit("none"))
+    def resolved(part: Column) -> Column:
+        freest = F.array_min(F.transform(F.split(part, r"\|"), _strictest))
+        return F.when(part.rlike(r"^\([^()]*\)$"), freest).otherwise(part)
+
+    return F.array_join(F.transform(F.split(formula, r"(?=\()|(?<=\))"), resolved), "")
+
+
+def _usage(sequence: Column, sentence_ids: Column, rules: Sequence[Rule]) -> Column:
+    usages = {f"[{rule.license}]": rule.usage for rule in rules} | {f"<{_UNLISTED}>": _UNKNOWN}
+    signs = {token: str(_RANKED.index(usage)) for token, usage in usages.items()}
+    signs |= {f"<{name}>": sign for _, name, sign in _OPERATORS}
+    tokens = F.regexp_extract_all(sequence, F.lit(rf"\[.+?\]|<(?!{_PROSE}>).+?>"), 0)
+    formula = F.array_join(F.transform(tokens, lambda token: _looked_up(token, signs)), "")
+    resolved = F.aggregate(
+        F.sequence(F.lit(1), F.lit(_BRACKET_DEPTH)),
+        formula,
+        lambda so_far, _: F.when(so_far.contains("|"), _resolve_brackets(so_far)).otherwise(so_far),
+    )
+    usage = F.get(F.lit(_RANKED), _strictest(resolved).cast("int"))
+    return F.coalesce(usage, F.when(F.array_size(sentence_ids) > 0, _UNKNOWN), F.lit("none"))
 
 
 def scan_licenses(
@@ -86,15 +146,19 @@ def scan_licenses(
 
     `sentence_ids` lists its licence sentences in order, with `unknown` for one that speaks of
     licensing in other words. `licenses` holds the distinct licences that the rules find, by SPDX
-    name where there is one. `usage` is that of the most restrictive; without any, it is `unknown`
-    if there are licence sentences, as in an altered licence, and `none` otherwise, as for a null text.
+    name where there is one. `usage` is that of the most restrictive, where of the choices in an SPDX
+    expression only the freest counts. Without any licence it is `unknown` if there are licence
+    sentences, as in an altered licence or a denied grant, and `none` otherwise, as for a null text.
+    A reservation of all rights stays unless a licence for the work itself follows it at once. The
+    time for a very long text is in proportion to its length.
     """
     found = unused_name(docs, "identifiers")
     identifiers = let(F.lower(text_or_empty()), lambda text: _identifiers(text, sentences, legal_words))
     return (
         docs.withColumn(found, identifiers)
         .withColumn("sentence_ids", F.array_remove(found, _PROSE))
-        .withColumn("licenses", _apply_rules(F.col(found), rules))
-        .withColumn("usage", _usage(F.col("licenses"), F.col("sentence_ids"), rules))
+        .withColumn(found, F.when(F.array_size("sentence_ids") > 0, _apply_rules(F.col(found), rules)).otherwise(""))
+        .withColumn("licenses", F.array_distinct(F.regexp_extract_all(found, F.lit(r"\[(.+?)\]"), 1)))
+        .withColumn("usage", _usage(F.col(found), F.col("sentence_ids"), rules))
         .drop(found)
     )
