@@ -14,16 +14,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorgauge.llm.batches import Columns, batch_udf, map_batches
-from creatorgauge.llm.columns import text_or_empty, unused_name
+from creatorgauge.llm.columns import attach, document_key, text_or_empty, unused_name
+from creatorgauge.operators.joins import stack
+from creatorgauge.sources.scratch import materialize
 
 UNDETERMINED = "und"
 DIMENSIONS = 4_096
-# Prototypes go to every task. This many take 16 MB, and training refuses more.
-MAX_LANGUAGES = 500
+# Prototypes go to the tasks in blocks of this many, which take 8 MB. Each block costs a pass over the texts.
+LANGUAGES_PER_BLOCK = 256
 # Unrelated vectors have cosines around 0 with a deviation of 1/64, so this is three deviations.
 MIN_SCORE = 3 / DIMENSIONS**0.5
 
@@ -108,8 +110,8 @@ def text_vectors(texts: Sequence[str]) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The languages in alphabetical order, and their prototypes as rows of length 1."""
+class Prototypes:
+    """Some languages in alphabetical order, and their prototypes as rows of length 1."""
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
@@ -118,11 +120,30 @@ class LanguageModel:
         vectors = text_vectors(texts)
         for products, length in zip(vectors @ self.prototypes.T, np.linalg.norm(vectors, axis=1)):
             if length and self.languages:
-                yield self.languages[products.argmax()], round(max(products.max() / length, 0.0), 9)
+                scores = np.maximum(products / length, 0).round(9)
+                yield self.languages[scores.argmax()], scores.max()
             else:
                 yield UNDETERMINED, 0.0
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A stored `table` with the prototype `vector` of each `lang`, and their number."""
+
+    table: DataFrame
+    size: int
+
+    def blocks(self) -> Iterator[Prototypes]:
+        """The prototypes, fetched a block at a time. A model without languages has one empty block."""
+        remaining = self.table
+        for _ in range(0, max(self.size, 1), LANGUAGES_PER_BLOCK):
+            names = [row.lang for row in remaining.select("lang").orderBy("lang").take(LANGUAGES_PER_BLOCK)]
+            fetched = dict(self.table.where(F.col("lang").isin(names)).collect())
+            vectors = np.array([fetched[name] for name in names]).reshape(len(names), DIMENSIONS)
+            yield Prototypes(tuple(names), vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+            remaining = self.table.where(F.col("lang") > max(names, default=""))
+
+
 def _trigrams_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for language in batch["lang"].unique():
@@ -146,40 +167,48 @@ def train_languages(docs: DataFrame) -> LanguageModel:
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     counts = map_batches(labelled, _trigrams_by_language, "lang string, trigram long, count long")
     totals = counts.groupBy("lang", "trigram").agg(F.sum("count").alias("count"))
-    rows = (
+    table = materialize(
         map_batches(totals, _partial_prototypes, "lang string, vector array<double>")
         .select("lang", F.posexplode("vector"))
         .groupBy("lang", "pos")
         .agg(F.sum("col").alias("value"))
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "value")))["value"].alias("vector"))
-        .orderBy("lang")
-        .take(MAX_LANGUAGES + 1)
     )
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
-    vectors = np.array([row.vector for row in rows]).reshape(len(rows), DIMENSIONS)
-    prototypes = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return LanguageModel(tuple(row.lang for row in rows), prototypes)
-
+    return LanguageModel(table, table.count())
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the nearest language of each whole text, `lang_pred`, and its cosine from 0 to 1, `score`.
 
-    Nothing but the text is looked at. Of equally near languages the first is taken. A text without
-    letters is `und` with a score of 0, as is every text if the model knows no language.
-    """
+def _nearest(block: Prototypes) -> Column:
     result = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
     def predict(texts: pa.Array) -> pa.Array:
         groups = (texts.slice(start, _CHUNK_SEGMENTS) for start in range(0, len(texts), _CHUNK_SEGMENTS))
-        return pa.array([found for group in groups for found in model.predict(group.to_pylist())], result)
+        return pa.array([found for group in groups for found in block.predict(group.to_pylist())], result)
 
     # Spark would otherwise compute the prediction a second time for a filter on it.
-    once = batch_udf(predict, "struct<lang_pred: string, score: double>").asNondeterministic()
+    return batch_udf(predict, "struct<lang_pred: string, score: double>").asNondeterministic()(text_or_empty())
+
+
+def _nearest_of_all_blocks(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The best prediction as `value` per document `key`. Each pass is stored, so a task holds one block only."""
+    key = document_key().alias("key")
+    found = stack(materialize(docs.select(key, _nearest(block).alias("value"))) for block in model.blocks())
+    return found.groupBy("key").agg(F.expr("min_by(value, struct(-value.score, value.lang_pred)) AS value"))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the nearest language of each whole text, `lang_pred`, and its cosine from 0 to 1, `score`.
+
+    Nothing but the text is looked at, and there may be any number of languages. Of those with the
+    same score the first is taken. A text without letters is `und` with a score of 0, as is every
+    text if the model knows no language.
+    """
     name = unused_name(docs, "prediction")
-    predicted = docs.withColumn(name, once(text_or_empty()))
-    return predicted.withColumns({field: F.col(name)[field] for field in result.names}).drop(name)
+    if model.size <= LANGUAGES_PER_BLOCK:
+        predicted = docs.withColumn(name, _nearest(next(model.blocks())))
+    else:
+        predicted = attach(docs, document_key(), _nearest_of_all_blocks(docs, model), name)
+    return predicted.withColumns({field: F.col(name)[field] for field in ("lang_pred", "score")}).drop(name)
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -188,9 +217,9 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float
     A missing `lang` is filled with the prediction. A model without languages cannot judge, and
     keeps every document that has a letter.
     """
-    if not model.languages:
+    if not model.size:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    predicted = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
+    predicted = identify_languages(docs.select("doc_id", "text", F.struct("*").alias("row")), model)
     known = predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return known.select(labelled.alias("row")).select("row.*")

@@ -2,13 +2,16 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from creatorgauge.llm import language, reports
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, write_documents
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns, write_documents
+from tests.support import assert_rows
 
 
 def labelled(count: int) -> list[tuple]:
@@ -54,10 +57,47 @@ def test_unknown_languages_are_dropped_and_missing_labels_filled(spark):
     assert {row.doc_id for row in language.keep_known_languages(docs, untaught).collect()} == {0, 1, 4}
 
 
-def test_too_many_languages_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 3)
-    with pytest.raises(ValueError, match="more than 3"):
-        language.train_languages(documents(spark, labelled(4)).withColumn("lang", F.expr("string(doc_id)")))
+def test_a_thousand_languages_are_scored_in_blocks(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=20)) for _ in range(999)]
+    rows = [(n, text, f"l{n:03d}", "web", 0) for n, text in enumerate([*texts, texts[0]])]
+    model = language.train_languages(documents(spark, rows, 1))
+    assert [len(block.languages) for block in model.blocks()] == [256, 256, 256, 232]
+    unlabelled = documents(spark, [*rows, (None, "42", None, None, 0)]).withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_known_languages(with_clashing_columns(unlabelled), model)
+    assert_rows(kept.select("doc_id", "lang"), [(n, f"l{n % 999:03d}") for n in range(1_000)])
+
+
+@cache
+def bound_naively(trigram: str) -> np.ndarray:
+    letters = 1 - 2 * np.unpackbits(language._letter_bits(np.array(list(map(ord, trigram)))), axis=1).astype(np.int8)
+    return np.roll(letters[0], 16) * np.roll(letters[1], 8) * letters[2]
+
+
+def bundled_naively(texts: list[str | None], segment: int = 10**9) -> np.ndarray:
+    """The unit vector of some texts. Trigrams are counted within each `segment` of a text."""
+    counts = Counter()
+    for text in texts:
+        letters = "".join(sign if sign.isalpha() else "\0" for sign in f" {text or ''} ".lower())
+        starts = (start for start in range(len(letters) - 2) if letters[start + 1].isalpha())
+        counts.update((start // segment, letters[start : start + 3]) for start in starts)
+    vector = sum((np.rint(8 * count**0.5) * bound_naively(gram) for (_, gram), count in counts.items()), np.zeros(1))
+    return vector / (np.linalg.norm(vector) or 1)
+
+
+def test_the_report_equals_naive_binding_bundling_and_cosines(spark, sample_data, odd):
+    sample = sample_data / "sf0.001"
+    for folder, rows in ((str(sample), sample_rows(sample)), (odd, odd_rows())):
+        taught = [row for row in rows if row[0] is not None and zlib.crc32(b"%d" % row[0]) % 5]
+        names = sorted({row[2] for row in taught} - {None})
+        prototypes = {name: bundled_naively([row[1] for row in taught if row[2] == name]) for name in names}
+        expected = []
+        for row in rows:
+            own = bundled_naively([row[1]], 65_536)
+            cosines = {name: float(own @ other) for name, other in prototypes.items() if own.any() and other.any()}
+            best = max(cosines, key=cosines.get, default="und")
+            expected.append((row[0], row not in taught, best, max(cosines.get(best, 0.0), 0.0)))
+        assert_rows(reports.document_languages(spark, folder), expected)
 
 
 def test_odd_and_empty_tables(spark, odd, empty):
