@@ -2,7 +2,8 @@
 
 Equal sets are folded into one. The distinct sets are dealt into cells (`similarity_cells`), each
 cell's sets are indexed in an R-tree (`count_tree`), and the pairs that its bound leaves are verified
-on the sets themselves. A cell too large for a task is cut into tiles, which are joined pairwise.
+on the sets themselves. A cell too large for a task is cut into tiles, and two tiles are joined only
+if the sizes and reaches of their sets allow a link.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from creatorgauge.sources.scratch import materialize
 
 # A tile holds about this many sets, or this many shingles, whichever is reached first.
 TILE_SETS, TILE_SHINGLES = 200, 1_000_000
+# The sizes of the sets in one band of tiles differ by less than this factor.
+_BAND_RATIO = 1.25
 
 
 def _least_document() -> Column:
@@ -72,7 +75,8 @@ class JaccardJoin:
 
     Shingles are compared by 64-bit hash. Rows with equal sets, such as repeated rows, are linked.
     A text without words has the empty set, which is linked with nothing, not even its like.
-    `tile_sets` and `common_holders` only decide where the work is done.
+    A very long text is shingled whole, in memory in proportion to its length. `tile_sets` and
+    `common_holders` only decide where the work is done.
     """
 
     def __init__(
@@ -116,24 +120,42 @@ class JaccardJoin:
         filled = tiles.select("cell", "tile", "digest", "component", "reach").join(self._shingles, "digest")
         return map_groups(filled, ["cell", "tile"], partial(search, self._similarity), schema)
 
+    def _in_bands(self, cells: DataFrame) -> DataFrame:
+        """Add the size of a set's `largest_partner` in its cell, and its `band` of sets that are alike in this.
+
+        A set whose reach suffices only for smaller partners `needs_smaller`. No two such sets can be
+        linked, as each would have to be the smaller. Pages that share no more than a template are such.
+        """
+        sizes = cells.groupBy("cell", "component").count()
+        mains = sizes.groupBy("cell").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+        percent, size = self._similarity.percent, F.col("n_shingles")
+        largest_partner = F.expr(f"{100 + percent} * reach DIV {percent}") - size
+        band = F.struct(
+            (F.col("component") == F.col("main")).alias("is_main"),
+            (largest_partner < size).alias("needs_smaller"),
+            F.floor(F.log(_BAND_RATIO, size)).alias("size_class"),
+        )
+        return lookup(cells, mains, ["cell"]).withColumns({"largest_partner": largest_partner, "band": band})
+
     def _tile_pairs(self, cells: DataFrame) -> DataFrame:
-        """Send sets to pairs of tiles, so that any two of a cell meet unless both are in its main component."""
-        sets, shingles = F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles")
-        components = cells.groupBy("cell", "component").agg(sets, shingles)
-        main = F.max(F.struct("sets", "shingles", "component"))
-        layout = components.groupBy("cell").agg(
-            main["component"].alias("main"),
-            self._tile_count(main["sets"], main["shingles"]).alias("main_tiles"),
-            self._tile_count(F.sum("sets") - main["sets"], F.sum("shingles") - main["shingles"]).alias("others"),
+        """Send sets to pairs of tiles. Any two that may be linked meet, unless both are in the main component."""
+        banded = materialize(self._in_bands(cells))
+        bands = banded.groupBy("cell", "band").agg(
+            self._tile_count(F.count("*"), F.sum("n_shingles")).alias("tiles"),
+            F.min("n_shingles").alias("smallest"),
+            F.max("largest_partner").alias("largest_partner"),
         )
-        in_main, lot = F.col("component") == F.col("main"), F.xxhash64("digest")
-        others, main_tiles = F.col("others"), F.col("main_tiles")
-        own = F.when(in_main, others + F.pmod(lot, main_tiles)).otherwise(F.pmod(lot, others))
-        partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + main_tiles) - 1)
+        layouts = bands.groupBy("cell").agg(F.collect_list(F.struct(*bands.columns[1:])).alias("bands"))
+        own_tiles = F.filter("bands", lambda listed: listed["band"] == F.col("band"))[0]["tiles"]
+        own = F.xxhash64("band", F.pmod(F.xxhash64("digest"), own_tiles))
+        partner = F.xxhash64("other.band", "number")
         return (
-            lookup(cells, layout.where("others > 0"), ["cell"])
-            .withColumn("partner", F.explode(partners))
-            .withColumn("tile", F.least(own, "partner") * (others + main_tiles) + F.greatest(own, "partner"))
+            lookup(banded, layouts, ["cell"])
+            .withColumns({"own": own, "other": F.explode("bands")})
+            .where("other.smallest <= largest_partner AND n_shingles <= other.largest_partner")
+            .where("NOT (band.is_main AND other.band.is_main OR band.needs_smaller AND other.band.needs_smaller)")
+            .withColumn("number", F.expr("explode(sequence(0L, other.tiles - 1))"))
+            .withColumn("tile", F.xxhash64(F.least("own", partner), F.greatest("own", partner)))
         )
 
     def _components(self) -> DataFrame:

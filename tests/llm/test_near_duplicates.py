@@ -88,3 +88,20 @@ def test_odd_rows(spark, odd):
     kept = join.deduplicated()
     assert kept.columns == docs.columns
     assert_rows(kept.select(docs.columns[:5]), {row for row in odd_rows() if row[0] != 2**62})
+
+
+def test_the_work_on_pages_of_one_template_grows_with_their_number(spark, monkeypatch):
+    sent, tile_pairs = [], JaccardJoin._tile_pairs
+
+    def counted(join, cells):
+        pairs = tile_pairs(join, cells)
+        sent.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(JaccardJoin, "_tile_pairs", counted)
+    template = [f"t{number}" for number in range(164)]
+    for count, stub_words, components in ((4_000, 140, 4_001), (4_000, 164, 1), (8_000, 164, 1)):
+        pages = [[*template, *(f"p{page}-{word}" for word in range(40))] for page in range(count)]
+        groups = JaccardJoin(documents(spark, rows_of(map(" ".join, [*pages, template[:stub_words]])))).groups()
+        assert groups.select("component_id").distinct().count() == components
+    assert sent[0] == 1 and 0 < sent[1] < 4_100 and sent[2] < 2 * 4_100
