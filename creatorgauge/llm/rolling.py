@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -52,16 +53,19 @@ class WindowMinima:
         positions = (~least[first_windows] & _POSITION_MASK).astype(np.int64)
         return Minima(hashes[positions], positions + start, first_windows + start)
 
-    def __call__(self, symbols: np.ndarray) -> Minima:
-        """The minima of unsigned `symbols`. Too few for a window, or for a k-gram, count as one."""
+    def segments(self, symbols: np.ndarray) -> Iterator[Minima]:
+        """The minima of unsigned `symbols`, a bounded number at a time. Too few for a window or k-gram count as one."""
         if not len(symbols):
-            return Minima(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
+            yield Minima(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
+            return
         k = min(self.k, len(symbols))
-        window = min(self.window, len(symbols) - k + 1)
-        starts = range(0, len(symbols) - k - window + 2, _SEGMENT)
-        segments = [self._of_segment(symbols, start, k, window) for start in starts]
-        if len(segments) == 1:
-            return segments[0]
-        joined = Minima(*map(np.concatenate, zip(*segments)))
-        distinct = run_starts(joined.positions)
-        return Minima(*(column[distinct] for column in joined))
+        window, last_chosen = min(self.window, len(symbols) - k + 1), -1
+        for start in range(0, len(symbols) - k - window + 2, _SEGMENT):
+            minima = self._of_segment(symbols, start, k, window)
+            yield Minima(*(column[1:] for column in minima)) if minima.positions[0] == last_chosen else minima
+            last_chosen = minima.positions[-1]
+
+    def __call__(self, symbols: np.ndarray) -> Minima:
+        """All the `segments` together."""
+        segments = list(self.segments(symbols))
+        return segments[0] if len(segments) == 1 else Minima(*map(np.concatenate, zip(*segments)))

@@ -2,12 +2,13 @@
 
 A fingerprint holds the least k-gram hash of every window of k-grams, with its position. Two texts
 that share a passage of `k + window - 1` code points are certain to share a hash inside it, and
-passages shorter than `k` are never seen. About 2 in `window + 1` positions are kept.
+passages shorter than `k` are never seen. About 2 in `window + 1` positions are kept. Where a
+text is periodic every window can choose anew, so equal hashes at equal steps are kept as one entry.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,32 +17,52 @@ from pyspark.sql import functions as F
 
 from creatorgauge.llm.batches import batch_udf
 from creatorgauge.llm.columns import let
-from creatorgauge.llm.rolling import WindowMinima
+from creatorgauge.llm.neighbours import beside_next
+from creatorgauge.llm.rolling import Minima, WindowMinima
 from creatorgauge.operators.joins import lookup
 from creatorgauge.sources.scratch import materialize
 
 # Together these guarantee a match for every shared passage of 64 code points.
 GRAM_LENGTH, WINDOW = 16, 49
 
+_ENTRY = "struct<hash: long, position: int, count: int, step: int>"
+
+
+def _folded(minima: Minima) -> tuple[np.ndarray, ...]:
+    """The hash, first position, count and step of each run of equal hashes at equal steps."""
+    hashes, positions = minima.hashes.view(np.int64), minima.positions
+    if not (same := hashes[1:] == hashes[:-1]).any():
+        return hashes, positions, np.ones(len(hashes), np.int32), np.zeros(len(hashes), np.int32)
+    steps = np.where(same, np.diff(positions), 0)
+    earlier = np.append(0, steps[:-1])
+    starts = np.flatnonzero(np.append(True, ~same | ((earlier > 0) & (earlier != steps))))
+    counts = np.diff(starts, append=len(hashes))
+    return hashes[starts], positions[starts], counts, np.append(steps, 0)[starts] * (counts > 1)
+
 
 def fingerprint(text: Column, k: int = GRAM_LENGTH, window: int = WINDOW) -> Column:
-    """The chosen k-grams of `text` in order, each as its `hash` and its `position` in code points.
+    """The chosen k-grams of `text` in order. An entry is a `hash`, chosen `count` times, every `step` from `position`.
 
-    A text too short for a window has one entry, and an empty or null text has none. Of equal
-    hashes in a window, the rightmost is chosen. To ignore case or spacing, normalise `text` first.
+    Positions count code points. Of equal hashes in a window, the rightmost is chosen. A text too
+    short for a window has one entry, and an empty or null text has none. A very long text is read
+    whole, and a run of one short period in it takes an entry per 32,768 code points. To ignore case
+    or spacing, normalise `text` first.
     """
 
     def winnow(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         choose = WindowMinima(k, window)
         for texts in batches:
-            chosen = [choose(np.frombuffer(text.as_py().encode("utf-32-le"), "<u4")) for text in texts]
-            hashes = np.concatenate([minima.hashes for minima in chosen]).view(np.int64)
-            positions = np.concatenate([minima.positions for minima in chosen]).astype(np.int32)
-            offsets = np.cumsum([0, *(len(minima.hashes) for minima in chosen)], dtype=np.int32)
-            entries = pa.StructArray.from_arrays([hashes, positions], ["hash", "position"])
+            parts, offsets = [], [0]
+            for text in texts:
+                own = list(map(_folded, choose.segments(np.frombuffer(text.as_py().encode("utf-32-le"), "<u4"))))
+                offsets.append(offsets[-1] + sum(len(hashes) for hashes, *_ in own))
+                parts += own
+            hashes, *places = zip(*parts)
+            fields = [np.concatenate(hashes), *(np.concatenate(column, dtype=np.int32) for column in places)]
+            entries = pa.StructArray.from_arrays(fields, ["hash", "position", "count", "step"])
             yield pa.ListArray.from_arrays(offsets, entries)
 
-    return batch_udf(winnow, "array<struct<hash: long, position: int>>")(F.coalesce(text, F.lit("")))
+    return batch_udf(winnow, f"array<{_ENTRY}>")(F.coalesce(text, F.lit("")))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -52,9 +73,33 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def as_text(entries: Column) -> Column:
-    """A fingerprint written as `HASH@position`, separated by commas."""
-    return F.array_join(
-        F.transform(entries, lambda entry: F.concat_ws("@", F.hex(entry["hash"]), entry["position"])), ","
+    """A fingerprint written as `HASH@position`, or for a run as `HASH@position*count+step`, separated by commas."""
+
+    def written(entry: Column) -> Column:
+        run = F.when(entry["count"] > 1, F.format_string("*%d+%d", entry["count"], entry["step"]))
+        return F.concat_ws("", F.hex(entry["hash"]), F.lit("@"), entry["position"], run)
+
+    return F.array_join(F.transform(entries, written), ",")
+
+
+def compare_with_edits(docs: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
+    """How well fingerprints tell an edited text from an unrelated one, for choosing a threshold of likeness.
+
+    `edit` makes the edited text from a document's own and that of the next; see `beside_next` for
+    the order, which covers null and repeated ids. Each row gives `doc_id`, `n_chars`, the digest of
+    its edited text, both fingerprints as text, and its likeness to the edited text and to the next.
+    A null text is empty, and a single document is its own next.
+    """
+    rows = beside_next(docs, {"own": fingerprint(F.col("text"))})
+    rows = rows.withColumn("edited_text", edit(F.col("text"), F.col("next_text")))
+    return rows.withColumn("edited", fingerprint(F.col("edited_text"))).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        as_text(F.col("own")).alias("fingerprint"),
+        as_text(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next_own")).alias("near_next"),
     )
 
 
@@ -70,6 +115,9 @@ def earlier_matches(docs: DataFrame, k: int = GRAM_LENGTH, window: int = WINDOW)
     entries = materialize(entries.where("hash IS NOT NULL"))
     firsts = entries.groupBy("hash").agg(F.min(F.struct("doc_id", "position")).alias("earlier"))
     matched = lookup(entries, firsts, ["hash"]).where("earlier.doc_id < doc_id")
-    return matched.selectExpr(
-        "doc_id", "position", "earlier.doc_id AS earlier_id", "earlier.position AS earlier_position"
+    return matched.withColumn("turn", F.expr("explode(sequence(0, count - 1))")).selectExpr(
+        "doc_id",
+        "position + turn * step AS position",
+        "earlier.doc_id AS earlier_id",
+        "earlier.position AS earlier_position",
     )
