@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. Its
 result is written as Parquet to the shared folder and read again, so a lost executor costs at most
-a part of one stage. With a work folder, a lost application costs no finished stage either.
+a part of one stage. With a work folder, a lost application costs no finished stage either. Extra
+columns of any name pass through all stages but the last, and an empty table gives an empty result.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_FOLDER OUTPUT [--work FOLDER]
 """
@@ -26,27 +27,46 @@ from creatorgauge.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are in none of them."""
+    """Learn the languages from the labelled documents, and drop those that are in none of them.
+
+    Null, empty and letterless texts go. A missing `lang` is filled, with the first of equally near
+    languages. Repeated rows stay, and a very long text is judged whole.
+    """
     return language.keep_known_languages(docs, language.train_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A null id counts as the greatest, and of equal ids the text's hash decides. Rows equal in id and
+    text count as one. A text without words is a copy of no other. A very long text is compared whole.
+    """
     return JaccardJoin(docs).deduplicated()
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and keep the text around them."""
+    """Replace credentials by a placeholder, and keep the text around them.
+
+    Every row stays, repeated ones too. One without a secret, such as a null or empty text, is unchanged.
+    """
     return secret_scan.redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    The null source is one like any other. Null and empty texts have no words and are drawn at their
+    source's rate, which is 0 if it has no words at all. Repeated rows are drawn one by one.
+    """
     return mixing.mix(docs, MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ids and its place in a sequence."""
+    """A row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is one piece with the end token, and a very long one is many pieces. Each
+    repeated row has pieces of its own.
+    """
     return packing.pack(packing.cut_pieces(docs, default_vocabulary()))
 
 
