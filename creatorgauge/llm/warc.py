@@ -111,6 +111,8 @@ def write_pages(
 ) -> DataFrame:
     """Write a record per row of `page_id`, `url` and `html`. Returns each `archive` with its `records`.
 
+    It also gives the `max_record_bytes` with which `read_archives` reads all of that archive back.
+
     Of the pages with the same payload of `min_revisit_bytes` or more, those with the least id are
     responses and the others revisit them. A null `html` is empty, and a null `url` is `about:blank`.
     A task writes under a hidden name and renames its archive when it is whole, so one that is run
@@ -128,11 +130,12 @@ def write_pages(
             name = f"part-{TaskContext.get().partitionId():06d}{ENDING}"
             attempt = f"{path}/.{name}.{uuid.uuid4().hex}"
             with file_system.open_output_stream(attempt, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-                count = write_archive(stream, chain([first], records))
+                count, limit = write_archive(stream, chain([first], records))
             file_system.move(attempt, f"{path}/{name}")
-            yield {"archive": [f"{folder}/{name}"], "records": [count]}
+            yield {"archive": [f"{folder}/{name}"], "records": [count], "max_record_bytes": [limit]}
 
-    return materialize(map_batches(_captures(pages, min_revisit_bytes), write, "archive string, records long"))
+    schema = "archive string, records long, max_record_bytes long"
+    return materialize(map_batches(_captures(pages, min_revisit_bytes), write, schema))
 
 
 def _open(archive: str) -> BinaryIO:
@@ -193,8 +196,8 @@ def read_archives(
     """The records of all archives below `folder`: `archive`, `offset`, `headers`, `http_head`, `payload`.
 
     Header names are in lower case. A damaged record fails the job, or without `strict` gives a
-    row that names the `error`. So does a record of over `max_record_bytes`. `part_bytes` only
-    decides where the work is done.
+    row that names the `error`. So does a record or dictionary of over `max_record_bytes`.
+    `part_bytes` only decides where the work is done.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter=f"*{ENDING}", recursiveFileLookup=True)
 

@@ -22,8 +22,8 @@ FRAME_MAGIC = 0xFD2FB528
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_MAGIC = 0x184D2A5D
 
+# By default a reader decodes no larger record or dictionary, as a small foreign frame can claim any size.
 MAX_RECORD_BYTES = 256 << 20
-MAX_DICTIONARY_BYTES = 8 << 20
 # The dictionary of an archive is trained on its first records.
 DICTIONARY_BYTES, TRAINING_BYTES = 32 << 10, 2 << 20
 
@@ -66,6 +66,13 @@ class Part(NamedTuple):
     dictionary: int | None = None
 
 
+class Written(NamedTuple):
+    """The number of an archive's `records`, and the least `limit` with which all of it can be read."""
+
+    records: int
+    limit: int
+
+
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """A WARC 1.1 record with the headers that are not None, and its length."""
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
@@ -116,24 +123,26 @@ def parse_record(data: bytes) -> Record:
     return record
 
 
-def write_archive(stream: BinaryIO, records: Iterable[bytes], level: int = 3) -> int:
-    """Write a frame per record, after a dictionary unless they are too few to train one. Returns their number."""
-    records, first, size = iter(records), [], 0
+def write_archive(stream: BinaryIO, records: Iterable[bytes], level: int = 3) -> Written:
+    """Write a frame per record, after a dictionary unless they are too few to train one."""
+    records, first, size, limit = iter(records), [], 0, 0
     while size < TRAINING_BYTES and (record := next(records, None)):
         first.append(record)
         size += len(record)
     try:
-        dictionary = zstandard.train_dictionary(min(DICTIONARY_BYTES, size // 20), first, k=256, d=8, steps=1)
+        samples = [record[:TRAINING_BYTES] for record in first]
+        dictionary = zstandard.train_dictionary(min(DICTIONARY_BYTES, size // 20), samples, k=256, d=8, steps=1)
     except zstandard.ZstdError:
         dictionary = None
     else:
         packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())
         stream.write(struct.pack("<II", DICTIONARY_MAGIC, len(packed)) + packed)
+        limit = max(len(packed), len(dictionary))
     compressor, count = zstandard.ZstdCompressor(level, dictionary, write_checksum=True), 0
     for record in chain(first, records):
-        stream.write(compressor.compress(record))
-        count += 1
-    return count
+        stream.write(frame := compressor.compress(record))
+        count, limit = count + 1, max(limit, len(frame), len(record))
+    return Written(count, limit)
 
 
 def _read_exactly(stream: BinaryIO, size: int) -> bytes:
@@ -174,9 +183,9 @@ def _decode(decompressor: zstandard.ZstdDecompressor, frame: bytes, limit: int)
         raise WarcError(str(error)) from error
 
 
-def _with_dictionary(content: bytes) -> zstandard.ZstdDecompressor:
+def _with_dictionary(content: bytes, limit: int) -> zstandard.ZstdDecompressor:
     if int.from_bytes(content[:4], "little") == FRAME_MAGIC:
-        content = _decode(zstandard.ZstdDecompressor(), content, MAX_DICTIONARY_BYTES)
+        content = _decode(zstandard.ZstdDecompressor(), content, limit)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
@@ -195,7 +204,7 @@ def split_archive(stream: BinaryIO, part_bytes: int, limit: int = MAX_RECORD_BYT
                 part = Part(offset, None, dictionary)
             magic, frame = _read_frame(stream, start, limit)
             if magic == DICTIONARY_MAGIC:
-                _with_dictionary(frame)
+                _with_dictionary(frame, limit)
                 dictionary = offset
     yield part
 
@@ -212,12 +221,12 @@ def read_archive(
     try:
         if part.dictionary is not None:
             stream.seek(part.dictionary)
-            decompressor = _with_dictionary(_read_frame(stream, stream.read(4), limit)[1])
+            decompressor = _with_dictionary(_read_frame(stream, stream.read(4), limit)[1], limit)
         stream.seek(offset)
         while offset != part.end and (start := stream.read(4)):
             magic, frame = _read_frame(stream, start, limit)
             if magic == DICTIONARY_MAGIC:
-                decompressor = _with_dictionary(frame)
+                decompressor = _with_dictionary(frame, limit)
             elif magic == FRAME_MAGIC:
                 try:
                     yield offset, parse_record(_decode(decompressor, frame, limit))

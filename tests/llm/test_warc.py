@@ -24,7 +24,7 @@ from creatorgauge.llm.warc_format import (
     write_archive,
 )
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import NO_BROADCAST, assert_matches_sql, assert_rows, frame, settings
 
 PAGES = "page_id long, url string, html string"
 NOON = datetime(2024, 5, 6, 12, tzinfo=UTC)
@@ -159,3 +159,28 @@ def test_the_report_matches_its_sql(spark, sample_data, tmp_path):
         with_clashing_columns(frame(spark, PAGES, rows)).write.parquet(str(tmp_path / name / "pages.parquet"))
     for folder in (sample_data / "sf0.01", tmp_path / "odd", tmp_path / "empty"):
         assert_matches_sql(reports.archived_pages(spark, str(folder)), folder, reports_sql.ARCHIVED_PAGES)
+
+
+@pytest.mark.parametrize("size", [100_000, 257 << 20])
+def test_whatever_is_written_can_be_read_with_the_limit_that_the_writer_names(size):
+    block, stream = random.Random(0).randbytes(100_000).ljust(size), io.BytesIO()
+    count, limit = write_archive(stream, [record(block)])
+    assert count == 1 and outcomes(stream.getvalue(), limit=limit) == [block]
+    assert "over" in outcomes(stream.getvalue(), limit=limit - 5)[0]
+
+
+def test_the_report_equals_plain_python_where_a_third_of_the_pages_share_a_payload(spark, tmp_path):
+    rng = random.Random(9)
+    shared, others = prose(rng, 300), [None, "", "é" * 49, "é" * 50, *(prose(rng, 30) for _ in range(9_000))]
+    pages = [(number, None, rng.choice(others) if number % 3 else shared) for number in range(30_000)]
+    with_clashing_columns(frame(spark, "page_id long, url string, html string", pages)).repartition(4).write.parquet(
+        str(tmp_path / "pages.parquet")
+    )
+    firsts, expected = {}, []
+    for page_id, _, html in pages:
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        role = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *role))
+    with settings(spark, NO_BROADCAST):
+        assert_rows(reports.archived_pages(spark, str(tmp_path)), expected)
