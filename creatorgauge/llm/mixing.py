@@ -125,7 +125,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     A null source is a source like any other. A text without words is sampled at its source's
     rate, which is 0 if the whole source has none. The plan depends on the rows and the seed, and
-    not on their order or partitioning. Repeated rows are sampled one by one.
+    not on their order or partitioning. Repeated rows are sampled one by one. A very long text is
+    counted and taken whole, and its source may miss its target by that much.
     """
     sampled = _with_copies(materialize(_in_blocks(docs, F.col("doc_id"), mixture.seed)), mixture)
     return sampled.select("doc_id", "block.source", "block.size", "source_size", "target", "copies")

@@ -43,7 +43,8 @@ def cut_pieces(
     A row per piece has `doc_id`, its number `piece`, the `start` in its document, its `length`,
     and `token_ids` as little-endian unsigned 32-bit integers. Only a first piece can be shorter
     than `capacity`. A null text is one piece of one token. `vocabulary` is a local JSON file of
-    the `tokenizers` library, and is sent to the executors.
+    the `tokenizers` library, and is sent to the executors. A very long text is tokenised whole, in
+    time and memory in proportion to its length.
     """
     definition = Path(vocabulary).read_text(encoding="utf-8")
 

@@ -10,13 +10,13 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from re import _parser as syntax
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from creatorgauge.llm.batches import joined_bytes, run_starts
+from creatorgauge.llm.regex_syntax import syntax
 
 # A stretch of a pattern is spelled out as long as it stands for no more strings than this.
 _MAX_STRINGS = 16

@@ -64,3 +64,19 @@ def test_the_mix_emits_whole_rows_as_planned(spark, odd):
     mixed = mixing.mix(docs, reports.MIXTURE)
     assert mixed.columns == docs.columns
     assert Counter((row.doc_id, len(words_of(row.text))) for row in mixed.collect()) == planned
+
+
+def test_copies_equal_one_plain_prefix_sum_per_source(spark, sample_data, odd):
+    one = 1 << 24
+    for folder in (str(sample_data / "sf0.01"), odd):
+        draws = ["xxhash64(0, doc_id, text) AS rank", f"pmod(xxhash64(0, source), {one}) AS offset"]
+        docs = reports.read_documents(spark, folder).selectExpr("doc_id", "text", "source", *draws).collect()
+        sizes, places, expected = Counter(), {}, []
+        for doc in docs:
+            sizes[doc.source] += len(words_of(doc.text))
+        targets = reshared_targets(sizes)
+        for doc in sorted(docs, key=lambda doc: (len(words_of(doc.text)), doc.rank)):
+            start = places.get(doc.source, doc.offset)
+            places[doc.source] = start + round(one * targets[doc.source] / (sizes[doc.source] or 1))
+            expected.append((doc.doc_id, doc.source, places[doc.source] // one - start // one))
+        assert_rows(reports.mixture_plan(spark, folder).select("doc_id", "source", "copies"), expected)

@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from creatorgauge.llm import reports
-from tests.llm.corpus import documents, edited, prose, rows_of, write_documents
+from tests.llm.corpus import documents, edited, odd_rows, prose, rows_of, write_documents
+from tests.support import assert_rows
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -34,7 +35,24 @@ def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, odd):
     docs = reports.read_documents(spark, odd)
     results = [stage(spark, docs, odd) for _, stage in corpus_pipeline.STAGES]
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
-    assert all(result.collect() for result in results)
+    known, distinct, redacted, mixed = (result.select(docs.columns[:5]) for result in results[:-1])
+    rows = odd_rows()
+
+    lettered = [row for row in rows if any(map(str.isalpha, row[1] or ""))]
+    # Document -9 has only a few stray letters, which are near no language.
+    assert_rows(known, [(*row[:2], row[2] or "bb", *row[3:]) for row in lettered if row[0] != -9])
+    assert_rows(distinct, {row for row in rows if row[0] != 2**62})
+    assert_rows(redacted, rows)
+
+    copies = Counter(map(tuple, mixed.collect()))
+    assert copies.pop(rows[4]) in (1, 2)
+    assert copies == Counter(2 * [row for row in rows if row[3] not in ("books", "blank")])
+
+    tokenizer, tokens = Tokenizer.from_file(str(reports.default_vocabulary())), Counter()
+    tokenizer.encode_special_tokens = True
+    for doc_id, text, *_ in rows:
+        tokens[doc_id] += len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
+    assert_rows(results[-1].groupBy("doc_id").sum("length"), tokens.items())
 
 
 def test_a_stopped_run_resumes_and_new_files_start_it_anew(spark, tmp_path, monkeypatch):
