@@ -6,32 +6,35 @@ bands of consecutive starts. The windows of a band overlap in a core, which trav
 hash, and differ only in the flanks on its two sides. A band whose core occurs nowhere else repeats
 nothing, and one that occurs elsewhere with the same flanks is repeated whole. Only a band at the
 edge of a match is undecided, and is split into narrower ones, down to single windows.
+A long text is taken in chunks, so no row holds more than a chunk's sites or ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from creatorgauge.llm.batches import Columns, batch_udf, map_batches
 from creatorgauge.llm.columns import DOCUMENT_KEY_TYPE, attach, document_key, text_bytes, unused_name, with_text
-from creatorgauge.llm.suffix_index import SuffixIndex
+from creatorgauge.llm.suffix_index import SuffixIndex, keyed_texts
 from creatorgauge.operators.joins import lookup, stack
 from creatorgauge.sources.scratch import materialize, release
 
 MIN_LENGTH = 400
 BATCHES = 4
+CHUNK_BYTES = 1 << 15
 
 # The windows in a band at each step. Each width divides the one before it.
 _BAND_WIDTHS = (64, 8, 1)
 _BANDS = f"document {DOCUMENT_KEY_TYPE}, core_start int, core binary, before binary, after binary"
-_TEXTS_AT_ONCE = 256
+_BANDS_AT_ONCE = 20_000
 
 
 def _core_starts(sites: list[dict], width: int) -> set[int]:
@@ -46,24 +49,41 @@ def _core_starts(sites: list[dict], width: int) -> set[int]:
 
 def _cut_bands(min_length: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     flank = width - 1
+
+    def bands_of(chunks: pa.RecordBatch) -> Iterator[tuple]:
+        for row, (offset, text) in enumerate(zip(chunks["offset"].to_pylist(), chunks["text"].to_pylist())):
+            for core_start in sorted(_core_starts(chunks["sites"][row].as_py(), width)):
+                start = core_start - offset
+                end = start + min_length - flank
+                before, after = text[max(start - flank, 0) : start], text[end : end + flank]
+                yield row, core_start, xxh3_128_digest(text[start:end]), before, after
+
     for batch in batches:
-        for first in range(0, len(batch), _TEXTS_AT_ONCE):
-            some = batch.slice(first, _TEXTS_AT_ONCE)
-            starts = [sorted(_core_starts(sites, width)) for sites in some["sites"].to_pylist()]
-            bands = [(text, start) for text, own in zip(some["text"].to_pylist(), starts) for start in own]
-            yield {
-                "document": some["document"].take(np.repeat(np.arange(len(some)), list(map(len, starts)))),
-                "core_start": [start for _, start in bands],
-                "core": [xxh3_128_digest(text[start : start + min_length - flank]) for text, start in bands],
-                "before": [text[max(start - flank, 0) : start] for text, start in bands],
-                "after": [text[start + min_length - flank : start + min_length] for text, start in bands],
-            }
-
-
-def _compare(bands: DataFrame) -> DataFrame:
+        for bands in batched(bands_of(batch), _BANDS_AT_ONCE):
+            rows, *columns = zip(*bands)
+            named = dict(zip(("core_start", "core", "before", "after"), columns))
+            yield {"document": batch["document"].take(list(rows)), **named}
+
+
+def _suspect_chunks(texts: DataFrame, sites: DataFrame, min_length: int) -> DataFrame:
+    """The chunks in which `sites` begin, each with its `text` from `offset` on, as far as their bands can reach."""
+    site = F.struct("position", "first_window", "last_window")
+    listed = sites.groupBy("document", F.expr(f"int(first_window DIV {CHUNK_BYTES}) AS chunk"))
+
+    def with_margins(chunk: Column) -> Column:
+        offset = F.greatest(chunk * CHUNK_BYTES - min_length, F.lit(0))
+        text = F.substring("text", offset + 1, F.lit(CHUNK_BYTES + 4 * min_length))
+        return F.struct(chunk.alias("chunk"), offset.alias("offset"), text.alias("text"))
+
+    numbers = F.sequence(F.lit(0), F.expr(f"int(length(text) DIV {CHUNK_BYTES})"))
+    chunks = texts.select("document", F.inline_outer(F.transform(numbers, with_margins)))
+    return lookup(chunks, listed.agg(F.collect_set(site).alias("sites")), ["document", "chunk"])
+
+
+def _compare(bands: DataFrame, across_only: bool) -> DataFrame:
     """The bands whose core is not unique: whether each is `repeated` whole, and whether it must be `split`.
 
-    Of equal bands, one is split on behalf of all, as others with their core may match a part of it.
+    Of repeated bands, one is split on behalf of all, as others with their core may match a part of it.
     """
     variants = bands.withColumns(
         {
@@ -71,9 +91,12 @@ def _compare(bands: DataFrame) -> DataFrame:
             "place": F.xxhash64("document", "core_start"),
         }
     )
-    counts = materialize(
-        variants.groupBy("core", "flanks").agg(F.expr("count(*) > 1 AS repeated"), F.min("place").alias("first"))
-    )
+    repeated = F.expr("count(*) > 1")
+    if across_only:
+        # A band is `settled` if it is part of a wider one that several documents have.
+        repeated &= F.expr("min(xxhash64(document)) < max(xxhash64(document)) OR bool_or(settled)")
+    alike = variants.groupBy("core", "flanks")
+    counts = materialize(alike.agg(repeated.alias("repeated"), F.min("place").alias("first")))
     varied = counts.groupBy("core").agg(F.expr("count(*) > 1 AS varied")).where("varied")
     verdicts = lookup(counts, varied, ["core"], "left").where("repeated OR varied")
     compared = materialize(
@@ -83,7 +106,8 @@ def _compare(bands: DataFrame) -> DataFrame:
             "length(before) AS n_before",
             "length(after) AS n_after",
             "repeated",
-            "IF(varied AND place = first, struct(core, before, after), NULL) AS split",
+            "repeated OR settled AS settled",
+            "IF(varied AND (place = first OR NOT repeated), struct(core, before, after), NULL) AS split",
         )
     )
     release(counts)
@@ -105,21 +129,26 @@ def _split_bands(compared: DataFrame, wide: int, narrow: int) -> DataFrame:
             ))) AS core""",
             f"substr(split.before, greatest(left - {narrow - 1}, 0) + 1, least(left, {narrow - 1})) AS before",
             f"substr(split.after, shift + 1, {narrow - 1}) AS after",
+            "settled",
         )
     )
 
 
-def repeated_ranges(docs: DataFrame, sites: DataFrame, min_length: int) -> DataFrame:
-    """Overlapping ranges of `document`, `start` and `end` that cover exactly the repeated windows of `sites`."""
+def repeated_ranges(texts: DataFrame, sites: DataFrame, min_length: int, across_only: bool = False) -> DataFrame:
+    """Overlapping ranges of `document`, `start` and `end` that cover exactly the repeated windows of `sites`.
+
+    With `across_only`, a window must recur in another of the `keyed_texts`, and of a periodic
+    stretch only the first period is looked at.
+    """
     widths = [width for width in _BAND_WIDTHS if width <= (min_length + 1) // 2]
-    site = F.struct("position", "first_window", "last_window")
-    texts = docs.select(document_key().alias("document"), text_bytes().alias("text"))
-    suspects = lookup(texts, sites.groupBy("document").agg(F.collect_set(site).alias("sites")), ["document"])
-    bands = materialize(map_batches(suspects, partial(_cut_bands, min_length, widths[0]), _BANDS))
-    ranges = []
+    suspects = _suspect_chunks(texts, sites.where("(period > 0) IS NOT TRUE"), min_length)
+    stored = materialize(map_batches(suspects, partial(_cut_bands, min_length, widths[0]), _BANDS))
+    stretches = sites.where(F.lit(not across_only) & (F.col("period") > 0))
+    ranges = [stretches.selectExpr("document", "first_window AS start", f"last_window + {min_length} AS end")]
+    bands = stored.withColumn("settled", F.lit(False))
     for width, narrower in zip(widths, [*widths[1:], 1]):
-        compared = _compare(bands)
-        release(bands)
+        compared = _compare(bands, across_only)
+        release(stored)
         ranges.append(
             compared.where("repeated").selectExpr(
                 "document", "core_start - n_before AS start", f"core_start + {min_length - width + 1} + n_after AS end"
@@ -145,35 +174,33 @@ def _cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     return pa.array(results, pa.struct({"spans": spans, "kept": pa.binary()}))
 
 
-def _index_in_batches(docs: DataFrame, min_length: int, batches: int) -> SuffixIndex:
-    index = SuffixIndex(min_length, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    for number in range(batches):
-        index.add(docs.where(batch == number))
-    index.close()
-    return index
-
-
-def _with_cuts(docs: DataFrame, index: SuffixIndex, name: str) -> DataFrame:
+def _with_cuts(docs: DataFrame, sites: DataFrame, min_length: int, name: str) -> DataFrame:
     """Add the column `name`, with each text's `spans` and `kept` bytes."""
-    ranges = repeated_ranges(docs, index.sites(), index.min_length)
-    listed = ranges.groupBy(F.col("document").alias("key")).agg(
-        F.collect_set(F.struct("start", "end")).alias("value")
-    )
+    ranges = repeated_ranges(keyed_texts(docs), sites, min_length)
+    # Ranges that start less than a window apart overlap, so a text is left with one per `min_length` bytes at most.
+    near = ranges.groupBy(F.col("document").alias("key"), F.expr(f"start DIV {min_length}"))
+    merged = near.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("range"))
+    listed = merged.groupBy("key").agg(F.collect_list("range").alias("value"))
     cut_out = batch_udf(_cut_out, "struct<spans: array<struct<start: int, end: int>>, kept: binary>")
     return attach(docs, document_key(), listed, name).withColumn(name, cut_out(text_bytes(), name))
 
 
+def _with_spans(docs: DataFrame, sites: DataFrame, min_length: int) -> DataFrame:
+    name = unused_name(docs, "cuts")
+    cut = _with_cuts(docs, sites, min_length, name)
+    return cut.withColumns({"spans": F.col(name)["spans"], "kept": F.col(name)["kept"]}).drop(name)
+
+
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, batches: int = BATCHES) -> DataFrame:
     """Cut out every byte inside a string of `min_length` UTF-8 bytes that also starts anywhere else.
 
     Adds `spans`, the maximal removed runs by `start` and exclusive `end`, and the bytes `kept`.
     Cuts can fall inside a character. All occurrences go, the first too, whether in the same text,
     overlapping, or in a repeated row. Strings are judged on the input and never cross documents.
-    A null text keeps no bytes. All documents are dealt into `batches`, which are indexed one after
-    the other. The result does not depend on their number.
+    A null text keeps no bytes. A very long text is never cut short, and if it is periodic it costs
+    less than prose. All documents are dealt into `batches`, whose number does not affect the result.
     """
-    return remove_indexed_repeats(docs, _index_in_batches(docs, min_length, batches))
+    return _with_spans(docs, SuffixIndex.sites_in(keyed_texts(docs), min_length, batches), min_length)
 
 
 def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
@@ -181,9 +208,7 @@ def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
 
     The index may hold further documents, such as ones withdrawn since. Their strings do not count.
     """
-    name = unused_name(docs, "cuts")
-    cut = _with_cuts(docs, index, name)
-    return cut.withColumns({"spans": F.col(name)["spans"], "kept": F.col(name)["kept"]}).drop(name)
+    return _with_spans(docs, index.sites(), index.min_length)
 
 
 def _text_between(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -204,6 +229,6 @@ def drop_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH, batche
     stays, and a row without repeats or without a text is unchanged.
     """
     name = unused_name(docs, "cuts")
-    cut = _with_cuts(docs, _index_in_batches(docs, min_length, batches), name)
+    cut = _with_cuts(docs, SuffixIndex.sites_in(keyed_texts(docs), min_length, batches), min_length, name)
     shortened = batch_udf(_text_between, "string")(text_bytes(), F.col(name)["spans"])
     return with_text(cut, shortened).drop(name)

@@ -22,11 +22,12 @@ from creatorgauge.llm import (
     quality,
     repeats,
     secret_scan,
+    shared_passages,
     vector_codes,
     warc,
     whitening,
 )
-from creatorgauge.llm.columns import text_bytes, text_or_empty
+from creatorgauge.llm.columns import document_key, text_bytes, text_or_empty
 from creatorgauge.llm.exact_duplicates import ExactDuplicates, collapse_white_space
 from creatorgauge.llm.near_duplicates import JaccardJoin
 from creatorgauge.llm.vectors import fixed_point
@@ -86,15 +87,22 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are cut out."""
-    size = F.length(text_bytes()).cast("long")
-    return repeats.remove_repeats(read_documents(spark, folder).select("doc_id", "text")).select(
+    """What each document loses when all repeated strings of 400 bytes are cut out.
+
+    `shares_passage` tells whether another document has over 50 consecutive words of it, which can be fewer bytes.
+    """
+    docs, size = read_documents(spark, folder).select("doc_id", "text"), F.length(text_bytes()).cast("long")
+    starts = shared_passages.passage_starts(docs)
+    losses = repeats.remove_repeats(docs).select(
+        document_key().alias("document"),
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept")).alias("n_removed"),
         F.array_size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    both = lookup(losses, starts, ["document"], "left")
+    return both.withColumn("shares_passage", F.isnotnull("passage_start")).drop("document", "passage_start")
 
 
 def packing_layout(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
@@ -133,8 +141,9 @@ def archived_pages(
 ) -> DataFrame:
     """Archive all pages in `output`, by default in scratch, and list what the archives then hold."""
     output = output or scratch_path(spark, "archives")
-    warc.write_pages(spark.read.parquet(table_path(folder, "pages")), output, captured_at)
-    return warc.page_index(warc.read_archives(spark, output))
+    archives = warc.write_pages(spark.read.parquet(table_path(folder, "pages")), output, captured_at)
+    (largest,) = archives.agg(F.zeroifnull(F.max("max_record_bytes"))).first()
+    return warc.page_index(warc.read_archives(spark, output, max_record_bytes=largest))
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

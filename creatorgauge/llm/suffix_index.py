@@ -9,6 +9,9 @@ The arrays are sparse (Grabowski and Raniszewski, 2015). Of the suffixes that st
 one. Suffixes are sorted by their heads, and stored in the same buckets on every level. Scans and
 merges therefore run bucket by bucket, and what is in the index is never shuffled again.
 
+In a periodic stretch, such as a line of dashes, the same suffix is the least over and over. Only its
+first period is indexed. The stretch is repeated within itself, and is reported as one interval.
+
 A `SuffixIndex` lasts as long as the application. A `StoredSuffixIndex` lies in a folder, so that
 next week's crawl can be added to it without indexing the earlier ones again.
 """
@@ -16,7 +19,6 @@ next week's crawl can be added to it without indexing the earlier ones again.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +28,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creatorgauge.llm.batches import Columns, joined_bytes, map_batches, split_bytes
+from creatorgauge.llm.batches import Columns, joined_bytes, map_batches, run_starts, split_bytes
 from creatorgauge.llm.columns import DOCUMENT_KEY_TYPE, document_key, text_bytes
 from creatorgauge.llm.rolling import WindowMinima
 from creatorgauge.operators.joins import stack
@@ -36,33 +38,99 @@ from creatorgauge.sources.stores import finished_folders, next_folder
 
 # Suffixes are ordered by this many bytes. Matches are extended beyond them on the texts themselves.
 HEAD_BYTES = 64
+# A run is sorted in a task's memory. A bucket, of about 100 MB, is merged by one task.
+SUFFIXES_PER_RUN, SUFFIXES_PER_BUCKET = 100_000, 1_000_000
 
-_SITE = f"document {DOCUMENT_KEY_TYPE}, position int, first_window int, last_window int"
+_SITE = f"document {DOCUMENT_KEY_TYPE}, position int, first_window int, last_window int, period int"
 _LEVEL = f"head binary, site struct<{_SITE}>, leads boolean"
+_RUN = f"{_LEVEL}, matched boolean, batch int"
+# Fewer ties in a row are not worth the search for a period.
+_MIN_TIES = 6
 
 
-def _sorted_suffixes(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The suffix array of each Arrow batch. Of equal heads all are `matched`, and the first `leads`."""
-    head_bytes = min(HEAD_BYTES, (min_length + 1) // 2)
-    choose = WindowMinima(head_bytes, min_length - head_bytes + 1)
-    for batch in batches:
-        data, offsets = joined_bytes(batch["text"])
-        chosen = [choose(text) for text in np.split(data, offsets[1:-1])]
-        counts = [len(minima.positions) for minima in chosen]
-        _, positions, firsts = map(np.concatenate, zip(*chosen))
-        rows, lasts = np.repeat(np.arange(len(chosen)), counts), np.roll(firsts, -1) - 1
-        lasts[np.cumsum(counts) - 1] = np.diff(offsets) - min_length
-        heads = sliding_window_view(data, head_bytes)[offsets[rows] + positions]
-        heads = split_bytes(heads.ravel(), np.arange(len(rows) + 1) * head_bytes)
-        sites = pa.StructArray.from_arrays(
-            [batch["document"].take(rows), *(column.astype(np.int32) for column in (positions, firsts, lasts))],
-            ["document", "position", "first_window", "last_window"],
-        )
-        order = pc.sort_indices(heads)
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each row's `document` key and its `text` as bytes."""
+    return docs.select(document_key().alias("document"), text_bytes().alias("text"))
+
+
+class _Sites(NamedTuple):
+    """Suffixes, and the windows that each stands for. All the windows of a site with a `period` are repeated."""
+
+    position: np.ndarray
+    first_window: np.ndarray
+    last_window: np.ndarray
+    period: np.ndarray
+
+    def take(self, which: np.ndarray | slice) -> _Sites:
+        return _Sites(*(column[which] for column in self))
+
+
+def _echoes(text: np.ndarray, tied: _Sites, length: int) -> tuple[int, np.ndarray]:
+    """The period in the middle of some consecutive sites, and which have only windows that occur a period earlier."""
+    start, middle = tied.first_window[[0, len(tied.period) // 2]]
+    ahead = text[middle : middle + 2 * length].tobytes()
+    if (period := ahead.find(ahead[:length], 1)) < 0:
+        return 0, np.zeros(len(tied.period), bool)
+    stretch = text[start : tied.last_window[-1] + length]
+    breaks = start + period + np.flatnonzero(stretch[period:] != stretch[:-period])
+    unbroken = np.searchsorted(breaks, tied.first_window) == np.searchsorted(breaks, tied.last_window + length)
+    return period, unbroken & (tied.first_window - period >= start)
+
+
+def _sites(text: np.ndarray, choose: WindowMinima, length: int) -> _Sites:
+    """The sites of a text. Consecutive ones that only echo earlier windows become one, which covers those too."""
+    hashes, positions, firsts = choose(text)
+    lasts = np.append(firsts[1:] - 1, len(text) - length)
+    sites = _Sites(positions, firsts, lasts, np.zeros(len(hashes), np.int32))
+    if np.count_nonzero(hashes[1:] == hashes[:-1]) < _MIN_TIES:
+        return sites
+    kept, bounds = np.ones(len(hashes), bool), np.append(run_starts(hashes), len(hashes))
+    for run in np.flatnonzero(np.diff(bounds) > _MIN_TIES):
+        period, echoes = _echoes(text, sites.take(slice(*bounds[run : run + 2])), length)
+        edges = bounds[run] + np.flatnonzero(np.diff(echoes, prepend=False, append=False))
+        for first, end in edges.reshape(-1, 2):
+            firsts[first], lasts[first], sites.period[first] = firsts[first] - period, lasts[end - 1], period
+            kept[first + 1 : end] = False
+    return sites.take(kept)
+
+
+def _runs(texts: pa.RecordBatch, choose: WindowMinima, length: int) -> Iterator[Columns]:
+    """Suffix arrays of bounded size. Of equal heads all are `matched`, and the first `leads`. No stretch does."""
+    data, offsets = joined_bytes(texts["text"])
+    chosen = [_sites(text, choose, length) for text in np.split(data, offsets[1:-1])]
+    owners = np.repeat(np.arange(len(chosen)), [len(own.position) for own in chosen])
+    every_site = _Sites(*(np.concatenate(column, dtype=np.int32) for column in zip(*chosen)))
+    for start in range(0, len(owners), SUFFIXES_PER_RUN):
+        some = slice(start, start + SUFFIXES_PER_RUN)
+        rows, sites = owners[some], every_site.take(some)
+        heads = sliding_window_view(data, choose.k)[offsets[rows] + sites.position]
+        heads = split_bytes(heads.ravel(), np.arange(len(rows) + 1) * choose.k)
+        keys = pa.table({"head": heads, "period": sites.period})
+        order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
         heads = heads.take(order)
         repeats = np.append(False, pc.equal(heads[1:], heads[:-1]).to_numpy(zero_copy_only=False))
-        matched = repeats | np.roll(repeats, -1)
-        yield {"head": heads, "site": sites.take(order), "matched": matched, "leads": ~repeats}
+        listed = pa.StructArray.from_arrays([texts["document"].take(rows), *sites], ["document", *sites._fields])
+        yield {
+            "head": heads,
+            "site": listed.take(order),
+            "leads": ~repeats & (sites.period[order] == 0),
+            "matched": repeats | np.roll(repeats, -1),
+            "batch": pa.repeat(texts["batch"][0], len(rows)),
+        }
+
+
+def _sorted_runs(texts: DataFrame, min_length: int, batches: int) -> DataFrame:
+    """The stored runs of all `keyed_texts`, from one pass. A hash of its key deals each text into a `batch`."""
+    head_bytes = min(HEAD_BYTES, (min_length + 1) // 2)
+
+    def sort(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        choose = WindowMinima(head_bytes, min_length - head_bytes + 1)
+        for some in arrow_batches:
+            for batch in some["batch"].unique():
+                yield from _runs(some.filter(pc.equal(some["batch"], batch)), choose, min_length)
+
+    dealt = texts.where(F.length("text") >= min_length).withColumn("batch", F.pmod(F.hash("document"), F.lit(batches)))
+    return materialize(map_batches(dealt, sort, _RUN), partition_by="batch")
 
 
 class _Level(NamedTuple):
@@ -86,6 +154,18 @@ class SuffixIndex:
         self._levels: list[_Level] = []
         self._sites: list[DataFrame] = []
 
+    @staticmethod
+    def sites_in(texts: DataFrame, min_length: int, batches: int) -> DataFrame:
+        """The sites of all `keyed_texts`, which are read once and then indexed in `batches`, one after the other."""
+        runs = _sorted_runs(texts, min_length, batches)
+        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        index = SuffixIndex(min_length, buckets=max(tasks, runs.count() // SUFFIXES_PER_BUCKET))
+        for number in range(batches):
+            index._add_runs(runs.where(F.col("batch") == number).drop("batch"))
+        release(runs)
+        index.close()
+        return index.sites()
+
     @property
     def level_sizes(self) -> list[int]:
         """The number of batches in each level, the oldest first."""
@@ -96,6 +176,7 @@ class SuffixIndex:
 
         A site is a `document` key, the `position` of a suffix, and the `first_window` and
         `last_window` that it stands for. Every repeated window lies in some returned site's range.
+        A site with a positive `period` is a stretch whose windows are all known to be repeated.
         """
         return self._add(docs, None)
 
@@ -111,6 +192,12 @@ class SuffixIndex:
         self._levels.clear()
 
     def _add(self, docs: DataFrame, folder: str | None) -> DataFrame:
+        runs = _sorted_runs(keyed_texts(docs), self.min_length, batches=1)
+        sites = self._add_runs(runs.drop("batch"), folder)
+        release(runs)
+        return sites
+
+    def _add_runs(self, runs: DataFrame, folder: str | None = None) -> DataFrame:
         """The sites go to `folder` if there is one, and after them the level in which the batch ends up."""
         total = sum(self.level_sizes) + 1
         # Level sizes are the binary digits of the number of batches, and the newest is the lowest.
@@ -119,14 +206,6 @@ class SuffixIndex:
         def path_of(size: int) -> str | None:
             return f"{folder}/level={size}" if folder and size == final_size else None
 
-        texts = docs.select(document_key().alias("document"), text_bytes().alias("text"))
-        runs = materialize(
-            map_batches(
-                texts.where(F.length("text") >= self.min_length),
-                partial(_sorted_suffixes, self.min_length),
-                f"head binary, site struct<{_SITE}>, matched boolean, leads boolean",
-            )
-        )
         new = _Level(1, self._merge_runs(runs, path_of(1)))
         within = [runs.where("NOT leads"), new.stored.where("matched")]
         across = [
@@ -135,7 +214,6 @@ class SuffixIndex:
         ]
         found = stack(matches.select("site.*") for matches in within + across)
         sites = materialize(found, folder and f"{folder}/sites")
-        release(runs)
         # The index changes only once all is written, so a batch that failed can be added again.
         absorbed = [level for level in self._levels if level.batches < final_size]
         for older in reversed(absorbed):

@@ -3,14 +3,15 @@ from __future__ import annotations
 import hashlib
 import random
 import shutil
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from creatorgauge.llm import reports, suffix_index
+from creatorgauge.llm import repeats, reports, suffix_index
 from creatorgauge.llm.repeats import drop_repeated_passages, remove_indexed_repeats, remove_repeats
+from creatorgauge.llm.shared_passages import find_shared_passages
 from creatorgauge.llm.suffix_index import StoredSuffixIndex, SuffixIndex
-from tests.llm.corpus import documents, edited, odd_rows, prose, rows_of, sample_rows, with_clashing_columns
+from tests.llm.corpus import documents, edited, odd_rows, prose, rows_of, sample_rows, with_clashing_columns, words_of
 from tests.support import NO_BROADCAST, assert_rows, initial_plan, settings
 
 
@@ -29,6 +30,26 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple[list[tuple[i
     return results
 
 
+def first_shared_words(rows: list[tuple], count: int) -> list[int | None]:
+    """Where each text first has `count` words in a row that another document has, from all such runs."""
+    runs = [list(zip(*(words_of(row[1])[start:] for start in range(count)))) for row in rows]
+    holders = defaultdict(set)
+    for row, own in zip(rows, runs):
+        for run in own:
+            holders[run].add(row[:2])
+    return [next((start for start, run in enumerate(own) if len(holders[run]) > 1), None) for own in runs]
+
+
+def periodic(length: int) -> list[str]:
+    """Stretches of many periods and lengths, alone, broken, among prose, and sharing one window with another text."""
+    rng, texts = random.Random(length), []
+    for unit in ("-", "+=", "abcdefg", "_" * (length // 3) + "|", prose(rng, length)[: length - 1], "~~~~:~~:"):
+        stretch = unit * (6 * length // len(unit))
+        broken = f"{stretch}!{stretch[: length + 1]}?{stretch}"
+        texts += [f"{prose(rng, 9)}{broken}{prose(rng, 9)}", f"({stretch[len(unit) // 2 :][:length]})"]
+    return texts + [chr(65 + extra) * (length + extra) + "." for extra in range(12)]
+
+
 def planted(length: int) -> list[str | None]:
     """Repeats just at, under and over `length`, at the ends of texts, overlapping and in a crowd."""
     rng = random.Random(length)
@@ -40,7 +61,7 @@ def planted(length: int) -> list[str | None]:
         texts += [shared, f"<{shared}", f"{shared}>", f"{prose(rng, 50)}[{shared}]{prose(rng, 50)}"]
     texts += ["y" * length, "z" * (length + 1), "ab" * length, "é" * length + "!", "", None]
     texts += [split, split[: length // 2], split[length // 2 :], f"{base[::-1]}|{base[::-1]}"]
-    return texts + ["".join(rng.choices("01", weights=[60, 1], k=3 * length)) for _ in range(10)]
+    return texts + periodic(length) + ["".join(rng.choices("01", weights=[60, 1], k=3 * length)) for _ in range(10)]
 
 
 def cuts_of(result) -> list[tuple]:
@@ -48,7 +69,9 @@ def cuts_of(result) -> list[tuple]:
 
 
 @pytest.mark.parametrize(("length", "batches"), [(400, 3), (130, 1), (20, 2)])
-def test_spans_and_remains_equal_brute_force(spark, length, batches):
+def test_spans_and_remains_equal_brute_force(spark, monkeypatch, length, batches):
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 500)
+    monkeypatch.setattr(suffix_index, "SUFFIXES_PER_RUN", 37)
     docs = with_clashing_columns(documents(spark, rows_of(planted(length))))
     with settings(spark, NO_BROADCAST):
         result = remove_repeats(docs, length, batches)
@@ -61,9 +84,9 @@ def plans(monkeypatch) -> list[str]:
     """The plans of the runs and sites that an index stores."""
     seen, store = [], suffix_index.materialize
 
-    def recording(rows, *path):
+    def recording(rows, *path, **layout):
         seen.append(initial_plan(rows))
-        return store(rows, *path)
+        return store(rows, *path, **layout)
 
     monkeypatch.setattr(suffix_index, "materialize", recording)
     return seen
@@ -120,8 +143,10 @@ def test_the_report_on_sample_odd_and_empty_tables(spark, sample_data, odd, empt
     sample = sample_data / "sf0.001"
     for folder, rows in ((str(sample), sample_rows(sample)), (odd, odd_rows()), (empty, [])):
         expected = [
-            (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-            for (doc_id, text, *_), (spans, kept) in zip(rows, brute_force([row[1] for row in rows], 400))
+            (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), start is not None)
+            for (doc_id, text, *_), (spans, kept), start in zip(
+                rows, brute_force([row[1] for row in rows], 400), first_shared_words(rows, 51)
+            )
             for size in [len((text or "").encode())]
         ]
         assert_rows(reports.repeated_passages(spark, folder), expected)
@@ -135,3 +160,29 @@ def test_dropping_passages_leaves_whole_characters(spark):
     shortened = drop_repeated_passages(docs, batches=1)
     assert shortened.dtypes == docs.dtypes
     assert_rows(shortened.select(docs.columns[:5]), rows_of(["one  end", "two  close", "", "unchanged é", "", None]))
+
+
+def test_five_megabytes_of_one_period_make_few_sites(spark):
+    texts = ["-" * 5_000_000, "ab" * 2_500_000, "the same line, again\n" * 240_000, f"{'.' * 99}\n" * 50_000]
+    docs, index = documents(spark, rows_of(f"<{text}>" for text in texts)), SuffixIndex(400, buckets=2)
+    assert index.add(docs).count() < 500
+    cuts = cuts_of(remove_indexed_repeats(docs, index).drop("text"))
+    assert cuts == [([(1, len(text) + 1)], b"<>") for text in texts]
+
+
+@pytest.mark.parametrize("count", [51, 6])
+def test_shared_passages_equal_brute_force(spark, count):
+    rng = random.Random(count)
+    base, twice, both = (prose(rng, size * count) for size in (4, 2, 3))
+    texts = [edited(rng, base, rng.randint(1, 12)) for _ in range(20)]
+    for size in (count - 1, count, count + 1):
+        shared = prose(rng, size, "bb")
+        texts += [f"\n{prose(rng, size)} x {shared} y ", shared.replace(" ", "\t\x0b\x0c\r\n ")]
+    part = " ".join(both.split()[count // 2 :][:count])
+    texts += [f"{twice} {twice}", f"a {part} b {both}", both, "p " * 999, "own " + "q r " * 999, "r q " * count]
+    rows = rows_of([*texts, "", None])
+    rows += [rows[26], (26, base, "aa", "web", 0)]
+    docs = with_clashing_columns(documents(spark, rows))
+    found = find_shared_passages(docs, count)
+    assert found.columns == [*docs.columns, "passage_start"]
+    assert_rows(found.select("doc_id", "passage_start"), zip((row[0] for row in rows), first_shared_words(rows, count)))
