@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from creatorgauge.llm import language, licenses, mixing, packing, quality, repeats, secret_scan, warc, winnowing
 from creatorgauge.llm.exact_duplicates import PREFIX_BYTES, ExactDuplicates
 from creatorgauge.llm.near_duplicates import JaccardJoin
-from creatorgauge.llm.shared_passages import MIN_WORDS, find_shared_passages
+from creatorgauge.llm.shared_passages import MIN_WORDS, flag_shared_passages
 from creatorgauge.llm.shingles import Similarity
 from creatorgauge.llm.vector_codes import ENTRIES, PARTS, ROUNDS, encode_vectors, save_codebooks, train_codebooks
 from creatorgauge.llm.vectors import fixed_point
@@ -100,7 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(drop_near_duplicates, width=Similarity.width, percent=Similarity.percent)
     add(repeats.remove_repeats, min_length=repeats.MIN_LENGTH)
     add(repeats.drop_repeated_passages, min_length=repeats.MIN_LENGTH)
-    add(find_shared_passages, min_words=MIN_WORDS)
+    add(flag_shared_passages, min_words=MIN_WORDS)
     add(winnowing.earlier_matches, k=winnowing.GRAM_LENGTH, window=winnowing.WINDOW)
     add(secret_scan.redact_secrets)
     mix = add(mix_sources, volume=mixing.Mixture.volume, max_repeats=mixing.Mixture.max_repeats, seed=0)

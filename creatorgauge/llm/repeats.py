@@ -80,10 +80,10 @@ def _suspect_chunks(texts: DataFrame, sites: DataFrame, min_length: int) -> Data
     return lookup(chunks, listed.agg(F.collect_set(site).alias("sites")), ["document", "chunk"])
 
 
-def _compare(bands: DataFrame, across_only: bool) -> DataFrame:
+def _compare(bands: DataFrame, repeated: str = "count(*) > 1") -> DataFrame:
     """The bands whose core is not unique: whether each is `repeated` whole, and whether it must be `split`.
 
-    Of repeated bands, one is split on behalf of all, as others with their core may match a part of it.
+    Of equal bands, one is split on behalf of all, as others with their core may match a part of it.
     """
     variants = bands.withColumns(
         {
@@ -91,12 +91,8 @@ def _compare(bands: DataFrame, across_only: bool) -> DataFrame:
             "place": F.xxhash64("document", "core_start"),
         }
     )
-    repeated = F.expr("count(*) > 1")
-    if across_only:
-        # A band is `settled` if it is part of a wider one that several documents have.
-        repeated &= F.expr("min(xxhash64(document)) < max(xxhash64(document)) OR bool_or(settled)")
     alike = variants.groupBy("core", "flanks")
-    counts = materialize(alike.agg(repeated.alias("repeated"), F.min("place").alias("first")))
+    counts = materialize(alike.agg(F.expr(repeated).alias("repeated"), F.min("place").alias("first")))
     varied = counts.groupBy("core").agg(F.expr("count(*) > 1 AS varied")).where("varied")
     verdicts = lookup(counts, varied, ["core"], "left").where("repeated OR varied")
     compared = materialize(
@@ -106,8 +102,7 @@ def _compare(bands: DataFrame, across_only: bool) -> DataFrame:
             "length(before) AS n_before",
             "length(after) AS n_after",
             "repeated",
-            "repeated OR settled AS settled",
-            "IF(varied AND (place = first OR NOT repeated), struct(core, before, after), NULL) AS split",
+            "IF(varied AND place = first, struct(core, before, after), NULL) AS split",
         )
     )
     release(counts)
@@ -129,26 +124,30 @@ def _split_bands(compared: DataFrame, wide: int, narrow: int) -> DataFrame:
             ))) AS core""",
             f"substr(split.before, greatest(left - {narrow - 1}, 0) + 1, least(left, {narrow - 1})) AS before",
             f"substr(split.after, shift + 1, {narrow - 1}) AS after",
-            "settled",
         )
     )
 
 
-def repeated_ranges(texts: DataFrame, sites: DataFrame, min_length: int, across_only: bool = False) -> DataFrame:
-    """Overlapping ranges of `document`, `start` and `end` that cover exactly the repeated windows of `sites`.
+def _widths(min_length: int) -> list[int]:
+    return [width for width in _BAND_WIDTHS if width <= (min_length + 1) // 2]
 
-    With `across_only`, a window must recur in another of the `keyed_texts`, and of a periodic
-    stretch only the first period is looked at.
-    """
-    widths = [width for width in _BAND_WIDTHS if width <= (min_length + 1) // 2]
+
+def _widest_bands(texts: DataFrame, sites: DataFrame, min_length: int) -> DataFrame:
+    """The stored bands of all sites but the periodic stretches. A scratch copy of `texts` is freed."""
     suspects = _suspect_chunks(texts, sites.where("(period > 0) IS NOT TRUE"), min_length)
-    stored = materialize(map_batches(suspects, partial(_cut_bands, min_length, widths[0]), _BANDS))
-    stretches = sites.where(F.lit(not across_only) & (F.col("period") > 0))
+    bands = materialize(map_batches(suspects, partial(_cut_bands, min_length, _widths(min_length)[0]), _BANDS))
+    release(texts)
+    return bands
+
+
+def repeated_ranges(texts: DataFrame, sites: DataFrame, min_length: int) -> DataFrame:
+    """Overlapping ranges of `document`, `start` and `end` that cover exactly the repeated windows of `sites`."""
+    bands, widths = _widest_bands(texts, sites, min_length), _widths(min_length)
+    stretches = sites.where("period > 0")
     ranges = [stretches.selectExpr("document", "first_window AS start", f"last_window + {min_length} AS end")]
-    bands = stored.withColumn("settled", F.lit(False))
     for width, narrower in zip(widths, [*widths[1:], 1]):
-        compared = _compare(bands, across_only)
-        release(stored)
+        compared = _compare(bands)
+        release(bands)
         ranges.append(
             compared.where("repeated").selectExpr(
                 "document", "core_start - n_before AS start", f"core_start + {min_length - width + 1} + n_after AS end"
@@ -158,6 +157,22 @@ def repeated_ranges(texts: DataFrame, sites: DataFrame, min_length: int, across_
     return stack(ranges)
 
 
+def sharing_documents(texts: DataFrame, sites: DataFrame, min_length: int) -> DataFrame:
+    """Each `document` with a window that another of the `keyed_texts` has too.
+
+    One shared band settles a document, so only the cores that an unsettled one has are split.
+    """
+    shared = "min(xxhash64(document)) < max(xxhash64(document))"
+    bands = _widest_bands(texts, sites, min_length)
+    compared = _compare(bands, shared).withColumn("core", F.col("split.core"))
+    release(bands)
+    settled = materialize(compared.where("repeated").select("document").distinct())
+    undecided = compared.where("split IS NOT NULL")
+    open_cores = lookup(undecided.where("NOT repeated"), settled, ["document"], "left_anti").select("core").distinct()
+    windows = _split_bands(materialize(lookup(undecided, open_cores, ["core"])), _widths(min_length)[0], 1)
+    return settled.union(_compare(windows, shared).where("repeated").select("document")).distinct()
+
+
 def _cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     """Merge each text's ranges into maximal spans, and join what lies between them."""
     results = []

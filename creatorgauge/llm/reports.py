@@ -92,7 +92,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     `shares_passage` tells whether another document has over 50 consecutive words of it, which can be fewer bytes.
     """
     docs, size = read_documents(spark, folder).select("doc_id", "text"), F.length(text_bytes()).cast("long")
-    starts = shared_passages.passage_starts(docs)
+    sharing = shared_passages.sharing_keys(docs).withColumn("shares_passage", F.lit(True))
     losses = repeats.remove_repeats(docs).select(
         document_key().alias("document"),
         "doc_id",
@@ -101,8 +101,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.array_size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
-    both = lookup(losses, starts, ["document"], "left")
-    return both.withColumn("shares_passage", F.isnotnull("passage_start")).drop("document", "passage_start")
+    return lookup(losses, sharing, ["document"], "left").fillna({"shares_passage": False}).drop("document")
 
 
 def packing_layout(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

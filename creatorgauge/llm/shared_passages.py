@@ -9,51 +9,63 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from xxhash import xxh3_64_intdigest
 
-from creatorgauge.llm.batches import batch_udf, split_bytes
-from creatorgauge.llm.columns import attach, document_key, text_or_empty
-from creatorgauge.llm.repeats import repeated_ranges
-from creatorgauge.llm.suffix_index import SuffixIndex
+from creatorgauge.llm.batches import batch_udf, joined_bytes, split_bytes
+from creatorgauge.llm.columns import attach, document_key
+from creatorgauge.llm.repeats import sharing_documents
+from creatorgauge.llm.suffix_index import SuffixIndex, keyed_texts
 from creatorgauge.sources.scratch import materialize, materialize_step
 
 MIN_WORDS = 51
 
-_WORD_BYTES = 4
+_WORD_BYTES, _HEAD_WORDS = 4, 8
+# Masks for the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
+
+def _stirred(values: np.ndarray) -> np.ndarray:
+    return (values ^ values >> 32) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _word_hashes(texts: pa.Array) -> pa.Array:
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().cast(pa.large_binary()).dictionary_encode()
-    distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
-    hashes = np.fromiter(map(xxh32_intdigest, distinct), np.uint32)
-    # White space at either end of a text splits off an empty word.
-    real = np.fromiter(map(bool, distinct), bool)[which]
-    return split_bytes(hashes[which[real]], np.append(0, real.cumsum())[split.offsets.to_numpy()])
+    """A word of up to 16 bytes is hashed as two numbers, and only a longer one on its own."""
+    data, offsets = joined_bytes(texts)
+    spaced = np.insert(data, np.append(offsets, [len(data)] * 16), 0x20)
+    is_space = (spaced == 0x20) | (spaced >= 0x09) & (spaced <= 0x0D)
+    starts, ends = (np.flatnonzero(np.diff(is_space)) + 1).reshape(-1, 2).T
+    numbers, lengths = sliding_window_view(spaced, 8).view("<u8")[:, 0], ends - starts
+    hashes = _stirred(numbers[starts] & _FIRST_BYTES.take(lengths, mode="clip")) + lengths.astype(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    second = numbers[starts[longer] + 8] & _FIRST_BYTES.take(lengths[longer] - 8, mode="clip")
+    hashes[longer] = _stirred(_stirred(hashes[longer]) ^ second)
+    for word in np.flatnonzero(lengths > 16):
+        hashes[word] = xxh3_64_intdigest(spaced[starts[word] : ends[word]])
+    first_words = np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    return split_bytes((_stirred(hashes) >> 32).astype(np.uint32), first_words)
 
 
-def passage_starts(docs: DataFrame, min_words: int = MIN_WORDS, batches: int = 1) -> DataFrame:
-    """The `document` key of each text that shares a passage with another, and its `passage_start`."""
+def sharing_keys(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The `document` key of each text that shares a passage with another."""
 
     def search() -> DataFrame:
-        hashed = batch_udf(_word_hashes, "binary")(text_or_empty())
-        texts = materialize(docs.select(document_key().alias("document"), hashed.alias("text")))
-        length = min_words * _WORD_BYTES
-        ranges = repeated_ranges(texts, SuffixIndex.sites_in(texts, length, batches), length, across_only=True)
-        return ranges.groupBy("document").agg(F.ceil(F.min("start") / _WORD_BYTES).alias("passage_start"))
+        texts = materialize(keyed_texts(docs).withColumn("text", batch_udf(_word_hashes, "binary")("text")))
+        sites = SuffixIndex.sites_in(texts, min_words * _WORD_BYTES, batches=1, head_bytes=_HEAD_WORDS * _WORD_BYTES)
+        return sharing_documents(texts, sites, min_words * _WORD_BYTES)
 
     return materialize_step(search)
 
 
-def find_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Add `passage_start`, the number of words before the first `min_words` in a row that another document has too.
+def flag_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Add `shares_passage`: whether the text has `min_words` in a row that another document has too.
 
-    It is null if there are none, as in a null or short text. The kind and amount of white space
-    between words do not matter, and words are compared by 32-bit hash. Repeats within one text do
-    not count, and rows equal in id and text are one document. Texts of any length are read whole.
+    A null or short text has none. The kind and amount of white space between words do not matter,
+    and words are compared by 32-bit hash. Repeats within one text do not count, and rows equal in
+    id and text are one document. Texts of any length are read whole.
     """
-    starts = passage_starts(docs, min_words).toDF("key", "value")
-    return attach(docs, document_key(), starts, "passage_start")
+    sharing = sharing_keys(docs, min_words).selectExpr("document AS key", "true AS value")
+    flagged = attach(docs, document_key(), sharing, "shares_passage")
+    return flagged.withColumn("shares_passage", F.isnotnull("shares_passage"))

@@ -119,9 +119,9 @@ def _runs(texts: pa.RecordBatch, choose: WindowMinima, length: int) -> Iterator[
         }
 
 
-def _sorted_runs(texts: DataFrame, min_length: int, batches: int) -> DataFrame:
+def _sorted_runs(texts: DataFrame, min_length: int, batches: int, head_bytes: int = HEAD_BYTES) -> DataFrame:
     """The stored runs of all `keyed_texts`, from one pass. A hash of its key deals each text into a `batch`."""
-    head_bytes = min(HEAD_BYTES, (min_length + 1) // 2)
+    head_bytes = min(head_bytes, (min_length + 1) // 2)
 
     def sort(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         choose = WindowMinima(head_bytes, min_length - head_bytes + 1)
@@ -130,7 +130,7 @@ def _sorted_runs(texts: DataFrame, min_length: int, batches: int) -> DataFrame:
                 yield from _runs(some.filter(pc.equal(some["batch"], batch)), choose, min_length)
 
     dealt = texts.where(F.length("text") >= min_length).withColumn("batch", F.pmod(F.hash("document"), F.lit(batches)))
-    return materialize(map_batches(dealt, sort, _RUN), partition_by="batch")
+    return materialize(map_batches(dealt, sort, _RUN), partition_by="batch" if batches > 1 else None)
 
 
 class _Level(NamedTuple):
@@ -155,9 +155,9 @@ class SuffixIndex:
         self._sites: list[DataFrame] = []
 
     @staticmethod
-    def sites_in(texts: DataFrame, min_length: int, batches: int) -> DataFrame:
+    def sites_in(texts: DataFrame, min_length: int, batches: int, head_bytes: int = HEAD_BYTES) -> DataFrame:
         """The sites of all `keyed_texts`, which are read once and then indexed in `batches`, one after the other."""
-        runs = _sorted_runs(texts, min_length, batches)
+        runs = _sorted_runs(texts, min_length, batches, head_bytes)
         tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         index = SuffixIndex(min_length, buckets=max(tasks, runs.count() // SUFFIXES_PER_BUCKET))
         for number in range(batches):

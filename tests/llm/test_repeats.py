@@ -9,7 +9,7 @@ import pytest
 
 from creatorgauge.llm import repeats, reports, suffix_index
 from creatorgauge.llm.repeats import drop_repeated_passages, remove_indexed_repeats, remove_repeats
-from creatorgauge.llm.shared_passages import find_shared_passages
+from creatorgauge.llm.shared_passages import flag_shared_passages
 from creatorgauge.llm.suffix_index import StoredSuffixIndex, SuffixIndex
 from tests.llm.corpus import documents, edited, odd_rows, prose, rows_of, sample_rows, with_clashing_columns, words_of
 from tests.support import NO_BROADCAST, assert_rows, initial_plan, settings
@@ -30,14 +30,14 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple[list[tuple[i
     return results
 
 
-def first_shared_words(rows: list[tuple], count: int) -> list[int | None]:
-    """Where each text first has `count` words in a row that another document has, from all such runs."""
+def share_words(rows: list[tuple], count: int) -> list[bool]:
+    """Whether each text has `count` words in a row that another document has, from all such runs."""
     runs = [list(zip(*(words_of(row[1])[start:] for start in range(count)))) for row in rows]
     holders = defaultdict(set)
     for row, own in zip(rows, runs):
         for run in own:
             holders[run].add(row[:2])
-    return [next((start for start, run in enumerate(own) if len(holders[run]) > 1), None) for own in runs]
+    return [any(len(holders[run]) > 1 for run in own) for own in runs]
 
 
 def periodic(length: int) -> list[str]:
@@ -143,9 +143,9 @@ def test_the_report_on_sample_odd_and_empty_tables(spark, sample_data, odd, empt
     sample = sample_data / "sf0.001"
     for folder, rows in ((str(sample), sample_rows(sample)), (odd, odd_rows()), (empty, [])):
         expected = [
-            (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), start is not None)
-            for (doc_id, text, *_), (spans, kept), start in zip(
-                rows, brute_force([row[1] for row in rows], 400), first_shared_words(rows, 51)
+            (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), shares)
+            for (doc_id, text, *_), (spans, kept), shares in zip(
+                rows, brute_force([row[1] for row in rows], 400), share_words(rows, 51)
             )
             for size in [len((text or "").encode())]
         ]
@@ -174,15 +174,16 @@ def test_five_megabytes_of_one_period_make_few_sites(spark):
 def test_shared_passages_equal_brute_force(spark, count):
     rng = random.Random(count)
     base, twice, both = (prose(rng, size * count) for size in (4, 2, 3))
-    texts = [edited(rng, base, rng.randint(1, 12)) for _ in range(20)]
+    texts = [edited(rng, base, rng.randint(1, 24)) for _ in range(30)]
+    texts += [f"{word}{end} " * count for word in ("a" * 7, "a" * 8, "a" * 15, "a" * 16) for end in "\0bc"]
     for size in (count - 1, count, count + 1):
         shared = prose(rng, size, "bb")
         texts += [f"\n{prose(rng, size)} x {shared} y ", shared.replace(" ", "\t\x0b\x0c\r\n ")]
     part = " ".join(both.split()[count // 2 :][:count])
     texts += [f"{twice} {twice}", f"a {part} b {both}", both, "p " * 999, "own " + "q r " * 999, "r q " * count]
     rows = rows_of([*texts, "", None])
-    rows += [rows[26], (26, base, "aa", "web", 0)]
+    rows += [rows[48], (48, base, "aa", "web", 0)]
     docs = with_clashing_columns(documents(spark, rows))
-    found = find_shared_passages(docs, count)
-    assert found.columns == [*docs.columns, "passage_start"]
-    assert_rows(found.select("doc_id", "passage_start"), zip((row[0] for row in rows), first_shared_words(rows, count)))
+    found = flag_shared_passages(docs, count)
+    assert found.columns == [*docs.columns, "shares_passage"]
+    assert_rows(found.select("doc_id", "shares_passage"), zip((row[0] for row in rows), share_words(rows, count)))
