@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,17 +41,24 @@ def _blocks(starts: list[str]) -> Column:
     return F.when(F.get(listed, own) == place, F.array(own, before)).otherwise(F.array(own))
 
 
-def beside_next(docs: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
-    """Per row: `doc_id`, `text` and the `derived` columns, and the latter two of the next row as `next_<name>`.
+def beside_next(docs: DataFrame) -> DataFrame:
+    """The rows in order, with `doc_id`, `text` and `next_text`, and with copies of a few that are a `visitor`.
 
     Rows are ordered by id, null first, and then by text. After the last comes the first. A null
-    text is empty. The texts are shuffled once, into blocks, and `derived` is computed from `text`
-    after that. The first row of each block also visits the end of the block before it.
+    text is empty. The texts are shuffled once, into blocks. The first row of each block also visits
+    the end of the block before it, so within its partition every other row is followed by its next.
     """
     rows = docs.select("doc_id", text_or_empty().alias("text"), _place().alias("place"))
     dealt = rows.select("*", F.posexplode_outer(_blocks(_block_starts(rows))).alias("visitor", "block"))
     order = ["visitor", "place", "text"]
-    in_order = dealt.repartition("block").sortWithinPartitions("block", *order).withColumns(dict(derived))
-    names, window = ["text", *derived], Window.partitionBy("block").orderBy(*order)
-    following = {f"next_{name}": F.lead(name).over(window) for name in names}
-    return in_order.withColumns(following).where("visitor = 0").select("doc_id", *names, *following)
+    paired = dealt.withColumn("next_text", F.lead("text").over(Window.partitionBy("block").orderBy(*order)))
+    return paired.sortWithinPartitions("block", *order).select("doc_id", "text", "next_text", "visitor")
+
+
+def with_next_value(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """Within a partition of `beside_next`: the rows but the visitors, with the next row's `name` as `next_<name>`."""
+    waiting = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        paired, waiting = rows[:-1].append_column(f"next_{name}", rows[name][1:]), [rows[-1:]]
+        yield paired.filter(pc.equal(paired["visitor"], 0))

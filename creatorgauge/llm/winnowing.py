@@ -9,15 +9,16 @@ text is periodic every window can choose anew, so equal hashes at equal steps ar
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creatorgauge.llm.batches import batch_udf
+from creatorgauge.llm.batches import Columns, batch_udf, map_batches
 from creatorgauge.llm.columns import let
-from creatorgauge.llm.neighbours import beside_next
+from creatorgauge.llm.neighbours import beside_next, with_next_value
 from creatorgauge.llm.rolling import Minima, WindowMinima
 from creatorgauge.operators.joins import lookup
 from creatorgauge.sources.scratch import materialize
@@ -25,7 +26,7 @@ from creatorgauge.sources.scratch import materialize
 # Together these guarantee a match for every shared passage of 64 code points.
 GRAM_LENGTH, WINDOW = 16, 49
 
-_ENTRY = "struct<hash: long, position: int, count: int, step: int>"
+_FINGERPRINT = "array<struct<hash: long, position: int, count: int, step: int>>"
 
 
 def _folded(minima: Minima) -> tuple[np.ndarray, ...]:
@@ -40,6 +41,17 @@ def _folded(minima: Minima) -> tuple[np.ndarray, ...]:
     return hashes[starts], positions[starts], counts, np.append(steps, 0)[starts] * (counts > 1)
 
 
+def _winnow(choose: WindowMinima, texts: pa.Array) -> pa.Array:
+    parts, offsets = [], [0]
+    for text in texts.fill_null(""):
+        own = list(map(_folded, choose.segments(np.frombuffer(text.as_py().encode("utf-32-le"), "<u4"))))
+        offsets.append(offsets[-1] + sum(len(hashes) for hashes, *_ in own))
+        parts += own
+    hashes, *places = zip(*parts)
+    fields = [np.concatenate(hashes), *(np.concatenate(column, dtype=np.int32) for column in places)]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["hash", "position", "count", "step"]))
+
+
 def fingerprint(text: Column, k: int = GRAM_LENGTH, window: int = WINDOW) -> Column:
     """The chosen k-grams of `text` in order. An entry is a `hash`, chosen `count` times, every `step` from `position`.
 
@@ -50,19 +62,9 @@ def fingerprint(text: Column, k: int = GRAM_LENGTH, window: int = WINDOW) -> Col
     """
 
     def winnow(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        choose = WindowMinima(k, window)
-        for texts in batches:
-            parts, offsets = [], [0]
-            for text in texts:
-                own = list(map(_folded, choose.segments(np.frombuffer(text.as_py().encode("utf-32-le"), "<u4"))))
-                offsets.append(offsets[-1] + sum(len(hashes) for hashes, *_ in own))
-                parts += own
-            hashes, *places = zip(*parts)
-            fields = [np.concatenate(hashes), *(np.concatenate(column, dtype=np.int32) for column in places)]
-            entries = pa.StructArray.from_arrays(fields, ["hash", "position", "count", "step"])
-            yield pa.ListArray.from_arrays(offsets, entries)
+        return map(partial(_winnow, WindowMinima(k, window)), batches)
 
-    return batch_udf(winnow, f"array<{_ENTRY}>")(F.coalesce(text, F.lit("")))
+    return batch_udf(winnow, _FINGERPRINT)(text)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -90,12 +92,24 @@ def compare_with_edits(docs: DataFrame, edit: Callable[[Column, Column], Column]
     its edited text, both fingerprints as text, and its likeness to the edited text and to the next.
     A null text is empty, and a single document is its own next.
     """
-    rows = beside_next(docs, {"own": fingerprint(F.col("text"))})
-    rows = rows.withColumn("edited_text", edit(F.col("text"), F.col("next_text")))
-    return rows.withColumn("edited", fingerprint(F.col("edited_text"))).select(
+
+    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        choose = WindowMinima(GRAM_LENGTH, WINDOW)
+        prints = (
+            batch.drop_columns(["text", "edited_text"])
+            .append_column("own", _winnow(choose, batch["text"]))
+            .append_column("edited", _winnow(choose, batch["edited_text"]))
+            for batch in batches
+        )
+        return (dict(zip(batch.column_names, batch.columns)) for batch in with_next_value(prints, "own"))
+
+    rows = beside_next(docs).withColumn("edited_text", edit(F.col("text"), F.col("next_text"))).drop("next_text")
+    rows = rows.withColumns({"n_chars": F.length("text"), "edited_sha256": F.sha2("edited_text", 256)})
+    prints = ", ".join(f"{name} {_FINGERPRINT}" for name in ("own", "edited", "next_own"))
+    return map_batches(rows, winnow, f"doc_id long, n_chars long, edited_sha256 string, {prints}").select(
         "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited_text", 256).alias("edited_sha256"),
+        "n_chars",
+        "edited_sha256",
         as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited")).alias("near_edited"),
