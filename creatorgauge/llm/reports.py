@@ -48,10 +48,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
-def read_embeddings(spark: SparkSession, folder: str, offset: int = 0) -> DataFrame:
-    """The embeddings as integers."""
+def read_embeddings(spark: SparkSession, folder: str, *also: str, offset: int = 0) -> DataFrame:
+    """The embeddings as integers, stored once, as a fit reads them several times."""
     rows = spark.read.parquet(table_path(folder, "embeddings"))
-    return rows.withColumn("embedding", fixed_point(EMBEDDING_SCALE, offset))
+    return materialize(rows.select("vec_id", fixed_point(EMBEDDING_SCALE, offset).alias("embedding"), *also))
 
 
 def default_vocabulary() -> Path:
@@ -161,7 +161,7 @@ def _deviation(fitted: whitening.Moments) -> Column:
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable embedding's value on the eight leading whitened components, one to a row, with the fit's error."""
-    vectors = read_embeddings(spark, folder, WHITENING_OFFSET)
+    vectors = read_embeddings(spark, folder, offset=WHITENING_OFFSET)
     model = whitening.fit_whitening(vectors, WHITENED_COMPONENTS)
     projected = whitening.whiten(vectors, model)
     whitened = materialize(projected.select("vec_id", "whitened", _deviation(model.fitted).alias("deviation")))
@@ -179,7 +179,7 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable embedding's code of four bytes, with what the codes lose of it and of all with its label."""
-    vectors = read_embeddings(spark, folder)
+    vectors = read_embeddings(spark, folder, "label")
     books = vector_codes.train_codebooks(vectors)
     encoded = vector_codes.encode_vectors(vectors, books)
     # A null inside a struct equals another, so the rows without a label meet in the join.

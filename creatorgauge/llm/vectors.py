@@ -21,8 +21,11 @@ LARGEST_ENTRY = 1e140
 
 def within(limit: float = LARGEST_ENTRY) -> Column:
     """Whether `embedding` has entries, and all are numbers of at most this size. Never null."""
-    bounded = F.forall("embedding", lambda entry: F.abs(entry.cast("double")) <= float(limit))
-    return F.coalesce((F.array_size("embedding") > 0) & bounded, F.lit(False))
+    entries = F.col("embedding").cast("array<double>")
+    # Unlike a lambda over the entries, these are compiled. A search that fails is null if any entry is.
+    numbers = ~F.array_contains(entries, float("nan"))
+    bounded = (F.array_min("embedding") >= -float(limit)) & (F.array_max("embedding") <= float(limit))
+    return F.coalesce(numbers & bounded, F.lit(False))
 
 
 def usable(dimension: int, limit: float = LARGEST_ENTRY) -> Column:
