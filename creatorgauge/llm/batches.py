@@ -6,6 +6,7 @@ import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import wraps
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 
 def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit. This one must stay, as Spark reads it only when a result is computed."""
     if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
         spark.conf.set(_BATCH_SIZE_SETTING, _BATCH_SIZE)
 
@@ -87,6 +89,13 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut between rows, after each further `size` bytes of their column `text`, which has no nulls."""
+    for batch in batches:
+        starts = run_starts(joined_bytes(batch["text"])[1][:-1] // size).tolist()
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, end to end, and the offsets at which they start and end."""
     texts = texts.cast(pa.large_binary())

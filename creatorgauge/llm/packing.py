@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorgauge.llm.batches import Columns, map_batches, split_bytes
+from creatorgauge.llm.batches import Columns, in_slices, map_batches, split_bytes
 from creatorgauge.llm.columns import text_or_empty
 from creatorgauge.llm.tokens import Encoder
 from creatorgauge.sources.scratch import materialize
@@ -29,6 +29,8 @@ END_OF_DOCUMENT = 2
 # Pieces are packed in random shards of about this many, each of which wastes a few sequences.
 SHARD_PIECES = 50_000
 
+# Tokenising takes about fifteen times the size of the texts.
+_BYTES_AT_ONCE = 2 << 20
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 
 
@@ -50,7 +52,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = Encoder(definition)
-        for batch in batches:
+        for batch in in_slices(batches, _BYTES_AT_ONCE):
             ids, offsets = encoder.encode(batch["text"])
             pieces = [
                 (row, piece, start, end - start)
