@@ -88,7 +88,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("input", help="the file or folder to read")
         command.add_argument("output", help="a new folder for the result")
         for name, value in defaults.items():
-            command.add_argument(f"--{name.replace('_', '-')}", type=type(value), default=value, help=f"default {value}")
+            flag = "--" + name.replace("_", "-")
+            command.add_argument(flag, type=type(value), default=value, help=f"default {value}")
         return command
 
     add(read_archives).set_defaults(read=warc.read_archives)

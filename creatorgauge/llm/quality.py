@@ -75,6 +75,7 @@ def measure_documents(docs: DataFrame, host: Column) -> DataFrame:
     `n_dup_lines` the lines with a word that equal an earlier line, and `n_repeat_words` the words
     in windows that occur twice or more. All are 0 for a null text, which is therefore short.
     `base_failed` says whether it is short or repetitive, the two rules that suit code and markup too.
+    A very long text is measured whole, which takes a sort of its windows and memory for them all.
     """
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))

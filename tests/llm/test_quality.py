@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
+from statistics import fmean, pvariance
 
 import pytest
 from pyspark.sql import functions as F
 
 from creatorgauge.llm import quality, reports, reports_sql
-from tests.llm.corpus import documents, odd_rows, prose, rows_of
+from tests.llm.corpus import documents, odd_rows, prose, rows_of, sample_rows, words_of
 from tests.support import assert_matches_sql, assert_rows, frame, initial_plan
 
 
@@ -95,3 +97,31 @@ def test_hosts_of_urls(spark):
 def test_the_report_matches_its_sql(spark, sample_data, odd, empty):
     for folder in (str(sample_data / "sf0.01"), odd, empty):
         assert_matches_sql(reports.document_quality(spark, folder), folder, reports_sql.DOCUMENT_QUALITY)
+
+
+def measured_naively(text: str | None) -> tuple:
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    counts = Counter(windows)
+    repeats = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
+    symbols, failed = sum(map((text or "").count, "#*$%&|<>")), len(words) < 10 or 5 * repeats > len(words)
+    passes = not failed and 10 * symbols <= len(words)
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed, passes
+
+
+def test_the_report_equals_plain_python(spark, sample_data, odd):
+    sample = sample_data / "sf0.01"
+    for folder, rows in ((str(sample), sample_rows(sample)), (odd, odd_rows())):
+        measures, failures = [measured_naively(row[1]) for row in rows], defaultdict(list)
+        for row, (*_, passes) in zip(rows, measures):
+            failures[row[3]].append(not passes)
+        failures.pop(None, None)
+        rates, noise = list(map(fmean, failures.values())), fmean(1 / len(own) for own in failures.values())
+        correlation = (pvariance(rates) / (fmean(rates) * (1 - fmean(rates))) - noise) / (1 - noise)
+        strength = min(max(1 / correlation - 1, 2), 1_000) if correlation > 0 else 1_000
+        shrunk = {host: (sum(own) + fmean(rates) * strength) / (len(own) + strength) for host, own in failures.items()}
+        expected = [
+            (row[0], *counts, passes and shrunk.get(row[3], 0) <= 0.5, row[3], shrunk.get(row[3]))
+            for row, (*counts, passes) in zip(rows, measures)
+        ]
+        assert_rows(reports.document_quality(spark, folder).drop("failed_rules"), expected)
