@@ -126,9 +126,9 @@ def countable_follow_events(follow_events: DataFrame) -> DataFrame:
     )
 
 
-def standing_count(follow_type: str, among: str = "true") -> Column:
+def standing_count(follow_type: str) -> Column:
     """Aggregate: the count of a type that was sent last (the greatest in a tie), 0 if none was."""
-    sent = f"IF(follow_type_nm = '{follow_type}' AND {among}, struct(reg_date, follow_unfollow_cnt), NULL)"
+    sent = f"IF(follow_type_nm = '{follow_type}', struct(reg_date, follow_unfollow_cnt), NULL)"
     return F.expr(f"coalesce(max({sent}).follow_unfollow_cnt, 0)")
 
 

@@ -92,13 +92,13 @@ def load_deliveries(
     def load(table: str) -> DataFrame:
         opened[table].write.partitionBy(*place).parquet(table_path(folder, table))
         written = spark.read.schema(opened[table].schema).parquet(table_path(folder, table))
-        return written.selectExpr(f"'{table}' AS table_name", *place, "'loaded' AS status", f"{finest_id(table)} AS key")
+        return written.selectExpr(f"'{table}' AS table_name", *place, f"{finest_id(table)} AS key")
 
     with naming_unreadable_files():
         opened = dict(zip(SNAPSHOT_TABLES, concurrently(spark, open_table, SNAPSHOT_TABLES)))
         loaded = stack(concurrently(spark, load, SNAPSHOT_TABLES))
-    counted = loaded.groupBy("table_name", *place, "status").agg(
-        F.count("*").alias("row_cnt"), F.count_distinct("key").alias("key_cnt")
+    counted = loaded.groupBy("table_name", *place).agg(
+        F.lit("loaded").alias("status"), F.count("*").alias("row_cnt"), F.count_distinct("key").alias("key_cnt")
     )
     left_out = quarantine.report().select("table_name", "period", _delivery("file").alias("delivery")).distinct()
     return counted.union(left_out.selectExpr("*", "'quarantined'", "0L", "0L"))

@@ -33,10 +33,11 @@ def literal_pattern(text: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
+def matching(spark: SparkSession, pattern: str, folders_only: bool = False) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
-    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
+    entries = file_system.globStatus(location) or []
+    return sorted(entry.getPath().toString() for entry in entries if not folders_only or entry.isDirectory())
 
 
 def listing(spark: SparkSession, path: str) -> DataFrame:
@@ -44,17 +45,29 @@ def listing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
 
 
+def empty_files(listed: DataFrame) -> list[str]:
+    """The files of no bytes, for which a `listing` has no row. Names are fetched only if there are any."""
+    if len(listed._jdf.inputFiles()) == listed.coalesce(1).count():
+        return []
+    return sorted(set(map(from_uri, listed.inputFiles())) - {row.path for row in listed.select("path").collect()})
+
+
 def listing_digest(spark: SparkSession, path: str) -> str:
     """A short name for the files at or below `path`, which changes when one is added, removed or rewritten."""
     digest = F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
     return listing(spark, path).agg(F.hex(digest)).first()[0]
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system's scheme, as listings give it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def name_below(spark: SparkSession, folder: str) -> Column:
     """In a scan of files, the URL-encoded path of each row's file from `folder` on, which a move of that keeps."""
-    file_system, location = _locate(spark, folder)
-    _, qualified = _locate(spark, file_system.makeQualified(location).toString())
-    return F.substr("_metadata.file_path", F.lit(len(qualified.toUri().toString().rstrip("/")) + 2))
+    _, location = _locate(spark, full_path(spark, folder))
+    return F.substr("_metadata.file_path", F.lit(len(location.toUri().toString().rstrip("/")) + 2))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -76,10 +89,10 @@ def move_into_place(spark: SparkSession, staged: str, target: str) -> None:
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if it is missing, and return its full path with the file system's scheme."""
+    """Create a folder if it is missing, and return its `full_path`."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toString()
+    return full_path(spark, path)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

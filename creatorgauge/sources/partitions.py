@@ -53,7 +53,7 @@ def needed_folders(spark: SparkSession, table: str, path: str, periods: Periods)
     """
 
     def descend(folder: str, values: Mapping[str, str]) -> Iterator[str]:
-        below = files.matching(spark, f"{folder}/[^_.]*=*")
+        below = files.matching(spark, f"{folder}/[^_.]*=*", folders_only=True)
         if not below:
             yield folder
         for child in below:

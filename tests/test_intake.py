@@ -155,6 +155,17 @@ def test_a_damaged_file_keeps_its_earlier_rows_and_is_tried_again(spark, inbox,
     assert run() == [("2024-W50", 2, 3, 2)]
 
 
+def test_a_file_cut_to_nothing_is_unreadable_and_not_withdrawn(spark, inbox, store, tmp_path):
+    sent = write_file(inbox / "sent é.parquet", "accounts", accounts(50, "a"))
+    store.take_in("accounts", str(inbox), mirror=True)
+    sent.write_bytes(b"")
+    with pytest.raises(UnreadableFileError, match="sent é.parquet"):
+        store.take_in("accounts", str(inbox), mirror=True)
+    lenient = PeriodFolders(spark, store.root, quarantine=Quarantine(spark, str(tmp_path / "report")))
+    assert not lenient.take_in("accounts", str(inbox), mirror=True)
+    assert held(store) == "50a" and lenient.quarantine.report().count() == 1
+
+
 def test_every_row_is_stored_unchanged_and_the_scoring_jobs_read_the_store(spark, messy, messy_rows, store, tmp_path):
     intake.take_in_snapshots(spark, inboxes=messy, output=store.root)
     for name in SNAPSHOT_TABLES:

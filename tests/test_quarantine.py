@@ -66,7 +66,8 @@ def test_the_rest_of_a_day_is_loaded_and_every_damaged_file_is_reported(spark, t
 
     report = {Path(row.file).name.split(".")[0]: row for row in Quarantine.of_output(spark, output).report().collect()}
     assert {(row.table_name, row.period) for row in report.values()} == {("profile_insights", str(DAY))}
-    for damage, clue in zip(DAMAGES, ["not a Parquet file", "uncompressed_page_size", "checksum", "not a Parquet file"]):
+    clues = ["not a Parquet file", "uncompressed_page_size", "checksum", "not a Parquet file"]
+    for damage, clue in zip(DAMAGES, clues):
         assert clue in report[damage.__name__].error and damage.__name__ in caplog.text
 
 
