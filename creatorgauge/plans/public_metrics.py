@@ -40,7 +40,10 @@ def fully_visible_accounts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def median_likes_weekly(spark: SparkSession, source: Source) -> DataFrame:
-    """Each account's median likes beside its mean, to see whom filling with the mean would flatter."""
+    """Each account's median likes beside its mean, to see whom filling with the mean would flatter.
+
+    Only posts with counters count, as in `median_filled_posts`.
+    """
     tables = open_tables(spark, source)
     histogram = cleaning.like_histogram(tables["posts"], tables["post_counters"])
     visible = "IF(like_cnt IS NULL, 0, pairs)"

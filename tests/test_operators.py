@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creatorgauge.operators import joins, ordering
+from creatorgauge.operators.asof import with_previous
 from creatorgauge.operators.dedupe import dedupe_with_counts
 from creatorgauge.operators.graphs import connected_components
 from creatorgauge.operators.neighbours import nearest_neighbours
@@ -197,3 +198,11 @@ def test_neighbours_are_all_others_when_there_are_few(spark, size):
     points = [(number, float(number**2)) for number in range(size)]
     found = nearest_neighbours(frame(spark, "k bigint, x double", points), "k", ["x"], 5)
     assert_rows(found, brute_force_neighbours(points, 5))
+
+
+def test_looking_back_spreads_one_moment_of_one_key_over_tasks(spark):
+    rows = spark.range(9_000).selectExpr("'a' AS k", "sign(id) AS t", "IF(id = 0, 'first', NULL) AS v", "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_previous(rows, ["k"], ["t"], "v", "before").where("before = 'first'")
+        per_task = [count for _, count in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 8_999 and max(per_task) < 5_000

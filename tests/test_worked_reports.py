@@ -189,3 +189,71 @@ def test_influence_flows_along_mentions_of_others(run):
     fan = 30 / 47 + 17 / 47 * (17 / 30) ** 20
     result = run("mention_influence_rank", accounts=rows, posts=rows)
     assert_rows(result, [("a", 0, fan), ("b", 0, fan), ("c", 2, 3 - 2 * fan)])
+
+
+def weekly(columns: str, *rows: tuple) -> list[dict]:
+    return [THIS_WEEK | dict(zip(columns.split(), row)) for row in rows]
+
+
+def test_both_tier_schemes_at_their_bounds(run):
+    counts = [999, 1_000, 9_999, 10_000, 10_001, 50_000, 50_001, 100_000, 100_001, 500_000, 500_001, 10**6, 10**6 + 1]
+    accounts = [(str(count), count, {999: "Y", 1_000: "y"}.get(count, "N")) for count in [*counts, 999, None]]
+    tiers = ["nano", "micro", "mid", "macro", "mega"]
+    sizes = {"standard": [1, 3, 4, 2, 3], "wide": [3, 3, 4, 2, 1]}
+    assert_rows(
+        run("tier_distribution", accounts=weekly("acnt_id follower_cnt acnt_conn_yn", *accounts)),
+        [(2025, 1, name, tier, n, int(tier == "nano")) for name in sizes for tier, n in zip(tiers, sizes[name])],
+    )
+
+
+def test_declared_interests_are_crossed_with_labels(run):
+    members = [{"uid": 1, "user_id": "x", "ig_user_id": "a"}, {"uid": 2, "user_id": "y", "add1": " bo "}]
+    members += [{"uid": 3, "user_id": "x", "add1": "unlabelled"}]
+    declared = {"x": "FOOD@SPORT@FOOD", "y": "FASHION@@푸드"}
+    sellers = [{"user_id": login, "interestcategory": interests} for login, interests in declared.items()]
+    labels = weekly("acnt_id acnt_nm main_category", ("a", "ann", "f"), ("a", "ann", "g"), ("b", "bo", "f"))
+    assert_rows(
+        run("interest_category_agreement", members=members, sellers=sellers, category_labels=labels),
+        [("f", "푸드", 2, 1), ("f", "스포츠", 1, 0), ("f", "패션", 1, 1)],
+    )
+
+
+def test_the_latest_posts_have_their_first_time_and_their_last_caption(run):
+    listed = [("a", f"p{day:02}", f"2024-12-{min(day, 26):02}T00:00:00+0000", "new") for day in range(1, 29)]
+    posts = weekly("acnt_id media_id reg_dt media_cn", *listed, ("a", "undated", "NaT", ""))
+    posts += [posts[25] | LAST_WEEK | {"media_cn": "old"}, posts[27] | {"reg_dt": "2020-01-01T00:00:00+0000"}]
+    assert_rows(
+        run("latest_posts_per_account", posts=posts).select("recency", "media_id", "media_cn"),
+        [(place, f"p{day:02}", "new") for place, day in enumerate([26, 27, *range(25, 2, -1)], start=1)],
+    )
+
+
+def test_gaps_count_whole_days_since_the_post_before(run):
+    times = {"first": "01T23:00", "next night": "02T01:00", "almost two": "04T00:59", "just three": "07T00:59"}
+    posts = weekly("acnt_id media_id reg_dt", *[("a", post, f"2024-12-{at}:00+0000") for post, at in times.items()])
+    assert_rows(run("post_gaps", posts=posts).select("media_id", "gap_days"), zip(times, [None, 0, 1, 3]))
+
+
+LISTED = weekly("acnt_id media_id", ("a", "1"), ("a", "1"), ("a", "2"), ("b", "2"), ("b", "3"), ("c", None))
+COUNTED = weekly("media_id like_cnt cmnt_cnt", ("1", 1, None), ("2", 4, 3), ("2", 94, 6), ("9", 5, 5), (None, 5, 5))
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        ("fully_visible_accounts", [("a", 4, 25.0, 4.5)]),
+        ("median_likes_weekly", [("a", 4, 0, 25.0, 2.5), ("b", 2, 0, 49.0, 49.0)]),
+        ("post_counter_reconciliation", [("own", 6, 5, 2, 1, 1, 10)]),
+    ],
+)
+def test_repeated_and_unmatched_posts_and_counters(run, job, expected):
+    assert_rows(run(job, posts=LISTED, post_counters=COUNTED).drop("iso_year", "iso_week"), expected)
+
+
+def test_handles_and_members_chain_accounts_into_clusters(run):
+    names = [("1", "old"), ("1", "new"), ("2", "old"), ("3", "other"), ("new", None), ("5", ""), ("6", ""), ("", "x")]
+    members = [{"uid": 1, "ig_user_id": "3", "add1": "new"}, {"uid": 5, "ig_user_id": "", "add1": " old"}]
+    assert_rows(
+        run("creator_identity_clusters", accounts=weekly("acnt_id acnt_nm", *names), members=members),
+        [*[(account, "1", 3, 3, 1) for account in "123"], *[(alone, alone, 1, 0, 0) for alone in ("new", "5", "6")]],
+    )
