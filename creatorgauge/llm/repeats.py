@@ -84,6 +84,7 @@ def _compare(bands: DataFrame, repeated: str = "count(*) > 1") -> DataFrame:
     """The bands whose core is not unique: whether each is `repeated` whole, and whether it must be `split`.
 
     Of equal bands, one is split on behalf of all, as others with their core may match a part of it.
+    None is split where all with that core are repeated whole.
     """
     variants = bands.withColumns(
         {
@@ -93,7 +94,7 @@ def _compare(bands: DataFrame, repeated: str = "count(*) > 1") -> DataFrame:
     )
     alike = variants.groupBy("core", "flanks")
     counts = materialize(alike.agg(F.expr(repeated).alias("repeated"), F.min("place").alias("first")))
-    varied = counts.groupBy("core").agg(F.expr("count(*) > 1 AS varied")).where("varied")
+    varied = counts.groupBy("core").agg(F.expr("count(*) > 1 AND NOT bool_and(repeated) AS varied")).where("varied")
     verdicts = lookup(counts, varied, ["core"], "left").where("repeated OR varied")
     compared = materialize(
         lookup(variants, verdicts, ["core", "flanks"]).selectExpr(
@@ -157,8 +158,8 @@ def repeated_ranges(texts: DataFrame, sites: DataFrame, min_length: int) -> Data
     return stack(ranges)
 
 
-def sharing_documents(texts: DataFrame, sites: DataFrame, min_length: int) -> DataFrame:
-    """Each `document` with a window that another of the `keyed_texts` has too.
+def sharing_documents(texts: DataFrame, sites: DataFrame, min_length: int, unit: int = 1) -> DataFrame:
+    """Each `document` with a window that another of the `keyed_texts` has too. Their symbols take `unit` bytes each.
 
     One shared band settles a document, so only the cores that an unsettled one has are split.
     """
@@ -170,7 +171,8 @@ def sharing_documents(texts: DataFrame, sites: DataFrame, min_length: int) -> Da
     undecided = compared.where("split IS NOT NULL")
     open_cores = lookup(undecided.where("NOT repeated"), settled, ["document"], "left_anti").select("core").distinct()
     windows = _split_bands(materialize(lookup(undecided, open_cores, ["core"])), _widths(min_length)[0], 1)
-    return settled.union(_compare(windows, shared).where("repeated").select("document")).distinct()
+    matches = _compare(windows.where(F.col("core_start") % unit == 0), shared).where("repeated")
+    return settled.union(matches.select("document")).distinct()
 
 
 def _cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:

@@ -54,7 +54,7 @@ def sharing_keys(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def search() -> DataFrame:
         texts = materialize(keyed_texts(docs).withColumn("text", batch_udf(_word_hashes, "binary")("text")))
         sites = SuffixIndex.sites_in(texts, min_words * _WORD_BYTES, batches=1, head_bytes=_HEAD_WORDS * _WORD_BYTES)
-        return sharing_documents(texts, sites, min_words * _WORD_BYTES)
+        return sharing_documents(texts, sites, min_words * _WORD_BYTES, unit=_WORD_BYTES)
 
     return materialize_step(search)
 
