@@ -38,8 +38,8 @@ from creatorgauge.sources.stores import finished_folders, next_folder
 
 # Suffixes are ordered by this many bytes. Matches are extended beyond them on the texts themselves.
 HEAD_BYTES = 64
-# A run is sorted in a task's memory. A bucket, of about 100 MB, is merged by one task.
-SUFFIXES_PER_RUN, SUFFIXES_PER_BUCKET = 100_000, 1_000_000
+# A run is sorted in a task's memory. A bucket, of up to 50 MB, is merged by one task.
+SUFFIXES_PER_RUN, SUFFIXES_PER_BUCKET = 100_000, 500_000
 
 _SITE = f"document {DOCUMENT_KEY_TYPE}, position int, first_window int, last_window int, period int"
 _LEVEL = f"head binary, site struct<{_SITE}>, leads boolean"
@@ -158,8 +158,8 @@ class SuffixIndex:
     def sites_in(texts: DataFrame, min_length: int, batches: int, head_bytes: int = HEAD_BYTES) -> DataFrame:
         """The sites of all `keyed_texts`, which are read once and then indexed in `batches`, one after the other."""
         runs = _sorted_runs(texts, min_length, batches, head_bytes)
-        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        index = SuffixIndex(min_length, buckets=max(tasks, runs.count() // SUFFIXES_PER_BUCKET))
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        index = SuffixIndex(min_length, buckets=cores * (runs.count() // (cores * SUFFIXES_PER_BUCKET) + 1))
         for number in range(batches):
             index._add_runs(runs.where(F.col("batch") == number).drop("batch"))
         release(runs)
