@@ -118,3 +118,11 @@ def run_starts(*sorted_columns: np.ndarray) -> np.ndarray:
     for column in sorted_columns:
         starts[1:] |= column[1:] != column[:-1]
     return np.flatnonzero(starts)
+
+
+def counted_from(starts: np.ndarray, counts: np.ndarray, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """For each of `starts`, as often as its count says: its index, and the numbers from it on in steps of `step`."""
+    owners = np.repeat(np.arange(len(starts), dtype=np.int32), counts)
+    numbers = (starts - step * (counts.cumsum() - counts))[owners]
+    numbers += np.arange(0, step * len(owners), step)
+    return owners, numbers

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from creatorgauge.llm.batches import Columns, batch_udf, map_batches
+from creatorgauge.llm.batches import Columns, batch_udf, counted_from, map_batches
 from creatorgauge.llm.columns import DOCUMENT_KEY_TYPE, attach, document_key, text_bytes, unused_name, with_text
 from creatorgauge.llm.suffix_index import SuffixIndex, keyed_texts
 from creatorgauge.operators.joins import lookup, stack
@@ -37,32 +36,32 @@ _BANDS = f"document {DOCUMENT_KEY_TYPE}, core_start int, core binary, before bin
 _BANDS_AT_ONCE = 20_000
 
 
-def _core_starts(sites: list[dict], width: int) -> set[int]:
-    """Bands are laid out from a site's suffix, so that equal windows fall into bands of equal cores."""
-    return {
-        start
-        for site in sites
-        for first in [site["first_window"] + (site["position"] - site["first_window"]) % width]
-        for start in range(first, site["last_window"] + width, width)
-    }
+def _core_starts(sites: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and core start of each distinct band of some lists of sites.
+
+    Bands are laid out from a site's suffix, so that equal windows fall into bands of equal cores.
+    """
+    positions, firsts, lasts = (field.to_numpy().astype(np.int64) for field in sites.flatten().flatten())
+    firsts += (positions - firsts) % width
+    owners, starts = counted_from(firsts, (lasts - firsts + 2 * width - 1) // width, width)
+    return np.divmod(np.unique(sites.value_parent_indices().to_numpy()[owners] << 32 | starts), 1 << 32)
 
 
 def _cut_bands(min_length: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     flank = width - 1
-
-    def bands_of(chunks: pa.RecordBatch) -> Iterator[tuple]:
-        for row, (offset, text) in enumerate(zip(chunks["offset"].to_pylist(), chunks["text"].to_pylist())):
-            for core_start in sorted(_core_starts(chunks["sites"][row].as_py(), width)):
-                start = core_start - offset
-                end = start + min_length - flank
-                before, after = text[max(start - flank, 0) : start], text[end : end + flank]
-                yield row, core_start, xxh3_128_digest(text[start:end]), before, after
-
     for batch in batches:
-        for bands in batched(bands_of(batch), _BANDS_AT_ONCE):
-            rows, *columns = zip(*bands)
-            named = dict(zip(("core_start", "core", "before", "after"), columns))
-            yield {"document": batch["document"].take(list(rows)), **named}
+        texts, every_band = batch["text"].to_pylist(), _core_starts(batch["sites"], width)
+        for first in range(0, len(every_band[0]), _BANDS_AT_ONCE):
+            rows, core_starts = (column[first : first + _BANDS_AT_ONCE] for column in every_band)
+            in_chunk = core_starts - batch["offset"].to_numpy()[rows]
+            bands = [(texts[row], start) for row, start in zip(rows.tolist(), in_chunk.tolist())]
+            yield {
+                "document": batch["document"].take(rows),
+                "core_start": core_starts.astype(np.int32),
+                "core": [xxh3_128_digest(text[start : start + min_length - flank]) for text, start in bands],
+                "before": [text[max(start - flank, 0) : start] for text, start in bands],
+                "after": [text[start + min_length - flank : start + min_length] for text, start in bands],
+            }
 
 
 def _suspect_chunks(texts: DataFrame, sites: DataFrame, min_length: int) -> DataFrame:

@@ -28,7 +28,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creatorgauge.llm.batches import Columns, joined_bytes, map_batches, run_starts, split_bytes
+from creatorgauge.llm.batches import Columns, counted_from, joined_bytes, map_batches, run_starts, split_bytes
 from creatorgauge.llm.columns import DOCUMENT_KEY_TYPE, document_key, text_bytes
 from creatorgauge.llm.rolling import WindowMinima
 from creatorgauge.operators.joins import stack
@@ -77,29 +77,34 @@ def _echoes(text: np.ndarray, tied: _Sites, length: int) -> tuple[int, np.ndarra
     return period, unbroken & (tied.first_window - period >= start)
 
 
-def _sites(text: np.ndarray, choose: WindowMinima, length: int) -> _Sites:
-    """The sites of a text. Consecutive ones that only echo earlier windows become one, which covers those too."""
-    hashes, positions, firsts = choose(text)
-    lasts = np.append(firsts[1:] - 1, len(text) - length)
-    sites = _Sites(positions, firsts, lasts, np.zeros(len(hashes), np.int32))
-    if np.count_nonzero(hashes[1:] == hashes[:-1]) < _MIN_TIES:
-        return sites
-    kept, bounds = np.ones(len(hashes), bool), np.append(run_starts(hashes), len(hashes))
+def _sites(data: np.ndarray, offsets: np.ndarray, choose: WindowMinima, length: int) -> tuple[np.ndarray, _Sites]:
+    """The sites of texts that lie end to end, and the number of the text that each is in.
+
+    All texts are searched at once, and the windows that cross from one into the next are then left
+    out. Consecutive sites that only echo earlier windows become one, which covers those windows too.
+    """
+    hashes, positions, firsts = choose(data)
+    starts, ends = offsets[:-1], offsets[1:] - length + 1
+    lowest = np.searchsorted(firsts, starts, "right") - 1
+    owners, own = counted_from(lowest, np.searchsorted(firsts, ends) - lowest)
+    lasts = np.minimum(np.append(firsts[1:], len(data))[own], ends[owners]) - 1
+    firsts = np.maximum(firsts[own], starts[owners])
+    sites, kept = _Sites(positions[own], firsts, lasts, np.zeros(len(own), np.int32)), np.ones(len(own), bool)
+    bounds = np.append(run_starts(owners, hashes[own]), len(own))
     for run in np.flatnonzero(np.diff(bounds) > _MIN_TIES):
-        period, echoes = _echoes(text, sites.take(slice(*bounds[run : run + 2])), length)
+        period, echoes = _echoes(data, sites.take(slice(*bounds[run : run + 2])), length)
         edges = bounds[run] + np.flatnonzero(np.diff(echoes, prepend=False, append=False))
         for first, end in edges.reshape(-1, 2):
             firsts[first], lasts[first], sites.period[first] = firsts[first] - period, lasts[end - 1], period
             kept[first + 1 : end] = False
-    return sites.take(kept)
+    owners, (*places, periods) = owners[kept], sites.take(kept)
+    return owners, _Sites(*((column - starts[owners]).astype(np.int32) for column in places), periods)
 
 
 def _runs(texts: pa.RecordBatch, choose: WindowMinima, length: int) -> Iterator[Columns]:
     """Suffix arrays of bounded size. Of equal heads all are `matched`, and the first `leads`. No stretch does."""
     data, offsets = joined_bytes(texts["text"])
-    chosen = [_sites(text, choose, length) for text in np.split(data, offsets[1:-1])]
-    owners = np.repeat(np.arange(len(chosen)), [len(own.position) for own in chosen])
-    every_site = _Sites(*(np.concatenate(column, dtype=np.int32) for column in zip(*chosen)))
+    owners, every_site = _sites(data, offsets, choose, length)
     for start in range(0, len(owners), SUFFIXES_PER_RUN):
         some = slice(start, start + SUFFIXES_PER_RUN)
         rows, sites = owners[some], every_site.take(some)
