@@ -29,8 +29,9 @@ END_OF_DOCUMENT = 2
 # Pieces are packed in random shards of about this many, each of which wastes a few sequences.
 SHARD_PIECES = 50_000
 
-# Tokenising takes about fifteen times the size of the texts.
-_BYTES_AT_ONCE = 2 << 20
+# Tokenising takes about fifteen times this much memory. Less costs time, as each slice encodes its words anew.
+BYTES_AT_ONCE = 8 << 20
+
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 
 
@@ -39,6 +40,7 @@ def cut_pieces(
     vocabulary: str | os.PathLike,
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = END_OF_DOCUMENT,
+    bytes_at_once: int = BYTES_AT_ONCE,
 ) -> DataFrame:
     """Tokenise each row, end it with `end_id`, and cut it only if it is longer than a sequence.
 
@@ -52,7 +54,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = Encoder(definition)
-        for batch in in_slices(batches, _BYTES_AT_ONCE):
+        for batch in in_slices(batches, bytes_at_once):
             ids, offsets = encoder.encode(batch["text"])
             pieces = [
                 (row, piece, start, end - start)
