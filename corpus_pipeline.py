@@ -67,7 +67,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is one piece with the end token, and a very long one is many pieces. Each
     repeated row has pieces of its own.
     """
-    return packing.pack(packing.cut_pieces(docs, default_vocabulary()))
+    # The earlier stages have grown the executors' heaps, which leaves less room for tokenising.
+    return packing.pack(packing.cut_pieces(docs, default_vocabulary(), bytes_at_once=2 << 20))
 
 
 STAGES = [
