@@ -34,6 +34,7 @@ class Snapshots(ABC, Generic[Period]):
 
     tables: Tables
 
+    KIND: ClassVar[type]
     # The tables that a run reads for its own period, posts first, and for the period before.
     LATER: ClassVar[tuple[str, ...]]
     EARLIER: ClassVar[tuple[str, ...]]
@@ -92,10 +93,20 @@ class Snapshots(ABC, Generic[Period]):
                 log.warning("the result for %s is incomplete: no rows in %s", run, lacks)
         return inputs
 
+    def _unscored(self, posts: str, is_done: Callable[[Period], bool]) -> DataFrame:
+        """The table of posts, without the periods that the names of its folders show to be done."""
+        listed = self.tables.list_periods(posts)
+        if listed is None:
+            return self.tables[posts]
+        return self._filtered([run for run in listed if isinstance(run, self.KIND) and not is_done(run)])[posts]
+
     def pending(self, is_done: Callable[[Period], bool]) -> list[Period]:
-        """The periods with posts that are yet to be scored, oldest first. One that lacks a snapshot is logged."""
+        """The periods with posts that are yet to be scored, oldest first. One that lacks a snapshot is logged.
+
+        Of tables in folders by period, only the files that the open runs would read are opened.
+        """
         posts, *others = dict.fromkeys(self.LATER + self.EARLIER)
-        posted = self.periods_in(self.tables[posts])
+        posted = self.periods_in(self._unscored(posts, is_done))
         runs = sorted(period for period in posted if not is_done(period))
         inputs = self._filtered(runs)
         periods = concurrently(inputs[posts].sparkSession, lambda name: self.periods_in(inputs[name]), others)
@@ -112,6 +123,7 @@ class Snapshots(ABC, Generic[Period]):
 class WeeklySnapshots(Snapshots[Week]):
     """Public data, collected once per ISO week."""
 
+    KIND = Week
     LATER = ("posts", "post_counters", "profile_snapshots")
     EARLIER = ("accounts", "profile_snapshots")
 
@@ -146,6 +158,7 @@ class CampaignSnapshots(WeeklySnapshots):
 class DailySnapshots(Snapshots[date]):
     """Insights of linked accounts, loaded once per day."""
 
+    KIND = date
     LATER = ("post_insights", "profile_insights", "follow_events", "profile_snapshots")
     EARLIER = ("profile_snapshots",)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creatorgauge.functions.times import fixed_week
 from creatorgauge.operators.joins import stack
-from creatorgauge.periods import Periods, Week, needed_days, needed_weeks
+from creatorgauge.periods import Period, Periods, Week, needed_days, needed_weeks
 from creatorgauge.sources.database import Database
 from creatorgauge.sources.feeds import conform
 from creatorgauge.sources.folders import DailyFolders, PeriodFolders, WeeklyFolders
@@ -69,10 +69,21 @@ def assemble(
             raise LookupError(f"no source was given for the table {table}")
         return flat.open(table, periods)
 
-    places = ((weekly, WEEKLY_TABLES), (daily, DAILY_TABLES), (store, SNAPSHOT_TABLES), (database, in_database))
-    elsewhere = {table for place, tables in places if place for table in tables}
+    def folders_of(table: str) -> list[WeeklyFolders | DailyFolders | PeriodFolders]:
+        places = [*((feed, WEEKLY_TABLES) for feed in weekly), (daily, DAILY_TABLES), (store, SNAPSHOT_TABLES)]
+        return [place for place, tables in places if place and table in tables]
+
+    elsewhere = {*in_database, *filter(folders_of, COLUMNS)}
     paths = {table: path for table, path in flat.paths.items() if table not in elsewhere} if flat else {}
-    return Tables(open_table, paths, quarantine)
+
+    def list_periods(table: str) -> set[Period] | None:
+        if table in paths:
+            return flat.list_periods(table)
+        if table in in_database or not folders_of(table):
+            return None
+        return {period for place in folders_of(table) for period in place.periods(table)}
+
+    return Tables(open_table, paths, quarantine, list_periods)
 
 
 def loose_snapshots(spark: SparkSession, folders: Mapping[Week, str]) -> Tables:

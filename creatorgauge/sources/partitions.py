@@ -33,10 +33,26 @@ def period_of(file: str) -> Period | None:
     return label and parse_period(label[1])
 
 
+def _week_parts(values: Mapping[str, str]) -> dict[str, int]:
+    return {name: int(values[name]) for name in Week._fields if values.get(name, "").isdecimal()}
+
+
+def _labels(values: Mapping[str, str]) -> set[str]:
+    return {values[name] for name in ("period", "load_day") if re.fullmatch(PERIOD_PATTERN, values.get(name, ""))}
+
+
+def _partitions(spark: SparkSession, folder: str, values: Mapping[str, str]) -> dict[str, dict[str, str]]:
+    """A pattern for each partition right below `folder`, with its own value added to the `values` of that."""
+    below = {}
+    for child in files.matching(spark, f"{folder}/[^_.]*=*", folders_only=True):
+        name, _, value = child.rpartition("/")[2].partition("=")
+        below[files.literal_pattern(child)] = {**values, name: value}
+    return below
+
+
 def _may_hold(table: str, values: Mapping[str, str], periods: Periods) -> bool:
     """Whether a folder with these partition values may hold rows of `periods`. Unknown values rule out nothing."""
-    week = {name: int(values[name]) for name in Week._fields if values.get(name, "").isdecimal()}
-    labels = {values[name] for name in ("period", "load_day") if re.fullmatch(PERIOD_PATTERN, values.get(name, ""))}
+    week, labels = _week_parts(values), _labels(values)
     weeks = needed_weeks(periods) if table in WEEKLY_TABLES else ()
     days = needed_days(periods) if table in DAILY_TABLES and not (week and table in WEEKLY_TABLES) else ()
     if weeks is None:
@@ -53,12 +69,32 @@ def needed_folders(spark: SparkSession, table: str, path: str, periods: Periods)
     """
 
     def descend(folder: str, values: Mapping[str, str]) -> Iterator[str]:
-        below = files.matching(spark, f"{folder}/[^_.]*=*", folders_only=True)
+        below = _partitions(spark, folder, values)
         if not below:
             yield folder
-        for child in below:
-            name, _, value = child.rpartition("/")[2].partition("=")
-            if _may_hold(table, known := {**values, name: value}, periods):
-                yield from descend(files.literal_pattern(child), known)
+        for child, known in below.items():
+            if _may_hold(table, known, periods):
+                yield from descend(child, known)
 
     return [path] if periods is None else list(descend(path, {}))
+
+
+def named_periods(spark: SparkSession, table: str, path: str) -> set[Period] | None:
+    """The periods that the partitions at `path` are named for; None if some folder does not tell its own.
+
+    No file is opened, and the folder of a period is not even listed, so it may turn out to be empty.
+    """
+
+    def descend(folder: str, values: Mapping[str, str]) -> Iterator[Period | None]:
+        if table in WEEKLY_TABLES and len(week := _week_parts(values)) == len(Week._fields):
+            yield Week(**week)
+        elif labels := _labels(values):
+            yield from map(parse_period, labels)
+        elif below := _partitions(spark, folder, values):
+            for child, known in below.items():
+                yield from descend(child, known)
+        else:
+            yield None
+
+    named = set(descend(path, {}))
+    return None if None in named else named

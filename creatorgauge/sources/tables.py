@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from creatorgauge.periods import ALL_WEEKS, Period, Periods
 from creatorgauge.sources import files
 from creatorgauge.sources.parquet_files import TableFiles
-from creatorgauge.sources.partitions import needed_folders
+from creatorgauge.sources.partitions import named_periods, needed_folders
 from creatorgauge.sources.quarantine import Quarantine
 from creatorgauge.sources.schemas import COLUMNS, WEEKLY_TABLES
 
 OpenTable = Callable[[str, Periods], DataFrame]
+ListPeriods = Callable[[str], set[Period] | None]
 
 
 class Tables:
@@ -25,26 +26,33 @@ class Tables:
     `open_table` is told which periods are needed, and may leave out the rows of all others. `paths`
     names the tables that are just the files at some path, which a load job can then take in file by
     file. `quarantine` is where such a job reports unreadable files, if it is to go on past them.
+    `list_periods` tells without opening a table in which periods it may have rows, or None if it cannot.
     """
 
     def __init__(
-        self, open_table: OpenTable, paths: Mapping[str, str] | None = None, quarantine: Quarantine | None = None
+        self,
+        open_table: OpenTable,
+        paths: Mapping[str, str] | None = None,
+        quarantine: Quarantine | None = None,
+        list_periods: ListPeriods = lambda name: None,
     ) -> None:
-        self.open, self.paths, self.quarantine = cache(open_table), paths or {}, quarantine
+        self.open, self.list_periods = cache(open_table), list_periods
+        self.paths, self.quarantine = paths or {}, quarantine
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.open(name, None)
 
-    def _changing(self, names: Collection[str], open_table: OpenTable) -> Tables:
+    def _changing(self, names: Collection[str], open_table: OpenTable, other_periods: bool = False) -> Tables:
         return Tables(
             lambda name, asked: (open_table if name in names else self.open)(name, asked),
             {name: path for name, path in self.paths.items() if name not in names},
             self.quarantine,
+            lambda name: None if other_periods and name in names else self.list_periods(name),
         )
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same inputs with some tables taken from elsewhere."""
-        return self._changing(frames, lambda name, _: frames[name])
+        return self._changing(frames, lambda name, _: frames[name], other_periods=True)
 
     def where(self, names: Collection[str], condition: Column) -> Tables:
         """The same inputs with the named tables filtered."""
@@ -99,4 +107,4 @@ def open_tables(
     def open_table(name: str, periods: Periods) -> DataFrame:
         return read(name, tuple(needed_folders(spark, name, paths[name], periods)))
 
-    return Tables(open_table, paths, quarantine)
+    return Tables(open_table, paths, quarantine, lambda name: named_periods(spark, name, paths[name]))
