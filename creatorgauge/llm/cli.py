@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,16 @@ from creatorgauge.llm.exact_duplicates import PREFIX_BYTES, ExactDuplicates
 from creatorgauge.llm.near_duplicates import JaccardJoin
 from creatorgauge.llm.shared_passages import MIN_WORDS, flag_shared_passages
 from creatorgauge.llm.shingles import Similarity
-from creatorgauge.llm.vector_codes import ENTRIES, PARTS, ROUNDS, encode_vectors, save_codebooks, train_codebooks
+from creatorgauge.llm.vector_codes import (
+    ENTRIES,
+    PARTS,
+    ROUNDS,
+    decode_vectors,
+    encode_vectors,
+    load_codebooks,
+    save_codebooks,
+    train_codebooks,
+)
 from creatorgauge.llm.vectors import fixed_point
 from creatorgauge.llm.whitening import fit_whitening, whiten
 from creatorgauge.session import build_session
@@ -63,11 +73,24 @@ def compress_embeddings(
 ) -> DataFrame:
     """Replace each embedding by a code of one byte per part, and store the codebooks that decode it."""
     integers = vectors.withColumn("embedding", fixed_point(scale))
-    books = train_codebooks(integers, parts, entries, rounds)
+    books = replace(train_codebooks(integers, parts, entries, rounds), scale=scale)
     save_codebooks(vectors.sparkSession, books, codebooks)
     return encode_vectors(integers, books).drop("embedding")
 
 
+def encode_embeddings(vectors: DataFrame, codebooks: str) -> DataFrame:
+    """Replace each embedding by its code in stored codebooks, so that it compares with those coded before."""
+    books = load_codebooks(vectors.sparkSession, codebooks)
+    return encode_vectors(vectors.withColumn("embedding", fixed_point(books.scale)), books).drop("embedding")
+
+
+def decode_embeddings(codes: DataFrame, codebooks: str) -> DataFrame:
+    """Add the embedding that each code stands for, in the middle of the steps that it was rounded down to."""
+    books = load_codebooks(codes.sparkSession, codebooks)
+    embedding = F.transform("decoded", lambda entry: (entry + 0.5) / books.scale)
+    return decode_vectors(codes, books).withColumn("embedding", embedding).drop("decoded")
+
+
 def read_archives(records: DataFrame) -> DataFrame:
     """List the records of the Zstandard WARC archives in a folder. A damaged one fails the step."""
     return records.drop("error")
@@ -111,6 +134,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(whiten_embeddings).add_argument("--components", type=int, help="default all")
     compress = add(compress_embeddings, scale=1024, parts=PARTS, entries=ENTRIES, rounds=ROUNDS)
     compress.add_argument("--codebooks", required=True, help="a new folder for the codebooks")
+    for step in (encode_embeddings, decode_embeddings):
+        add(step).add_argument("--codebooks", required=True, help="the folder that compress_embeddings wrote")
     return parser
 
 

@@ -178,13 +178,17 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each usable embedding's code of four bytes, with what the codes lose of it and of all with its label."""
+    """Each usable embedding's code of four bytes, with what the codes lose of it and of all with its label.
+
+    A loss that does not fit 64 bits is null.
+    """
     vectors = read_embeddings(spark, folder, "label")
     books = vector_codes.train_codebooks(vectors)
     encoded = vector_codes.encode_vectors(vectors, books)
     # A null inside a struct equals another, so the rows without a label meet in the join.
     coded = materialize(encoded.select("vec_id", "code", "error", F.struct("label").alias("label")))
-    totals = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    label_error = F.when(F.count("error") == F.count("code"), F.try_sum("error"))
+    totals = coded.groupBy("label").agg(label_error.alias("label_error"))
     listed = ",".join(map(str, books.entries.ravel().tolist()))
     return lookup(coded.where("code IS NOT NULL"), totals, ["label"]).select(
         "vec_id",

@@ -5,14 +5,15 @@ nearest entry in that part's codebook. Two parts of width w whose sums differ by
 distance of at least g² / w. So the search runs outward from a part's own sum through the entries
 in the order of theirs, and ends where that bound is above the best distance so far.
 
-All arithmetic is exact, so the codes do not depend on how the rows are partitioned. Training
-shuffles only each task's sums per entry, and collects only the codebooks.
+All arithmetic is exact, so the codes do not depend on how the rows are partitioned. Outliers whose
+squares pass 64 bits are compared as Python integers, which is slower. Training shuffles only each
+task's sums per entry, and collects only the codebooks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +22,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorgauge.llm.batches import joined_bytes, split_bytes
-from creatorgauge.llm.vectors import as_lists, as_matrix, common_dimension, null_safe_udf, sum_over_blocks, usable
+from creatorgauge.llm.vectors import (
+    LARGEST_INTEGER,
+    as_lists,
+    as_matrix,
+    common_dimension,
+    null_safe_udf,
+    sum_over_blocks,
+    usable,
+)
 
 PARTS, ENTRIES, ROUNDS = 4, 256, 4
 # The search moves outward by this many entries at a time, which one matrix product compares.
 STRIDE = 16
+# Parts are summed as two digits of this base, so that large ones cannot overflow a sum.
+_BASE = 1 << 32
 
 
 class Nearest(NamedTuple):
@@ -36,40 +47,72 @@ class Nearest(NamedTuple):
     compared: np.ndarray
 
 
+def _magnitude(parts: np.ndarray) -> int:
+    return int(np.abs(parts).max(initial=0))
+
+
+def _machine_limit(width: int) -> int:
+    """Among parts of this magnitude, squared distances and squared gaps between sums fit 64 bits."""
+    return 2**30 // width
+
+
+def _integer_kind(width: int, magnitude: int) -> type:
+    return np.int64 if magnitude <= _machine_limit(width) else object
+
+
+def _product_kind(width: int, magnitude: int) -> type:
+    """Doubles multiply much faster than integers, and are exact while all sums stay below 2^53."""
+    return np.float64 if 4 * width * magnitude**2 < 2**53 else _integer_kind(width, magnitude)
+
+
 class EqualAverageSearch:
     """Finds the nearest of some integer `entries`, and of equally near ones that with the lowest index."""
 
     def __init__(self, entries: np.ndarray, stride: int = STRIDE) -> None:
-        self._entries, sums = entries, entries.sum(axis=1)
+        self._entries, sums = entries, entries.sum(axis=1, dtype=object)
         by_sum = np.argsort(sums, kind="stable")
         # Within a strip the entries lie by index, so that the first minimum is the one wanted.
         self._strips = [np.sort(by_sum[start : start + stride]) for start in range(0, len(entries), stride)]
-        self._least = np.array([sums[strip].min() for strip in self._strips])
-        self._greatest = np.array([sums[strip].max() for strip in self._strips])
+        self._least = [min(sums[strip]) for strip in self._strips]
+        self._greatest = [max(sums[strip]) for strip in self._strips]
+        self._magnitudes = [_magnitude(entries[strip]) for strip in self._strips]
 
     def __call__(self, parts: np.ndarray) -> Nearest:
-        (count, width), sums = parts.shape, parts.sum(axis=1)
-        largest = int(max(np.abs(parts).max(initial=0), np.abs(self._entries).max(initial=0)))
-        # Doubles multiply much faster, and are exact while all sums stay below 2^53.
-        kind = np.float64 if 4 * width * largest**2 < 2**53 else np.int64
-        values, entries, lengths = parts.astype(kind), self._entries.astype(kind), np.square(parts).sum(axis=1)
-        best = Nearest(np.zeros(count, np.int64), np.full(count, np.iinfo(np.int64).max), np.zeros(count, np.int64))
+        """Outliers are searched apart, so that they do not slow down the other parts."""
+        outliers = np.abs(parts) > _machine_limit(parts.shape[1])
+        if not outliers.any():
+            return self._search(parts)
+        merged = Nearest(*(np.zeros(len(parts), kind) for kind in (np.int64, object, np.int64)))
+        for rows in (outliers.any(axis=1), ~outliers.any(axis=1)):
+            for column, found in zip(merged, self._search(parts[rows])):
+                column[rows] = found
+        return merged
+
+    def _search(self, parts: np.ndarray) -> Nearest:
+        (count, width), magnitude = parts.shape, _magnitude(parts)
+        largest, parts_as = max([magnitude, *self._magnitudes]), cache(parts.astype)
+        whole = _integer_kind(width, largest)
+        sums, lengths = parts_as(whole).sum(axis=1), np.square(parts_as(whole)).sum(axis=1)
+        beyond_all = np.full(count, 4 * width * largest**2 + 1, whole)
+        best = Nearest(np.zeros(count, np.int64), beyond_all, np.zeros(count, np.int64))
 
         def visit(number: int, rows: np.ndarray) -> np.ndarray:
             """Compare a strip with those of `rows` that its sums do not rule out, and return those."""
-            gaps = sums[rows] - np.clip(sums[rows], self._least[number], self._greatest[number])
+            gaps = np.maximum(np.maximum(self._least[number] - sums[rows], sums[rows] - self._greatest[number]), 0)
             rows = rows[(gaps**2 + width - 1) // width <= best.distance[rows]]
-            strip = self._strips[number]
-            scores = np.square(entries[strip]).sum(axis=1) - values[rows] @ (2 * entries[strip].T)
+            strip, kind = self._strips[number], _product_kind(width, max(magnitude, self._magnitudes[number]))
+            entries = self._entries[strip].astype(kind)
+            scores = np.square(entries).sum(axis=1) - parts_as(kind)[rows] @ (2 * entries.T)
             place = scores.argmin(axis=1)
-            index, distance = strip[place], lengths[rows] + scores[np.arange(len(rows)), place].astype(np.int64)
+            least = scores[np.arange(len(rows)), place]
+            index, distance = strip[place], lengths[rows] + (least if kind is object else least.astype(np.int64))
             so_far = best.distance[rows]
             better = (distance < so_far) | ((distance == so_far) & (index < best.index[rows]))
             best.index[rows[better]], best.distance[rows[better]] = index[better], distance[better]
             best.compared[rows] += len(strip)
             return rows
 
-        numbers, own_strip = range(len(self._strips)), np.searchsorted(self._greatest[:-1], sums)
+        numbers, own_strip = range(len(self._strips)), np.searchsorted(np.array(self._greatest[:-1], whole), sums)
         starting = [visit(number, np.flatnonzero(own_strip == number)) for number in numbers]
         for outward in (numbers, reversed(numbers)):
             searching = np.empty(0, np.int64)
@@ -82,11 +125,13 @@ class EqualAverageSearch:
 class Codebooks:
     """The integer `entries` by part, entry and position, for vectors of some `dimension`.
 
-    If the parts do not divide the dimension, vectors are filled up with zeros at their end.
+    If the parts do not divide the dimension, vectors are filled up with zeros at their end. `scale`
+    records how the integers were made by `fixed_point`, so that later vectors can be made alike.
     """
 
     dimension: int
     entries: np.ndarray
+    scale: int = 1
 
     @cached_property
     def _searches(self) -> list[EqualAverageSearch]:
@@ -97,11 +142,16 @@ class Codebooks:
         return [search(parts) for search, parts in zip(self._searches, _cut(block, len(self.entries)))]
 
     def assigned_totals(self, block: np.ndarray) -> np.ndarray:
-        """Per part and entry, the sums of the parts nearest to it and then their number."""
+        """Per part, digit and entry: the sums of the parts nearest to the entry, and then their number."""
         parts, size, width = self.entries.shape
-        totals = np.zeros((parts, size, width + 1), np.int64)
-        for own_totals, found, values in zip(totals, self.nearest(block), _cut(block, parts)):
-            np.add.at(own_totals, found.index, np.pad(values, [(0, 0), (0, 1)], constant_values=1))
+        totals = np.zeros((parts, 2, size, width + 1), np.int64)
+        for (low_sums, high_sums), found, values in zip(totals, self.nearest(block), _cut(block, parts)):
+            low = np.pad(values, [(0, 0), (0, 1)], constant_values=1)
+            if _magnitude(values) >= _BASE // 2:
+                high = (low + _BASE // 2) // _BASE
+                np.add.at(high_sums, found.index, high)
+                low -= high * _BASE
+            np.add.at(low_sums, found.index, low)
         return totals
 
 
@@ -116,12 +166,11 @@ def _cut(block: np.ndarray, parts: int) -> np.ndarray:
     return filled.reshape(len(block), parts, width).transpose(1, 0, 2)
 
 
-def _codable(vectors: DataFrame, dimension: int, parts: int) -> Column:
-    """Whether a vector is usable, and small enough for its squared distances to fit 64 bits."""
+def _codable(vectors: DataFrame, dimension: int) -> Column:
     kind = vectors.schema["embedding"].dataType.elementType.simpleString()
     if not kind.endswith("int"):
         raise TypeError(f"embedding holds {kind}; turn it into integers first, as `fixed_point` does")
-    return usable(dimension, 2**30 // max(_width(dimension, parts), parts))
+    return usable(dimension, LARGEST_INTEGER)
 
 
 def _first_vectors(rows: DataFrame, dimension: int, count: int) -> np.ndarray:
@@ -147,20 +196,30 @@ def train_codebooks(
     if parts < 1 or not 1 <= entries <= 256:
         raise ValueError(f"a code needs at least one part, of 1 to 256 entries; got {parts} of {entries}")
     dimension = common_dimension(vectors) if dimension is None else dimension
-    rows = vectors.where(_codable(vectors, dimension, parts))
+    rows = vectors.where(_codable(vectors, dimension))
     books = Codebooks(dimension, _cut(_first_vectors(rows, dimension, entries), parts))
     for _ in range(rounds):
-        totals = sum_over_blocks(rows, dimension, books.assigned_totals, np.int64)
+        digits = sum_over_blocks(rows, dimension, books.assigned_totals, np.int64).astype(object)
+        totals = digits[:, 0] + _BASE * digits[:, 1]
         sums, counts = totals[..., :-1], totals[..., -1:]
-        books = Codebooks(dimension, np.where(counts > 0, sums // np.maximum(counts, 1), books.entries))
+        means = (sums // np.maximum(counts, 1)).astype(np.int64)
+        books = Codebooks(dimension, np.where(counts > 0, means, books.entries))
     return books
 
 
+def _errors(found: list[Nearest]) -> pa.Array:
+    """The distances summed over the parts; null where that passes 64 bits."""
+    if sum(_magnitude(part.distance) for part in found) < 2**63:
+        return pa.array(sum(part.distance.astype(np.int64) for part in found))
+    totals = sum(part.distance.astype(object) for part in found)
+    return pa.array([total if total < 2**63 else None for total in totals], pa.int64())
+
+
 def encode_vectors(vectors: DataFrame, books: Codebooks) -> DataFrame:
     """Add `code`, with one byte per part, and `error`, the squared distance from what the code stands for.
 
     Both are null if the codebooks are empty, if the vector is not usable, or if it has an entry
-    beyond 2^30 divided by the width of a part or by their number, whichever is greater.
+    beyond 2^62. An error that does not fit 64 bits is null, and its code is exact all the same.
     """
     parts, size, _ = books.entries.shape
 
@@ -168,9 +227,9 @@ def encode_vectors(vectors: DataFrame, books: Codebooks) -> DataFrame:
         found = books.nearest(as_matrix(embeddings, books.dimension, np.int64))
         indexes = np.stack([part.index for part in found], axis=1).astype(np.uint8)
         codes = split_bytes(indexes.ravel(), np.arange(len(indexes) + 1) * parts)
-        return pa.StructArray.from_arrays([codes, sum(part.distance for part in found)], ["code", "error"])
+        return pa.StructArray.from_arrays([codes, _errors(found)], ["code", "error"])
 
-    embedding = F.when(_codable(vectors, books.dimension, parts) & F.lit(size > 0), F.col("embedding"))
+    embedding = F.when(_codable(vectors, books.dimension) & F.lit(size > 0), F.col("embedding"))
     encoded = vectors.withColumn("code", null_safe_udf(encode, "struct<code: binary, error: long>")(embedding))
     return encoded.withColumns({"code": F.col("code")["code"], "error": F.col("code")["error"]})
 
@@ -190,10 +249,10 @@ def decode_vectors(codes: DataFrame, books: Codebooks) -> DataFrame:
 def save_codebooks(spark: SparkSession, books: Codebooks, path: str) -> None:
     """Write the codebooks to a new folder, to encode later vectors with and to decode these."""
     shape, entries = list(books.entries.shape), as_lists(books.entries.reshape(1, -1))
-    stored = pa.table({"dimension": [books.dimension], "shape": [shape], "entries": entries})
+    stored = pa.table({"dimension": [books.dimension], "scale": [books.scale], "shape": [shape], "entries": entries})
     spark.createDataFrame(stored).write.parquet(path)
 
 
 def load_codebooks(spark: SparkSession, path: str) -> Codebooks:
     stored = spark.read.parquet(path).first()
-    return Codebooks(stored.dimension, np.array(stored.entries, np.int64).reshape(stored.shape))
+    return Codebooks(stored.dimension, np.array(stored.entries, np.int64).reshape(stored.shape), stored.scale)

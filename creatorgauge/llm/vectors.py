@@ -17,6 +17,8 @@ from creatorgauge.llm.batches import Columns, batch_udf, map_batches
 
 # Sums of the squares of larger entries would not be finite.
 LARGEST_ENTRY = 1e140
+# Integer entries have 64 bits, of which one is kept free for offsets and rounding.
+LARGEST_INTEGER = 2**62
 
 
 def within(limit: float = LARGEST_ENTRY) -> Column:
@@ -44,7 +46,7 @@ def fixed_point(scale: int, offset: int = 0) -> Column:
 
     def convert(entry: Column) -> Column:
         scaled = entry.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled) + offset)
+        return F.when(F.abs(scaled) <= float(LARGEST_INTEGER), F.floor(scaled) + offset)
 
     return F.transform("embedding", convert)
 

@@ -26,15 +26,15 @@ def all_distances(parts: np.ndarray, entries: np.ndarray) -> np.ndarray:
     return np.square(parts[:, None] - entries).sum(axis=2)
 
 
-def coded_by_full_search(rows: list[tuple]) -> list[tuple]:
+def coded_by_full_search(rows: list[tuple], kind: type = np.int64) -> list[tuple]:
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0], row[1]))
     codes, errors, listed = [""] * len(rows), 0, []
-    for parts in np.split(as_integers(rows), 4, axis=1):
+    for parts in np.split(as_integers(rows).astype(kind), 4, axis=1):
         entries = parts[:256].copy()
         for _ in range(4):
             chosen = all_distances(parts, entries).argmin(axis=1)
             for index in set(chosen):
-                entries[index] = parts[chosen == index].sum(axis=0) // np.sum(chosen == index)
+                entries[index] = parts[chosen == index].sum(axis=0) // int(np.sum(chosen == index))
         distances = all_distances(parts, entries)
         codes = [f"{code}{index:02x}" for code, index in zip(codes, distances.argmin(axis=1))]
         errors += distances.min(axis=1)
@@ -67,6 +67,31 @@ def test_the_search_finds_the_nearest_entry_with_the_lowest_index(width, size, s
     assert found.distance.tolist() == distances.min(axis=1).tolist()
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.integers(1, 6), st.integers(1, 40), st.sampled_from([1, 3, 16]), st.integers(2, 62), st.integers(2, 62))
+def test_the_search_is_exact_among_outliers_of_any_size(width, size, stride, entry_bits, part_bits):
+    rng = np.random.default_rng(size)
+    entries, parts = rng.integers(-3, 3, (size, width)), rng.integers(-3, 3, (40, width))
+    for values, bits in ((entries, entry_bits), (parts, part_bits)):
+        values[::4] += rng.integers(-1, 2, values[::4].shape) * (2**bits - 3)
+    found = EqualAverageSearch(entries, stride)(parts)
+    distances = all_distances(parts.astype(object), entries.astype(object))
+    assert found.index.tolist() == distances.argmin(axis=1).tolist()
+    assert found.distance.tolist() == distances.min(axis=1).tolist()
+
+
+def test_outliers_are_coded_exactly_and_only_errors_beyond_64_bits_are_null(spark, tmp_path):
+    outliers = [(-50, [1e6] + [0.0] * 11, 1), (5_000, [-2e5] * 12, 2), (5_001, [0.0] * 11 + [2.0**40], 8)]
+    crowd = [(6_000 + number, [0.0] * 11 + [(24 + number) * 2.0**46], 9) for number in range(40)]
+    rows = odd_embeddings()[0] + outliers + crowd
+    expected = [
+        (vec_id, code, *(loss if loss < 2**63 else None for loss in losses), digest)
+        for vec_id, code, *losses, digest in coded_by_full_search(rows, object)
+    ]
+    assert 0 < sum(row[2] is None for row in expected) <= 41
+    assert_rows(reports.embedding_codes(spark, write_embeddings(spark, tmp_path, rows)), expected)
+
+
 def test_the_search_goes_on_at_an_equal_bound_and_stops_above_it():
     entries = np.array([[-1, -1], [1, 1], [2, 2], [-2, -1]])
     found = EqualAverageSearch(entries, stride=1)(np.array([[0, 0]]))
@@ -80,7 +105,7 @@ def test_most_entries_are_skipped_where_sums_tell_parts_apart():
 
 
 def test_means_round_down_and_unused_entries_stay(spark):
-    vectors = vector_table(spark, [[0, 9, 5], [0, 9, 5], [-1, 10, 4], None, [2**40, 0, 0]], "long")
+    vectors = vector_table(spark, [[0, 9, 5], [0, 9, 5], [-1, 10, 4], None, [2**63 - 1, 0, 0]], "long")
     books = train_codebooks(vectors, parts=2, entries=2, rounds=1)
     assert books.entries.tolist() == [[[-1, 9], [0, 9]], [[4, 0], [5, 0]]]
     assert_rows(
@@ -103,3 +128,16 @@ def test_stored_codebooks_decode_what_the_command_line_compressed(spark, tmp_pat
     cli.main(["compress_embeddings", source, codes, "--codebooks", books, "--scale", "4", "--rounds", "1"], spark)
     decoded = decode_vectors(spark.read.parquet(codes), load_codebooks(spark, books))
     assert_rows(decoded.select("vec_id", "decoded"), [(0, [2, -1]), (1, [4, 0])])
+
+
+def test_later_vectors_are_coded_and_restored_at_the_stored_scale(spark, tmp_path):
+    first, later, books, *results = (str(tmp_path / name) for name in ("first", "later", "books", "a", "b", "c"))
+    vector_table(spark, [[0.5, -0.25], [1.0, 0.0]]).write.parquet(first)
+    vector_table(spark, [[1.3, -0.2], None, [0.5]]).write.parquet(later)
+    cli.main(["compress_embeddings", first, results[0], "--codebooks", books, "--scale", "4", "--parts", "2"], spark)
+    cli.main(["encode_embeddings", later, results[1], "--codebooks", books], spark)
+    cli.main(["decode_embeddings", results[1], results[2], "--codebooks", books], spark)
+    assert_rows(
+        spark.read.parquet(results[2]).selectExpr("vec_id", "hex(code)", "error", "embedding"),
+        [(0, "0100", 1, [1.125, -0.125]), (1, None, None, None), (2, None, None, None)],
+    )
