@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creatorgauge.llm.columns import attach, text_or_empty, words
+from creatorgauge.operators.joins import HOT_KEY_ROWS, lookup
 from creatorgauge.operators.ordering import number_rows
-from creatorgauge.sources.scratch import materialize
+from creatorgauge.sources.scratch import materialize, release
 
 # Copies are counted in these parts of one, so that sums are exact in any order.
 _ONE_COPY = 1 << 24
@@ -78,12 +79,11 @@ def _sum_before(value: Column, order: WindowSpec) -> Column:
     return F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
 
 
-def _block_starts(blocks: DataFrame, mixture: Mixture) -> DataFrame:
+def _block_starts(counts: DataFrame, mixture: Mixture) -> DataFrame:
     """Per block as `key`, a `value` with its `start` on the line and what is `expected` of each document.
 
     The sum runs over the blocks of one size and over the sizes of one source, both few.
     """
-    counts = materialize(blocks.groupBy("block").count().select("block", "block.*", "count"))
     sources = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
     expected = F.round(F.zeroifnull(F.try_divide("target", "source_size")) * _ONE_COPY).cast("long")
     plans = source_targets(sources, mixture).select(
@@ -102,22 +102,52 @@ def _block_starts(blocks: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _in_blocks(docs: DataFrame, carried: Column, seed: int) -> DataFrame:
     """Documents of one source and size lie in order of a random `rank`, cut into a block per task or so."""
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = F.array_size(words(text_or_empty()))
     rank = F.xxhash64(F.lit(seed), "doc_id", "text")
-    part = F.shiftright(rank, 64 - tasks.bit_length())
+    part = F.shiftright(rank, 64 - _tasks(docs).bit_length())
     # With the very type that stored blocks have, the join and the window after it share one shuffle.
     block = F.struct("source", size, part).cast("struct<source: string, size: long, part: long>")
     return docs.select(carried, block.alias("block"), rank.alias("rank"))
 
 
+def _crowded(counts: DataFrame) -> Column | None:
+    """A test for the blocks that repeats of one row, which share a rank, make too large for a task.
+
+    Each holds over two tasks' share of the rows, so they are fewer than the tasks. None if there are none.
+    """
+    total, largest = counts.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    limit, name = max(HOT_KEY_ROWS, 2 * total // _tasks(counts)), F.xxhash64("block")
+    if largest <= limit:
+        return None
+    return name.isin([block for (block,) in counts.where(F.col("count") > limit).select(name).collect()])
+
+
+def _with_places(blocks: DataFrame, starts: DataFrame, crowded: Column | None) -> DataFrame:
+    """Add the block's row of `starts`, and each document's `place` in its block, from 1."""
+    if crowded is None:
+        place = F.row_number().over(Window.partitionBy("block").orderBy("rank"))
+        return blocks.join(starts, "block").withColumn("place", place)
+    # Stored numbers tell the repeats apart in the same way when a lost task is run again.
+    distinct = materialize(blocks.where(crowded).withColumn("repeat", F.monotonically_increasing_id()))
+    numbered = number_rows(distinct, ["block"], ["rank", "repeat"], "place").drop("repeat")
+    release(distinct)
+    ordinary = _with_places(blocks.where(~crowded), starts, None)
+    return ordinary.unionByName(lookup(numbered, starts.where(crowded), ["block"]))
+
+
 def _with_copies(blocks: DataFrame, mixture: Mixture) -> DataFrame:
-    starts = _block_starts(blocks, mixture).selectExpr("key AS block", "value.*")
-    begin = F.col("start") + _sum_before(F.col("expected"), Window.partitionBy("block").orderBy("rank"))
-    crossed = F.expr(f"(begin + expected) DIV {_ONE_COPY} - begin DIV {_ONE_COPY}")
-    return blocks.join(starts, "block").withColumn("begin", begin).withColumn("copies", crossed.cast("int"))
+    counts = materialize(blocks.groupBy("block").count().select("block", "block.*", "count"))
+    starts = _block_starts(counts, mixture).selectExpr("key AS block", "value.*")
+    reached = F.col("start") + F.col("place") * F.col("expected")
+    crossed = F.expr(f"reached DIV {_ONE_COPY} - (reached - expected) DIV {_ONE_COPY}")
+    placed = _with_places(blocks, starts, _crowded(counts))
+    return placed.withColumn("reached", reached).withColumn("copies", crossed.cast("int"))
 
 
 def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -125,14 +155,17 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     A null source is a source like any other. A text without words is sampled at its source's
     rate, which is 0 if the whole source has none. The plan depends on the rows and the seed, and
-    not on their order or partitioning. Repeated rows are sampled one by one. A very long text is
-    counted and taken whole, and its source may miss its target by that much.
+    not on their order or partitioning. Repeated rows are sampled one by one, by many tasks if they
+    are many. A very long text is counted and taken whole, and its source may miss its target by that much.
     """
     sampled = _with_copies(materialize(_in_blocks(docs, F.col("doc_id"), mixture.seed)), mixture)
     return sampled.select("doc_id", "block.source", "block.size", "source_size", "target", "copies")
 
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The rows of `docs`, each as often as `plan_mix` says. They are read twice and shuffled once."""
+    """The rows of `docs`, each as often as `plan_mix` says.
+
+    They are read twice and shuffled once. A row with very many repeats costs a third reading.
+    """
     sampled = _with_copies(_in_blocks(docs, F.struct("*").alias("row"), mixture.seed), mixture)
     return sampled.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

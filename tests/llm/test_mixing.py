@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from creatorgauge.llm import mixing, reports
-from tests.llm.corpus import odd_rows, sample_rows, words_of
+from tests.llm.corpus import odd_rows, sample_rows, words_of, write_documents
 from tests.support import NO_BROADCAST, assert_rows, frame, settings
 
 
@@ -80,3 +81,21 @@ def test_copies_equal_one_plain_prefix_sum_per_source(spark, sample_data, odd):
             places[doc.source] = start + round(one * targets[doc.source] / (sizes[doc.source] or 1))
             expected.append((doc.doc_id, doc.source, places[doc.source] // one - start // one))
         assert_rows(reports.mixture_plan(spark, folder).select("doc_id", "source", "copies"), expected)
+
+
+def test_the_repeats_of_one_row_are_spread_over_tasks_and_drawn_as_before(spark, tmp_path, monkeypatch):
+    others = [(100 + number, f"w{number} b c", "aa", [None, "web"][number % 2], 5) for number in range(1_500)]
+    rows = [*odd_rows(), *others, *[(None, "a b c", "aa", None, 5)] * 1_000]
+    docs = reports.read_documents(spark, write_documents(spark, tmp_path, rows))
+    mixture, numbered, number_rows = mixing.Mixture(mixing.named_weights({}, 1), volume=0.2), [], mixing.number_rows
+    in_one_task = mixing.plan_mix(docs, mixture).collect()
+    assert {row.copies for row in in_one_task if row[:3] == (None, None, 3)} == {0, 1}
+    monkeypatch.setattr(mixing, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(mixing, "number_rows", lambda *call: numbered.append(number_rows(*call)) or numbered[-1])
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(mixing.plan_mix(docs, mixture), in_one_task)
+        per_task = Counter(task for (task,) in numbered[0].select(F.spark_partition_id()).collect())
+        mixed = mixing.mix(docs, mixture)
+        assert mixed.columns == docs.columns
+        assert_rows(mixed.select("doc_id", "source"), [row[:2] for row in in_one_task for _ in range(row.copies)])
+    assert per_task.total() > 1_000 and max(per_task.values()) < 700
