@@ -29,7 +29,7 @@ from creatorgauge.llm.vector_codes import (
     train_codebooks,
 )
 from creatorgauge.llm.vectors import fixed_point
-from creatorgauge.llm.whitening import fit_whitening, whiten
+from creatorgauge.llm.whitening import extend_whitening, fit_whitening, load_whitening, save_whitening, whiten
 from creatorgauge.session import build_session
 
 
@@ -63,9 +63,20 @@ def pack_sequences(docs: DataFrame, vocabulary: str, capacity: int, end_id: int)
     return packing.assemble_sequences(packing.pack(packing.cut_pieces(docs, vocabulary, capacity, end_id), capacity))
 
 
-def whiten_embeddings(vectors: DataFrame, components: int | None) -> DataFrame:
+def whiten_embeddings(vectors: DataFrame, components: int | None, model: str | None, extend: str | None) -> DataFrame:
     """Add each embedding's values on the leading principal components, scaled to variance 1."""
-    return whiten(vectors, fit_whitening(vectors, components))
+    if extend:
+        fitted = extend_whitening(load_whitening(vectors.sparkSession, extend), vectors, components)
+    else:
+        fitted = fit_whitening(vectors, components)
+    if model:
+        save_whitening(vectors.sparkSession, fitted, model)
+    return whiten(vectors, fitted)
+
+
+def apply_whitening(vectors: DataFrame, model: str) -> DataFrame:
+    """Whiten embeddings by a stored model, so that they compare with those whitened before."""
+    return whiten(vectors, load_whitening(vectors.sparkSession, model))
 
 
 def compress_embeddings(
@@ -131,7 +142,11 @@ def build_parser() -> argparse.ArgumentParser:
     mix.add_argument("--weights", type=json.loads, required=True, help='as {"books": 3}; other sources are left out')
     pack = add(pack_sequences, capacity=packing.SEQUENCE_TOKENS, end_id=packing.END_OF_DOCUMENT)
     pack.add_argument("--vocabulary", required=True, help="a JSON file of the tokenizers library")
-    add(whiten_embeddings).add_argument("--components", type=int, help="default all")
+    fit = add(whiten_embeddings)
+    fit.add_argument("--components", type=int, help="default all")
+    fit.add_argument("--model", help="a new folder for the fitted model")
+    fit.add_argument("--extend", help="a stored model, whose vectors count in the fit without being read")
+    add(apply_whitening).add_argument("--model", required=True, help="the folder that whiten_embeddings wrote")
     compress = add(compress_embeddings, scale=1024, parts=PARTS, entries=ENTRIES, rounds=ROUNDS)
     compress.add_argument("--codebooks", required=True, help="a new folder for the codebooks")
     for step in (encode_embeddings, decode_embeddings):

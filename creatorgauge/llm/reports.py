@@ -153,14 +153,29 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _deviation(fitted: whitening.Moments) -> Column:
-    """The squared distance of an integer vector from the mean, times n²; null if that does not fit 64 bits."""
-    sums = F.array(*map(F.lit, fitted.sums.tolist())).try_cast("array<long>")
+    """The squared distance of an integer vector from the mean, times n², in up to 38 digits.
+
+    Decimals are slow, so only the rows that overflow 64 bits are summed in them. It is null where
+    even they overflow, and for all rows if a sum is too large for a double to hold it exactly.
+    """
+    sums = F.array(*(F.lit(int(total) if abs(total) < 2**53 else None) for total in fitted.sums)).cast("array<long>")
     gaps = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(fitted.n)), total))
-    return F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+
+    def sum_of_squares(kind: str) -> Column:
+        def add(so_far: Column, gap: Column) -> Column:
+            return F.try_add(so_far, F.try_multiply(gap.cast(kind), gap))
+
+        return F.aggregate(gaps, F.lit(0).cast(kind), add)
+
+    return F.coalesce(sum_of_squares("long"), sum_of_squares("decimal(38)"))
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each usable embedding's value on the eight leading whitened components, one to a row, with the fit's error."""
+    """Each usable embedding's value on the eight leading whitened components, one to a row, with the fit's error.
+
+    `deviation` grows with the square of the table. Where it passes 64 bits it is null, and
+    only `wide_deviation` has its digits.
+    """
     vectors = read_embeddings(spark, folder, offset=WHITENING_OFFSET)
     model = whitening.fit_whitening(vectors, WHITENED_COMPONENTS)
     projected = whitening.whiten(vectors, model)
@@ -170,10 +185,11 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(model.fitted.n).cast("long").alias("n"),
-        "deviation",
+        F.col("deviation").try_cast("long").alias("deviation"),
         "whitened",
         F.get(explained, "place").alias("explained"),
         F.lit(whitening.identity_error(whitened, model)).alias("identity_error"),
+        F.col("deviation").cast("string").alias("wide_deviation"),
     )
 
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorgauge.llm.eigenvectors import refined_spectrum
@@ -30,6 +30,13 @@ class Moments(NamedTuple):
     def mean(self) -> np.ndarray:
         return self.sums / max(self.n, 1)
 
+    def pooled_with(self, other: Moments) -> Moments:
+        """The moments of both sets of vectors together (Chan, Golub and LeVeque, 1979)."""
+        n = self.n + other.n
+        own, others, gap = self.n / max(n, 1), other.n / max(n, 1), self.mean - other.mean
+        covariance = own * self.covariance + others * other.covariance + own * others * np.outer(gap, gap)
+        return Moments(n, self.sums + other.sums, covariance)
+
 
 def moments(vectors: DataFrame, dimension: int) -> Moments:
     """The moments of the usable vectors, from two passes. Without any, all are zero."""
@@ -61,6 +68,14 @@ class Whitening:
         return self.variances / np.trace(self.fitted.covariance)
 
 
+def _leading(fitted: Moments, components: int | None) -> Whitening:
+    spectrum = refined_spectrum(fitted.covariance)
+    rounding = 16 * len(fitted.sums) * np.finfo(np.float64).eps
+    noise = max(rounding * spectrum.values.max(initial=0), (rounding * np.abs(fitted.mean).max(initial=0)) ** 2)
+    kept = np.flatnonzero(spectrum.values > noise)[:components]
+    return Whitening(fitted, spectrum.values[kept], spectrum.vectors[:, kept])
+
+
 def fit_whitening(vectors: DataFrame, components: int | None = None, dimension: int | None = None) -> Whitening:
     """The leading `components`, by default all, of all usable vectors. Repeated rows count each time.
 
@@ -70,12 +85,15 @@ def fit_whitening(vectors: DataFrame, components: int | None = None, dimension:
     holds a few matrices of `dimension` squared doubles.
     """
     dimension = common_dimension(vectors) if dimension is None else dimension
-    fitted = moments(vectors, dimension)
-    spectrum = refined_spectrum(fitted.covariance)
-    rounding = 16 * dimension * np.finfo(np.float64).eps
-    noise = max(rounding * spectrum.values.max(initial=0), (rounding * np.abs(fitted.mean).max(initial=0)) ** 2)
-    kept = np.flatnonzero(spectrum.values > noise)[:components]
-    return Whitening(fitted, spectrum.values[kept], spectrum.vectors[:, kept])
+    return _leading(moments(vectors, dimension), components)
+
+
+def extend_whitening(model: Whitening, vectors: DataFrame, components: int | None = None) -> Whitening:
+    """What `fit_whitening` gives for the vectors of `model` and these together. Only these are read.
+
+    The components move, so values of the old model do not compare with those of the new one.
+    """
+    return _leading(model.fitted.pooled_with(moments(vectors, len(model.fitted.sums))), components)
 
 
 def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
@@ -97,3 +115,24 @@ def identity_error(whitened: DataFrame, model: Whitening) -> float:
     size = len(model.variances)
     found = moments(whitened.select(F.col("whitened").alias("embedding")), size)
     return float(np.abs(found.covariance - np.eye(size)).max(initial=0))
+
+
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write the model to a new folder, to whiten later vectors with or to extend by them."""
+    arrays = {
+        "sums": model.fitted.sums,
+        "covariance": model.fitted.covariance,
+        "variances": model.variances,
+        "components": model.components,
+    }
+    columns = {name: as_lists(values.ravel()[None]) for name, values in arrays.items()}
+    spark.createDataFrame(pa.table({"n": [model.fitted.n], **columns})).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    stored = spark.read.parquet(path).toArrow()
+    sums, covariance, variances, components = (
+        stored[name][0].values.to_numpy() for name in ("sums", "covariance", "variances", "components")
+    )
+    fitted = Moments(stored["n"][0].as_py(), sums, covariance.reshape(len(sums), len(sums)))
+    return Whitening(fitted, variances, components.reshape(len(sums), len(variances)))

@@ -7,9 +7,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from creatorgauge.llm import reports
+from creatorgauge.llm import cli, reports
 from creatorgauge.llm.eigenvectors import refined_spectrum
-from creatorgauge.llm.whitening import fit_whitening, identity_error, whiten
+from creatorgauge.llm.whitening import (
+    extend_whitening,
+    fit_whitening,
+    identity_error,
+    load_whitening,
+    save_whitening,
+    whiten,
+)
 from tests.llm.embeddings import as_integers, odd_embeddings, sample_embeddings, vector_table, write_embeddings
 from tests.support import assert_rows
 
@@ -28,7 +35,7 @@ def solved_directly(rows: list[tuple]) -> list[tuple]:
     deviations = np.square(n * x - x.sum(axis=0)).sum(axis=1).tolist()
     whitened, explained = (centred @ vectors / np.sqrt(values)).tolist(), (values / values.sum()).tolist()
     return [
-        (row[0], component, n, deviation, own[-component], explained[-component], 0.0)
+        (row[0], component, n, deviation, own[-component], explained[-component], 0.0, str(deviation))
         for row, deviation, own in zip(rows, deviations, whitened)
         for component in range(1, 9)
     ]
@@ -39,7 +46,7 @@ def test_the_report_equals_a_direct_solution(spark, sample_data, tmp_path):
     assert_rows(reports.whitened_embeddings(spark, str(sample)), solved_directly(sample_embeddings(sample)))
     report = reports.whitened_embeddings(spark, write_embeddings(spark, tmp_path, good + unusable))
     assert_rows(report, solved_directly(good))
-    assert [kind for _, kind in report.dtypes] == ["bigint", "int", "bigint", "bigint", *["double"] * 3]
+    assert [kind for _, kind in report.dtypes] == ["bigint", "int", "bigint", "bigint", *["double"] * 3, "string"]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, 1)], [(1, [0.1, 0.2], 1)] * 3])
@@ -47,10 +54,11 @@ def test_without_variance_there_are_no_components(spark, tmp_path, rows):
     assert_rows(reports.whitened_embeddings(spark, write_embeddings(spark, tmp_path, rows)), [])
 
 
-def test_a_deviation_beyond_64_bits_is_null(spark, tmp_path):
+def test_a_deviation_beyond_64_bits_is_given_only_in_digits(spark, tmp_path):
     rows = [(1, [0.0], 1), (2, [2.0**30], 1), (3, [-(2.0**30)], 1)]
     report = reports.whitened_embeddings(spark, write_embeddings(spark, tmp_path, rows))
-    assert_rows(report.select("vec_id", "deviation"), [(1, 0), (2, None), (3, None)])
+    digits = str((3 * 2**40) ** 2)
+    assert_rows(report["vec_id", "deviation", "wide_deviation"], [(1, 0, "0"), (2, None, digits), (3, None, digits)])
 
 
 def test_a_large_offset_and_flat_directions_do_no_harm(spark):
@@ -66,6 +74,31 @@ def test_a_large_offset_and_flat_directions_do_no_harm(spark):
     assert identity_error(stretched, model) == pytest.approx(3)
 
 
+def test_a_stored_model_whitens_alike_and_extends_to_the_fit_of_all_vectors(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    early, late = rng.normal(1e3, [1, 2, 3, 4], (60, 4)), rng.normal(1e3 + 5, [6, 1, 1, 2], (25, 4))
+    vector_table(spark, early.tolist()).write.parquet(str(tmp_path / "early"))
+    vector_table(spark, [*late.tolist(), None, [1.0]]).write.parquet(str(tmp_path / "late"))
+
+    def run(step: str, source: str, output: str, **folders: str) -> list[tuple]:
+        options = [f"--{name}={tmp_path / folder}" for name, folder in folders.items()]
+        cli.main([step, str(tmp_path / source), str(tmp_path / output), *options], spark)
+        return sorted(spark.read.parquet(str(tmp_path / output)).select("vec_id", "whitened").collect())
+
+    assert run("whiten_embeddings", "early", "a", model="model") == run("apply_whitening", "early", "b", model="model")
+    found = [whitened for _, whitened in run("whiten_embeddings", "late", "c", extend="model")]
+    both = np.vstack([early, late])
+    values, vectors = np.linalg.eigh(np.cov(both.T, bias=True))
+    expected = ((late - both.mean(axis=0)) @ vectors / np.sqrt(values))[:, ::-1]
+    assert np.abs(found[:25]) == pytest.approx(np.abs(expected), abs=1e-9) and found[25:] == [None, None]
+
+
+def test_a_model_of_no_vectors_can_be_stored_and_extended(spark, tmp_path):
+    save_whitening(spark, fit_whitening(vector_table(spark, []), dimension=2), str(tmp_path / "model"))
+    model = extend_whitening(load_whitening(spark, str(tmp_path / "model")), vector_table(spark, [[1, 7], [5, 7]]))
+    assert (model.fitted.n, model.variances.tolist(), model.components.tolist()) == (2, [4], [[1], [0]])
+
+
 def test_each_step_squares_the_error_of_single_precision():
     spectrum = refined_spectrum(with_eigenvalues(np.arange(1.0, 65))[0])
     first, second = spectrum.errors[:2]
