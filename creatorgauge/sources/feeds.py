@@ -27,8 +27,9 @@ def require_columns(rows: DataFrame, required: Iterable[str], description: str)
 def conform(rows: DataFrame, table: str, description: str | None = None, also: Iterable[str] = ()) -> DataFrame:
     """`rows` with exactly the declared columns and types of `table`, and `also` some others as they are.
 
-    The table's first column, its key, is required; other absent columns become null, and so does
-    NaN. Integer ids become decimal text. Floating-point ids are refused, as their last digits are gone.
+    The table's first column, its key, is required; other absent columns become null. So do NaN,
+    infinity and whatever else no counter can hold. Integer ids become decimal text. Floating-point
+    ids are refused, as their last digits are gone.
     """
     declared, found = COLUMNS[table], dict(rows.dtypes)
     description = description or table
@@ -40,7 +41,7 @@ def conform(rows: DataFrame, table: str, description: str | None = None, also: I
     def value(name: str) -> str:
         if name not in found:
             return "NULL"
-        return f"nanvl({name}, NULL)" if found[name] in _FLOATING_TYPES else name
+        return f"IF(abs({name}) < {2**63}D, {name}, NULL)" if found[name] in _FLOATING_TYPES else name
 
     return rows.selectExpr(*[f"CAST({value(name)} AS {kind}) AS {name}" for name, kind in declared.items()], *also)
 

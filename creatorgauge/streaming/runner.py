@@ -84,6 +84,11 @@ class FileStream:
         partitioned_from = {"basePath": inbox} if files.is_folder(self._spark, inbox) else {}
         return TableFiles(self._spark, table, patterns, quarantine=self._quarantine, **partitioned_from).rows()
 
+    def _refuse_empty_files(self, table: str) -> None:
+        """Spark would note a file of no bytes, such as an upload just begun, as read, and never pass it to a batch."""
+        if empty := files.empty_files(files.listing(self._spark, self._inboxes[table])):
+            self._open(table, empty)
+
     def _drain(self, is_applied: Callable[[str], bool], apply: Callable[[str, Batch], None]) -> None:
         failures: list[Exception] = []
 
@@ -100,6 +105,8 @@ class FileStream:
                 raise
 
         writer = stack(map(self._arriving, self._inboxes)).writeStream.foreachBatch(take)
+        for table in self._inboxes:
+            self._refuse_empty_files(table)
         query = writer.option("checkpointLocation", f"{self._output}/checkpoint").trigger(availableNow=True).start()
         try:
             query.awaitTermination()
