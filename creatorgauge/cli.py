@@ -50,6 +50,9 @@ OPTIONS = {
     "inboxes": {"metavar": "PATH", "help": "folder with one <table>.parquet folder per table, where files arrive"},
     "periods": {"type": parse_period, "nargs": "+", "metavar": "PERIOD", "help": "such as 2025-W01 2024-12-26"},
     "skip_unreadable": {"action": "store_true", "help": "report unreadable files and go on without them"},
+    "store": {"metavar": "PATH", "help": "the output of take_in_snapshots"},
+    "repair": {"action": "store_true", "help": "have the next intake read the short and surplus files again"},
+    "report": {"metavar": "PATH", "help": "where a job reported the files that it left out"},
     "milestones": {"type": int, "nargs": "+", "metavar": "LIKES"},
     "feeds": {"nargs": "+", "metavar": "FEED"},
     "feed_paths": {"type": _pairs, "metavar": "FEED=PATH,..."},

@@ -14,8 +14,8 @@ from creatorgauge.session import concurrently
 from creatorgauge.sources import files
 from creatorgauge.sources.folders import PeriodFolders
 from creatorgauge.sources.parquet_files import TableFiles
-from creatorgauge.sources.quarantine import Quarantine, naming_unreadable_files
-from creatorgauge.sources.schemas import SNAPSHOT_TABLES, finest_id
+from creatorgauge.sources.quarantine import Quarantine, UnreadableFileError, naming_unreadable_files
+from creatorgauge.sources.schemas import SNAPSHOT_TABLES, as_ddl, finest_id, schema_of
 from creatorgauge.sources.scratch import scratch_path
 from creatorgauge.sources.stores import small_table
 from creatorgauge.sources.tables import table_path
@@ -25,6 +25,8 @@ _INTAKE_REPORT = {
     "period": "string",
     **dict.fromkeys(["rows_added", "row_cnt", "key_cnt"], "bigint"),
 }
+_LEFT_OUT = {"file": "string", "error": "string"}
+_REVIEW = dict.fromkeys(["table_name", "period", "file", "status", "error"], "string")
 
 
 def take_in_snapshots(
@@ -56,8 +58,57 @@ def take_in_snapshots(
     return small_table(spark, sorted(periods), _INTAKE_REPORT)
 
 
-def _delivery(file: ColumnOrName) -> Column:
-    return F.substring_index(F.substring_index(file, "/", -1), ".", 1)
+def audit_snapshot_store(spark: SparkSession, *, store: str, repair: bool = False) -> DataFrame:
+    """Check that a store of `take_in_snapshots` still holds as many rows of each file as it took in.
+
+    The intake never looks at a file twice, so rows that are later lost from the store, or doubled by
+    a careless restore, would go unnoticed. The result has a row per table and `source_file` with its
+    `recorded_cnt`, its `stored_cnt` and a `status`: "complete", "short", "surplus", or "unrecorded" for
+    rows that did not come through the intake. With `repair`, the next intake that finds a short or
+    surplus file in its inbox reads it again. A stored file that cannot be read stops the audit with
+    its name; move it aside and repair. This reads the whole store, and must not run beside an intake.
+    """
+    if not files.is_folder(spark, store):
+        raise FileNotFoundError(store)
+    folders = PeriodFolders(spark, store)
+
+    def audit(table: str) -> DataFrame:
+        found = folders.audit(table)
+        if repair:
+            folders.request_repair(table, found)
+        return found.drop("periods").selectExpr(f"'{table}' AS table_name", "*")
+
+    return stack(concurrently(spark, audit, SNAPSHOT_TABLES))
+
+
+def _place(file: ColumnOrName) -> dict[str, Column]:
+    """The period and the delivery that a file's path names."""
+    return {
+        "period": F.substring_index(F.substring_index(file, "/", -2), "/", 1),
+        "delivery": F.substring_index(F.substring_index(file, "/", -1), ".", 1),
+    }
+
+
+def _load_once(
+    spark: SparkSession, table: str, paths: list[str], target: str, quarantine: Quarantine | None
+) -> DataFrame:
+    """Load the files at `paths` into `target`, unless that was done before. Return those left out, with their errors.
+
+    The rows and a note of their sources appear in one step. Readers of Parquet skip the note's name.
+    """
+    note = f"_from-{files.listing_digest(spark, paths) if paths else 0}/left_out"
+    if not files.exists(spark, target):
+        opened = TableFiles(spark, table, paths, quarantine=quarantine)
+        place = _place("_metadata.file_path")
+        with files.staging(spark, target) as staged:
+            opened.rows(**place).write.partitionBy(*place).parquet(staged)
+            small_table(spark, list(opened.left_out.items()), _LEFT_OUT).write.parquet(f"{staged}/{note}")
+    elif not files.is_folder(spark, f"{target}/{note}"):
+        raise FileExistsError(f"{target} was not loaded from these files as they are now; give a new output")
+    left_out = spark.read.schema(as_ddl(_LEFT_OUT)).parquet(f"{target}/{note}")
+    if not quarantine and (first := left_out.orderBy("file").first()):
+        raise UnreadableFileError(table, *first)
+    return left_out
 
 
 def load_deliveries(
@@ -77,28 +128,47 @@ def load_deliveries(
     and delivery and laid out like any input folder, so a period without a readable file is a
     missing snapshot to the scoring jobs.
 
+    Each table appears whole or not at all. After a stop, start the job again with the same output,
+    and it loads only the tables that are still missing. It refuses a finished table whose files
+    have changed since; for loads that recur, use `take_in_snapshots`.
+
     The result has a row per table, period, delivery and `status`, "loaded" or "quarantined", with
     the rows loaded and their distinct posts or, in a table without posts, accounts.
     """
     folder = output or scratch_path(spark, "deliveries")
-    quarantine, path = Quarantine.of_output(spark, folder), "_metadata.file_path"
-    place = {"period": F.substring_index(F.substring_index(path, "/", -2), "/", 1), "delivery": _delivery(path)}
+    quarantine = Quarantine.of_output(spark, folder) if skip_unreadable else None
 
-    def open_table(table: str) -> DataFrame:
+    def load(table: str) -> DataFrame:
         patterns = [f"{snapshots}/{table}/{name}" for name in (["[^_.]*"] if periods is None else set(periods))]
         found = [files.literal_pattern(path) for pattern in patterns for path in files.matching(spark, pattern)]
-        return TableFiles(spark, table, found, quarantine=quarantine if skip_unreadable else None).rows(**place)
-
-    def load(table: str) -> DataFrame:
-        opened[table].write.partitionBy(*place).parquet(table_path(folder, table))
-        written = spark.read.schema(opened[table].schema).parquet(table_path(folder, table))
-        return written.selectExpr(f"'{table}' AS table_name", *place, f"{finest_id(table)} AS key")
+        target, place = table_path(folder, table), _place("file")
+        left_out = _load_once(spark, table, found, target, quarantine).withColumns(place).select(*place).distinct()
+        loaded = spark.read.schema(f"{schema_of(table)}, period string, delivery string").parquet(target)
+        counts = F.count("*").alias("row_cnt"), F.count_distinct(finest_id(table)).alias("key_cnt")
+        outcomes = loaded.groupBy(*place).agg(F.lit("loaded").alias("status"), *counts)
+        outcomes = outcomes.union(left_out.selectExpr("*", "'quarantined'", "0L", "0L"))
+        return outcomes.selectExpr(f"'{table}' AS table_name", "*")
 
     with naming_unreadable_files():
-        opened = dict(zip(SNAPSHOT_TABLES, concurrently(spark, open_table, SNAPSHOT_TABLES)))
-        loaded = stack(concurrently(spark, load, SNAPSHOT_TABLES))
-    counted = loaded.groupBy("table_name", *place).agg(
-        F.lit("loaded").alias("status"), F.count("*").alias("row_cnt"), F.count_distinct("key").alias("key_cnt")
-    )
-    left_out = quarantine.report().select("table_name", "period", _delivery("file").alias("delivery")).distinct()
-    return counted.union(left_out.selectExpr("*", "'quarantined'", "0L", "0L"))
+        return stack(concurrently(spark, load, SNAPSHOT_TABLES))
+
+
+def review_quarantine(spark: SparkSession, *, report: str) -> DataFrame:
+    """Try every file of a quarantine `report` again, to see which are still to be asked for.
+
+    The result has a row per table and file with its `status`: "unreadable", with the `error` that it
+    gives now, "mended" or "gone". No other file is opened, and the report stays as it is. One that
+    does not exist is empty, as a job writes its report only when it leaves a file out.
+    """
+    reported = Quarantine(spark, report).report().select("table_name", "period", "file").distinct().collect()
+    trial = Quarantine(spark, scratch_path(spark, "review"))
+
+    def review(table: str) -> list[tuple]:
+        periods = {row.file: row.period for row in reported if row.table_name == table}
+        present = [file for file in periods if files.exists(spark, file)]
+        errors = TableFiles(spark, table, list(map(files.literal_pattern, present)), quarantine=trial).left_out
+        statuses = dict.fromkeys(present, "mended") | dict.fromkeys(errors, "unreadable")
+        return [(table, period, file, statuses.get(file, "gone"), errors.get(file)) for file, period in periods.items()]
+
+    reviewed = concurrently(spark, review, sorted({row.table_name for row in reported}))
+    return small_table(spark, [row for of_table in reviewed for row in of_table], _REVIEW)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from urllib.parse import unquote
 
@@ -40,7 +42,7 @@ def matching(spark: SparkSession, pattern: str, folders_only: bool = False) -> l
     return sorted(entry.getPath().toString() for entry in entries if not folders_only or entry.isDirectory())
 
 
-def listing(spark: SparkSession, path: str) -> DataFrame:
+def listing(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The `path`, `length` and `modificationTime` of the non-empty files at or below `path`. None is opened."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
 
@@ -52,7 +54,7 @@ def empty_files(listed: DataFrame) -> list[str]:
     return sorted(set(map(from_uri, listed.inputFiles())) - {row.path for row in listed.select("path").collect()})
 
 
-def listing_digest(spark: SparkSession, path: str) -> str:
+def listing_digest(spark: SparkSession, path: str | list[str]) -> str:
     """A short name for the files at or below `path`, which changes when one is added, removed or rewritten."""
     digest = F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
     return listing(spark, path).agg(F.hex(digest)).first()[0]
@@ -108,3 +110,14 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself named and wrote during this application."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
+
+
+@contextmanager
+def staging(spark: SparkSession, target: str) -> Iterator[str]:
+    """A new path beside `target` to write to. It becomes `target` if the block ends well, and is removed if not."""
+    staged = f"{target.rpartition('/')[0]}/_incoming/{uuid.uuid4().hex}"
+    try:
+        yield staged
+        move_into_place(spark, staged, target)
+    finally:
+        remove_folder(spark, staged)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Container, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -28,7 +28,12 @@ from creatorgauge.sources.schemas import COLUMNS, as_ddl
 DIRECT_FOOTERS = 256
 
 # Parquet writes a checksum for each page, but by default reads a page that does not match it.
-_VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
+VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
+
+
+def decoding_count(columns: Iterable[str]) -> Column:
+    """Equals the plain count of rows, which reads only footers, but makes the scan decode `columns`."""
+    return F.greatest(F.count("*"), *map(F.count, columns))
 
 
 class _Footers:
@@ -82,7 +87,8 @@ class TableFiles:
 
     `stored_names` gives the names that some columns have in the files or in their folders' names.
     An unreadable footer is an `UnreadableFileError`. With a `quarantine`, all rows are decoded once
-    beforehand, and each file that fails anywhere is reported there and left out whole.
+    beforehand, and each file that fails anywhere is reported there and left out whole. `left_out`
+    has the error of each such file.
     """
 
     def __init__(
@@ -94,17 +100,15 @@ class TableFiles:
         quarantine: Quarantine | None = None,
         **options: str,
     ) -> None:
-        self._spark, self._table, self._options = spark, table, _VERIFY_PAGES | options if paths else {}
+        self._spark, self._table, self._options = spark, table, VERIFY_PAGES | options if paths else {}
         self._declared = {(stored_names or {}).get(name, name): kind for name, kind in COLUMNS[table].items()}
         self._as_declared = self._reader(as_ddl(self._declared)).parquet(*paths)
-        self._layouts, errors = self._inspect(sorted(map(from_uri, self._as_declared.inputFiles())))
-        self.left_out = set(errors)
+        self._layouts, self.left_out = self._inspect(sorted(map(from_uri, self._as_declared.inputFiles())))
         if quarantine:
-            errors |= self._damaged()
-            quarantine.add(table, errors)
-        elif errors:
-            raise UnreadableFileError(table, *min(errors.items()))
-        self.left_out |= errors.keys()
+            self.left_out |= self._damaged()
+            quarantine.add(table, self.left_out)
+        elif self.left_out:
+            raise UnreadableFileError(table, *min(self.left_out.items()))
 
     def _reader(self, layout: str, **options: str):
         return self._spark.read.schema(layout).options(**self._options | options)
@@ -141,11 +145,9 @@ class TableFiles:
         if not self._layouts:
             return {}
         file = F.col("_metadata.file_path").alias("file")
-        # This equals the plain count, which reads only footers, but makes the scan decode every column.
-        decoded = F.greatest(F.count("*"), *map(F.count, self._declared))
         counts = stack(
             scan.groupBy(file).agg(count.alias("rows"))
-            for count, lenient in ((F.count("*"), "false"), (-decoded, "true"))
+            for count, lenient in ((F.count("*"), "false"), (-decoding_count(self._declared), "true"))
             for scan in self._scans(ignoreCorruptFiles=lenient).values()
         )
         short = counts.groupBy("file").agg(F.sum("rows").alias("lost")).where("lost <> 0")

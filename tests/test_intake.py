@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -199,3 +200,38 @@ def test_the_profile_history_merges_a_late_file_with_the_rest_of_its_week(spark,
         add_file(tmp_path, "accounts", rows)
         history = audience.account_profile_history(spark, tmp_path, output=str(tmp_path / "history"))
     assert_rows(history.select("acnt_id", "weeks_seen"), [("a", 2), ("b", 1)])
+
+
+def test_an_audit_finds_lost_and_doubled_rows_and_the_next_intake_repairs_them(spark, inbox, store, tmp_path):
+    sent = {"whole": accounts(48, "a"), "lost": accounts(49, "ab") + accounts(50, "a"), "doubled": accounts(51, "c")}
+    for name, rows in {**sent, "empty": []}.items():
+        write_file(inbox / f"{name}.parquet", "accounts", rows)
+    store.take_in("accounts", str(inbox))
+    stored, before = Path(store.root, "accounts"), stored_files(Path(store.root))
+    shutil.rmtree(stored / "2024-W49")
+    shutil.copy(next(stored.glob("2024-W51/*.parquet")), stored / "2024-W51/restored.parquet")
+    write_file(stored / "2024-W52/by hand.parquet", "accounts", accounts(52, "z"))
+    spoil_unnoticed(inbox / "whole.parquet")
+    findings = [
+        ("accounts", "whole.parquet", 1, 1, "complete"),
+        ("accounts", "empty.parquet", 0, 0, "complete"),
+        ("accounts", "lost.parquet", 3, 1, "short"),
+        ("accounts", "doubled.parquet", 1, 2, "surplus"),
+        ("accounts", None, None, 1, "unrecorded"),
+    ]
+    assert_rows(intake.audit_snapshot_store(spark, store=store.root), findings)
+    assert not store.take_in("accounts", str(inbox))
+
+    cli.main(["audit_snapshot_store", "--store", store.root, "--repair", "--save", str(tmp_path / "saved")])
+    assert_rows(spark.read.parquet(str(tmp_path / "saved")), findings)
+    assert store.take_in("accounts", str(inbox)) == {Week(2024, 49): 2, Week(2024, 51): 1}
+    assert held(store) == "48a 49a 49b 50a 51c 52z"
+    assert stored_files(Path(store.root))["2024-W50"] == before["2024-W50"]
+    assert_rows(store.audit("accounts").groupBy("status").count(), [("complete", 4), ("unrecorded", 1)])
+
+
+def test_an_audit_names_a_damaged_stored_file(inbox, store):
+    store.take_in("accounts", str(write_file(inbox, "accounts", accounts(50, "ab"))))
+    spoil_unnoticed(next(Path(store.root).glob("accounts/2024-W50/*.parquet")))
+    with pytest.raises(UnreadableFileError, match="accounts for 2024-W50"):
+        store.audit("accounts")

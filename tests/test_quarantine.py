@@ -12,11 +12,11 @@ from creatorgauge import cli
 from creatorgauge.periods import Week
 from creatorgauge.plans import ingestion, intake, scoring, scoring_sql
 from creatorgauge.plans.runs import MissingSnapshotError
-from creatorgauge.sources import parquet_files
+from creatorgauge.sources import files, parquet_files
 from creatorgauge.sources.folders import DailyFolders, WeeklyFolders
 from creatorgauge.sources.quarantine import Quarantine, UnreadableFileError
 from creatorgauge.sources.tables import open_tables
-from tests.support import add_file, assert_matches_sql, assert_rows, write_file, write_tables
+from tests.support import Stop, add_file, assert_matches_sql, assert_rows, stopping, write_file, write_tables
 
 DAY = date(2024, 12, 26)
 
@@ -124,3 +124,57 @@ def test_a_scoring_run_stops_or_goes_on(spark, messy, messy_rows, tmp_path):
     cut_in_half(tmp_path / "in/post_counters.parquet/part-0.parquet")
     with pytest.raises(MissingSnapshotError, match="post_counters for 2025-W01"):
         cli.main(["score_unconnected_accounts", *options, "--output", str(tmp_path / "no scores")])
+
+
+def test_a_load_that_broke_midway_goes_on_with_the_missing_tables(spark, tmp_path):
+    output = tmp_path / "out"
+    options = {"snapshots": damaged_day(tmp_path / "in", blank_last_row_group), "output": str(output)}
+    write_file(tmp_path / f"in/follow_events/{DAY}/am.parquet", "follow_events", loads(1))
+    with pytest.raises(UnreadableFileError):
+        intake.load_deliveries(spark, **options)
+    assert not (output / "profile_insights.parquet").exists()
+    finished = set((output / "follow_events.parquet").rglob("*"))
+
+    write_file(tmp_path / f"in/profile_insights/{DAY}/blank_last_row_group.0.parquet", "profile_insights", loads(5))
+    result = intake.load_deliveries(spark, **options).select("delivery", "status", "row_cnt")
+    assert_rows(result, [("am", "loaded", 1), ("whole", "loaded", 3), ("blank_last_row_group", "loaded", 5)])
+    assert finished and set((output / "follow_events.parquet").rglob("*")) == finished
+
+    write_file(tmp_path / f"in/follow_events/{DAY}/pm.parquet", "follow_events", loads(1))
+    with pytest.raises(FileExistsError, match="follow_events"):
+        intake.load_deliveries(spark, **options)
+
+
+def test_only_the_files_missing_from_the_finished_load_count_as_quarantined(spark, tmp_path):
+    options = {"snapshots": damaged_day(tmp_path / "in", cut_in_half, make_empty), "output": str(tmp_path / "out")}
+    with stopping(files, "move_into_place"), stopping(files, "remove_folder"), pytest.raises(Stop):
+        intake.load_deliveries(spark, skip_unreadable=True, **options)
+    write_file(tmp_path / f"in/profile_insights/{DAY}/make_empty.0.parquet", "profile_insights", loads(1))
+    for _ in range(2):
+        result = intake.load_deliveries(spark, skip_unreadable=True, **options).select("delivery", "status")
+        assert_rows(result, [("whole", "loaded"), ("make_empty", "loaded"), ("cut_in_half", "quarantined")])
+    with pytest.raises(UnreadableFileError, match="cut_in_half"):
+        intake.load_deliveries(spark, **options)
+
+
+def test_a_review_tells_which_reported_files_are_still_unreadable(spark, tmp_path):
+    root, report = damaged_day(tmp_path / "in box", *DAMAGES), str(tmp_path / "report")
+    assert intake.review_quarantine(spark, report=report).isEmpty()
+    for _ in range(2):
+        DailyFolders(spark, root, quarantine=Quarantine(spark, report)).read("profile_insights")
+    write_file(Path(root, f"profile_insights/{DAY}/cut_in_half.0.parquet"), "profile_insights", loads(1))
+    Path(root, f"profile_insights/{DAY}/blank_last_row_group.0.parquet").unlink()
+    before = set(Path(report).rglob("*"))
+
+    cli.main(["review_quarantine", "--report", report, "--save", str(tmp_path / "saved")])
+    reviewed = spark.read.parquet(str(tmp_path / "saved"))
+    assert_rows(
+        reviewed.selectExpr("period", "substring_index(file, '/', -1)", "status", "contains(error, 'checksum')"),
+        [
+            (str(DAY), "cut_in_half.0.parquet", "mended", None),
+            (str(DAY), "blank_last_row_group.0.parquet", "gone", None),
+            (str(DAY), "change_one_value.0.parquet", "unreadable", True),
+            (str(DAY), "make_empty.0.parquet", "unreadable", False),
+        ],
+    )
+    assert set(Path(report).rglob("*")) == before
