@@ -28,6 +28,18 @@ def collapse_white_space(text: Column) -> Column:
     return F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
 
 
+def _content(normalise: Callable[[Column], Column]) -> Column:
+    return normalise(text_or_empty()).cast("binary")
+
+
+def _outline(content: Column, prefix_bytes: int) -> list[Column]:
+    return [F.length(content).alias("length"), F.xxhash64(F.substring(content, 1, prefix_bytes)).alias("prefix")]
+
+
+def _full_hash(content: Column) -> Column:
+    return F.unhex(F.sha2(content, 256)).alias("digest")
+
+
 def _shared(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The values of `keys` that several rows have."""
     return rows.groupBy(*keys).count().where("count > 1").drop("count")
@@ -48,12 +60,8 @@ class ExactDuplicates:
         prefix_bytes: int = PREFIX_BYTES,
         carried: Sequence[Column] = (),
     ) -> None:
-        self._docs, self._content = docs, normalise(text_or_empty()).cast("binary")
-        self._outline = [
-            F.struct("doc_id", *carried).alias("row"),
-            F.length(self._content).alias("length"),
-            F.xxhash64(F.substring(self._content, 1, prefix_bytes)).alias("prefix"),
-        ]
+        self._docs, self._content = docs, _content(normalise)
+        self._outline = [F.struct("doc_id", *carried).alias("row"), *_outline(self._content, prefix_bytes)]
         self._all = materialize(docs.select(*self._outline))
         self._same_length = lookup(self._all, _shared(self._all, ["length"]), ["length"], "left_semi")
         self._open_groups = materialize(_shared(self._same_length, _OUTLINE))
@@ -63,14 +71,11 @@ class ExactDuplicates:
 
     def _hashed_groups(self) -> DataFrame:
         """The rows that survived both steps, with the `keep_id` and `group_size` of their full hash."""
-        hashed = self._survivors.passing(self._docs).select(*self._outline, self._full_hash())
+        hashed = self._survivors.passing(self._docs).select(*self._outline, _full_hash(self._content))
         hashed = materialize(lookup(hashed, self._open_groups, _OUTLINE, "left_semi").drop(*_OUTLINE))
         sizes = hashed.groupBy("digest").agg(F.min("row.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         return lookup(hashed, sizes, ["digest"]).drop("digest")
 
-    def _full_hash(self) -> Column:
-        return F.unhex(F.sha2(self._content, 256)).alias("digest")
-
     def groups(self) -> DataFrame:
         """Per row: `doc_id`, the carried columns, `keep_id`, `group_size`, and whether it is `kept`.
 
@@ -89,7 +94,7 @@ class ExactDuplicates:
         """
         order = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
         contested = self._survivors.passing(self._docs).select(
-            self._full_hash(), order.alias("order"), F.struct("*").alias("row")
+            _full_hash(self._content), order.alias("order"), F.struct("*").alias("row")
         )
         winners = contested.groupBy("digest").agg(F.min_by("row", "order").alias("row"))
         return self._survivors.stopped(self._docs).union(winners.select("row.*"))
@@ -105,3 +110,37 @@ class ExactDuplicates:
         return stack(
             rows.agg(F.lit(step).alias("step"), F.count("*").alias("row_cnt")) for step, rows in steps.items()
         )
+
+
+def text_outlines(
+    docs: DataFrame, normalise: Callable[[Column], Column] = collapse_white_space, prefix_bytes: int = PREFIX_BYTES
+) -> DataFrame:
+    """Each row's `doc_id`, `length` and `prefix` hash: 20 bytes to keep beside a corpus for `without_known_texts`."""
+    return docs.select("doc_id", *_outline(_content(normalise), prefix_bytes))
+
+
+def without_known_texts(
+    batch: DataFrame,
+    corpus: DataFrame,
+    outlines: DataFrame,
+    normalise: Callable[[Column], Column] = collapse_white_space,
+    prefix_bytes: int = PREFIX_BYTES,
+) -> DataFrame:
+    """The rows of a new `batch`, unchanged, whose text is not in the `corpus`.
+
+    `outlines` are the stored `text_outlines` of the corpus, made with the same settings. They stand
+    in for it in the first two steps, so it is only scanned, and hashed where length and prefix meet
+    the batch's. Only such rows of the batch are shuffled. Ids decide nothing, and may be null or
+    repeat. A null text is an empty one, and a very long one is compared whole. Copies within the
+    batch all stay, as does every row if the corpus is empty.
+    """
+
+    def meeting(rows: DataFrame, others: DataFrame) -> DataFrame:
+        return materialize(lookup(rows, others.select(*_OUTLINE).distinct(), _OUTLINE, "left_semi"))
+
+    own, digest = materialize(text_outlines(batch, normalise, prefix_bytes)), _full_hash(_content(normalise))
+    met = meeting(outlines, own)
+    known = Sieve(met, "doc_id").passing(corpus).select(digest).distinct()
+    contested = Sieve(meeting(own, met), "doc_id")
+    hashed = contested.passing(batch).select(digest, F.struct("*").alias("row"))
+    return contested.stopped(batch).union(lookup(hashed, known, ["digest"], "left_anti").select("row.*"))

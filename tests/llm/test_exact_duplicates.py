@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from creatorgauge.llm import reports, reports_sql
-from creatorgauge.llm.exact_duplicates import ExactDuplicates
+from creatorgauge.llm.exact_duplicates import ExactDuplicates, text_outlines, without_known_texts
 from creatorgauge.llm.sieve import Sieve
 from tests.llm.corpus import documents, odd_rows, rows_of, sample_rows, with_clashing_columns
 from tests.support import NO_BROADCAST, assert_matches_sql, assert_rows, frame, settings
@@ -68,3 +68,18 @@ def test_a_sieve_passes_all_its_keys_however_small_it_is(spark, max_words, most_
     passed = {row.id for row in sieve.passing(rows).collect()}
     assert wanted <= passed and len(passed - wanted) <= most_others
     assert sieve.stopped(rows).count() == 40_001 - len(passed)
+
+
+def test_a_new_batch_loses_just_the_texts_that_the_corpus_has(spark, tmp_path):
+    long = "word " * 50_000
+    earlier = rows_of(["", "a b", "a b", long + "x"]) + odd_rows()[5:8] + odd_rows()[12:13]
+    later = rows_of(["a\tb", "a c", "a c", long + " x", long + "y"]) + odd_rows()
+    for number, (old, new) in enumerate([(earlier, later), ([], later), (earlier, [])]):
+        corpus, batch = (with_clashing_columns(documents(spark, rows)) for rows in (old, new))
+        text_outlines(corpus).write.parquet(stored := str(tmp_path / f"outlines-{number}"))
+        known = {digest for *_, digest in compared_whole(old)}
+        with settings(spark, NO_BROADCAST):
+            kept = without_known_texts(batch, corpus, spark.read.parquet(stored))
+            assert kept.dtypes == batch.dtypes
+            unknown = [row for row in new if compared_whole([row])[0][-1] not in known]
+            assert_rows(kept.select(batch.columns[:5]), unknown)

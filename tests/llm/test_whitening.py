@@ -124,3 +124,15 @@ def test_any_spectrum_is_found_to_double_precision(gap_exponents, floor, exponen
     found, vectors, *_ = refined_spectrum(matrix * 10.0**exponent)
     assert np.abs(vectors.T @ vectors - np.eye(len(values))).max() < 1e-13
     assert np.abs(matrix @ vectors - vectors * (found / 10.0**exponent)).max() < 1e-12
+
+
+@pytest.mark.parametrize("size", [2, 5, 64])
+def test_refinement_holds_for_gaps_on_both_sides_of_the_cluster_threshold(size):
+    rng, steps = np.random.default_rng(size), np.arange(size)
+    for gap in np.logspace(-4, -16, 25):
+        for values in (1 + gap * steps, (steps // 2 + 1) * (1 + gap * (steps % 2)), gap ** (steps / size)):
+            basis = np.linalg.qr(rng.normal(size=(size, size))).Q
+            matrix = (basis * values) @ basis.T
+            found = refined_spectrum((matrix + matrix.T) / 2)
+            assert np.abs(matrix @ found.vectors - found.vectors * found.values).max() < 1e-12 * values.max()
+            assert np.abs(found.vectors.T @ found.vectors - np.eye(size)).max() < 1e-12
