@@ -72,7 +72,7 @@ def test_the_report_equals_a_full_scan(spark, sample_data, empty, tmp_path):
     expected = []
     for doc_id, text, *_ in rows:
         found = [
-            [(kind, *match.span(group)) for match in re.finditer(pattern, text or "") if len(match[group]) >= least]
+            [(kind, *match.span()) for match in re.finditer(pattern, text or "") if len(match[group]) >= least]
             for kind, (pattern, group, least) in kinds.items()
         ]
         spans = ",".join(":".join(map(str, span)) for span in sorted(sum(found, []), key=lambda span: span[1]))
@@ -81,6 +81,17 @@ def test_the_report_equals_a_full_scan(spark, sample_data, empty, tmp_path):
     assert reports.document_secrets(spark, empty).isEmpty()
 
 
+def test_an_assignment_is_reported_from_its_name_on_and_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = ["é token = '0123456789abcdef'", "password = elevenchars", "0123456789abcdefapikey=zzzzzzzzzzzz"]
+    spans = ["assign:2:27,hex:11:27", "", "hex:0:17,assign:16:35"]
+    report = reports.document_secrets(spark, write_documents(spark, tmp_path, rows_of(texts)))
+    assert_rows(
+        report.select("doc_id", "spans", "base_sha256"),
+        [(doc_id, listed, hashlib.sha256(listed.encode()).hexdigest()) for doc_id, listed in enumerate(spans)],
+    )
+
+
 def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark):
     texts = ['é token = "zz0123456789abcdefzz" db://me:zz@host', "Authorization: Bearer " + "Z" * 16, "clean", None]
     docs = with_clashing_columns(documents(spark, rows_of(texts)))
