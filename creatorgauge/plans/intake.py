@@ -19,6 +19,7 @@ from creatorgauge.sources.schemas import SNAPSHOT_TABLES, as_ddl, finest_id, sch
 from creatorgauge.sources.scratch import scratch_path
 from creatorgauge.sources.stores import small_table
 from creatorgauge.sources.tables import table_path
+from creatorgauge.sources.writing import write_partitioned
 
 _INTAKE_REPORT = {
     "table_name": "string",
@@ -101,7 +102,7 @@ def _load_once(
         opened = TableFiles(spark, table, paths, quarantine=quarantine)
         place = _place("_metadata.file_path")
         with files.staging(spark, target) as staged:
-            opened.rows(**place).write.partitionBy(*place).parquet(staged)
+            write_partitioned(opened.rows(**place), staged, list(place))
             small_table(spark, list(opened.left_out.items()), _LEFT_OUT).write.parquet(f"{staged}/{note}")
     elif not files.is_folder(spark, f"{target}/{note}"):
         raise FileExistsError(f"{target} was not loaded from these files as they are now; give a new output")
