@@ -23,6 +23,9 @@ MAX_HOT_KEYS = 1_000
 # Shards are hashed to tasks, so it takes a good many of them to load the tasks evenly.
 MIN_SHARDS, MAX_SHARDS = 64, 4_096
 
+# An aggregate holds all groups of a task in memory, at some hundred bytes each.
+GROUPED_ROWS_PER_TASK = 250_000
+
 # Key sizes are estimated from a share of the rows that holds about this many of a just-hot key.
 _ROWS_PER_ESTIMATE = 100
 
@@ -72,6 +75,22 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> _HotK
     return _HotKeys(key_hash.isin([key.key_hash for key in largest]), shards)
 
 
+def spread_for_grouping(rows: DataFrame, keys: Sequence[str], rows_per_task: int = GROUPED_ROWS_PER_TASK) -> DataFrame:
+    """Deal `rows` into tasks of about `rows_per_task`, ahead of an aggregate by nearly unique `keys`.
+
+    Spark would first aggregate within each task of the scan. With such keys that saves next to
+    nothing, and holds the task's whole input in memory. The rows of a hot key stay spread as they
+    were, and meet only once aggregated. This takes a count and a pass over the key columns, so
+    `rows` should be a stored table.
+    """
+    tasks = math.ceil(rows.count() / rows_per_task)
+    if tasks <= 1:
+        return rows
+    hot = _find_hot_keys(rows, keys, rows_per_task)
+    salt = [F.when(hot.condition, F.spark_partition_id())] if hot else []
+    return rows.repartition(tasks, *keys, *salt)
+
+
 def _join_in_shards(
     rows: DataFrame,
     other: DataFrame,

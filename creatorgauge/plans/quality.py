@@ -9,7 +9,7 @@ from creatorgauge.functions.arithmetic import any_infinite, any_null
 from creatorgauge.functions.times import WEEK, load_day, week_label, week_of, week_start
 from creatorgauge.metrics import ACCOUNT_DAY, followers
 from creatorgauge.metrics.cleaning import INSIGHT_COUNTERS
-from creatorgauge.operators.joins import lookup, stack
+from creatorgauge.operators.joins import lookup, spread_for_grouping, stack
 from creatorgauge.plans import insight_metrics, public_metrics
 from creatorgauge.sources.schemas import DAILY_TABLES, WEEKLY_TABLES
 from creatorgauge.sources.scratch import materialize
@@ -201,10 +201,11 @@ def insight_gap_audit(spark: SparkSession, source: Source) -> DataFrame:
         "incomplete_rows": any_null(INSIGHT_COUNTERS),
         "zero_view_rows": F.expr("views_cnt = 0 AND reach_cnt > 0"),
     }
+    insights = open_tables(spark, source)["post_insights"].where("acnt_id IS NOT NULL")
+    post_day = [*ACCOUNT_DAY, "media_id"]
     return (
-        open_tables(spark, source)["post_insights"]
-        .where("acnt_id IS NOT NULL")
-        .groupBy(load_day(), "acnt_id", "media_id")
+        spread_for_grouping(insights.select(load_day(), "acnt_id", "media_id", *INSIGHT_COUNTERS), post_day)
+        .groupBy(*post_day)
         .agg(
             F.count("*").alias("post_rows"),
             F.expr(conflicting).alias("conflicting"),
