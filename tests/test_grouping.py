@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from creatorgauge.metrics.cleaning import INSIGHT_COUNTERS
 from creatorgauge.operators import joins
 from creatorgauge.plans import quality
+from creatorgauge.sources.folders import PeriodFolders
 from creatorgauge.sources.tables import open_tables
 from tests.support import assert_rows, initial_plan
 
@@ -43,3 +45,12 @@ def test_the_gap_audit_groups_posts_in_tasks_of_bounded_size(spark, tmp_path):
     assert re.match(r"Exchange hashpartitioning\(.*media_id#\d+, 3\)", first_wide_step(initial_plan(audit)))
     day = date(2024, 12, 1)
     assert_rows(audit, [(day, "0", 300_000, 150_000, 1, 1, 1, 0), (day, "1", 300_000, 150_000, 0, 0, 0, 0)])
+
+
+def test_the_posts_of_a_stored_period_are_counted_in_tasks_of_bounded_size(spark, tmp_path):
+    store, rows = PeriodFolders(spark, str(tmp_path)), many_insights(spark)
+    store.store("post_insights", rows)
+    with patch.object(type(rows), "collect", autospec=True, side_effect=type(rows).collect) as collect:
+        assert store.sizes("post_insights") == {date(2024, 12, 1): (600_000, 300_000)}
+    counting = initial_plan(collect.call_args.args[0])
+    assert re.match(r"Exchange hashpartitioning\(.*media_id#\d+, 3\)", first_wide_step(counting))
